@@ -1,0 +1,128 @@
+"""Searches that give up a stated part of the matches to compare fewer pairs.
+
+The scores that they return are exact, and the same input gives the same rows.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.operators.arrays import as_list_array, as_matrix, slabs, true_columns
+from shelfrank.operators.ranking import flatten, top_k
+from shelfrank.operators.search import codebook
+from shelfrank.operators.search.cells import search_cells
+from shelfrank.operators.search.exact import Candidates, best_matches, search_index
+from shelfrank.operators.search.kernel import RESOLUTION, Wanted
+from shelfrank.session import concurrently
+
+# Hashing aims at buckets of this many vectors, where comparing costs about as much as shuffling.
+BUCKET_VECTORS = 256
+
+# Sizes of the samples from which shortlists are planned.
+QUERIES_PER_GROUP = 128
+MAX_GROUPS = 4_096
+TRIAL_QUERIES = 1_024
+YARDSTICK_CANDIDATES = 16_384
+
+
+def likely_pairs_above(vectors: DataFrame, width: int, least: float, recall: float, seed: int) -> DataFrame:
+    """Rows ``(id, rid, r)``, ``id < rid``, for unit vectors whose rounded cosine reaches ``least``.
+
+    Vectors are compared if they lie on the same sides of some set of random hyperplanes (Charikar,
+    2002). There are enough sets for a pair right at ``least`` to be found with probability
+    ``recall``. Closer pairs are likelier, and equal vectors certain.
+    """
+    candidates = Candidates.of(vectors)
+    bits = int(math.log2(max(candidates.count / BUCKET_VECTORS, 1)))
+    collision = (1 - math.acos(least) / math.pi) ** bits
+    sets = math.ceil(math.log1p(-recall) / math.log1p(-collision)) if collision < 1 else 1
+    planes = np.random.default_rng(seed).normal(size=(width, sets * bits))
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(features: pa.Array) -> pa.Array:
+        matrix, codes = as_matrix(features), []
+        for slab in slabs(len(matrix), sets * bits):
+            sides = (matrix[slab] @ planes > 0).reshape(slab.stop - slab.start, sets, bits)
+            codes.append(sides @ (1 << np.arange(bits)) + (np.arange(sets) << bits))
+        return as_list_array(np.concatenate(codes))
+
+    hashed = candidates.vectors.withColumn("cells", buckets("features"))
+    pairs = search_cells(hashed, hashed, Wanted(k=None, least=least, round_scores=True, skip_self=True))
+    return pairs.where(F.col("id") < F.col("rid")).groupBy("id", "rid").agg(F.max("r").alias("r"))
+
+
+def nearly_best_neighbours(vectors: DataFrame, k: int, share: float) -> DataFrame:
+    """Lists ``(id, recs)`` of sparse vectors, each summing to at least ``share`` of the best possible list.
+
+    The second pass of the exact search is run with a higher floor: the highest one at which raising
+    every lower entry of the first list to that floor would still keep the promise.
+    """
+    scores = [F.coalesce(F.get("recs.r", place), F.lit(0.0)) for place in range(k)]
+    allowed = sum(scores[1:], scores[0]) / share
+    floors = [(allowed - sum(scores[:kept], F.lit(0.0))) / (k - kept) for kept in range(k)]
+    candidates = Candidates.of(vectors)
+    return search_index(candidates.vectors, candidates, Wanted(k, skip_self=True), F.array_min(F.array(*floors)))
+
+
+def _true_matches_of_sample(queries: Candidates, candidates: Candidates, wanted: Wanted) -> pa.Table:
+    trial = codebook.sample(queries.vectors, queries.count, TRIAL_QUERIES, seed=1)
+    found = flatten(best_matches(trial, candidates, wanted), "id").join(trial.toDF("id", "query"), "id")
+    return candidates.vectors.toDF("rid", "match").join(F.broadcast(found), "rid").select("query", "match").toArrow()
+
+
+def _shortlist_cutoffs(axes: np.ndarray, yardstick: np.ndarray, trial: pa.Table, recall: float) -> np.ndarray:
+    """Per axis, the score that admits a candidate: as deep into the yardstick as the trial needed."""
+    if not len(trial):
+        return np.full(len(axes), -np.inf)
+    group, matches = codebook.nearest_axis(as_matrix(trial["query"]), axes), as_matrix(trial["match"])
+    depths = [
+        np.searchsorted(np.sort(-yardstick @ axes[axis]), -matches[group == axis] @ axes[axis], side="right")
+        for axis in np.unique(group)
+    ]
+    depth = int(np.quantile(np.concatenate(depths), recall, method="higher"))
+    if depth >= len(yardstick):
+        return np.full(len(axes), -np.inf)
+    deep = [-np.partition(-axes[slab] @ yardstick.T, depth)[:, depth] for slab in slabs(len(axes), len(yardstick))]
+    return np.concatenate(deep) - RESOLUTION
+
+
+def shortlisted_matches(queries: DataFrame, candidates: DataFrame, wanted: Wanted, recall: float) -> DataFrame:
+    """Entries ``(id, rank, rid, r)`` that hold about ``recall`` of the true best matches of dense vectors.
+
+    Queries of similar direction form a group, which is scored only against the candidates that do
+    well along that direction. How long these shortlists must be is measured on a separate sample of
+    queries, so vectors without structure get long shortlists rather than poor lists.
+    """
+    spark = queries.sparkSession
+    asking, offered = concurrently(spark, lambda: Candidates.of(queries), lambda: Candidates.of(candidates))
+    if not asking.count or not offered.count:
+        return flatten(best_matches(asking.vectors, offered, wanted), "id")
+
+    def drawn(side: Candidates, size: int) -> np.ndarray:
+        return as_matrix(codebook.sample(side.vectors, side.count, size).toArrow()["features"])
+
+    groups = min(asking.count // QUERIES_PER_GROUP + 1, MAX_GROUPS)
+    axes, yardstick, trial = concurrently(
+        spark,
+        lambda: codebook.learn_axes(drawn(asking, groups * codebook.SAMPLE_PER_DIRECTION), groups),
+        lambda: drawn(offered, YARDSTICK_CANDIDATES),
+        lambda: _true_matches_of_sample(asking, offered, wanted),
+    )
+    cutoffs = _shortlist_cutoffs(axes, yardstick, trial, recall)
+
+    @F.arrow_udf("bigint")
+    def group_of(features: pa.Array) -> pa.Array:
+        return pa.array(codebook.nearest_axis(as_matrix(features), axes))
+
+    @F.arrow_udf("array<bigint>")
+    def shortlists_of(features: pa.Array) -> pa.Array:
+        matrix, names = as_matrix(features), np.arange(len(axes))
+        admitted = (matrix[slab] @ axes.T >= cutoffs for slab in slabs(len(matrix), len(axes)))
+        return pa.concat_arrays([true_columns(mask, names) for mask in admitted])
+
+    grouped = asking.vectors.withColumn("cells", F.array(group_of("features")))
+    shortlisted = offered.vectors.withColumn("cells", shortlists_of("features"))
+    return top_k(search_cells(grouped, shortlisted, wanted), ["id"], wanted.k).select("id", "rank", "rid", "r")

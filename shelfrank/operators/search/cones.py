@@ -1,0 +1,84 @@
+"""An index of dense vectors: cells of similar direction and length.
+
+A cell lies within a cone, which bounds the dot product that any of its vectors can have with a
+query (Ram and Gray, "Maximum inner-product search using cone trees", 2012). A query skips the
+cells whose bound is too low. How many those are depends on how clustered the vectors are.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank import limits
+from shelfrank.operators.arrays import as_matrix, as_numpy, slabs, true_columns
+from shelfrank.operators.search import codebook
+from shelfrank.operators.search.kernel import POSITIVE
+from shelfrank.scratch import materialize
+
+# The summary that every task holds has at most MAX_AXES * (2 * BAND_RANGE + 1) cells.
+MAX_AXES = 1_024
+BAND_RANGE = 32
+BANDS_PER_DOUBLING = 4
+TILES_PER_AXIS = 2
+
+# Added to a cone's angle, because arccos loses half the digits near 1.
+ANGLE_SLACK = 1e-6
+
+
+class ConeIndex:
+    def __init__(self, candidates: DataFrame, count: int):
+        n_axes = min(count // (TILES_PER_AXIS * limits.SEARCH_TILE_ROWS.of(candidates)) + 1, MAX_AXES)
+        drawn = codebook.sample(candidates, count, n_axes * codebook.SAMPLE_PER_DIRECTION)
+        examples = as_matrix(drawn.toArrow()["features"])
+        axes = codebook.learn_axes(examples, n_axes)
+        typical_length = np.median(np.linalg.norm(examples, axis=1)) or 1.0
+
+        @F.arrow_udf("axis BIGINT, band DOUBLE, angle DOUBLE, length DOUBLE")
+        def place(features: pa.Array) -> pa.Array:
+            lengths, directions = codebook.lengths_and_directions(as_matrix(features))
+            axis = codebook.nearest_axis(directions, axes)
+            doublings = np.log2(np.maximum(lengths / typical_length, POSITIVE))
+            band = np.rint(BANDS_PER_DOUBLING * doublings).clip(-BAND_RANGE, BAND_RANGE)
+            angle = np.arccos(np.sum(directions * axes[axis], axis=1).clip(-1, 1))
+            return pa.StructArray.from_arrays([axis, band, angle, lengths], ["axis", "band", "angle", "length"])
+
+        cell = F.col("axis") * (2 * BAND_RANGE + 1) + F.col("band").cast("bigint")
+        placed = candidates.withColumn("place", place("features")).select("id", "features", "place.*")
+        placed = materialize(placed.withColumn("cell", cell))
+        summary = placed.groupBy("cell", "axis").agg(
+            F.count("*").alias("size"), F.max("angle").alias("angle"), F.max("length").alias("length")
+        )
+        summary = summary.toArrow()
+        self._axes = axes
+        self._cells = {name: as_numpy(summary[name]) for name in summary.column_names}
+        self._candidates = placed.select("id", "features", F.array("cell").alias("cells"))
+
+    def first_look(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """Send each query to the most promising cell that is large enough to fill its list."""
+        large = self._cells["size"] >= min(8 * k, self._cells["size"].max())
+        tips = self._axes[self._cells["axis"][large]] * self._cells["length"][large, None]
+        names = self._cells["cell"][large]
+
+        @F.arrow_udf("bigint")
+        def most_promising(features: pa.Array) -> pa.Array:
+            return pa.array(names[codebook.nearest_axis(as_matrix(features), tips)])
+
+        return queries.withColumn("cells", F.array(most_promising("features"))), self._candidates
+
+    def remainder(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Send each query to every cell that might hold a score of at least its ``floor``."""
+        axes, cells = self._axes, self._cells
+
+        @F.arrow_udf("array<bigint>")
+        def within_reach(features: pa.Array, floor: pa.Array) -> pa.Array:
+            lengths, directions = codebook.lengths_and_directions(as_matrix(features))
+            visits = []
+            for slab in slabs(len(features), len(cells["cell"])):
+                to_axis = np.arccos((directions[slab] @ axes.T).clip(-1, 1))[:, cells["axis"]]
+                to_cone = (to_axis - cells["angle"] - ANGLE_SLACK).clip(min=0)
+                bound = lengths[slab, None] * cells["length"] * (np.cos(to_cone) + ANGLE_SLACK)
+                visits.append(true_columns(bound >= as_numpy(floor)[slab, None], cells["cell"]))
+            return pa.concat_arrays(visits)
+
+        return queries.withColumn("cells", within_reach("features", "floor")), self._candidates
