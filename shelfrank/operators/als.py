@@ -16,8 +16,9 @@ from shelfrank import schemas
 from shelfrank.functions.numbers import uniform_hash
 from shelfrank.functions.vectors import add, dot, norm
 from shelfrank.operators.cooccurrence import user_product_counts
-from shelfrank.operators.least_squares import OTHER_SIDE, BlockedPairs, Loss
+from shelfrank.operators.least_squares import OTHER_SIDE, BlockedPairs
 from shelfrank.operators.ratings import SEED, pair_scores
+from shelfrank.operators.ridge import Loss
 from shelfrank.operators.skew import hot_keys, spread_join
 from shelfrank.operators.vectors import gram_matrix
 from shelfrank.scratch import materialize
@@ -40,7 +41,7 @@ class AlsSettings:
 
     def loss(self) -> Loss:
         """Squared error, with each vector's penalty growing with its ratings (Zhou et al., 2008)."""
-        return Loss(self.reg * np.eye(self.factors), per_rating=True)
+        return Loss(self.factors, self.reg, per_rating=True)
 
 
 @dataclass(frozen=True)
@@ -81,21 +82,20 @@ def as_vectors(solved: DataFrame, side: str) -> DataFrame:
     return solved.select(F.col("id").alias(side), n_ratings, F.col("features").cast("array<double>"))
 
 
-def alternate(blocks: BlockedPairs, products: DataFrame, losses: Sequence[Loss], iterations: int) -> FactorModel:
-    """Solve the users and then the products ``iterations`` times, starting from ``products``."""
-    for iteration in range(1, iterations + 1):
-        users = blocks.solve("user_id", products, losses)
-        if iteration == iterations or iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            users = materialize(users)
-        products = blocks.solve("product_id", users, losses)
-    return FactorModel(as_vectors(users, "user_id"), as_vectors(materialize(products), "product_id"))
-
-
 def fit_side_by_side(pairs: DataFrame, losses: Sequence[Loss], iterations: int, seed: int) -> FactorModel:
-    """Fit one model per loss from a random start, sharing every pass over the pairs."""
+    """Fit one model per loss from random product vectors, sharing every pass over the pairs."""
     blocks = BlockedPairs(pairs, sum(loss.width for loss in losses), single_precision=True)
     start = F.concat(*(_random_features(loss.width, seed) for loss in losses))
-    return alternate(blocks, blocks.members("product_id").withColumn("features", start), losses, iterations)
+    for_users = blocks.send(blocks.members("product_id").withColumn("features", start))
+    for iteration in range(1, iterations):
+        for_products = blocks.solve_and_send("user_id", for_users, losses)
+        if iteration % ITERATIONS_PER_CHECKPOINT:
+            for_users = blocks.solve_and_send("product_id", for_products, losses)
+        else:
+            for_users = blocks.send(materialize(blocks.solve("product_id", for_products, losses)))
+    users = materialize(blocks.solve("user_id", for_users, losses))
+    products = materialize(blocks.solve("product_id", blocks.send(users), losses))
+    return FactorModel(as_vectors(users, "user_id"), as_vectors(products, "product_id"))
 
 
 def fit_explicit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -105,9 +105,9 @@ def fit_explicit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> F
 
 
 def starting_from(blocks: BlockedPairs, side: str, vectors: DataFrame, width: int) -> DataFrame:
-    """The members of ``side`` with their given vectors, or zeros where they have none."""
+    """Parcels of the given vectors of ``side``, and of zeros for its members that have none."""
     known = blocks.members(side).join(vectors.select(F.col(side).alias("id"), "features"), "id", "left")
-    return known.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), width)))
+    return blocks.send(known.withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), width))))
 
 
 def fold_in_users(ratings: DataFrame, products: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
@@ -129,7 +129,7 @@ def nudge(model: FactorModel, ratings: DataFrame, side: str, inertia: float, wid
     blocks, (squared_length,) = concurrently(
         ratings.sparkSession, lambda: BlockedPairs(residuals, width), partners.agg(F.avg(norm("features") ** 2)).first
     )
-    loss = Loss(inertia * (squared_length or 1.0) * np.eye(width))
+    loss = Loss(width, inertia * (squared_length or 1.0))
     steps = blocks.solve(side, starting_from(blocks, OTHER_SIDE[side], partners, width), [loss])
     moved = own.join(as_vectors(steps, side).toDF(side, "n_new", "step"), side)
     n_ratings = F.coalesce("n_ratings", F.lit(0)) + F.col("n_new")
@@ -147,8 +147,8 @@ def fit_implicit(ratings: DataFrame, settings: AlsSettings, confidence: float) -
     blocks = BlockedPairs(pairs, settings.factors, single_precision=True)
 
     def solve(side: str, partners: DataFrame) -> DataFrame:
-        penalty = gram_matrix(partners, settings.factors) + settings.reg * np.eye(settings.factors)
-        return materialize(blocks.solve(side, partners, [Loss(penalty)]))
+        metric = gram_matrix(partners, settings.factors) + settings.reg * np.eye(settings.factors)
+        return materialize(blocks.solve(side, blocks.send(partners), [Loss(settings.factors, metric=metric)]))
 
     start = _random_features(settings.factors, settings.seed)
     products = materialize(blocks.members("product_id").withColumn("features", start))

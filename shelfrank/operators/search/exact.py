@@ -18,7 +18,7 @@ from shelfrank.operators.search.cells import keep_best, search_cells
 from shelfrank.operators.search.cones import ConeIndex
 from shelfrank.operators.search.kernel import LISTS_SCHEMA, RESOLUTION, Wanted, match
 from shelfrank.operators.search.terms import TermIndex
-from shelfrank.scratch import materialize
+from shelfrank.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,7 @@ class Candidates:
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "Candidates":
-        vectors = materialize(vectors)
-        count, numbers = vectors.agg(F.count("*"), F.sum(F.size("features"))).first()
+        vectors, (count, numbers) = materialize_measured(vectors, F.count("*"), F.sum(F.size("features")))
         return cls(vectors, count, numbers or 0)
 
     @property

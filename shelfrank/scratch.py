@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfrank import files
 
@@ -52,6 +52,15 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, together with aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    named = {f"measure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    table = materialize(frame.observe(observation, *(aggregate.alias(name) for name, aggregate in named.items())))
+    measures = observation.get
+    return table, [measures[name] for name in named]
+
+
 @contextmanager
 def tidy() -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` itself wrote within it.
