@@ -1,0 +1,234 @@
+"""Run one of the library's jobs on a store."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from shelfrank import schemas
+from shelfrank.operators.als import AlsSettings
+from shelfrank.operators.neighbours import SIMILAR_COSINE
+from shelfrank.operators.ranking import NEIGHBOURS, PERSONAL
+from shelfrank.operators.ratings import SEED
+from shelfrank.operators.segments import SEGMENTS
+from shelfrank.operators.tags import BUCKETS
+from shelfrank.operators.tuning import GRID_FACTORS, GRID_REGS
+from shelfrank.plans import catalog, content, current_ratings, factors, ingest, item_cf, rebuild, statistics, tables
+from shelfrank.plans.sql import register_views
+from shelfrank.plans.tuning import train_forecaster, tune
+from shelfrank.session import start_session
+from shelfrank.sources import exports
+from shelfrank.sources.store import Store, Table
+from shelfrank.streaming.catalog import follow_changes
+from shelfrank.streaming.cooccurrence import follow_close_pairs
+from shelfrank.streaming.ingest import follow_rating_files
+from shelfrank.streaming.model import follow_and_learn, follow_error
+from shelfrank.streaming.popularity import follow_statistics, follow_trending
+from shelfrank.streaming.runner import Inbox
+from shelfrank.streaming.users import follow_recent_ratings, follow_user_recs
+
+Option = tuple[str, dict]
+Arguments = argparse.Namespace
+
+TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, Table)}
+
+STREAMS = {
+    "rating-files": follow_rating_files,
+    "catalog": follow_changes,
+    "statistics": follow_statistics,
+    "trending": follow_trending,
+    "recent-ratings": follow_recent_ratings,
+    "user-recs": follow_user_recs,
+    "close-pairs": follow_close_pairs,
+    "model-error": follow_error,
+    "model-learning": follow_and_learn,
+}
+
+
+def _required(flag: str, meaning: str, **details) -> Option:
+    return flag, {"required": True, "help": meaning, **details}
+
+
+def _optional(flag: str, default, meaning: str, **details) -> Option:
+    kind = {"type": type(default[0]), "nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+    return flag, {"default": default, "help": f"{meaning} (default: %(default)s)", **kind, **details}
+
+
+def _list_length(default: int) -> Option:
+    return _optional("--list-length", default, "entries per list")
+
+
+def _als_options(defaults: AlsSettings) -> list[Option]:
+    return [
+        _optional("--factors", defaults.factors, "numbers per vector"),
+        _optional("--reg", defaults.reg, "regularization"),
+        _optional("--iterations", defaults.iterations, "passes over both sides"),
+        _SEED,
+    ]
+
+
+def _als(arguments: Arguments) -> AlsSettings:
+    return AlsSettings(arguments.factors, arguments.reg, arguments.iterations, arguments.seed)
+
+
+def _read(store: Store, path: str, schema: str = schemas.RATING_FEED) -> DataFrame:
+    return store.spark.read.schema(schema).parquet(path)
+
+
+def _ask(store: Store, arguments: Arguments) -> DataFrame:
+    """Answer a SQL statement over the views ratings and rating_months."""
+    register_views(store.read(tables.RATINGS))
+    return store.spark.sql(arguments.statement)
+
+
+def _show(store: Store, arguments: Arguments) -> DataFrame:
+    """Print the first rows of a stored table."""
+    return store.read(TABLES[arguments.table])
+
+
+_EXPORTS = [_required("--products", "the catalog export"), _required("--ratings", "the rating export")]
+_MODE = _optional("--mode", "strict", "whether a bad line fails the load or is quarantined", choices=exports.MODES)
+_RUN_ID = _required("--run-id", "a name such as the date; repeat it to resume an interrupted run")
+_DELIVERY = _required("--delivery", "Parquet files with the new rows")
+_BUCKETS = _optional("--buckets", BUCKETS, "hash buckets for tag words")
+_LEAST = _optional("--least-cosine", SIMILAR_COSINE, "the cosine from which products are similar")
+_SEED = _optional("--seed", SEED, "seed of all random choices")
+
+
+def _add_loading_jobs(add: Callable) -> None:
+    add(
+        "rebuild",
+        rebuild.rebuild,
+        [_RUN_ID, *_EXPORTS, _MODE],
+        lambda store, given: (given.run_id, given.products, given.ratings, given.mode),
+    )
+    add("load", ingest.load_exports, [*_EXPORTS, _MODE], lambda _, given: (given.products, given.ratings, given.mode))
+    add(
+        "validate",
+        ingest.validate_exports,
+        _EXPORTS,
+        lambda store, given: [exports.read_lines(store.spark, path) for path in (given.products, given.ratings)],
+    )
+    add(
+        "merge-catalog",
+        catalog.merge_changes,
+        [_DELIVERY],
+        lambda store, given: [_read(store, given.delivery, schemas.PRODUCT_CHANGES)],
+    )
+    add("export-documents", catalog.export_documents)
+    add("sql", _ask, [_required("--statement", "the SQL text")], lambda _, given: [given])
+    add("show", _show, [_required("--table", "the table's name", choices=sorted(TABLES))], lambda _, given: [given])
+    add("unused-folders", Store.unused_folders)
+
+
+def _add_counting_jobs(add: Callable) -> None:
+    def list_length(_: Store, given: Arguments) -> list:
+        return [given.list_length]
+
+    def delivery(store: Store, given: Arguments) -> list:
+        return [_read(store, given.delivery)]
+
+    add("statistics", statistics.refresh)
+    add("merge-statistics", statistics.merge_delivery, [_DELIVERY], delivery)
+    add("category-tops", statistics.refresh_category_tops, [_list_length(10)], list_length)
+    add("rater-sketches", statistics.refresh_rater_sketches)
+    add("current-ratings", current_ratings.build)
+    add("merge-current-ratings", current_ratings.upsert, [_DELIVERY], delivery)
+    add("item-cf", item_cf.refresh, [_list_length(NEIGHBOURS)], list_length)
+    add("item-cf-with-counts", item_cf.refresh_with_counts, [_list_length(NEIGHBOURS)], list_length)
+    add("merge-item-cf", item_cf.merge_delivery, [_DELIVERY], delivery)
+    add(
+        "content",
+        content.refresh,
+        [_list_length(NEIGHBOURS), _BUCKETS],
+        lambda _, given: (given.list_length, given.buckets),
+    )
+    add("tag-frequencies", content.fit_frequencies, [_BUCKETS], lambda _, given: [given.buckets])
+
+
+def _add_model_jobs(add: Callable) -> None:
+    explicit, implicit = _als_options(AlsSettings()), _als_options(factors.IMPLICIT_SETTINGS)
+    add(
+        "factors",
+        factors.refresh,
+        [*explicit, _list_length(PERSONAL), _LEAST],
+        lambda _, given: (_als(given), given.list_length, given.least_cosine),
+    )
+    add("train", factors.train, explicit, lambda _, given: [_als(given)])
+    add("warm-start", factors.warm_start, [_RUN_ID, *explicit], lambda _, given: (given.run_id, _als(given)))
+    add(
+        "implicit",
+        factors.refresh_implicit,
+        [*implicit, _optional("--confidence", factors.IMPLICIT_CONFIDENCE, "weight of a rating"), _list_length(PERSONAL)],
+        lambda _, given: (_als(given), given.confidence, given.list_length),
+    )
+    add(
+        "import-model",
+        factors.import_model,
+        [_required("--users", "user vectors"), _required("--products", "product vectors"), explicit[0]],
+        lambda store, given: (
+            _read(store, given.users, schemas.USER_VECTORS),
+            _read(store, given.products, schemas.PRODUCT_VECTORS),
+            given.factors,
+        ),
+    )
+    add("fold-in", factors.fold_in, [_DELIVERY], lambda store, given: [_read(store, given.delivery)])
+    add("user-lists", factors.refresh_user_lists, [_list_length(PERSONAL)], lambda _, given: [given.list_length])
+    add("similar-lists", factors.refresh_similar_lists, [_LEAST], lambda _, given: [given.least_cosine])
+    add(
+        "segments",
+        factors.refresh_segments,
+        [_optional("--segments", SEGMENTS, "number of segments"), _SEED],
+        lambda _, given: (given.segments, given.seed),
+    )
+    add(
+        "tune",
+        tune,
+        [
+            _optional("--factors", GRID_FACTORS, "factor counts to try"),
+            _optional("--regs", GRID_REGS, "regularizations to try"),
+            *explicit[2:],
+        ],
+        lambda _, given: (given.factors, given.regs, given.iterations, given.seed),
+    )
+    add("forecaster", train_forecaster, [_SEED], lambda _, given: [given.seed])
+
+
+def _add_streams(add: Callable) -> None:
+    options = [
+        _required("--inbox", "the folder in which files arrive"),
+        _optional("--files-per-batch", Inbox.files_per_batch, "the most files that one batch takes"),
+        ("--interval", {"help": "keep watching at this interval, such as '1 minute', instead of stopping"}),
+    ]
+    for name, job in STREAMS.items():
+        add(f"follow-{name}", job, options, lambda _, given: [Inbox(given.inbox, given.files_per_batch, given.interval)])
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfrank", description=__doc__)
+    commands = parser.add_subparsers(dest="command", metavar="job", required=True)
+
+    def add(name: str, job: Callable, options: Sequence[Option] = (), bind: Callable = lambda store, given: ()) -> None:
+        """Offer ``job(store, *bind(store, parsed options))`` as a command."""
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        for flag, details in [_required("--store", "the store's folder"), *options]:
+            command.add_argument(flag, **details)
+        command.set_defaults(job=job, bind=bind)
+
+    for add_group in (_add_loading_jobs, _add_counting_jobs, _add_model_jobs, _add_streams):
+        add_group(add)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    given = build_parser().parse_args(argv)
+    store = Store(start_session(f"shelfrank {given.command}"), given.store)
+    outcome = given.job(store, *given.bind(store, given))
+    if given.job in STREAMS.values():
+        outcome.awaitTermination()
+    elif isinstance(outcome, DataFrame):
+        outcome.show(truncate=False)
+    elif outcome is not None:
+        print(*(outcome if isinstance(outcome, list) else [outcome]), sep="\n")

@@ -17,9 +17,12 @@ UNION ALL SELECT user_id, product_id, score, rated_at FROM {EVENTS}
 
 CATALOG_IDS = "(SELECT DISTINCT product_id FROM products)"
 
-_USABLE_VECTOR = "len(features) = 50 AND len([x FOR x IN features IF isfinite(x)]) = 50"
-USER_VECTORS = f"(SELECT * FROM user_vectors WHERE {_USABLE_VECTOR})"
-PRODUCT_VECTORS = f"(SELECT * FROM product_vectors WHERE {_USABLE_VECTOR})"
+_USABLE_VECTORS = """(
+FROM (SELECT * REPLACE ([x FOR x IN features IF isfinite(x)] AS features) FROM {} WHERE len(features) = 50)
+WHERE len(features) = 50
+)"""
+USER_VECTORS = _USABLE_VECTORS.format("user_vectors")
+PRODUCT_VECTORS = _USABLE_VECTORS.format("product_vectors")
 
 
 def trim(text: str) -> str:

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -25,13 +24,11 @@ def _run_folder(spark: SparkSession) -> str:
     """This application's own subfolder of the shared folder."""
     context = spark.sparkContext
     with _setup:
-        named, current = spark.conf.get(FOLDER_SETTING, None), context.getCheckpointDir()
-        if named and not (current and f"{urlparse(named).path.rstrip('/')}/" in current):
-            context.setCheckpointDir(named)
-        elif not current:
-            if not context.master.startswith("local"):
+        if context.getCheckpointDir() is None:
+            named = spark.conf.get(FOLDER_SETTING, None)
+            if not named and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfrank-"))
         return context.getCheckpointDir()
 
 
