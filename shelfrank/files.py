@@ -1,11 +1,13 @@
 """Small-file access on whichever file system Spark is configured for."""
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,7 +27,9 @@ def find_last(spark: SparkSession, pattern: str) -> str | None:
     return statuses[len(statuses) - 1].getPath().toString() if statuses else None
 
 
+@lru_cache(maxsize=4_096)
 def size(spark: SparkSession, path: str) -> int:
+    """The length of a data file, which never changes once it is written."""
     system, location = locate(spark, path)
     return system.getFileStatus(location).getLen()
 

@@ -34,8 +34,8 @@ SEARCH_TILE_ROWS = Limit("spark.shelfrank.searchTileRows", 4_096)
 BROADCAST_VECTORS = Limit("spark.shelfrank.broadcastVectors", 65_536)
 BROADCAST_NUMBERS = Limit("spark.shelfrank.broadcastNumbers", 4_000_000)
 
-# Rated pairs times vector width that one least-squares task takes on.
-SOLVER_BLOCK_NUMBERS = Limit("spark.shelfrank.solverBlockNumbers", 25_000_000)
+# The most bytes of vectors that one least-squares task is planned to receive.
+SOLVER_BLOCK_BYTES = Limit("spark.shelfrank.solverBlockBytes", 160_000_000)
 
 # A stored list with more entries than this continues in further rows.
 LIST_PAGE_ENTRIES = Limit("spark.shelfrank.listPageEntries", 65_536)

@@ -21,7 +21,7 @@ from shelfrank.operators.ratings import SEED, pair_scores
 from shelfrank.operators.ridge import Loss
 from shelfrank.operators.skew import hot_keys, spread_join
 from shelfrank.operators.vectors import gram_matrix
-from shelfrank.scratch import materialize
+from shelfrank.scratch import checkpoint
 from shelfrank.session import concurrently
 
 # Lineage is cut after this many iterations, which bounds the work that a lost executor undoes.
@@ -65,11 +65,6 @@ class FactorModel:
         return self.attach(pairs).select(*pairs.columns, dot("user_features", "product_features").alias("prediction"))
 
 
-def explicit_pairs(ratings: DataFrame) -> DataFrame:
-    """Training pairs. Fitting a pair's mean with its row count as weight equals fitting its rows."""
-    return pair_scores(ratings).withColumnsRenamed({"n": "weight", "mean": "target"})
-
-
 def _random_features(width: int, seed: int) -> Column:
     """A vector of about unit length that depends only on ``id`` and the seed."""
     positions = F.sequence(F.lit(1), F.lit(width))
@@ -92,15 +87,15 @@ def fit_side_by_side(pairs: DataFrame, losses: Sequence[Loss], iterations: int,
         if iteration % ITERATIONS_PER_CHECKPOINT:
             for_users = blocks.solve_and_send("product_id", for_products, losses)
         else:
-            for_users = blocks.send(materialize(blocks.solve("product_id", for_products, losses)))
-    users = materialize(blocks.solve("user_id", for_users, losses))
-    products = materialize(blocks.solve("product_id", blocks.send(users), losses))
+            for_users = blocks.send(checkpoint(blocks.solve("product_id", for_products, losses)))
+    users = checkpoint(blocks.solve("user_id", for_users, losses))
+    products = checkpoint(blocks.solve("product_id", blocks.send(users), losses))
     return FactorModel(as_vectors(users, "user_id"), as_vectors(products, "product_id"))
 
 
 def fit_explicit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit the finite scores, repeats counting as separate rows."""
-    pairs = explicit_pairs(ratings).drop("variance")
+    pairs = pair_scores(ratings).drop("variance")
     return fit_side_by_side(pairs, [settings.loss()], settings.iterations, settings.seed)
 
 
@@ -112,7 +107,7 @@ def starting_from(blocks: BlockedPairs, side: str, vectors: DataFrame, width: in
 
 def fold_in_users(ratings: DataFrame, products: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """The best vectors for the users of ``ratings`` with the product vectors held fixed."""
-    pairs = spread_join(explicit_pairs(ratings), products.select("product_id"), ["product_id"], "left_semi")
+    pairs = spread_join(pair_scores(ratings), products.select("product_id"), ["product_id"], "left_semi")
     blocks = BlockedPairs(pairs, settings.factors)
     fixed = starting_from(blocks, "product_id", products, settings.factors)
     return as_vectors(blocks.solve("user_id", fixed, [settings.loss()]), "user_id")
@@ -125,7 +120,7 @@ def nudge(model: FactorModel, ratings: DataFrame, side: str, inertia: float, wid
     outside the model are skipped.
     """
     own, partners = (model.users, model.products) if side == "user_id" else (model.products, model.users)
-    residuals = model.predict(explicit_pairs(ratings)).withColumn("target", F.col("target") - F.col("prediction"))
+    residuals = model.predict(pair_scores(ratings)).withColumn("mean", F.col("mean") - F.col("prediction"))
     blocks, (squared_length,) = concurrently(
         ratings.sparkSession, lambda: BlockedPairs(residuals, width), partners.agg(F.avg(norm("features") ** 2)).first
     )
@@ -143,15 +138,15 @@ def fit_implicit(ratings: DataFrame, settings: AlsSettings, confidence: float) -
     once with target 0. Those other pairs enter only through the partners' small Gram matrix.
     """
     extra = confidence * F.col("n")
-    pairs = user_product_counts(ratings).withColumns({"weight": extra, "target": (1 + extra) / extra})
+    pairs = user_product_counts(ratings).withColumns({"n": extra, "mean": (1 + extra) / extra})
     blocks = BlockedPairs(pairs, settings.factors, single_precision=True)
 
     def solve(side: str, partners: DataFrame) -> DataFrame:
         metric = gram_matrix(partners, settings.factors) + settings.reg * np.eye(settings.factors)
-        return materialize(blocks.solve(side, blocks.send(partners), [Loss(settings.factors, metric=metric)]))
+        return checkpoint(blocks.solve(side, blocks.send(partners), [Loss(settings.factors, metric=metric)]))
 
     start = _random_features(settings.factors, settings.seed)
-    products = materialize(blocks.members("product_id").withColumn("features", start))
+    products = checkpoint(blocks.members("product_id").withColumn("features", start))
     for _ in range(settings.iterations):
         users = solve("user_id", products)
         products = solve("product_id", users)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.ratings import pair_scores
+from shelfrank.operators.ratings import mean_score, pair_scores
 from shelfrank.operators.skew import hot_keys, spread_join
 from shelfrank.scratch import materialize
 
@@ -17,8 +17,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     unexplained, divided by the row count plus ``damping``.
     """
     pairs = materialize(pair_scores(ratings).drop("variance"))
-    global_mean = pairs.agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()[0]
-    global_mean = F.lit(global_mean).cast("double")
+    global_mean = F.lit(mean_score(pairs))
     hot = {side: hot_keys(pairs, [side]) for side in ("user_id", "product_id")}
 
     def solve(side: str, rows: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
         return rows.groupBy(side).agg(F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias"))
 
     def given(side: str, biases: DataFrame) -> DataFrame:
-        return spread_join(pairs, biases.select(side, "bias"), [side], hot=hot[side])
+        return spread_join(pairs, biases.select(side, "bias").hint("shuffle_hash"), [side], hot=hot[side])
 
     rows = pairs.withColumn("bias", F.lit(0.0))
     for iteration in range(1, iterations + 1):

@@ -11,13 +11,15 @@ from shelfrank import limits
 from shelfrank.functions.dates import is_usable_time
 from shelfrank.functions.numbers import rounded, uniform_hash
 from shelfrank.operators.ratings import SEED
-from shelfrank.operators.skew import spread_join, tile
+from shelfrank.operators.skew import GroupSizes, spread_join, tile
 from shelfrank.scratch import materialize
 
 # The smallest contribution to a similarity that is never sampled, as a part of the reporting
 # threshold. An estimate at the threshold then has a standard error of at most its root, 7%.
 SAMPLING_GRAIN = 0.005
 
+_BOTH_WAYS = (("product1", "product2"), ("product2", "product1"))
+
 
 def similarity(co_count: Column | str, n1: str, n2: str) -> Column:
     """Shared ratings over the geometric mean of the two products' totals."""
@@ -28,22 +30,26 @@ def user_product_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id", "product_id").agg(F.count("*").alias("n"))
 
 
+def basket_sizes(entries: DataFrame) -> GroupSizes:
+    """How many products each user has in ``entries``."""
+    return GroupSizes.of(entries, entries, ["user_id"])
+
+
 def with_product_total(entries: DataFrame, total: Column) -> DataFrame:
     """Add the aggregate ``total`` of each row's product."""
-    entries = materialize(entries)
     return spread_join(entries, entries.groupBy("product_id").agg(total.alias("total")), ["product_id"])
 
 
-def count_weights(counts: DataFrame) -> DataFrame:
-    """Rows ``(user_id, product_id, weight)`` whose products, summed over users, are similarities."""
-    weight = F.col("n") / F.sqrt("total")
-    return with_product_total(counts, F.sum("n")).select("user_id", "product_id", weight.alias("weight"))
+def normalized(entries: DataFrame, value: str, total: Column) -> DataFrame:
+    """Rows ``(user_id, product_id, weight)``: ``value`` over the root of the product's ``total``."""
+    weight = F.col(value) / F.sqrt("total")
+    return with_product_total(entries, total).select("user_id", "product_id", weight.alias("weight"))
 
 
-def co_rated(entries: DataFrame, diagonal: bool = False) -> DataFrame:
+def co_rated(entries: DataFrame, sizes: GroupSizes | None = None, diagonal: bool = False) -> DataFrame:
     """Two entries ``a`` and ``b`` of one user, with ``product1 < product2`` or, optionally, equal."""
     first, second = F.col("a.product_id"), F.col("b.product_id")
-    tiles = tile(entries, entries, ["user_id"], ["product_id"], limits.PAIR_TILE_ROWS.of(entries))
+    tiles = tile(entries, entries, ["user_id"], ["product_id"], limits.PAIR_TILE_ROWS.of(entries), sizes)
     pairs = tiles.join(first <= second if diagonal else first < second)
     return pairs.withColumns({"product1": first, "product2": second})
 
@@ -54,9 +60,6 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*ways)), *pairs.drop("product1", "product2").columns)
 
 
-_BOTH_WAYS = (("product1", "product2"), ("product2", "product1"))
-
-
 def pair_counts(counts: DataFrame) -> DataFrame:
     """``co_count`` of each unordered product pair, from ``user_product_counts``."""
     return co_rated(counts).groupBy("product1", "product2").agg(F.sum(F.col("a.n") * F.col("b.n")).alias("co_count"))
@@ -67,9 +70,9 @@ def matrix(ratings: DataFrame) -> DataFrame:
 
     The totals ride along with the entries, which spares the much larger matrix two joins.
     """
-    entries = materialize(with_product_total(user_product_counts(ratings), F.sum("n")))
+    counts = materialize(user_product_counts(ratings))
     half = (
-        co_rated(entries, diagonal=True)
+        co_rated(with_product_total(counts, F.sum("n")), basket_sizes(counts), diagonal=True)
         .groupBy("product1", "product2", F.col("a.total").alias("n1"), F.col("b.total").alias("n2"))
         .agg(F.sum(F.col("a.n") * F.col("b.n")).alias("co_count"))
     )
@@ -131,7 +134,7 @@ def strong_pairs(ratings: DataFrame, least: float = 0.1, seed: int = SEED) -> Da
     entries that cannot clear it with any partner be left out before pairs are formed.
     """
     grain = SAMPLING_GRAIN * least
-    weights = count_weights(user_product_counts(ratings))
+    weights = normalized(materialize(user_product_counts(ratings)), "n", F.sum("n"))
     heaviest = weights.groupBy("user_id").agg(F.max("weight").alias("heaviest"))
     entries = spread_join(weights, heaviest, ["user_id"]).withColumn("bar", grain * uniform_hash(seed, "user_id"))
     entries = materialize(entries.where(F.col("weight") * F.col("heaviest") >= F.col("bar")).drop("heaviest"))

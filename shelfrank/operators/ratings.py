@@ -45,18 +45,23 @@ def each_event_once(feed: DataFrame) -> DataFrame:
     return feed.distinct()
 
 
-def pair_scores(ratings: DataFrame) -> DataFrame:
+def pair_scores(ratings: DataFrame, *further_keys: str) -> DataFrame:
     """Per user and product the count ``n``, ``mean`` and ``variance`` of the finite scores.
 
     Squared errors over the rows can be recovered from these, so repeats need not travel further.
     """
     return (
         scored(ratings)
-        .groupBy("user_id", "product_id")
+        .groupBy("user_id", "product_id", *further_keys)
         .agg(F.count("*").alias("n"), F.avg("score").alias("mean"), F.var_pop("score").alias("variance"))
     )
 
 
+def mean_score(pairs: DataFrame) -> float:
+    """The mean over the rows behind ``pair_scores``; 0 if there are none."""
+    return pairs.agg(F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()[0] or 0.0
+
+
 def split(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``subset``, 'train' or 'test', drawn row by row and independent of the input's layout.
 

@@ -23,6 +23,10 @@ class Loss:
     metric: np.ndarray | None = None
     biased: bool = False
 
+    def predict(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        biases = int(self.biased)
+        return np.einsum("ij,ij->i", left[:, biases:], right[:, biases:]) + biases * (left[:, 0] + right[:, 0])
+
     def strength(self, summed_weight: np.ndarray) -> np.ndarray:
         return self.reg * (summed_weight if self.per_rating else np.ones(len(summed_weight)))
 
@@ -68,24 +72,33 @@ class Regressions:
                 root_weight = np.sqrt(self.weight[rows, None])
                 yield alike[slab], vectors[self.partner[rows]] * root_weight, target[rows, None] * root_weight
 
-    def solve(self, members: np.ndarray, loss: Loss, vectors: np.ndarray) -> np.ndarray:
-        """The minimizing vectors. Most users have fewer ratings than factors, and get the smaller dual system."""
-        solved, strength = np.empty((len(members), loss.width)), loss.strength(self.summed_weight()[members])
+    def solve(self, members: np.ndarray, loss: Loss, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The minimizing vectors and their weighted squared errors.
+
+        Most users have fewer ratings than factors, and get the smaller dual system.
+        """
+        solved, errors = np.empty((len(members), loss.width)), np.empty(len(members))
+        strength = loss.strength(self.summed_weight()[members])
         for places, design, target in self._stacks(members, loss, vectors):
             if design.shape[1] < loss.width:
-                solved[places] = (design.mT @ _solve_damped(design @ design.mT, strength[places], target))[..., 0]
+                best = design.mT @ _solve_damped(design @ design.mT, strength[places], target)
             else:
-                solved[places] = _solve_damped(design.mT @ design, strength[places], design.mT @ target)[..., 0]
-        return loss.restore(solved)
+                best = _solve_damped(design.mT @ design, strength[places], design.mT @ target)
+            solved[places], errors[places] = best[..., 0], np.square(target - design @ best).sum(axis=(1, 2))
+        return loss.restore(solved), errors
 
     def normal_equations(self, members: np.ndarray, loss: Loss, vectors: np.ndarray) -> np.ndarray:
         """One flat row per member, to be added to the rows of its other pieces and given to ``solve_equations``."""
-        sums = np.empty((len(members), loss.width, loss.width + 1))
+        sums = np.empty((len(members), (loss.width + 1) ** 2))
         for places, design, target in self._stacks(members, loss, vectors) if len(members) else ():
-            sums[places] = design.mT @ np.concatenate([design, target], axis=2)
-        return sums.reshape(len(members), loss.width * (loss.width + 1))
+            both = np.concatenate([design, target], axis=2)
+            sums[places] = (both.mT @ both).reshape(len(places), -1)
+        return sums
 
 
-def solve_equations(sums: np.ndarray, summed_weight: np.ndarray, loss: Loss) -> np.ndarray:
-    sums = sums.reshape(len(sums), loss.width, loss.width + 1)
-    return loss.restore(_solve_damped(sums[..., :-1], loss.strength(summed_weight), sums[..., -1:])[..., 0])
+def solve_equations(sums: np.ndarray, summed_weight: np.ndarray, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+    """What ``Regressions.solve`` returns, from added-up normal equations."""
+    sums = sums.reshape(len(sums), loss.width + 1, loss.width + 1)
+    best = _solve_damped(sums[:, :-1, :-1], loss.strength(summed_weight), sums[:, :-1, -1:])[..., 0]
+    less_target = np.c_[best, -np.ones(len(best))]
+    return loss.restore(best), np.einsum("ni,nij,nj->n", less_target, sums, less_target)

@@ -16,7 +16,8 @@ from shelfrank.session import concurrently
 def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Of equal vectors only the lowest ids can be listed: ``k`` of them, and one more if a query skips itself."""
     vector = [column for column in ("terms", "features") if column in candidates.columns]
-    return top_k(candidates, vector, k + 1, [F.col("id")]).drop("rank")
+    hashed = candidates.withColumn("hash", F.xxhash64(*vector))
+    return top_k(hashed, ["hash", *vector], k + 1, [F.col("id")]).drop("hash", "rank")
 
 
 def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:
@@ -28,7 +29,8 @@ def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:
 
 
 def _by_cell(vectors: DataFrame) -> DataFrame:
-    return materialize(vectors).withColumn("cell", F.explode("cells")).drop("cells")
+    spread = materialize(vectors.repartition(limits.task_count(vectors), "id"))
+    return spread.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def search_cells(

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from shelfrank import schemas
 from shelfrank.functions.numbers import DECIMALS
-from shelfrank.operators.arrays import as_lists, as_matrix, as_numpy, list_rows, list_values, slabs
+from shelfrank.operators.arrays import as_lists, as_numpy, list_rows, list_values, slabs
+from shelfrank.operators.search.scorers import DenseScorer, Rows, SparseScorer
 
 LISTS_SCHEMA = f"id BIGINT, recs {schemas.RECS}"
 
@@ -21,12 +21,12 @@ RESOLUTION = 10.0**-DECIMALS
 POSITIVE = sys.float_info.min
 ANY_SCORE = -sys.float_info.max
 
-# A term shared by more than this part of all pairs is cheaper as a column of a dense product.
-DENSE_TERM_SHARE = 0.01
-MAX_DENSE_TERMS = 64
+# Rough scores are first looked at in groups of up to this many candidates, by the group's best.
+GROUP = 16
 
-Rows = pa.Table | pa.RecordBatch
-Scorer = Callable[[slice], np.ndarray]
+# Queries are scored in slabs that stay within both of these.
+SLAB_QUERIES = 256
+ROUGH_SCORES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -49,66 +49,36 @@ class Wanted:
         return (max(self.least, RESOLUTION) if self.least > 0 else self.least) - 0.6 * RESOLUTION
 
 
-def _dense_scorer(queries: Rows, candidates: Rows) -> Scorer:
-    left, right = as_matrix(queries["features"]), as_matrix(candidates["features"]).T
-    return lambda slab: left[slab] @ right
-
-
-def _sparse_scorer(queries: Rows, candidates: Rows) -> Scorer:
-    """Common terms go through a dense product; the others are added from their posting lists."""
-    vocabulary = pc.unique(pc.list_flatten(candidates["terms"]))
-
-    def postings(vectors: Rows) -> tuple[np.ndarray, ...]:
-        term = as_numpy(pc.index_in(pc.list_flatten(vectors["terms"]), vocabulary).fill_null(-1))
-        known = term >= 0
-        return list_rows(vectors["terms"])[known], term[known], list_values(vectors["features"])[known]
-
-    (row, row_term, row_weight), (column, column_term, column_weight) = postings(queries), postings(candidates)
-    uses = np.bincount(column_term, minlength=len(vocabulary))
-    share = uses / len(candidates) * np.bincount(row_term, minlength=len(vocabulary)) / len(queries)
-    common = np.argsort(-share)[: min(np.count_nonzero(share > DENSE_TERM_SHARE), MAX_DENSE_TERMS)]
-
-    # The last slot takes the weights of all rare terms and is cut off.
-    slot = np.full(len(vocabulary), len(common))
-    slot[common] = np.arange(len(common))
-    left, right = np.zeros((len(queries), len(common) + 1)), np.zeros((len(common) + 1, len(candidates)))
-    left[row, slot[row_term]], right[slot[column_term], column] = row_weight, column_weight
-
-    by_term = np.argsort(column_term, kind="stable")
-    column, column_weight, term_start = column[by_term], column_weight[by_term], np.cumsum(uses) - uses
-    uses[common] = 0
-
-    def score(slab: slice) -> np.ndarray:
-        scores = left[slab, :-1] @ right[:-1]
-        entries = np.arange(*np.searchsorted(row, [slab.start, slab.stop]))
-        portion = np.cumsum(uses[row_term[entries]]) // scores.size
-        for some in np.split(entries, np.flatnonzero(np.diff(portion)) + 1):
-            lengths = uses[row_term[some]]
-            met = np.repeat(term_start[row_term[some]] - np.cumsum(lengths) + lengths, lengths)
-            met += np.arange(len(met))
-            cell = np.repeat((row[some] - slab.start) * len(candidates), lengths) + column[met]
-            np.add.at(scores.ravel(), cell, np.repeat(row_weight[some], lengths) * column_weight[met])
-        return scores
-
-    return score
-
-
-def _barred(queries: Rows, ids: np.ndarray, skip_self: bool) -> np.ndarray:
-    """The sorted positions in the flattened score matrix that may not be returned."""
-    row, rid = np.empty(0, np.int64), np.empty(0, np.int64)
+def _barred(queries: Rows, ids: np.ndarray, skip_self: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the candidates and the queries that may not be matched."""
+    query, rid = np.empty(0, np.int64), np.empty(0, np.int64)
     if "excluded" in queries.column_names:
-        row, rid = list_rows(queries["excluded"]), list_values(queries["excluded"])
+        query, rid = list_rows(queries["excluded"]), list_values(queries["excluded"])
     if skip_self:
-        row, rid = np.append(row, np.arange(len(queries))), np.append(rid, as_numpy(queries["id"]))
-    column = np.searchsorted(ids, rid).clip(max=len(ids) - 1)
-    return np.sort((row * len(ids) + column)[ids[column] == rid])
+        query, rid = np.append(query, np.arange(len(queries))), np.append(rid, as_numpy(queries["id"]))
+    candidate = np.searchsorted(ids, rid).clip(max=len(ids) - 1)
+    return candidate[ids[candidate] == rid], query[ids[candidate] == rid]
 
 
-def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
-    """A tight lower bound on each row's k-th best score: the k-th best of the maxima of column groups."""
-    groups = min(8 * k + 88, scores.shape[1])
-    maxima = scores[:, : scores.shape[1] // groups * groups].reshape(len(scores), -1, groups).max(axis=1)
-    return np.partition(maxima, -k, axis=1)[:, -k]
+def _contenders(
+    rough: np.ndarray, floor: np.ndarray, tie: np.ndarray, k: int | None, less_error: Callable
+) -> tuple[np.ndarray, np.ndarray]:
+    """The queries and candidates, in that order, whose true score may reach the floor and the best ``k``.
+
+    The k-th best among the maxima of disjoint groups is a tight lower bound on the k-th best score.
+    """
+    lanes = 8 * (k or 1) + 32
+    depth = GROUP if len(rough) >= GROUP * lanes // 2 else 1
+    groups = rough.reshape(-1, depth, len(floor))
+    maxima = groups.max(axis=1)
+    floor = less_error(floor)
+    if k and k < len(maxima):
+        lanes = min(lanes, len(maxima))
+        best = maxima[: len(maxima) // lanes * lanes].reshape(-1, lanes, len(floor)).max(axis=0)
+        floor = np.maximum(floor, less_error(less_error(np.partition(best.T, -k)[:, -k].astype(float)) - tie))
+    query, group = np.nonzero((maxima >= floor).T)
+    pair, within = np.nonzero(groups[group, :, query] >= floor[query, None])
+    return query[pair], group[pair] * depth + within
 
 
 def match(queries: Rows, candidates: Rows, wanted: Wanted) -> Iterator[pa.RecordBatch]:
@@ -121,29 +91,34 @@ def match(queries: Rows, candidates: Rows, wanted: Wanted) -> Iterator[pa.Record
         return
     candidates = candidates.sort_by("id")
     owners, ids = as_numpy(queries["id"]), as_numpy(candidates["id"])
-    score = (_sparse_scorer if "terms" in candidates.column_names else _dense_scorer)(queries, candidates)
-    barred = _barred(queries, ids, wanted.skip_self)
-    floors = as_numpy(queries["floor"]) if "floor" in queries.column_names else np.full(len(queries), wanted.floor)
-
-    for slab in slabs(len(queries), len(ids), budget=1 << 21):
-        scores, floor = score(slab), floors[slab]
-        first, last = np.searchsorted(barred, [slab.start * len(ids), slab.stop * len(ids)])
-        scores.ravel()[barred[first:last] - slab.start * len(ids)] = -np.inf
-        if wanted.k and wanted.k < len(ids):
-            floor = np.fmax(floor, _kth_best_at_least(scores, wanted.k) - RESOLUTION)
-
-        kept = np.flatnonzero(scores >= floor[:, None])
-        r = scores.ravel()[kept]
+    scorer = (SparseScorer if "terms" in candidates.column_names else DenseScorer)(queries, candidates)
+    floors = as_numpy(queries["floor"]) if "floor" in queries.column_names else wanted.floor
+    with np.errstate(all="ignore"):
+        floors, ties = (np.nan_to_num(score / scorer.scale).clip(-1e30, 1e30) for score in (floors, RESOLUTION))
+
+    height = len(ids) + -len(ids) % GROUP
+    query_slabs = slabs(len(queries), max(height, scorer.width, ROUGH_SCORES // SLAB_QUERIES), ROUGH_SCORES)
+    workspace = np.empty(height * query_slabs[0].stop, np.float32)
+    for slab in query_slabs:
+        rough = workspace[: height * (slab.stop - slab.start)].reshape(height, -1)
+        scorer.rough(slab, out=rough[: len(ids)])
+        barred = _barred(queries[slab], ids, wanted.skip_self)
+        rough[len(ids) :] = rough[barred] = -np.inf
+        if wanted.k:
+            # Equal vectors tie, so only the lowest ids among them can be needed.
+            rough[np.flatnonzero(scorer.earlier_copies >= wanted.k + np.bincount(barred[1]).max(initial=0))] = -np.inf
+        query, candidate = _contenders(rough, floors[slab], ties[slab], wanted.k, scorer.less_error)
+
+        r = scorer.exact(slab, query, candidate)
         compared = np.floor(r * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS
         r = compared if wanted.round_scores else r
-        row, column = np.divmod(kept, len(ids))
-        order = np.lexsort((-compared, row))
+        order = np.lexsort((-compared, query))
         order = order[r[order] >= wanted.least]
         if wanted.k:
-            order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < wanted.k]
+            order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < wanted.k]
 
-        listed, lengths = np.unique(row[order], return_counts=True)
-        recs = pa.StructArray.from_arrays([ids[column[order]], r[order]], ["rid", "r"])
+        listed, lengths = np.unique_counts(query[order])
+        recs = pa.StructArray.from_arrays([ids[candidate[order]], r[order]], ["rid", "r"])
         yield pa.record_batch({"id": owners[slab][listed], "recs": as_lists(recs, lengths)})
 
 

@@ -99,29 +99,41 @@ class Tiles:
         return [side.toDF(*side.columns).repartition(self.tasks, *self.keys) for side in (self.left, self.right)]
 
 
-def _group_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    if left is right:
-        return left.groupBy(*keys).agg(F.count("*").alias("n_left"), F.count("*").alias("n_right"))
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    return sides.groupBy(*keys).agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    )
-
-
-def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], member: Sequence[str], size: int) -> Tiles:
+@dataclass(frozen=True)
+class GroupSizes:
+    """Rows ``(keys, n_left, n_right)``, the largest of these counts, and how many pairs the groups hold."""
+
+    counts: DataFrame
+    largest: int
+    pairs: float
+
+    @classmethod
+    def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "GroupSizes":
+        if left is right:
+            counts = left.groupBy(*keys).agg(F.count("*").alias("n_left"), F.count("*").alias("n_right"))
+        else:
+            sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+            is_left = F.col("is_left")
+            counts = sides.groupBy(*keys).agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
+        largest, pairs = counts.selectExpr("max(greatest(n_left, n_right))", "sum(double(n_left) * n_right)").first()
+        return cls(counts, largest or 0, pairs or 0.0)
+
+
+def tile(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], member: Sequence[str], size: int, sizes: GroupSizes | None = None
+) -> Tiles:
     """Cut each group into tiles of about ``size`` rows a side, told apart by the ``member`` columns.
 
     Every left row shares exactly one tile with every right row of its group, so the work of a huge
     group is spread over the cluster and none of it is lost.
     """
     keys = list(keys)
-    sizes = _group_sizes(left, right, keys)
-    is_large = F.greatest("n_left", "n_right") > size
-    n_large, work = sizes.agg(F.count_if(is_large), F.sum(F.col("n_left").cast("double") * F.col("n_right"))).first()
-    tasks = max(limits.cores(left), min(math.ceil((work or 0) / (TILES_PER_TASK * size**2)), MAX_TASKS))
-    if n_large:
+    sizes = sizes or GroupSizes.of(left, right, keys)
+    waves = math.ceil(sizes.pairs / (TILES_PER_TASK * size**2) / limits.cores(left))
+    tasks = min(max(waves, 1) * limits.cores(left), MAX_TASKS)
+    if sizes.largest > size:
         strips = [F.greatest(F.ceil(F.col(f"n_{s}") / size), F.lit(1)).alias(f"_{s}_strips") for s in ("left", "right")]
-        grid = materialize(sizes.where(is_large).select(*keys, *strips))
+        grid = materialize(sizes.counts.where(F.greatest("n_left", "n_right") > size).select(*keys, *strips))
 
         def place(rows: DataFrame, own: str, opposite: str) -> DataFrame:
             placed = spread_join(rows, grid, keys, "left").fillna(1, ["_left_strips", "_right_strips"])

@@ -29,9 +29,13 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return docs.select("product_id", F.explode("words").alias("word"))
 
 
-def idf(df: Column | str, n_docs: Column | int) -> Column:
+def _count(docs: DataFrame) -> Column:
+    return docs.agg(F.count("*")).scalar()
+
+
+def idf(df: Column, n_docs: Column) -> Column:
     """The smoothed inverse document frequency; 0 for a term that every document holds."""
-    return F.log((F.lit(n_docs) + 1) / ((F.col(df) if isinstance(df, str) else df) + 1))
+    return F.log((n_docs + 1) / (df + 1))
 
 
 def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -44,8 +48,8 @@ def fit_frequencies(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Rows ``(bucket, df, n_docs, idf)`` for every bucket, used or not."""
     used = bucket_counts(docs, buckets).groupBy("bucket").agg(F.count("*").alias("df"))
     every = docs.sparkSession.range(buckets, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
-    counts = every.join(used, "bucket", "left").fillna(0).withColumn("n_docs", F.lit(docs.count()).cast("bigint"))
-    return counts.withColumn("idf", idf("df", F.col("n_docs")))
+    counts = every.join(used, "bucket", "left").fillna(0).withColumn("n_docs", _count(docs))
+    return counts.withColumn("idf", idf(F.col("df"), F.col("n_docs")))
 
 
 def adjust_frequencies(frequencies: DataFrame, removed: DataFrame, added: DataFrame, buckets: int) -> DataFrame:
@@ -56,7 +60,7 @@ def adjust_frequencies(frequencies: DataFrame, removed: DataFrame, added: DataFr
     more = signed.select(F.explode("buckets").alias("bucket"), "sign").groupBy("bucket").agg(F.sum("sign").alias("more"))
     counts = {"df": F.col("df") + F.coalesce("more", F.lit(0)), "n_docs": F.col("n_docs") + more_docs}
     adjusted = frequencies.join(more, "bucket", "left").withColumns(counts).drop("more")
-    return adjusted.withColumn("idf", idf("df", F.col("n_docs")))
+    return adjusted.withColumn("idf", idf(F.col("df"), F.col("n_docs")))
 
 
 def words_per_bucket(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -64,25 +68,32 @@ def words_per_bucket(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     return vocabulary.groupBy(hash_bucket("word", buckets).alias("bucket")).agg(F.count("*").alias("n_terms"))
 
 
+def _weighted(counts: DataFrame, dimension: str, frequencies: DataFrame) -> DataFrame:
+    joined = spread_join(counts, frequencies.select(dimension, "idf"), [dimension])
+    return joined.select("product_id", dimension, "tf", (F.col("tf") * F.col("idf")).alias("weight"))
+
+
+def _fitted_and_weighted(counts: DataFrame, dimension: str, docs: DataFrame) -> DataFrame:
+    frequencies = counts.groupBy(dimension).count().withColumn("idf", idf(F.col("count"), _count(docs)))
+    return _weighted(counts, dimension, frequencies)
+
+
 def weigh(docs: DataFrame, frequencies: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Rows ``(product_id, bucket, tf, weight)`` under frequencies that are already fitted."""
-    joined = spread_join(bucket_counts(docs, buckets), frequencies.select("bucket", "idf"), ["bucket"])
-    return joined.select("product_id", "bucket", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
+    return _weighted(bucket_counts(docs, buckets), "bucket", frequencies)
 
 
 def hashed_weights(products: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Fit the frequencies on a catalog and ``weigh`` the same catalog."""
+    """``weigh`` a catalog under its own frequencies."""
     docs = documents(products)
-    return weigh(docs, materialize(fit_frequencies(docs, buckets)), buckets)
+    return _fitted_and_weighted(bucket_counts(docs, buckets), "bucket", docs)
 
 
 def word_weights(products: DataFrame) -> DataFrame:
-    """Rows ``(product_id, word, weight)`` with a dimension for every non-empty word."""
+    """Rows ``(product_id, word, tf, weight)`` with a dimension for every non-empty word."""
     docs = documents(products)
     counts = _occurrences(docs).where(F.col("word") != "").groupBy("product_id", "word").agg(F.count("*").alias("tf"))
-    frequencies = counts.groupBy("word").agg(idf(F.count("*"), docs.count()).alias("idf"))
-    weighted = spread_join(counts, frequencies, ["word"])
-    return weighted.select("product_id", "word", (F.col("tf") * F.col("idf")).alias("weight"))
+    return _fitted_and_weighted(counts, "word", docs)
 
 
 def sparse_unit_vectors(weights: DataFrame, owner: str, dimension: str) -> DataFrame:

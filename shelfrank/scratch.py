@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Lineage is cut by writing a table there, so a result outlives the executors that computed it.
+Lineage is cut only by writing there, so a result outlives the executors that computed it.
 """
 
 import tempfile
@@ -16,6 +16,9 @@ from shelfrank import files
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Plain encoding is quicker to write, and keeps a table's size on disk near its size in memory.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _setup = threading.Lock()
 _written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
 
@@ -37,6 +40,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and keep its rows as they are, which suits arrays and the state of a loop."""
+    _run_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return it as a Parquet table, whose true size the optimizer sees.
 
@@ -45,7 +54,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "step")
     _written.get([]).append((spark, folder))
-    frame.write.parquet(folder)
+    frame.write.options(**_WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

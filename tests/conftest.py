@@ -14,7 +14,7 @@ TINY_LIMITS = {
     limits.GIANT_USER_PRODUCTS: 20,
     limits.SEARCH_TILE_ROWS: 24,
     limits.BROADCAST_VECTORS: 4,
-    limits.SOLVER_BLOCK_NUMBERS: 3_000,
+    limits.SOLVER_BLOCK_BYTES: 11_000,
     limits.LIST_PAGE_ENTRIES: 3,
     limits.GRAPH_TASK_EDGES: 4,
 }

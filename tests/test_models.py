@@ -163,7 +163,7 @@ def test_each_grid_point_has_the_error_of_a_separate_fit(spark, odd_dir):
     assert [row[:3] for row in grid] == [(1, 2, 1.0), (2, 2, 0.1), (3, 3, 1.0), (4, 3, 0.1)]
     assert [row for row in grid if row.is_best] == [min(grid, key=lambda row: row.rmse)]
 
-    train, test = tuning.hold_out(log)
+    train, test = (ratings.split(ratings.scored(log)).where(F.col("subset") == name) for name in ("train", "test"))
     alone = evaluation.model_error(als.fit_explicit(train, AlsSettings(3, 0.1, 2)), test).first()
     assert grid[3][3:6] == pytest.approx(alone[:3], rel=1e-5)
 

@@ -34,14 +34,14 @@ def tied_vectors(rng, count, width, lowest):
 @settings(max_examples=60, deadline=None, database=None)
 @given(
     seed=st.integers(0, 999),
-    sizes=st.tuples(st.integers(1, 40), st.integers(1, 400)),
+    sizes=st.tuples(st.integers(1, 40), st.integers(1, 40) | st.integers(700, 900)),
     k=st.none() | st.integers(1, 8),
     least=st.sampled_from([POSITIVE, ANY_SCORE, 2.0]),
     as_table=st.sampled_from([dense_table, sparse_table]),
 )
 def test_one_task_finds_what_scoring_every_pair_finds(seed, sizes, k, least, as_table):
     rng = np.random.default_rng(seed)
-    queries, candidates = (tied_vectors(rng, size, 30, lowest=-2) for size in sizes)
+    queries, candidates = (tied_vectors(rng, size, 30, lowest=-2 if as_table is dense_table else 0) for size in sizes)
     excluded = [rng.integers(-5, 500, rng.integers(0, 200)).tolist() for _ in queries]
     barred = {(owner, rid) for owner, rids in zip(queries, excluded) for rid in [owner, *rids]}
 
