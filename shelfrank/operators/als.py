@@ -19,7 +19,7 @@ from shelfrank.operators.cooccurrence import user_product_counts
 from shelfrank.operators.least_squares import OTHER_SIDE, BlockedPairs
 from shelfrank.operators.ratings import SEED, pair_scores
 from shelfrank.operators.ridge import Loss
-from shelfrank.operators.skew import hot_keys, spread_join
+from shelfrank.operators.skew import hot_keys, spread_join, spread_lookups
 from shelfrank.operators.vectors import gram_matrix
 from shelfrank.scratch import checkpoint
 from shelfrank.session import concurrently
@@ -53,12 +53,9 @@ class FactorModel:
 
     def attach(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_features`` and ``product_features`` to rows that have both ids."""
-        joined = pairs
-        for side, vectors in (("user", self.users), ("product", self.products)):
-            key = [f"{side}_id"]
-            renamed = vectors.select(*key, F.col("features").alias(f"{side}_features"))
-            joined = spread_join(joined, renamed, key, how, hot_keys(pairs, key))
-        return joined
+        users = self.users.select("user_id", F.col("features").alias("user_features"))
+        products = self.products.select("product_id", F.col("features").alias("product_features"))
+        return spread_lookups(pairs, {"user_id": users, "product_id": products}, how)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``. Rows with an unknown user or product drop out."""
@@ -107,7 +104,8 @@ def starting_from(blocks: BlockedPairs, side: str, vectors: DataFrame, width: in
 
 def fold_in_users(ratings: DataFrame, products: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """The best vectors for the users of ``ratings`` with the product vectors held fixed."""
-    pairs = spread_join(pair_scores(ratings), products.select("product_id"), ["product_id"], "left_semi")
+    key = ["product_id"]
+    pairs = spread_join(pair_scores(ratings), products.select(*key), key, "left_semi", hot_keys(ratings, key))
     blocks = BlockedPairs(pairs, settings.factors)
     fixed = starting_from(blocks, "product_id", products, settings.factors)
     return as_vectors(blocks.solve("user_id", fixed, [settings.loss()]), "user_id")

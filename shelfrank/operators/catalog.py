@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import trimmed
 from shelfrank.operators.ranking import top_k
-from shelfrank.operators.skew import spread_join
+from shelfrank.operators.skew import spread_join, spread_lookups
 from shelfrank.schemas import PRODUCT_TEXT_COLUMNS
 
 
@@ -15,7 +15,7 @@ def product_ids(products: DataFrame) -> DataFrame:
 
 def only_listed(rows: DataFrame, products: DataFrame, column: str = "product_id") -> DataFrame:
     """The rows whose ``column`` is an id in the catalog."""
-    return spread_join(rows, product_ids(products).toDF(column), [column], "left_semi").select(*rows.columns)
+    return spread_lookups(rows, {column: product_ids(products).toDF(column)}, "left_semi").select(*rows.columns)
 
 
 def product_categories(products: DataFrame) -> DataFrame:

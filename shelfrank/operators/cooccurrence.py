@@ -60,9 +60,13 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*ways)), *pairs.drop("product1", "product2").columns)
 
 
-def pair_counts(counts: DataFrame) -> DataFrame:
+def _co_count() -> Column:
+    return F.sum(F.col("a.n") * F.col("b.n")).alias("co_count")
+
+
+def pair_counts(counts: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """``co_count`` of each unordered product pair, from ``user_product_counts``."""
-    return co_rated(counts).groupBy("product1", "product2").agg(F.sum(F.col("a.n") * F.col("b.n")).alias("co_count"))
+    return co_rated(counts, sizes).groupBy("product1", "product2").agg(_co_count())
 
 
 def matrix(ratings: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def matrix(ratings: DataFrame) -> DataFrame:
     half = (
         co_rated(with_product_total(counts, F.sum("n")), basket_sizes(counts), diagonal=True)
         .groupBy("product1", "product2", F.col("a.total").alias("n1"), F.col("b.total").alias("n2"))
-        .agg(F.sum(F.col("a.n") * F.col("b.n")).alias("co_count"))
+        .agg(_co_count())
     )
     turned = F.col("turned")
     whole = half.withColumn("turned", F.explode(F.lit([False, True])))
@@ -84,22 +88,20 @@ def matrix(ratings: DataFrame) -> DataFrame:
     return whole.select("product1", "product2", "co_count", "n1", "n2", similarity("co_count", "n1", "n2").alias("r"))
 
 
-def _pairs_with_new(new: DataFrame, known: DataFrame, keys: list[str], member: list[str]) -> DataFrame:
-    """Each pair of different products with a row ``a`` of ``new`` once. ``known`` flags its new rows."""
+def _pairs_with_new(
+    new: DataFrame, old: DataFrame, keys: list[str], member: list[str], sizes: GroupSizes | None = None
+) -> DataFrame:
+    """Once each, the pairs of a group's rows that are of different products and not both old."""
     first, second = F.col("a.product_id"), F.col("b.product_id")
-    tiles = tile(new, known, keys, member, limits.PAIR_TILE_ROWS.of(new))
-    pairs = tiles.join((first < second) | ((first > second) & ~F.col("b.is_new")))
+    known = new.withColumn("is_old", F.lit(False)).unionByName(old.withColumn("is_old", F.lit(True)))
+    tiles = tile(new, known, keys, member, limits.PAIR_TILE_ROWS.of(new), sizes)
+    pairs = tiles.join((first < second) | ((first > second) & F.col("b.is_old")))
     return pairs.withColumns({"product1": F.least(first, second), "product2": F.greatest(first, second)})
 
 
-def _flagged(new: DataFrame, old: DataFrame) -> DataFrame:
-    return new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-
-
-def added_pair_counts(new: DataFrame, old: DataFrame) -> DataFrame:
+def added_pair_counts(new: DataFrame, old: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """By how much ``pair_counts`` grows when the counts ``new`` join the same users' counts ``old``."""
-    pairs = _pairs_with_new(new, _flagged(new, old), ["user_id"], ["product_id"])
-    return pairs.groupBy("product1", "product2").agg(F.sum(F.col("a.n") * F.col("b.n")).alias("co_count"))
+    return _pairs_with_new(new, old, ["user_id"], ["product_id"], sizes).groupBy("product1", "product2").agg(_co_count())
 
 
 def moments(events: DataFrame, gap: int) -> DataFrame:
@@ -121,7 +123,7 @@ def added_close_pairs(new: DataFrame, old: DataFrame, gap: int) -> DataFrame:
     return (
         pairs.where(F.abs(times[0] - times[1]) <= gap)
         .groupBy("product1", "product2")
-        .agg(F.sum(F.col("a.n") * F.col("b.n")).alias("co_count"), F.max(F.greatest(*times)).alias("last_rated_at"))
+        .agg(_co_count(), F.max(F.greatest(*times)).alias("last_rated_at"))
     )
 
 

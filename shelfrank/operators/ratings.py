@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import is_usable_time, year_month
 from shelfrank.functions.numbers import is_finite, uniform_hash
-from shelfrank.operators.ranking import PERSONAL, top_k
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import count_off
 
 # A score from which a user is taken to like a product.
 LIKED_SCORE = 4.0
 
+RECENT_PRODUCTS = 20
+
 SEED = 42
 TEST_SHARE = 0.2
 
@@ -84,7 +86,7 @@ def current_scores(ratings: DataFrame) -> DataFrame:
     return standing.select("user_id", "product_id", "score", "rated_at", "origin")
 
 
-def recent_products(events: DataFrame, k: int = PERSONAL) -> DataFrame:
+def recent_products(events: DataFrame, k: int = RECENT_PRODUCTS) -> DataFrame:
     """The newest event for each of a user's ``k`` most recently rated products, with ``rank``.
 
     An event that drops out can never return, so the result can be fed back in with later events.

@@ -14,7 +14,7 @@ from shelfrank.operators.arrays import as_list_array, as_matrix, slabs, true_col
 from shelfrank.operators.ranking import flatten, top_k
 from shelfrank.operators.search import codebook
 from shelfrank.operators.search.cells import search_cells
-from shelfrank.operators.search.exact import Candidates, best_matches, search_index
+from shelfrank.operators.search.exact import Candidates, best_matches, first_look, second_pass
 from shelfrank.operators.search.kernel import RESOLUTION, Wanted
 from shelfrank.session import concurrently
 
@@ -55,16 +55,23 @@ def likely_pairs_above(vectors: DataFrame, width: int, least: float, recall: flo
 
 
 def nearly_best_neighbours(vectors: DataFrame, k: int, share: float) -> DataFrame:
-    """Lists ``(id, recs)`` of sparse vectors, each summing to at least ``share`` of the best possible list.
+    """Lists ``(id, recs)`` of sparse vectors whose scores add up to at least ``share`` of the best possible.
 
-    The second pass of the exact search is run with a higher floor: the highest one at which raising
-    every lower entry of the first list to that floor would still keep the promise.
+    Often the ceilings on what the first look missed prove it good enough. Otherwise the second pass
+    runs with a higher floor than an exact search would use: the highest at which a list keeps its
+    share even if everything below the floor were missed.
     """
+    candidates, wanted = Candidates.of(vectors), Wanted(k, skip_self=True)
+    index, queries = candidates.index(), candidates.vectors
+    lists = first_look(index, queries, wanted)
+
     scores = [F.coalesce(F.get("recs.r", place), F.lit(0.0)) for place in range(k)]
-    allowed = sum(scores[1:], scores[0]) / share
-    floors = [(allowed - sum(scores[:kept], F.lit(0.0))) / (k - kept) for kept in range(k)]
-    candidates = Candidates.of(vectors)
-    return search_index(candidates.vectors, candidates, Wanted(k, skip_self=True), F.array_min(F.array(*floors)))
+    at_best = sum(F.greatest(score, "ceiling") for score in scores)
+    margin = lists.join(index.ceilings(queries), "id", "left").agg(F.sum(sum(scores) - share * at_best)).first()[0]
+    if margin is None or margin >= 0:
+        return lists
+    floors = [(sum(scores) / share - sum(scores[:kept])) / (k - kept) for kept in range(k)]
+    return second_pass(index, queries, lists, F.array_min(F.array(*floors)), wanted)
 
 
 def _true_matches_of_sample(queries: Candidates, candidates: Candidates, wanted: Wanted) -> pa.Table:

@@ -9,17 +9,11 @@ from shelfrank import limits
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.search.kernel import LISTS_SCHEMA, Wanted, match_table
 from shelfrank.operators.skew import Tiles, spread_join, tile
+from shelfrank.operators.vectors import first_copies
 from shelfrank.scratch import materialize
 from shelfrank.session import concurrently
 
 
-def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors only the lowest ids can be listed: ``k`` of them, and one more if a query skips itself."""
-    vector = [column for column in ("terms", "features") if column in candidates.columns]
-    hashed = candidates.withColumn("hash", F.xxhash64(*vector))
-    return top_k(hashed, ["hash", *vector], k + 1, [F.col("id")]).drop("hash", "rank")
-
-
 def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:
     """Tell each query the ids it must not get in a tile, which are at most that tile's candidates."""
     places = tiles.right.select(F.col("id").alias("rid"), *tiles.right_keys).distinct()
@@ -42,7 +36,8 @@ def search_cells(
     be returned more than once.
     """
     if wanted.k and excluded is None:
-        candidates = _without_spare_copies(candidates, wanted.k)
+        # Equal vectors tie, so only the lowest ids can be listed: k, and one more for a query that skips itself.
+        candidates = first_copies(candidates, "id", wanted.k + 1)
     if queries is candidates:
         left = right = _by_cell(queries)
     else:

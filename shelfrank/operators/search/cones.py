@@ -21,6 +21,7 @@ MAX_AXES = 1_024
 BAND_RANGE = 32
 BANDS_PER_DOUBLING = 4
 TILES_PER_AXIS = 2
+FIRST_CELL_VECTORS = 128
 
 # Added to a cone's angle, because arccos loses half the digits near 1.
 ANGLE_SLACK = 1e-6
@@ -54,9 +55,9 @@ class ConeIndex:
         self._cells = {name: as_numpy(summary[name]) for name in summary.column_names}
         self._candidates = placed.select("id", "features", F.array("cell").alias("cells"))
 
-    def first_look(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    def first_look(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Send each query to the most promising cell that is large enough to fill its list."""
-        large = self._cells["size"] >= min(8 * k, self._cells["size"].max())
+        large = self._cells["size"] >= min(FIRST_CELL_VECTORS, self._cells["size"].max())
         tips = self._axes[self._cells["axis"][large]] * self._cells["length"][large, None]
         names = self._cells["cell"][large]
 

@@ -20,6 +20,8 @@ from shelfrank.operators.search.kernel import LISTS_SCHEMA, RESOLUTION, Wanted,
 from shelfrank.operators.search.terms import TermIndex
 from shelfrank.scratch import materialize, materialize_measured
 
+Index = ConeIndex | TermIndex
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -39,7 +41,7 @@ class Candidates:
         vectors = self.vectors
         return self.count <= limits.BROADCAST_VECTORS.of(vectors) and self.numbers <= limits.BROADCAST_NUMBERS.of(vectors)
 
-    def index(self) -> ConeIndex | TermIndex:
+    def index(self) -> Index:
         if "terms" in self.vectors.columns:
             return TermIndex(self.vectors, self.numbers)
         return ConeIndex(self.vectors, self.count)
@@ -62,17 +64,19 @@ def _search_broadcast(
     return queries.mapInArrow(search, LISTS_SCHEMA)
 
 
-def search_index(
-    queries: DataFrame, candidates: Candidates, wanted: Wanted, floor: Column, excluded: DataFrame | None = None
+def first_look(index: Index, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:
+    """Good lists at a cost that is linear in the queries."""
+    return materialize(nest(keep_best(search_cells(*index.first_look(queries), wanted, excluded), wanted.k), "id"))
+
+
+def second_pass(
+    index: Index, queries: DataFrame, lists: DataFrame, floor: Column, wanted: Wanted, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """The two indexed passes. ``floor`` says, from a first list's ``recs``, what is still worth finding."""
-    index = candidates.index()
-    first_look = search_cells(*index.first_look(queries, wanted.k), wanted, excluded)
-    first_lists = materialize(nest(keep_best(first_look, wanted.k), "id"))
-    floors = first_lists.select("id", (floor - RESOLUTION).alias("floor"))
+    """Improve first ``lists`` by all matches that reach ``floor``, an expression of their ``recs``."""
+    floors = lists.select("id", (floor - RESOLUTION).alias("floor"))
     demanding = queries.join(floors, "id", "left").withColumn("floor", F.greatest("floor", F.lit(wanted.floor)))
     remainder = search_cells(*index.remainder(demanding), wanted, excluded)
-    return nest(keep_best(first_lists.select("id", F.inline("recs")).unionByName(remainder), wanted.k), "id")
+    return nest(keep_best(lists.select("id", F.inline("recs")).unionByName(remainder), wanted.k), "id")
 
 
 def best_matches(
@@ -85,7 +89,9 @@ def best_matches(
     if candidates.fit_broadcast:
         return _search_broadcast(queries, candidates, wanted, excluded)
     queries = queries if queries is candidates.vectors else materialize(queries)
-    return search_index(queries, candidates, wanted, F.get("recs.r", wanted.k - 1), excluded)
+    index = candidates.index()
+    lists = first_look(index, queries, wanted, excluded)
+    return second_pass(index, queries, lists, F.get("recs.r", wanted.k - 1), wanted, excluded)
 
 
 def best_neighbours(vectors: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:

@@ -17,9 +17,6 @@ from shelfrank.scratch import materialize
 # A term is rare if its vectors fill no more than this part of a tile.
 RARE_TILE_SHARE = 0.125
 
-# In the first look, a common term is represented by its heaviest vectors, this many per list place.
-LEADERS_PER_PLACE = 12
-
 BANDS_PER_HALVING = 4
 LAST_BAND = 40
 
@@ -37,28 +34,29 @@ def _band(reach: Column) -> Column:
 class TermIndex:
     def __init__(self, candidates: DataFrame, numbers: int):
         """Index candidates that hold ``numbers`` weights in all."""
-        rare_uses = max(int(RARE_TILE_SHARE * limits.SEARCH_TILE_ROWS.of(candidates)), 1)
-        uses = _postings(candidates).groupBy("term").agg(F.count("*").alias("uses"))
         self._candidates = candidates
-        self._common = materialize(uses.where(F.col("uses") > rare_uses))
-        # Rare terms are pooled, so that a cell is worth a task's attention.
-        self._pool = F.pmod(F.xxhash64("term"), F.lit(numbers // rare_uses + 1))
+        self._rare_uses = max(int(RARE_TILE_SHARE * limits.SEARCH_TILE_ROWS.of(candidates)), 1)
+        self._pools = numbers // self._rare_uses + 1
+        uses = _postings(candidates).groupBy("term").agg(F.count("*").alias("uses"))
+        self._common = uses.where(F.col("uses") > self._rare_uses)
 
-    def first_look(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-        """Each query meets all holders of its rare terms and the leaders of its common ones."""
-        is_rare = F.isnull("uses")
+    def first_look(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each query meets all holders of its rare terms, and as many of the heaviest of its common ones.
+
+        Terms are pooled, so that a cell is worth a task's attention.
+        """
 
-        def marked(vectors: DataFrame) -> DataFrame:
-            return spread_join(_postings(vectors), self._common, ["term"], "left")
+        def pool(term: Column) -> Column:
+            return F.pmod(F.xxhash64(term), F.lit(self._pools))
 
-        def sent(vectors: DataFrame, postings: DataFrame) -> DataFrame:
-            cells = F.collect_set(F.when(is_rare, self._pool).otherwise(F.xxhash64("term")))
-            return vectors.join(postings.groupBy("id").agg(cells.alias("cells")), "id")
+        heaviest = top_k(_postings(self._candidates), ["term"], self._rare_uses, [F.desc("weight"), F.col("id")])
+        shown = heaviest.groupBy("id").agg(F.collect_set(pool(F.col("term"))).alias("cells"))
+        visiting = queries.withColumn("cells", F.array_distinct(F.transform("terms", pool)))
+        return visiting, self._candidates.join(shown, "id")
 
-        held = marked(self._candidates)
-        leaders = top_k(held.where(~is_rare), ["term"], LEADERS_PER_PLACE * k, [F.desc("weight"), F.col("id")])
-        shown = held.where(is_rare).unionByName(leaders.drop("rank"))
-        return sent(queries, marked(queries)), sent(self._candidates, shown)
+    def ceilings(self, queries: DataFrame) -> DataFrame:
+        """Rows ``(id, ceiling)``: the most that a match missed by the first look can score."""
+        return self._reaches(queries).groupBy("id").agg(F.max("reach").alias("ceiling"))
 
     def remainder(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each query meets those that might reach its ``floor`` through common terms alone.

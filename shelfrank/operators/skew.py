@@ -5,7 +5,7 @@ other. Neither drops a row, and both fall back to a plain shuffle when no key is
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -21,7 +21,7 @@ MAX_HOT_KEYS = 1_000
 
 # Inputs of a few small files are not searched for hot keys.
 SMALL_INPUT_FILES = 64
-BYTES_PER_ROW = 8
+BYTES_PER_ROW = 5
 
 # A task works through about this many full tiles.
 TILES_PER_TASK = 32
@@ -56,7 +56,7 @@ def spread_join(
 
     The salt is the partition that a row comes from. It separates even identical rows, and unlike a
     random number it is the same when a lost task runs again. Finding the hot keys evaluates
-    ``rows``; pass ``hot`` from ``hot_keys`` to do that once for several joins.
+    ``rows``; pass ``hot`` to reuse them, or to take them from a cheaper frame with the same keys.
     """
     keys = list(keys)
     hot = hot_keys(rows, keys) if hot is None else hot
@@ -70,6 +70,18 @@ def spread_join(
     return joined.drop("_salt")
 
 
+def spread_lookups(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """``spread_join`` with several tables, each by its own unique key, evaluating ``rows`` only once.
+
+    Small tables need no salt, because Spark broadcasts them.
+    """
+    large = [] if _is_small(rows) else [key for key, table in tables.items() if not _is_small(table)]
+    joined = rows = materialize(rows) if large else rows
+    for key, table in tables.items():
+        joined = spread_join(joined, table, [key], how, hot_keys(rows, [key]) if key in large else [])
+    return joined
+
+
 @dataclass(frozen=True)
 class Tiles:
     """Two frames in which each value of ``keys`` holds a bounded number of rows."""

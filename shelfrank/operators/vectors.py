@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank import schemas
 from shelfrank.functions.vectors import divided, is_usable_vector, largest_magnitude, norm
 from shelfrank.operators.arrays import as_list_array, as_matrix
+from shelfrank.operators.ranking import top_k
 
 
 def usable(vectors: DataFrame, width: int = schemas.FACTORS) -> DataFrame:
@@ -25,6 +26,13 @@ def unit_length(vectors: DataFrame) -> DataFrame:
     return tamed.withColumn("features", divided("features", norm("features")))
 
 
+def first_copies(vectors: DataFrame, id_column: str, count: int) -> DataFrame:
+    """Of each group of equal vectors, the ``count`` with the lowest ids."""
+    vector = [column for column in ("terms", "features") if column in vectors.columns]
+    hashed = vectors.withColumn("hash", F.xxhash64(*vector))
+    return top_k(hashed, ["hash", *vector], count, [F.col(id_column)]).drop("hash", "rank")
+
+
 def sum_vectors(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The element-wise sum per key, added up within each task before anything is shuffled."""
     elements = vectors.select(*keys, F.posexplode("features").alias("position", "value"))

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank import schemas
+from shelfrank import limits, schemas
 from shelfrank.operators.catalog import only_listed
 from shelfrank.operators.personal import from_neighbours
 from shelfrank.operators.ranking import PERSONAL, flatten, nest, with_empty_lists
-from shelfrank.operators.ratings import recent_products, user_ids
+from shelfrank.operators.ratings import RECENT_PRODUCTS, recent_products, user_ids
+from shelfrank.operators.vectors import first_copies
 from shelfrank.plans import tables
 from shelfrank.plans.catalog import read_catalog
+from shelfrank.plans.factors import read_vectors
 from shelfrank.sources.store import Store, Update
 from shelfrank.streaming.runner import Inbox, follow
 
@@ -27,15 +29,26 @@ def follow_recent_ratings(store: Store, inbox: Inbox) -> StreamingQuery:
     return follow(store, "recent_ratings", inbox, inbox.records(store.spark, schemas.RATING_FEED), _upsert_histories)
 
 
+def _eligible_products(store: Store, k: int) -> DataFrame:
+    """The catalog products that can reach a list.
+
+    Products with equal vectors tie for every user, so their lowest ids fill any list, even for a
+    user whose own sources are among them.
+    """
+    listed = only_listed(read_vectors(store, tables.PRODUCT_VECTORS), read_catalog(store))
+    return first_copies(listed, "product_id", k + RECENT_PRODUCTS)
+
+
 def follow_user_recs(store: Store, inbox: Inbox, k: int = PERSONAL) -> StreamingQuery:
     """Renew a user's list whenever they rate, from the stored similar products of their recent ones."""
 
     def renew(update: Update, events: DataFrame) -> None:
         histories = _upsert_histories(update, events)
         sources = histories.select("user_id", "product_id", F.col("score").alias("weight"))
-        similar = flatten(store.lookup(tables.FACTOR_RECS, sources.select("product_id")), "product_id")
-        entries = from_neighbours(sources, only_listed(similar, read_catalog(store), "rid"), k)
-        update.append(tables.LIVE_USER_RECS, with_empty_lists(nest(entries, "user_id"), user_ids(sources)))
+        sources = sources.repartition(limits.task_count(sources), "user_id")
+        similar = flatten(store.lookup(tables.FACTOR_RECS, histories.select("product_id")), "product_id")
+        entries = from_neighbours(sources, only_listed(similar, _eligible_products(store, k), "rid"), k)
+        update.append(tables.LIVE_USER_RECS, with_empty_lists(nest(entries, "user_id"), user_ids(histories)))
 
     store.declare(tables.RECENT_RATINGS, tables.LIVE_USER_RECS)
     return follow(store, "user_recs", inbox, inbox.records(store.spark, schemas.RATING_FEED), renew)
