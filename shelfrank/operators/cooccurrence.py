@@ -88,12 +88,15 @@ def matrix(ratings: DataFrame) -> DataFrame:
     return whole.select("product1", "product2", "co_count", "n1", "n2", similarity("co_count", "n1", "n2").alias("r"))
 
 
+def _new_and_old(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.withColumn("is_old", F.lit(False)).unionByName(old.withColumn("is_old", F.lit(True)))
+
+
 def _pairs_with_new(
-    new: DataFrame, old: DataFrame, keys: list[str], member: list[str], sizes: GroupSizes | None = None
+    new: DataFrame, known: DataFrame, keys: list[str], member: list[str], sizes: GroupSizes | None = None
 ) -> DataFrame:
-    """Once each, the pairs of a group's rows that are of different products and not both old."""
+    """Once each, the pairs of a group's ``known`` rows that are of different products and not both old."""
     first, second = F.col("a.product_id"), F.col("b.product_id")
-    known = new.withColumn("is_old", F.lit(False)).unionByName(old.withColumn("is_old", F.lit(True)))
     tiles = tile(new, known, keys, member, limits.PAIR_TILE_ROWS.of(new), sizes)
     pairs = tiles.join((first < second) | ((first > second) & F.col("b.is_old")))
     return pairs.withColumns({"product1": F.least(first, second), "product2": F.greatest(first, second)})
@@ -101,7 +104,8 @@ def _pairs_with_new(
 
 def added_pair_counts(new: DataFrame, old: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """By how much ``pair_counts`` grows when the counts ``new`` join the same users' counts ``old``."""
-    return _pairs_with_new(new, old, ["user_id"], ["product_id"], sizes).groupBy("product1", "product2").agg(_co_count())
+    pairs = _pairs_with_new(new, _new_and_old(new, old), ["user_id"], ["product_id"], sizes)
+    return pairs.groupBy("product1", "product2").agg(_co_count())
 
 
 def moments(events: DataFrame, gap: int) -> DataFrame:
@@ -119,7 +123,7 @@ def in_adjoining_slots(some_moments: DataFrame) -> DataFrame:
 def added_close_pairs(new: DataFrame, old: DataFrame, gap: int) -> DataFrame:
     """Per product pair, the matches of one user within ``gap`` seconds that the moments ``new`` add."""
     times = F.col("a.rated_at"), F.col("b.rated_at")
-    pairs = _pairs_with_new(in_adjoining_slots(new), _flagged(new, old), ["user_id", "slot"], ["product_id", "rated_at"])
+    pairs = _pairs_with_new(in_adjoining_slots(new), _new_and_old(new, old), ["user_id", "slot"], ["product_id", "rated_at"])
     return (
         pairs.where(F.abs(times[0] - times[1]) <= gap)
         .groupBy("product1", "product2")
