@@ -1,8 +1,13 @@
 """Small-file access on whichever file system Spark is configured for."""
 
+import uuid
 from functools import lru_cache
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A frame that reads more files than this counts as large without asking for their sizes.
+FEW_FILES = 64
 
 
 def locate(spark: SparkSession, path: str):
@@ -27,13 +32,25 @@ def find_last(spark: SparkSession, pattern: str) -> str | None:
     return statuses[len(statuses) - 1].getPath().toString() if statuses else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 @lru_cache(maxsize=4_096)
-def size(spark: SparkSession, path: str) -> int:
+def _size(spark: SparkSession, path: str) -> int:
     """The length of a data file, which never changes once it is written."""
     system, location = locate(spark, path)
     return system.getFileStatus(location).getLen()
 
 
+def reads_at_most(frame: DataFrame, limit: int) -> bool:
+    """Whether the frame is known to come from files of at most ``limit`` bytes in all."""
+    # The public inputFiles would copy every name from the JVM, however many there are.
+    inputs = frame._jdf.inputFiles()
+    return 0 < len(inputs) <= FEW_FILES and sum(_size(frame.sparkSession, unquote(path)) for path in inputs) <= limit
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)
@@ -44,10 +61,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. An existing file is never replaced."""
+    """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     system, location = locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = system.create(draft, True)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:

@@ -43,8 +43,12 @@ LIST_PAGE_ENTRIES = Limit("spark.shelfrank.listPageEntries", 65_536)
 # A graph that has been contracted to this many edges is finished in one task.
 GRAPH_TASK_EDGES = Limit("spark.shelfrank.graphTaskEdges", 500_000)
 
+# No stage is planned with more tasks than this. Beyond it, a task takes several pieces in turn.
+MAX_TASKS = 200_000
+
 
 def cores(frame: DataFrame) -> int:
+    """The cluster's cores. With dynamic allocation, state them in ``spark.default.parallelism``."""
     return frame.sparkSession.sparkContext.defaultParallelism
 
 

@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.functions.dates import is_usable_time
-from shelfrank.functions.numbers import rounded, uniform_hash
-from shelfrank.operators.ratings import SEED
 from shelfrank.operators.skew import GroupSizes, spread_join, tile
 from shelfrank.scratch import materialize
 
-# The smallest contribution to a similarity that is never sampled, as a part of the reporting
-# threshold. An estimate at the threshold then has a standard error of at most its root, 7%.
-SAMPLING_GRAIN = 0.005
-
 _BOTH_WAYS = (("product1", "product2"), ("product2", "product1"))
 
 
@@ -123,29 +117,10 @@ def in_adjoining_slots(some_moments: DataFrame) -> DataFrame:
 def added_close_pairs(new: DataFrame, old: DataFrame, gap: int) -> DataFrame:
     """Per product pair, the matches of one user within ``gap`` seconds that the moments ``new`` add."""
     times = F.col("a.rated_at"), F.col("b.rated_at")
-    pairs = _pairs_with_new(in_adjoining_slots(new), _new_and_old(new, old), ["user_id", "slot"], ["product_id", "rated_at"])
+    known = _new_and_old(new, old)
+    pairs = _pairs_with_new(in_adjoining_slots(new), known, ["user_id", "slot"], ["product_id", "rated_at"])
     return (
         pairs.where(F.abs(times[0] - times[1]) <= gap)
         .groupBy("product1", "product2")
         .agg(_co_count(), F.max(F.greatest(*times)).alias("last_rated_at"))
     )
-
-
-def strong_pairs(ratings: DataFrame, least: float = 0.1, seed: int = SEED) -> DataFrame:
-    """Product pairs whose estimated similarity ``r`` is at least ``least``.
-
-    As in DIMSUM (Zadeh and Goel, 2013), a user's contribution to a pair is kept with a probability
-    proportional to its size and scaled up to stay unbiased. A pair is thus counted a few hundred
-    times, however many users share it. Each user draws one bar for all their pairs, which lets
-    entries that cannot clear it with any partner be left out before pairs are formed.
-    """
-    grain = SAMPLING_GRAIN * least
-    weights = normalized(materialize(user_product_counts(ratings)), "n", F.sum("n"))
-    heaviest = weights.groupBy("user_id").agg(F.max("weight").alias("heaviest"))
-    entries = spread_join(weights, heaviest, ["user_id"]).withColumn("bar", grain * uniform_hash(seed, "user_id"))
-    entries = materialize(entries.where(F.col("weight") * F.col("heaviest") >= F.col("bar")).drop("heaviest"))
-
-    contribution = F.col("a.weight") * F.col("b.weight")
-    sampled = co_rated(entries).where(contribution >= F.col("a.bar"))
-    estimates = sampled.groupBy("product1", "product2").agg(F.sum(F.greatest(contribution, F.lit(grain))).alias("r"))
-    return estimates.withColumn("r", rounded("r")).where(F.col("r") >= least)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
-from shelfrank.operators.ranking import top_k
+from shelfrank.operators.ranking import nest, top_k
 from shelfrank.operators.search.kernel import LISTS_SCHEMA, Wanted, match_table
 from shelfrank.operators.skew import Tiles, spread_join, tile
 from shelfrank.operators.vectors import first_copies
@@ -14,6 +14,12 @@ from shelfrank.scratch import materialize
 from shelfrank.session import concurrently
 
 
+def by_cell(vectors: DataFrame) -> DataFrame:
+    """One row for each of a vector's ``cells``, which are computed only once."""
+    spread = materialize(vectors.repartition(limits.task_count(vectors), "id"))
+    return spread.withColumn("cell", F.explode("cells"))
+
+
 def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:
     """Tell each query the ids it must not get in a tile, which are at most that tile's candidates."""
     places = tiles.right.select(F.col("id").alias("rid"), *tiles.right_keys).distinct()
@@ -22,33 +28,29 @@ def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:
     return replace(tiles, left=tiles.left.join(barred, keys, "left"))
 
 
-def _by_cell(vectors: DataFrame) -> DataFrame:
-    spread = materialize(vectors.repartition(limits.task_count(vectors), "id"))
-    return spread.withColumn("cell", F.explode("cells")).drop("cells")
+def cell_tiles(queries: DataFrame, candidates: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> Tiles:
+    """Bring together, in tiles of bounded size, the queries and candidates that name the same ``cells``."""
+    if wanted.k and excluded is None:
+        # Equal vectors tie, so only the lowest ids can be listed: k, and one more for a query that skips itself.
+        candidates = first_copies(candidates, "id", wanted.k + 1)
+    left, right = concurrently(queries.sparkSession, lambda: by_cell(queries), lambda: by_cell(candidates))
+    tiles = tile(left.drop("cells"), right.drop("cells"), ["cell"], ["id"], limits.SEARCH_TILE_ROWS.of(queries))
+    return tiles if excluded is None else _with_exclusions(tiles, excluded)
+
+
+def search_tiles(tiles: Tiles, wanted: Wanted) -> DataFrame:
+    """Lists ``(id, recs)``, one for each query and tile in which it has a wanted match."""
+    return tiles.apply(lambda queries, candidates: match_table(queries, candidates, wanted), LISTS_SCHEMA)
 
 
 def search_cells(
     queries: DataFrame, candidates: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """Rows ``(id, rid, r)``: each query's wanted matches in every tile of the cells it visits.
+    """``search_tiles`` over ``cell_tiles``. A pair that shares several cells is in several lists."""
+    return search_tiles(cell_tiles(queries, candidates, wanted, excluded), wanted)
 
-    Both sides name their cells in the array column ``cells``. A pair that shares several cells may
-    be returned more than once.
-    """
-    if wanted.k and excluded is None:
-        # Equal vectors tie, so only the lowest ids can be listed: k, and one more for a query that skips itself.
-        candidates = first_copies(candidates, "id", wanted.k + 1)
-    if queries is candidates:
-        left = right = _by_cell(queries)
-    else:
-        left, right = concurrently(queries.sparkSession, lambda: _by_cell(queries), lambda: _by_cell(candidates))
-    tiles = tile(left, right, ["cell"], ["id"], limits.SEARCH_TILE_ROWS.of(queries))
-    if excluded is not None:
-        tiles = _with_exclusions(tiles, excluded)
-    lists = tiles.apply(lambda some, others: match_table(some, others, wanted), LISTS_SCHEMA)
-    return lists.select("id", F.inline("recs"))
-
-
-def keep_best(scored: DataFrame, k: int) -> DataFrame:
-    """Merge the results of several tiles into ranked entries."""
-    return top_k(scored.groupBy("id", "rid").agg(F.max("r").alias("r")), ["id"], k)
+
+def merge_lists(lists: DataFrame, k: int) -> DataFrame:
+    """One list of ``k`` for each query. A match that is listed more than once keeps its highest score."""
+    matches = lists.select("id", F.inline("recs")).groupBy("id", "rid").agg(F.max("r").alias("r"))
+    return nest(top_k(matches, ["id"], k), "id")

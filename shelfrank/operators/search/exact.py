@@ -1,4 +1,4 @@
-"""Searches that miss nothing.
+"""Searches with a guarantee: they miss nothing, or nothing beyond a stated share of a list's scores.
 
 A candidate set that passes a size check is broadcast, and the queries stream past it. A larger one
 is indexed: a first look gives each query a list, whose last score rules out most other cells, and
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
-from shelfrank.operators.ranking import nest, nest_in_pages, rank_all
-from shelfrank.operators.search.cells import keep_best, search_cells
+from shelfrank.operators.ranking import nest_in_pages, rank_all
+from shelfrank.operators.search.cells import merge_lists, search_cells
 from shelfrank.operators.search.cones import ConeIndex
 from shelfrank.operators.search.kernel import LISTS_SCHEMA, RESOLUTION, Wanted, match
 from shelfrank.operators.search.terms import TermIndex
@@ -38,8 +38,8 @@ class Candidates:
 
     @property
     def fit_broadcast(self) -> bool:
-        vectors = self.vectors
-        return self.count <= limits.BROADCAST_VECTORS.of(vectors) and self.numbers <= limits.BROADCAST_NUMBERS.of(vectors)
+        few_vectors = self.count <= limits.BROADCAST_VECTORS.of(self.vectors)
+        return few_vectors and self.numbers <= limits.BROADCAST_NUMBERS.of(self.vectors)
 
     def index(self) -> Index:
         if "terms" in self.vectors.columns:
@@ -64,19 +64,18 @@ def _search_broadcast(
     return queries.mapInArrow(search, LISTS_SCHEMA)
 
 
-def first_look(index: Index, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:
+def _first_look(index: Index, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:
     """Good lists at a cost that is linear in the queries."""
-    return materialize(nest(keep_best(search_cells(*index.first_look(queries), wanted, excluded), wanted.k), "id"))
+    return materialize(merge_lists(search_cells(*index.first_look(queries), wanted, excluded), wanted.k))
 
 
-def second_pass(
+def _second_pass(
     index: Index, queries: DataFrame, lists: DataFrame, floor: Column, wanted: Wanted, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Improve first ``lists`` by all matches that reach ``floor``, an expression of their ``recs``."""
     floors = lists.select("id", (floor - RESOLUTION).alias("floor"))
     demanding = queries.join(floors, "id", "left").withColumn("floor", F.greatest("floor", F.lit(wanted.floor)))
-    remainder = search_cells(*index.remainder(demanding), wanted, excluded)
-    return nest(keep_best(lists.select("id", F.inline("recs")).unionByName(remainder), wanted.k), "id")
+    return merge_lists(lists.union(search_cells(*index.remainder(demanding), wanted, excluded)), wanted.k)
 
 
 def best_matches(
@@ -90,8 +89,8 @@ def best_matches(
         return _search_broadcast(queries, candidates, wanted, excluded)
     queries = queries if queries is candidates.vectors else materialize(queries)
     index = candidates.index()
-    lists = first_look(index, queries, wanted, excluded)
-    return second_pass(index, queries, lists, F.get("recs.r", wanted.k - 1), wanted, excluded)
+    lists = _first_look(index, queries, wanted, excluded)
+    return _second_pass(index, queries, lists, F.get("recs.r", wanted.k - 1), wanted, excluded)
 
 
 def best_neighbours(vectors: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:
@@ -100,9 +99,27 @@ def best_neighbours(vectors: DataFrame, wanted: Wanted, excluded: DataFrame | No
     return best_matches(candidates.vectors, candidates, wanted, excluded)
 
 
+def neighbours_within(vectors: DataFrame, k: int, share: float) -> DataFrame:
+    """Like ``best_neighbours``, but each list's scores need only add up to ``share`` of the best possible.
+
+    The second pass runs with a higher floor, and so visits fewer cells: the highest floor at which a
+    list would keep its share even if all of its weaker entries could be replaced by scores just below it.
+    Vectors few enough to broadcast need no index, and get the best lists at no extra cost.
+    """
+    candidates, wanted = Candidates.of(vectors), Wanted(k, skip_self=True)
+    if candidates.fit_broadcast:
+        return _search_broadcast(candidates.vectors, candidates, wanted)
+    index, queries = candidates.index(), candidates.vectors
+    scores = [F.coalesce(F.get("recs.r", place), F.lit(0.0)) for place in range(k)]
+    best_tolerated = sum(scores) / share
+    floors = [(best_tolerated - sum(scores[:kept])) / (k - kept) for kept in range(k)]
+    return _second_pass(index, queries, _first_look(index, queries, wanted), F.array_min(F.array(*floors)), wanted)
+
+
 def _pairs_by_index(candidates: Candidates, wanted: Wanted) -> DataFrame:
     index = ConeIndex(candidates.vectors, candidates.count)
-    return search_cells(*index.remainder(candidates.vectors.withColumn("floor", F.lit(wanted.floor))), wanted)
+    lists = search_cells(*index.remainder(candidates.vectors.withColumn("floor", F.lit(wanted.floor))), wanted)
+    return lists.select("id", F.inline("recs"))
 
 
 def _all_above(least: float) -> Wanted:

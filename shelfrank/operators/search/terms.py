@@ -54,10 +54,6 @@ class TermIndex:
         visiting = queries.withColumn("cells", F.array_distinct(F.transform("terms", pool)))
         return visiting, self._candidates.join(shown, "id")
 
-    def ceilings(self, queries: DataFrame) -> DataFrame:
-        """Rows ``(id, ceiling)``: the most that a match missed by the first look can score."""
-        return self._reaches(queries).groupBy("id").agg(F.max("reach").alias("ceiling"))
-
     def remainder(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each query meets those that might reach its ``floor`` through common terms alone.
 

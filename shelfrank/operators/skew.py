@@ -6,8 +6,7 @@ other. Neither drops a row, and both fall back to a plain shuffle when no key is
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,33 +18,38 @@ from shelfrank.scratch import materialize
 # Every key beyond the hottest thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
-# Inputs of a few small files are not searched for hot keys.
-SMALL_INPUT_FILES = 64
+# Hot keys are looked for in a sample in which a key right at the limit has this many rows.
+SAMPLED_ROWS_AT_LIMIT = 200
+
+# What a row is taken to need on disk, to tell that a small input cannot have a hot key.
 BYTES_PER_ROW = 5
 
 # A task works through about this many full tiles.
 TILES_PER_TASK = 32
-MAX_TASKS = 200_000
 
 
 def _is_small(rows: DataFrame) -> bool:
-    inputs = rows.inputFiles()
-    if not 0 < len(inputs) <= SMALL_INPUT_FILES:
-        return False
-    total = sum(files.size(rows.sparkSession, unquote(path)) for path in inputs)
-    return total <= limits.HOT_KEY_ROWS.of(rows) * BYTES_PER_ROW
+    return files.reads_at_most(rows, limits.HOT_KEY_ROWS.of(rows) * BYTES_PER_ROW)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and _is_small(table)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that have too many rows for one task; at most ``MAX_HOT_KEYS``."""
     if _is_small(rows):
         return []
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    hottest = sizes.where(F.col("count") > limits.HOT_KEY_ROWS.of(rows)).orderBy(F.desc("count"))
+    limit = limits.HOT_KEY_ROWS.of(rows)
+    share = min(SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
+    sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
+    hottest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count"))
     return [row.key for row in hottest.take(MAX_HOT_KEYS)]
 
 
 def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
+    """Whether a row's key is among the ``hot_keys``."""
     return F.xxhash64(*keys).isin(hot)
 
 
@@ -75,13 +79,35 @@ def spread_lookups(rows: DataFrame, tables: Mapping[str, DataFrame], how: str =
 
     Small tables need no salt, because Spark broadcasts them.
     """
-    large = [] if _is_small(rows) else [key for key, table in tables.items() if not _is_small(table)]
-    joined = rows = materialize(rows) if large else rows
+    shuffled = [] if _is_small(rows) else [key for key, table in tables.items() if not _will_be_broadcast(table)]
+    if shuffled:
+        rows = materialize(rows)
+    joined = rows
     for key, table in tables.items():
-        joined = spread_join(joined, table, [key], how, hot_keys(rows, [key]) if key in large else [])
+        joined = spread_join(joined, table, [key], how, hot_keys(rows, [key]) if key in shuffled else [])
     return joined
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """Rows ``(keys, n_left, n_right)``, the largest count on each side, and how many pairs the groups hold."""
+
+    counts: DataFrame
+    most_left: int
+    most_right: int
+    pairs: float
+
+    @classmethod
+    def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "GroupSizes":
+        if left is right:
+            counts = left.groupBy(*keys).agg(F.count("*").alias("n_left"), F.count("*").alias("n_right"))
+        else:
+            sides = left.selectExpr(*keys, "1 AS n_left", "0 AS n_right").union(right.selectExpr(*keys, "0", "1"))
+            counts = sides.groupBy(*keys).agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right"))
+        totals = counts.selectExpr("max(n_left)", "max(n_right)", "sum(double(n_left) * n_right)").first()
+        return cls(counts, *(total or 0 for total in totals))
+
+
 @dataclass(frozen=True)
 class Tiles:
     """Two frames in which each value of ``keys`` holds a bounded number of rows."""
@@ -90,12 +116,21 @@ class Tiles:
     right: DataFrame
     keys: list[str]
     tasks: int
+    right_was_cut: bool = False
 
     @property
     def right_keys(self) -> list[str]:
         """The keys that identify a tile's right rows, whichever left rows they meet."""
         return [key for key in self.keys if key != "_left_strip"]
 
+    def single_and_shared(self) -> tuple["Tiles", "Tiles | None"]:
+        """The tiles whose left rows are in no other tile, and the remaining ones if there are any."""
+        if not self.right_was_cut:
+            return self, None
+        conditions = "_right_strips = 1", "_right_strips > 1"
+        single, shared = (replace(self, left=self.left.where(c), right=self.right.where(c)) for c in conditions)
+        return single, shared
+
     def join(self, condition: Column) -> DataFrame:
         """The rows of each tile side by side, as ``a`` and ``b``, where ``condition`` holds."""
         left, right = self._partitioned()
@@ -111,53 +146,44 @@ class Tiles:
         return [side.toDF(*side.columns).repartition(self.tasks, *self.keys) for side in (self.left, self.right)]
 
 
-@dataclass(frozen=True)
-class GroupSizes:
-    """Rows ``(keys, n_left, n_right)``, the largest of these counts, and how many pairs the groups hold."""
-
-    counts: DataFrame
-    largest: int
-    pairs: float
-
-    @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "GroupSizes":
-        if left is right:
-            counts = left.groupBy(*keys).agg(F.count("*").alias("n_left"), F.count("*").alias("n_right"))
-        else:
-            sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-            is_left = F.col("is_left")
-            counts = sides.groupBy(*keys).agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
-        largest, pairs = counts.selectExpr("max(greatest(n_left, n_right))", "sum(double(n_left) * n_right)").first()
-        return cls(counts, largest or 0, pairs or 0.0)
+def _strip_count(side: str, size: int) -> Column:
+    return F.greatest(F.ceil(F.col(f"n_{side}") / size), F.lit(1)).alias(f"_{side}_strips")
 
 
 def tile(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], member: Sequence[str], size: int, sizes: GroupSizes | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    member: Sequence[str],
+    size: int,
+    sizes: GroupSizes | None = None,
 ) -> Tiles:
     """Cut each group into tiles of about ``size`` rows a side, told apart by the ``member`` columns.
 
-    Every left row shares exactly one tile with every right row of its group, so the work of a huge
-    group is spread over the cluster and none of it is lost.
+    A row goes to one strip of its own side and is copied to every strip of the other. Every left row
+    thus shares exactly one tile with every right row of its group, so the work of a huge group is
+    spread over the cluster and none of it is lost.
     """
-    keys = list(keys)
     sizes = sizes or GroupSizes.of(left, right, keys)
     waves = math.ceil(sizes.pairs / (TILES_PER_TASK * size**2) / limits.cores(left))
-    tasks = min(max(waves, 1) * limits.cores(left), MAX_TASKS)
-    if sizes.largest > size:
-        strips = [F.greatest(F.ceil(F.col(f"n_{s}") / size), F.lit(1)).alias(f"_{s}_strips") for s in ("left", "right")]
-        grid = materialize(sizes.counts.where(F.greatest("n_left", "n_right") > size).select(*keys, *strips))
-
-        def place(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-            placed = spread_join(rows, grid, keys, "left").fillna(1, ["_left_strips", "_right_strips"])
-            return placed.select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*member), F.col(f"_{own}_strips")).alias(f"_{own}_strip"),
-                F.explode(F.sequence(F.lit(0), F.col(f"_{opposite}_strips") - 1)).alias(f"_{opposite}_strip"),
-            )
-
-        left, right = place(left, "left", "right"), place(right, "right", "left")
-        keys += ["_left_strip", "_right_strip"]
-    return Tiles(left, right, keys, tasks)
+    tasks = min(max(waves, 1) * limits.cores(left), limits.MAX_TASKS)
+    if max(sizes.most_left, sizes.most_right) <= size:
+        return Tiles(left, right, list(keys), tasks)
+
+    oversized = sizes.counts.where(F.greatest("n_left", "n_right") > size)
+    strips = materialize(oversized.select(*keys, _strip_count("left", size), _strip_count("right", size)))
+
+    def place(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        placed = spread_join(rows, strips, keys, "left").fillna(1, ["_left_strips", "_right_strips"])
+        return placed.select(
+            *rows.columns,
+            "_right_strips",
+            F.pmod(F.xxhash64(*member), F.col(f"_{own}_strips")).alias(f"_{own}_strip"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_{opposite}_strips") - 1)).alias(f"_{opposite}_strip"),
+        )
+
+    left, right = place(left, "left", "right"), place(right, "right", "left")
+    return Tiles(left, right, [*keys, "_left_strip", "_right_strip"], tasks, sizes.most_right > size)
 
 
 def count_off(rows: DataFrame, count: str, position: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Every table that the jobs keep: its schema, its layout, and how appends to it combine."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,7 @@ from shelfrank import schemas
 from shelfrank.operators import catalog, ratings, statistics, tuning
 from shelfrank.operators.ranking import top_k
 from shelfrank.schemas import RECS
-from shelfrank.sources.store import PART, Table
-
-Transform = Callable[[DataFrame], DataFrame]
+from shelfrank.sources.store import PART, Table, Transform
 
 
 def sorted_by(*keys: str) -> Transform:

@@ -1,8 +1,8 @@
 """Named tables in a folder, which jobs replace or extend all at once.
 
-Every write goes to a new folder. A numbered JSON file in ``_commits`` then says which folders make
-up each table, and readers follow the newest one. A job that stops half-way has therefore changed
-nothing, and a job may read the table that it replaces. One application writes at a time.
+Spark writes every batch of rows to a new folder. A numbered JSON file in ``_commits`` then says
+which folders make up each table, and readers follow the newest one. A job that stops half-way has
+therefore changed nothing, and a job may read the table that it replaces.
 """
 
 import json
@@ -10,7 +10,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
 
@@ -28,23 +29,44 @@ PART = "_part"
 # A table that has reached this many parts is compacted at its next append.
 MAX_PARTS = 16
 
+_commit_lock = threading.RLock()
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class ConflictError(RuntimeError):
+    """Another job changed a table while this one was writing it. Nothing was published; run again."""
+
 
 @dataclass(frozen=True)
 class Table:
-    """``merge`` combines the rows of several appends; ``layout`` arranges rows for writing."""
+    """A table's name and declared schema.
+
+    ``merge`` combines the rows of several appends when they are read, for example by adding up
+    counts. ``layout`` arranges rows for writing.
+    """
 
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    layout: Callable[[DataFrame], DataFrame] | None = None
+    merge: Transform | None = None
+    layout: Transform | None = None
     file_format: str = "parquet"
 
+    @property
+    def unmerged(self) -> "Table":
+        """The same table read as written, for a caller that narrows the rows down before merging them."""
+        return replace(self, merge=None)
+
 
 class Store:
+    """The tables under the folder ``root``, as of the newest commit."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._committing = threading.Lock()
+        self._newest = {"number": 0, "tables": {}, "notes": {}}
+        if last := files.find_last(spark, f"{self.root}/_commits/*.json"):
+            self._newest = json.loads(files.read_text(spark, last))
 
     def has(self, table: Table) -> bool:
         """Whether anything has been written to the table."""
@@ -52,8 +74,8 @@ class Store:
 
     def declare(self, *tables: Table) -> None:
         """Let the tables that do not exist yet exist, empty."""
-        known = self._head()["tables"]
         with self.update() as update:
+            known = self._head()["tables"]
             for table in tables:
                 if table.name not in known:
                     update.clear(table)
@@ -63,30 +85,40 @@ class Store:
         parts = self._head()["tables"].get(table.name)
         if parts is None:
             raise LookupError(f"The store at {self.root} has no table {table.name!r}.")
-        return self._paths(parts)
+        return _paths(self.root, parts)
 
     def read(self, table: Table) -> DataFrame:
         """The whole table, with its declared schema."""
-        return self._scan(table, self.folders(table))
+        return _scan(self.spark, table, self.folders(table))
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``. Only these are merged, not the whole table."""
-        return self._scan(table, self.folders(table), keys)
+        return _scan(self.spark, table, self.folders(table), keys)
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value committed together with the tables, such as a model's settings."""
-        return self._head()["notes"].get(name, default)
+        return deepcopy(self._head()["notes"].get(name, default))
 
     @contextmanager
     def update(self) -> Iterator["Update"]:
-        """Gather writes, and publish all of them together if the block ends without an error."""
-        update = Update(self)
+        """Gather writes, and publish all of them together if the block ends without an error.
+
+        Updates of different tables may overlap. Of two that write the same table, the one that ends
+        later raises ``ConflictError``.
+        """
+        before = self._head()["tables"]
+        update = Update(self, before)
         yield update
-        with self._committing:
+        with _commit_lock:
             head = self._head()
-            number = head["number"] + 1
-            commit = {"number": number, "tables": head["tables"] | update.tables, "notes": head["notes"] | update.notes}
-            files.publish_text(self.spark, f"{self.root}/_commits/{number:012d}.json", json.dumps(commit, indent=1))
+            if changed := [name for name in update.tables if head["tables"].get(name) != before.get(name)]:
+                raise ConflictError(f"Another job has changed {', '.join(changed)} in {self.root}.")
+            commit = {
+                "number": head["number"] + 1,
+                "tables": head["tables"] | update.tables,
+                "notes": head["notes"] | update.notes,
+            }
+            files.publish_text(self.spark, self._commit_path(commit["number"]), json.dumps(commit, indent=1))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -99,36 +131,25 @@ class Store:
         written = files.find(self.spark, f"{self.root}/*/write-*")
         return [folder for folder in written if "/".join(folder.split("/")[-2:]) not in used]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:012d}.json"
+
     def _head(self) -> dict:
-        newest = files.find_last(self.spark, f"{self.root}/_commits/*.json")
-        return json.loads(files.read_text(self.spark, newest)) if newest else {"number": 0, "tables": {}, "notes": {}}
-
-    def _paths(self, parts: list[dict]) -> list[str]:
-        return [part.get("attached") or f"{self.root}/{part['folder']}" for part in parts]
-
-    def _scan(self, table: Table, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], table.schema)
-        load = partial(self.spark.read.load, format=table.file_format, schema=table.schema)
-        merging = table.merge is not None and len(folders) > 1
-        if merging:
-            parts = (load([folder]).withColumn(PART, F.lit(number)) for number, folder in enumerate(folders))
-            rows = reduce(DataFrame.unionByName, parts)
-        else:
-            rows = load(folders)
-        columns = [column for column in rows.columns if column != PART]
-        if keys is not None:
-            rows = spread_join(rows, keys.distinct(), keys.columns, "left_semi")
-        return (table.merge(rows) if merging else rows).select(*columns)
+        """The newest commit, found by stepping on from the last one seen rather than by listing all."""
+        with _commit_lock:
+            while files.exists(self.spark, following := self._commit_path(self._newest["number"] + 1)):
+                self._newest = json.loads(files.read_text(self.spark, following))
+            return self._newest
 
 
 class Update:
     """Writes that nobody sees until ``Store.update`` publishes them."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, before: Mapping[str, list[dict]]):
         self.store = store
         self.tables: dict[str, list[dict]] = {}
         self.notes: dict[str, Any] = {}
+        self._before = before
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -136,17 +157,16 @@ class Update:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, which need no merging among themselves, and return them as written."""
-        if table.name in self.tables:
-            raise ValueError(f"{table.name!r} has already been written in this update.")
-        parts = self.store._head()["tables"].get(table.name, [])
-        if len(parts) >= MAX_PARTS:
-            parts = self._compact(table, parts)
-        return self._write(table, rows, after=parts)
+        if len(self._parts(table)) >= MAX_PARTS:
+            self._compact(table)
+        return self._write(table, rows, after=self._parts(table))
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """``replace`` several tables at the same time."""
         return concurrently(self.store.spark, *(partial(self.replace, *item) for item in contents.items()))
 
     def append_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """``append`` to several tables at the same time."""
         return concurrently(self.store.spark, *(partial(self.append, *item) for item in contents.items()))
 
     def attach(self, table: Table, path: str) -> None:
@@ -154,32 +174,53 @@ class Update:
         self.tables[table.name] = [{"attached": path}]
 
     def clear(self, table: Table) -> None:
+        """Make the table empty. Its files stay where they are."""
         self.tables[table.name] = []
 
     def read(self, table: Table) -> DataFrame:
-        """A table that this update has written to, as it will be published."""
-        return self.store._scan(table, self.store._paths(self.tables[table.name]))
-
-    def read_unmerged(self, table: Table) -> DataFrame:
-        """Like ``read``, for a caller that narrows the rows down before merging them itself."""
-        return self.read(Table(table.name, table.schema, file_format=table.file_format))
+        """The table as it will be published."""
+        return _scan(self.store.spark, table, _paths(self.store.root, self._parts(table)))
 
     def note(self, name: str, value: Any) -> None:
+        """Publish a small JSON value together with the tables."""
         self.notes[name] = value
 
-    def _compact(self, table: Table, parts: list[dict]) -> list[dict]:
+    def _parts(self, table: Table) -> list[dict]:
+        return self.tables.get(table.name, self._before.get(table.name, []))
+
+    def _compact(self, table: Table) -> None:
         """Rewrite the newest parts as one, sparing the first part and any that outweighs all after it."""
+        parts = self._parts(table)
         writes = [part.get("writes", 1) for part in parts]
         start = next((at for at in range(1, len(parts)) if writes[at] <= sum(writes[at + 1 :])), len(parts) - 2)
-        merged = self.store._scan(table, self.store._paths(parts[start:]))
+        merged = _scan(self.store.spark, table, _paths(self.store.root, parts[start:]))
         self._write(table, merged, after=parts[:start], writes=sum(writes[start:]))
-        return self.tables[table.name]
 
     def _write(self, table: Table, rows: DataFrame, after: list[dict], writes: int = 1) -> DataFrame:
         folder = f"{table.name}/write-{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
-        declared = StructType.fromDDL(table.schema)
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)))
         (table.layout(rows) if table.layout else rows).write.save(path, format=table.file_format)
         self.tables[table.name] = [*after, {"folder": folder, "writes": writes}]
-        return self.store._scan(table, [path])
+        return _scan(self.store.spark, table, [path])
+
+
+def _paths(root: str, parts: list[dict]) -> list[str]:
+    return [part.get("attached") or f"{root}/{part['folder']}" for part in parts]
+
+
+def _scan(spark: SparkSession, table: Table, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
+    """The merged rows in ``folders``, optionally only those that agree with a row of ``keys``."""
+    if not folders:
+        return small_frame(spark, [], table.schema)
+    load = partial(spark.read.load, format=table.file_format, schema=table.schema)
+    merging = table.merge is not None and len(folders) > 1
+    if merging:
+        parts = (load([folder]).withColumn(PART, F.lit(number)) for number, folder in enumerate(folders))
+        rows = reduce(DataFrame.unionByName, parts)
+    else:
+        rows = load(folders)
+    columns = [column for column in rows.columns if column != PART]
+    if keys is not None:
+        rows = spread_join(rows, keys.distinct(), keys.columns, "left_semi")
+    return (table.merge(rows) if merging else rows).select(*columns)

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank import schemas
 from shelfrank.operators.statistics import most_rated
 from shelfrank.plans import tables
-from shelfrank.plans.statistics import popularity_tables
+from shelfrank.plans.statistics import add_events
 from shelfrank.sources.store import Store, Update
 from shelfrank.streaming.runner import Inbox, follow
 
 
 def follow_statistics(store: Store, inbox: Inbox) -> StreamingQuery:
-    """Add the rating feed to the stored counts, monthly counts and mean scores."""
-
-    def add(update: Update, events: DataFrame) -> None:
-        update.append_all(popularity_tables(events))
+    """Add the rating feed to the stored counts, monthly counts and mean scores.
 
+    Counted events are remembered in the store, so one that a batch job has already merged is skipped.
+    """
     store.declare(tables.RATING_COUNTS, tables.MONTHLY_COUNTS, tables.AVERAGE_SCORES)
-    return follow(store, "statistics", inbox, inbox.rating_events(store.spark), add)
+    return follow(store, "statistics", inbox, inbox.records(store.spark, schemas.RATING_FEED), add_events)
 
 
 def follow_trending(

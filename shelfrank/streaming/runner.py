@@ -1,9 +1,11 @@
 """Reading a folder as a stream, and applying each batch to the store exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -11,6 +13,16 @@ from shelfrank import files, schemas, scratch
 from shelfrank.sources import exports, replay
 from shelfrank.sources.store import Store, Update
 
+# By default Spark ignores a file that is a week older than the newest, which would drop late ones.
+MAX_FILE_AGE = "36500d"
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a flood of one event before the shuffle, which streaming deduplication does not do itself."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -18,11 +30,14 @@ class Inbox:
 
     With an ``interval`` such as '1 minute' a job keeps watching. Without, it stops after the files
     that are there, and the next start goes on with those that have come since.
+
+    A ``horizon`` such as '30 days' promises that no event comes later than that after its receipt.
     """
 
     path: str
     files_per_batch: int = 1_000
     interval: str | None = None
+    horizon: str | None = None
 
     @classmethod
     def replaying(cls, rows: DataFrame, file_format: str = "parquet", batches: int = replay.DELIVERIES) -> "Inbox":
@@ -32,21 +47,28 @@ class Inbox:
         return cls(folder, max(math.ceil(n_files / batches), 1))
 
     def lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of arriving text files."""
         return exports.as_lines(self._reader(spark).text(self.path, lineSep=exports.LINE_END))
 
     def records(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of arriving Parquet files."""
         return self._reader(spark).schema(schema).parquet(self.path)
 
     def rating_events(self, spark: SparkSession) -> DataFrame:
         """The rating feed with each event once.
 
-        An event may be redelivered after any delay, so no watermark can expire its id. The state is
-        one id per event, partitioned by that id.
+        Spark's state store remembers the ids, partitioned by id. Without a ``horizon`` an event may be
+        redelivered after any delay, so none of them can be forgotten.
         """
-        return self.records(spark, schemas.RATING_FEED).dropDuplicates(["event_id"])
+        feed = self.records(spark, schemas.RATING_FEED).mapInArrow(_without_nearby_copies, schemas.RATING_FEED)
+        if self.horizon is None:
+            return feed.dropDuplicates(["event_id"])
+        return feed.withWatermark("received_at", self.horizon).dropDuplicates(["event_id", "received_at"])
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True
+        )
 
 
 def follow(
