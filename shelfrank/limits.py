@@ -3,6 +3,7 @@
 A limit decides how work is spread over tasks. It never changes the result of an exact operator.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,11 +29,11 @@ PAIR_TILE_ROWS = Limit("spark.shelfrank.pairTileRows", 1_024)
 GIANT_USER_PRODUCTS = Limit("spark.shelfrank.giantUserProducts", 2_048)
 
 # The most vectors from either side that one search tile holds.
-SEARCH_TILE_ROWS = Limit("spark.shelfrank.searchTileRows", 4_096)
+SEARCH_TILE_ROWS = Limit("spark.shelfrank.searchTileRows", 32_768)
 
 # Search candidates are broadcast only within both of these; beyond them they are indexed.
-BROADCAST_VECTORS = Limit("spark.shelfrank.broadcastVectors", 65_536)
-BROADCAST_NUMBERS = Limit("spark.shelfrank.broadcastNumbers", 4_000_000)
+BROADCAST_VECTORS = Limit("spark.shelfrank.broadcastVectors", 400_000)
+BROADCAST_BYTES = Limit("spark.shelfrank.broadcastBytes", 150_000_000)
 
 # The most bytes of vectors that one least-squares task is planned to receive.
 SOLVER_BLOCK_BYTES = Limit("spark.shelfrank.solverBlockBytes", 160_000_000)
@@ -52,6 +53,11 @@ def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def whole_waves(frame: DataFrame, tasks: float) -> int:
+    """Round a number of tasks up to a multiple of the cores, so that none of them sits out the last wave."""
+    return max(math.ceil(tasks / cores(frame)), 1) * cores(frame)
+
+
 def task_count(frame: DataFrame) -> int:
     """Tasks for a step whose cost is computation rather than bytes: one to four for each core."""
     configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

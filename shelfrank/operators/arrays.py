@@ -12,6 +12,7 @@ def as_numpy(column: ArrowColumn) -> np.ndarray:
 
 
 def list_values(column: ArrowColumn) -> np.ndarray:
+    """The elements of all lists in a column, one after another."""
     return as_numpy(pc.list_flatten(column))
 
 
@@ -20,20 +21,31 @@ def list_rows(column: ArrowColumn) -> np.ndarray:
     return np.repeat(np.arange(len(column)), as_numpy(pc.list_value_length(column).fill_null(0)))
 
 
-def as_matrix(column: ArrowColumn, width: int = -1) -> np.ndarray:
-    """A column of equally long lists as a matrix of doubles, one list per row."""
-    return list_values(column).astype(np.float64, copy=False).reshape(len(column), width)
+def as_matrix(column: ArrowColumn, width: int = -1, dtype: type = np.float64) -> np.ndarray:
+    """A column of equally long lists as a matrix, one list per row."""
+    return list_values(column).astype(dtype, copy=False).reshape(len(column), width)
+
+
+def _offsets(lengths: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32()), values)
+    return pa.ListArray.from_arrays(_offsets(lengths), values)
 
 
 def as_list_array(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of ``as_matrix``."""
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def as_byte_strings(matrix: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of ``counts`` rows as raw bytes, which the JVM passes on without decoding them."""
+    offsets = _offsets(counts * matrix[0].nbytes).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(matrix)])
+
+
 def true_columns(mask: np.ndarray, names: np.ndarray) -> pa.ListArray:
     """For each row of a boolean matrix, the ``names`` of the columns in which it is true."""
     return as_lists(names[np.nonzero(mask)[1]], mask.sum(axis=1))

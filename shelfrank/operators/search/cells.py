@@ -1,5 +1,6 @@
 """Comparing only the queries and candidates that an index has sent to the same cell."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,15 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.operators.ranking import nest, top_k
 from shelfrank.operators.search.kernel import LISTS_SCHEMA, Wanted, match_table
-from shelfrank.operators.skew import Tiles, spread_join, tile
+from shelfrank.operators.skew import GroupSizes, Tiles, spread_join, tile
 from shelfrank.operators.vectors import first_copies
 from shelfrank.scratch import materialize
 from shelfrank.session import concurrently
 
+# A small search is cut finer than the limit demands, down to this part of it, to give each core this many tiles.
+SMALLEST_TILE_SHARE = 0.125
+TILES_PER_CORE = 8
+
 
 def by_cell(vectors: DataFrame) -> DataFrame:
     """One row for each of a vector's ``cells``, which are computed only once."""
@@ -20,6 +25,13 @@ def by_cell(vectors: DataFrame) -> DataFrame:
     return spread.withColumn("cell", F.explode("cells"))
 
 
+def tile_cells(left: DataFrame, right: DataFrame) -> Tiles:
+    """Tiles of the rows of ``by_cell``: as large as keeps all cores busy, since smaller ones copy more rows."""
+    sizes, limit = GroupSizes.of(left, right, ["cell"]), limits.SEARCH_TILE_ROWS.of(left)
+    busy = math.sqrt(sizes.pairs / (TILES_PER_CORE * limits.cores(left)))
+    return tile(left, right, ["cell"], ["id"], math.ceil(min(max(busy, SMALLEST_TILE_SHARE * limit), limit)), sizes)
+
+
 def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:
     """Tell each query the ids it must not get in a tile, which are at most that tile's candidates."""
     places = tiles.right.select(F.col("id").alias("rid"), *tiles.right_keys).distinct()
@@ -28,13 +40,15 @@ def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:
     return replace(tiles, left=tiles.left.join(barred, keys, "left"))
 
 
-def cell_tiles(queries: DataFrame, candidates: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> Tiles:
-    """Bring together, in tiles of bounded size, the queries and candidates that name the same ``cells``."""
+def bring_together(
+    queries: DataFrame, candidates: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
+) -> Tiles:
+    """Tiles in which the queries meet the candidates that name the same ``cells``."""
     if wanted.k and excluded is None:
         # Equal vectors tie, so only the lowest ids can be listed: k, and one more for a query that skips itself.
         candidates = first_copies(candidates, "id", wanted.k + 1)
     left, right = concurrently(queries.sparkSession, lambda: by_cell(queries), lambda: by_cell(candidates))
-    tiles = tile(left.drop("cells"), right.drop("cells"), ["cell"], ["id"], limits.SEARCH_TILE_ROWS.of(queries))
+    tiles = tile_cells(left.drop("cells"), right.drop("cells"))
     return tiles if excluded is None else _with_exclusions(tiles, excluded)
 
 
@@ -46,8 +60,8 @@ def search_tiles(tiles: Tiles, wanted: Wanted) -> DataFrame:
 def search_cells(
     queries: DataFrame, candidates: DataFrame, wanted: Wanted, excluded: DataFrame | None = None
 ) -> DataFrame:
-    """``search_tiles`` over ``cell_tiles``. A pair that shares several cells is in several lists."""
-    return search_tiles(cell_tiles(queries, candidates, wanted, excluded), wanted)
+    """``search_tiles`` after ``bring_together``. A pair that shares several cells is in several lists."""
+    return search_tiles(bring_together(queries, candidates, wanted, excluded), wanted)
 
 
 def merge_lists(lists: DataFrame, k: int) -> DataFrame:

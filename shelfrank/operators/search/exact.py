@@ -5,10 +5,8 @@ is indexed: a first look gives each query a list, whose last score rules out mos
 a second pass visits the cells that are left.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +20,15 @@ from shelfrank.scratch import materialize, materialize_measured
 
 Index = ConeIndex | TermIndex
 
+BYTES_PER_NUMBER = 8
+
+# An index pays sooner for sparse vectors, so only this part of the limit on vectors applies to them.
+SPARSE_BROADCAST_SHARE = 0.25
+
+
+def _is_sparse(vectors: DataFrame) -> bool:
+    return "terms" in vectors.columns
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -30,20 +37,24 @@ class Candidates:
     vectors: DataFrame
     count: int
     numbers: int
+    n_bytes: int
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "Candidates":
-        vectors, (count, numbers) = materialize_measured(vectors, F.count("*"), F.sum(F.size("features")))
-        return cls(vectors, count, numbers or 0)
+        n_bytes = BYTES_PER_NUMBER * (F.size("features") + 1)
+        if _is_sparse(vectors):
+            n_bytes += F.octet_length(F.col("terms").cast("string"))
+        vectors, totals = materialize_measured(vectors, F.count("*"), F.sum(F.size("features")), F.sum(n_bytes))
+        return cls(vectors, *(total or 0 for total in totals))
 
     @property
     def fit_broadcast(self) -> bool:
-        few_vectors = self.count <= limits.BROADCAST_VECTORS.of(self.vectors)
-        return few_vectors and self.numbers <= limits.BROADCAST_NUMBERS.of(self.vectors)
+        most = limits.BROADCAST_VECTORS.of(self.vectors) * (SPARSE_BROADCAST_SHARE if _is_sparse(self.vectors) else 1)
+        return self.count <= most and self.n_bytes <= limits.BROADCAST_BYTES.of(self.vectors)
 
     def index(self) -> Index:
-        if "terms" in self.vectors.columns:
-            return TermIndex(self.vectors, self.numbers)
+        if _is_sparse(self.vectors):
+            return TermIndex(self.vectors, self.count, self.numbers)
         return ConeIndex(self.vectors, self.count)
 
 
@@ -56,12 +67,7 @@ def _search_broadcast(
         # Only candidates are kept, so a query's exclusions are bounded like the broadcast itself.
         known = excluded.join(F.broadcast(candidates.vectors.select(F.col("id").alias("rid"))), "rid", "left_semi")
         queries = queries.join(known.groupBy("id").agg(F.collect_set("rid").alias("excluded")), "id", "left")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from match(batch, shared.value, wanted)
-
-    return queries.mapInArrow(search, LISTS_SCHEMA)
+    return queries.mapInArrow(lambda batches: match(batches, shared.value, wanted), LISTS_SCHEMA)
 
 
 def _first_look(index: Index, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:

@@ -14,12 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank import limits
 from shelfrank.functions.numbers import rounded
 from shelfrank.operators.arrays import as_list_array, as_matrix, as_numpy, list_values, slabs
-from shelfrank.operators.search.cells import by_cell
+from shelfrank.operators.search.cells import by_cell, tile_cells
 from shelfrank.operators.search.kernel import RESOLUTION
-from shelfrank.operators.skew import tile
 
 # Hashing aims at buckets of this many vectors, where comparing costs about as much as shuffling.
 BUCKET_VECTORS = 512
@@ -103,6 +101,5 @@ def likely_pairs_above(vectors: DataFrame, least: float, recall: float, seed: in
         return _new_pairs(left, right, hashes, least - RESOLUTION)
 
     hashed = by_cell(vectors.withColumn("cells", buckets("features")))
-    tiles = tile(hashed, hashed, ["cell"], ["id"], limits.SEARCH_TILE_ROWS.of(vectors))
-    pairs = tiles.apply(compare, "id BIGINT, rid BIGINT, r DOUBLE")
+    pairs = tile_cells(hashed, hashed).apply(compare, "id BIGINT, rid BIGINT, r DOUBLE")
     return pairs.withColumn("r", rounded("r")).where(F.col("r") >= least)

@@ -1,7 +1,7 @@
 """What one task does with a bounded set of queries and a bounded set of candidates."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from shelfrank import schemas
 from shelfrank.functions.numbers import DECIMALS
-from shelfrank.operators.arrays import as_lists, as_numpy, list_rows, list_values, slabs
+from shelfrank.operators.arrays import as_lists, as_numpy, list_rows, list_values
 from shelfrank.operators.search.scorers import DenseScorer, Rows, SparseScorer
 
 LISTS_SCHEMA = f"id BIGINT, recs {schemas.RECS}"
@@ -24,9 +24,13 @@ ANY_SCORE = -sys.float_info.max
 # Rough scores are first looked at in groups of up to this many candidates, by the group's best.
 GROUP = 16
 
+# Groups are pooled into this many lanes per list entry, and a few more, to bound the k-th best score.
+LANES_PER_ENTRY = 8
+SPARE_LANES = 32
+
 # Queries are scored in slabs that stay within both of these.
 SLAB_QUERIES = 256
-ROUGH_SCORES = 1 << 23
+ROUGH_SCORES = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -49,79 +53,101 @@ class Wanted:
         return (max(self.least, RESOLUTION) if self.least > 0 else self.least) - 0.6 * RESOLUTION
 
 
-def _barred(queries: Rows, ids: np.ndarray, skip_self: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the candidates and the queries that may not be matched."""
-    query, rid = np.empty(0, np.int64), np.empty(0, np.int64)
-    if "excluded" in queries.column_names:
-        query, rid = list_rows(queries["excluded"]), list_values(queries["excluded"])
-    if skip_self:
-        query, rid = np.append(query, np.arange(len(queries))), np.append(rid, as_numpy(queries["id"]))
-    candidate = np.searchsorted(ids, rid).clip(max=len(ids) - 1)
-    return candidate[ids[candidate] == rid], query[ids[candidate] == rid]
-
-
-def _contenders(
-    rough: np.ndarray, floor: np.ndarray, tie: np.ndarray, k: int | None, less_error: Callable
-) -> tuple[np.ndarray, np.ndarray]:
-    """The queries and candidates, in that order, whose true score may reach the floor and the best ``k``.
-
-    The k-th best among the maxima of disjoint groups is a tight lower bound on the k-th best score.
-    """
-    lanes = 8 * (k or 1) + 32
-    depth = GROUP if len(rough) >= GROUP * lanes // 2 else 1
-    groups = rough.reshape(-1, depth, len(floor))
-    maxima = groups.max(axis=1)
-    floor = less_error(floor)
-    if k and k < len(maxima):
-        lanes = min(lanes, len(maxima))
-        best = maxima[: len(maxima) // lanes * lanes].reshape(-1, lanes, len(floor)).max(axis=0)
-        floor = np.maximum(floor, less_error(less_error(np.partition(best.T, -k)[:, -k].astype(float)) - tie))
-    query, group = np.nonzero((maxima >= floor).T)
-    pair, within = np.nonzero(groups[group, :, query] >= floor[query, None])
-    return query[pair], group[pair] * depth + within
-
-
-def match(queries: Rows, candidates: Rows, wanted: Wanted) -> Iterator[pa.RecordBatch]:
-    """The non-empty lists of the queries, best first.
+class Matcher:
+    """Finds the wanted matches among fixed candidates.
 
     Queries may bring ``excluded``, candidate ids that they must not get, and ``floor``, a score
     below which they need nothing.
     """
-    if not len(queries) or not len(candidates):
-        return
-    candidates = candidates.sort_by("id")
-    owners, ids = as_numpy(queries["id"]), as_numpy(candidates["id"])
-    scorer = (SparseScorer if "terms" in candidates.column_names else DenseScorer)(queries, candidates)
-    floors = as_numpy(queries["floor"]) if "floor" in queries.column_names else wanted.floor
-    with np.errstate(all="ignore"):
-        floors, ties = (np.nan_to_num(score / scorer.scale).clip(-1e30, 1e30) for score in (floors, RESOLUTION))
-
-    height = len(ids) + -len(ids) % GROUP
-    query_slabs = slabs(len(queries), max(height, scorer.width, ROUGH_SCORES // SLAB_QUERIES), ROUGH_SCORES)
-    workspace = np.empty(height * query_slabs[0].stop, np.float32)
-    for slab in query_slabs:
-        rough = workspace[: height * (slab.stop - slab.start)].reshape(height, -1)
-        scorer.rough(slab, out=rough[: len(ids)])
-        barred = _barred(queries[slab], ids, wanted.skip_self)
-        rough[len(ids) :] = rough[barred] = -np.inf
-        if wanted.k:
-            # Equal vectors tie, so only the lowest ids among them can be needed.
-            rough[np.flatnonzero(scorer.earlier_copies >= wanted.k + np.bincount(barred[1]).max(initial=0))] = -np.inf
-        query, candidate = _contenders(rough, floors[slab], ties[slab], wanted.k, scorer.less_error)
 
-        r = scorer.exact(slab, query, candidate)
+    def __init__(self, candidates: Rows, wanted: Wanted):
+        candidates = candidates.sort_by("id")
+        self._wanted = wanted
+        self._ids = as_numpy(candidates["id"])
+        self._scorer = (SparseScorer if "terms" in candidates.column_names else DenseScorer)(candidates)
+        self._padded_count = len(candidates) + -len(candidates) % GROUP
+        self._slab_queries = min(max(ROUGH_SCORES // max(self._padded_count, self._scorer.width), 1), SLAB_QUERIES)
+        self._workspace = np.empty(self._padded_count * self._slab_queries, np.float32)
+
+    def lists(self, queries: Rows) -> Iterator[pa.RecordBatch]:
+        """The non-empty lists of the queries, best first."""
+        for start in range(0, len(queries), self._slab_queries):
+            slab = queries.slice(start, self._slab_queries)
+            yield self._best_of(slab, *self._contenders(slab))
+
+    def _contenders(self, queries: Rows) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the queries and candidates, in that order, whose pairs may be wanted."""
+        rough = self._workspace[: self._padded_count * len(queries)].reshape(self._padded_count, len(queries))
+        unit = self._scorer.rough(queries, out=rough[: len(self._ids)])
+        self._strike_out(queries, rough)
+        floor = as_numpy(queries["floor"]) if "floor" in queries.column_names else self._wanted.floor
+        with np.errstate(all="ignore"):
+            floor, tie = (np.nan_to_num(score / unit).clip(-1e30, 1e30) for score in (floor, RESOLUTION))
+
+        groups = rough.reshape(-1, GROUP if 2 * len(rough) >= GROUP * self._lanes else 1, len(queries))
+        maxima = groups.max(axis=1)
+        surely_reached = self._scorer.less_error(self._last_place_bound(maxima)) - tie
+        floor = self._scorer.less_error(np.maximum(floor, surely_reached))
+        query, group = np.nonzero((maxima >= floor).T)
+        pair, within = np.nonzero(groups[group, :, query] >= floor[query, None])
+        return query[pair], group[pair] * groups.shape[1] + within
+
+    def _strike_out(self, queries: Rows, rough: np.ndarray) -> None:
+        """Rule out the padding, the pairs that are barred, and copies that no list can need."""
+        query, rid = np.empty(0, np.int64), np.empty(0, np.int64)
+        if "excluded" in queries.column_names:
+            query, rid = list_rows(queries["excluded"]), list_values(queries["excluded"])
+        if self._wanted.skip_self:
+            query, rid = np.append(query, np.arange(len(queries))), np.append(rid, as_numpy(queries["id"]))
+        candidate = np.searchsorted(self._ids, rid).clip(max=len(self._ids) - 1)
+        is_here = self._ids[candidate] == rid
+        rough[candidate[is_here], query[is_here]] = -np.inf
+        rough[len(self._ids) :] = -np.inf
+        if self._wanted.k:
+            # Equal vectors tie, so only the lowest ids among them can be listed.
+            needed = self._wanted.k + np.bincount(query[is_here]).max(initial=0)
+            rough[np.flatnonzero(self._scorer.earlier_copies >= needed)] = -np.inf
+
+    @property
+    def _lanes(self) -> int:
+        return LANES_PER_ENTRY * (self._wanted.k or 1) + SPARE_LANES
+
+    def _last_place_bound(self, maxima: np.ndarray) -> np.ndarray:
+        """A tight lower bound on each query's k-th best rough score: the k-th best of disjoint lanes' maxima."""
+        k, (n_groups, n_queries) = self._wanted.k, maxima.shape
+        if not k or k >= n_groups:
+            return np.full(n_queries, -np.inf)
+        lanes = min(self._lanes, n_groups)
+        best = maxima[: n_groups // lanes * lanes].reshape(-1, lanes, n_queries).max(axis=0)
+        return np.partition(best.T, -k)[:, -k].astype(float)
+
+    def _best_of(self, queries: Rows, query: np.ndarray, candidate: np.ndarray) -> pa.RecordBatch:
+        """Lists from the exact scores of the contenders. The sort is stable, so ties keep their order by id."""
+        wanted, r = self._wanted, self._scorer.exact(queries, query, candidate)
         compared = np.floor(r * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS
-        r = compared if wanted.round_scores else r
+        if wanted.round_scores:
+            r = compared
         order = np.lexsort((-compared, query))
         order = order[r[order] >= wanted.least]
         if wanted.k:
-            order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < wanted.k]
+            place_in_list = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            order = order[place_in_list < wanted.k]
 
         listed, lengths = np.unique_counts(query[order])
-        recs = pa.StructArray.from_arrays([ids[candidate[order]], r[order]], ["rid", "r"])
-        yield pa.record_batch({"id": owners[slab][listed], "recs": as_lists(recs, lengths)})
+        recs = pa.StructArray.from_arrays([self._ids[candidate[order]], r[order]], ["rid", "r"])
+        return pa.record_batch({"id": as_numpy(queries["id"])[listed], "recs": as_lists(recs, lengths)})
+
+
+def match(batches: Iterable[Rows], candidates: Rows, wanted: Wanted) -> Iterator[pa.RecordBatch]:
+    """The non-empty lists of several batches of queries."""
+    matcher = None
+    for queries in batches:
+        if len(queries) and len(candidates):
+            matcher = matcher or Matcher(candidates, wanted)
+            yield from matcher.lists(queries)
 
 
 def match_table(queries: Rows, candidates: Rows, wanted: Wanted) -> pa.Table:
+    """``match`` for the two sides of a tile."""
     recs = pa.list_(pa.struct({"rid": pa.int64(), "r": pa.float64()}))
-    return pa.Table.from_batches(match(queries, candidates, wanted), pa.schema({"id": pa.int64(), "recs": recs}))
+    return pa.Table.from_batches(match([queries], candidates, wanted), pa.schema({"id": pa.int64(), "recs": recs}))

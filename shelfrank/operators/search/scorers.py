@@ -1,7 +1,11 @@
 """Dot products within a task: rough ones for all pairs, and exact ones for the few that matter.
 
-Rough scores are in single precision, which halves their cost. They come as a matrix with one row
-per candidate and one column per query, in units of ``scale``.
+A scorer is built once for a set of candidates, and then offers three things for a slab of queries:
+
+- ``rough`` fills a single-precision matrix, one row per candidate and one column per query, and
+  returns what one unit in each column is worth. Single precision halves the cost.
+- ``less_error`` lowers rough scores by as much as they can be wrong.
+- ``exact`` gives the double-precision scores of chosen pairs.
 """
 
 import numpy as np
@@ -14,90 +18,95 @@ Rows = pa.Table | pa.RecordBatch
 
 SINGLE_EPSILON = float(np.finfo(np.float32).eps)
 
+# Gathered numbers are processed in pieces of this size, which stay in the processor's cache.
+CACHED_NUMBERS = 1 << 16
+
 
 def _earlier_copies(matrix: np.ndarray) -> np.ndarray:
     """For each row, how many rows before it are the same."""
     rows = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
     order = np.argsort(rows, kind="stable")
-    positions, copies = np.arange(len(rows)), np.empty(len(rows), int)
-    is_first = np.concatenate(([True], rows[order[1:]] != rows[order[:-1]]))
-    copies[order] = positions - np.maximum.accumulate(positions * is_first)
-    return copies
+    copies = np.empty(len(rows), int)
+    copies[order] = np.arange(len(rows))
+    return copies - np.searchsorted(rows, rows, sorter=order)
 
 
 class DenseScorer:
-    def __init__(self, queries: Rows, candidates: Rows):
-        self._queries, self._candidates = as_matrix(queries["features"]), as_matrix(candidates["features"])
-        self.width, self.earlier_copies = self._queries.shape[1], _earlier_copies(self._candidates)
-        # Scaled like this, the magnitudes of a dot product's terms add up to 1 at most.
-        mass, largest = np.abs(self._queries).sum(axis=1), np.abs(self._candidates).max() or 1.0
-        self._rough_queries = (self._queries / np.where(mass > 0, mass, 1)[:, None]).astype(np.float32)
-        self._rough_candidates = (self._candidates / largest).astype(np.float32)
-        self.scale = mass * largest
+    """Scores by matrix multiplication, scaled so that the terms of a dot product add up to 1 at most."""
+
+    def __init__(self, candidates: Rows):
+        self._matrix = as_matrix(candidates["features"])
+        self._largest = max(self._matrix.max(), -self._matrix.min()) or 1.0
+        self._rough_matrix = (self._matrix / self._largest).astype(np.float32)
+        self.width = self._matrix.shape[1]
+        self.earlier_copies = _earlier_copies(self._matrix)
+
+    def rough(self, queries: Rows, out: np.ndarray) -> np.ndarray:
+        asking = as_matrix(queries["features"])
+        mass = np.abs(asking).sum(axis=1)
+        scaled = asking / np.where(mass > 0, mass, 1)[:, None]
+        np.matmul(self._rough_matrix, scaled.astype(np.float32).T, out=out)
+        return mass * self._largest
 
     def less_error(self, rough: np.ndarray) -> np.ndarray:
         return rough - (self.width + 2) * SINGLE_EPSILON
 
-    def rough(self, slab: slice, out: np.ndarray) -> None:
-        np.matmul(self._rough_candidates, self._rough_queries[slab].T, out=out)
-
-    def exact(self, slab: slice, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(query))
-        for some in slabs(len(query), self.width, budget=1 << 15):
-            scores[some] = np.einsum("ij,ij->i", self._queries[slab][query[some]], self._candidates[candidate[some]])
+    def exact(self, queries: Rows, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        asking, scores = as_matrix(queries["features"]), np.empty(len(query))
+        for some in slabs(len(query), 2 * self.width, CACHED_NUMBERS):
+            scores[some] = np.einsum("ij,ij->i", asking[query[some]], self._matrix[candidate[some]])
         return scores
 
 
 class SparseScorer:
     """A candidate's scores are the weighted sum of its terms' rows in a small dense table of the queries."""
 
-    def __init__(self, queries: Rows, candidates: Rows):
-        vocabulary = pc.unique(pc.list_flatten(candidates["terms"]))
-        term, self._query_term = (
-            as_numpy(pc.index_in(pc.list_flatten(side["terms"]), vocabulary).fill_null(len(vocabulary)))
-            for side in (candidates, queries)
-        )
-        self._n_terms = len(vocabulary) + 1
-        self._query, self._query_weight = list_rows(queries["terms"]), list_values(queries["features"])
-        self._length = as_numpy(pc.list_value_length(candidates["terms"]))
-        self.width, self.scale = int(self._length.max()), np.ones(len(queries))
+    def __init__(self, candidates: Rows):
+        all_terms = pc.list_flatten(candidates["terms"])
+        self._vocabulary = pc.unique(all_terms)
+        self._lengths = as_numpy(pc.list_value_length(candidates["terms"]))
+        self.width = int(self._lengths.max())
+        self.earlier_copies = np.empty(len(candidates), int)
 
         # Candidates with equally many terms are stacked into matrices of their terms and weights.
-        weight, start = list_values(candidates["features"]), np.cumsum(self._length) - self._length
-        self._stacks, self.earlier_copies = {}, np.empty(len(candidates), int)
-        for length in np.unique(self._length):
-            members = np.flatnonzero(self._length == length)
-            postings = start[members, None] + np.arange(length)
-            self._stacks[length] = members, term[postings], weight[postings]
-            self.earlier_copies[members] = _earlier_copies(np.c_[self._length[members], term[postings], weight[postings]])
+        terms, weights = as_numpy(pc.index_in(all_terms, self._vocabulary)), list_values(candidates["features"])
+        starts = np.cumsum(self._lengths) - self._lengths
+        self._stacks = {}
+        for length in np.unique(self._lengths):
+            members = np.flatnonzero(self._lengths == length)
+            places = starts[members, None] + np.arange(length)
+            self._stacks[length] = members, terms[places], weights[places]
+            whole_vectors = np.column_stack([self._lengths[members], terms[places], weights[places]])
+            self.earlier_copies[members] = _earlier_copies(whole_vectors)
+
+    def rough(self, queries: Rows, out: np.ndarray) -> np.ndarray:
+        table, row_of_term = self._table(queries, np.float32)
+        for members, terms, weights in self._stacks.values():
+            rows, weights = row_of_term[terms], weights.astype(np.float32)
+            for some in slabs(len(members), terms.shape[1] * len(queries), 2 * CACHED_NUMBERS):
+                out[members[some]] = np.einsum("ct,ctq->cq", weights[some], table.take(rows[some], axis=0))
+        return np.ones(len(queries))
 
     def less_error(self, rough: np.ndarray) -> np.ndarray:
         """Nothing cancels out in these sums, so the error is relative and a zero is exact."""
         return rough * (1 - (self.width + 2) * SINGLE_EPSILON)
 
-    def rough(self, slab: slice, out: np.ndarray) -> None:
-        table, row_of = self._table(slab, np.float32)
-        for members, terms, weights in self._stacks.values():
-            rows, weights = row_of[terms], weights.astype(np.float32)
-            for some in slabs(len(members), terms.shape[1] * out.shape[1], budget=1 << 17):
-                out[members[some]] = np.einsum("ct,ctq->cq", weights[some], table.take(rows[some], axis=0))
-
-    def exact(self, slab: slice, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        table, row_of = self._table(slab, np.float64)
-        scores, lengths = np.empty(len(query)), self._length[candidate]
+    def exact(self, queries: Rows, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        table, row_of_term = self._table(queries, np.float64)
+        scores, lengths = np.empty(len(query)), self._lengths[candidate]
         for length in np.unique(lengths):
             members, terms, weights = self._stacks[length]
-            alike = np.flatnonzero(lengths == length)
-            for some in (alike[part] for part in slabs(len(alike), length)):
-                member = np.searchsorted(members, candidate[some])
-                scores[some] = np.einsum("ct,ct->c", weights[member], table[row_of[terms[member]], query[some, None]])
+            pairs = np.flatnonzero(lengths == length)
+            for slab in slabs(len(pairs), length):
+                member = np.searchsorted(members, candidate[pairs[slab]])
+                query_weights = table[row_of_term[terms[member]], query[pairs[slab], None]]
+                scores[pairs[slab]] = np.einsum("ct,ct->c", weights[member], query_weights)
         return scores
 
-    def _table(self, slab: slice, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        """The slab's weights by term and query, and each term's row. Terms that it lacks get the zero row."""
-        entries = slice(*np.searchsorted(self._query, [slab.start, slab.stop]))
-        used, row = np.unique(self._query_term[entries], return_inverse=True)
-        table, row_of = np.zeros((len(used) + 1, slab.stop - slab.start), dtype), np.full(self._n_terms, len(used))
-        table[row, self._query[entries] - slab.start] = self._query_weight[entries]
-        row_of[used] = np.arange(len(used))
-        return table, row_of
+    def _table(self, queries: Rows, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """The queries' weights by term and query, and each term's row. Terms that they lack get a row of zeros."""
+        terms = pc.list_flatten(queries["terms"])
+        used = pc.unique(terms)
+        table = np.zeros((len(used) + 1, len(queries)), dtype)
+        table[as_numpy(pc.index_in(terms, used)), list_rows(queries["terms"])] = list_values(queries["features"])
+        return table, as_numpy(pc.index_in(self._vocabulary, used).fill_null(len(used)))

@@ -6,6 +6,8 @@ length over that term and all commoner ones. Two vectors score at most the produ
 at the rarest term they share, so a query visits only the bands of reach that can matter to it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,45 +16,65 @@ from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import spread_join
 from shelfrank.scratch import materialize
 
-# A term is rare if its vectors fill no more than this part of a tile.
+# A term is rare if no more vectors than this hold it, and they fill no more than this part of a tile.
+RARE_USES = 512
 RARE_TILE_SHARE = 0.125
 
+# How many of its common terms a query follows at the first look, the heaviest first.
+FIRST_COMMON_TERMS = 2
+
 BANDS_PER_HALVING = 4
 LAST_BAND = 40
 
+# Sending a query to one more cell costs about as much as scoring it against this part of a tile.
+VISIT_TILE_SHARE = 0.5
+
+# The cell that holds every candidate, for queries with so many terms that the index would not pay.
+WHOLE_INDEX = 0
+
 
 def _postings(vectors: DataFrame, *carried: str) -> DataFrame:
+    """One row ``(id, term, weight)`` for each number of each vector."""
     return vectors.select("id", *carried, F.inline(F.arrays_zip("terms", "features")).alias("term", "weight"))
 
 
-def _band(reach: Column) -> Column:
-    """Band 0 holds the greatest reaches."""
-    band = F.floor(-BANDS_PER_HALVING * F.log2(reach))
-    return F.greatest(F.least(band, F.lit(LAST_BAND)), F.lit(0)).cast("int")
+def _cells(bands: Column) -> Column:
+    """An aggregate: the cells of the given bands of each of a vector's terms."""
+    return F.flatten(F.collect_list(F.transform(bands, lambda band: F.xxhash64("term", band))))
+
+
+def _as_vectors(postings: DataFrame, cells: Column, *carried: str) -> DataFrame:
+    """The reverse of ``_postings``, with the aggregate ``cells`` added."""
+    entries = F.sort_array(F.collect_list(F.struct("term", "weight")))
+    return postings.groupBy("id", *carried).agg(
+        entries["term"].alias("terms"), entries["weight"].alias("features"), cells.alias("cells")
+    )
 
 
 class TermIndex:
-    def __init__(self, candidates: DataFrame, numbers: int):
-        """Index candidates that hold ``numbers`` weights in all."""
-        self._candidates = candidates
-        self._rare_uses = max(int(RARE_TILE_SHARE * limits.SEARCH_TILE_ROWS.of(candidates)), 1)
-        self._pools = numbers // self._rare_uses + 1
+    """Both lookups return the queries and the candidates, each with the ``cells`` that it goes to."""
+
+    def __init__(self, candidates: DataFrame, count: int, numbers: int):
+        """Index ``count`` candidates that hold ``numbers`` weights in all."""
+        self._candidates, self._count = candidates, count
+        self._tile_rows = limits.SEARCH_TILE_ROWS.of(candidates)
+        self._rare_uses = min(math.ceil(RARE_TILE_SHARE * self._tile_rows), RARE_USES)
         uses = _postings(candidates).groupBy("term").agg(F.count("*").alias("uses"))
-        self._common = uses.where(F.col("uses") > self._rare_uses)
+        self._common = materialize(uses.where(F.col("uses") > self._rare_uses))
+        # Terms are pooled for the first look, so that a cell is worth a task's attention.
+        self._pool = F.pmod(F.xxhash64("term"), F.lit(numbers // self._rare_uses + 1))
 
     def first_look(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each query meets all holders of its rare terms, and as many of the heaviest of its common ones.
-
-        Terms are pooled, so that a cell is worth a task's attention.
-        """
-
-        def pool(term: Column) -> Column:
-            return F.pmod(F.xxhash64(term), F.lit(self._pools))
+        """Each query meets all holders of its rare terms, and the heaviest holders of its main common ones."""
+        is_rare = F.isnull("uses")
+        common = F.collect_list(F.when(~is_rare, F.struct("weight", self._pool.alias("pool"))))
+        main = F.slice(F.sort_array(common, asc=False)["pool"], 1, FIRST_COMMON_TERMS)
+        cells = F.array_union(F.collect_set(F.when(is_rare, self._pool)), main)
+        visits = spread_join(_postings(queries), self._common, ["term"], "left").groupBy("id").agg(cells.alias("cells"))
 
         heaviest = top_k(_postings(self._candidates), ["term"], self._rare_uses, [F.desc("weight"), F.col("id")])
-        shown = heaviest.groupBy("id").agg(F.collect_set(pool(F.col("term"))).alias("cells"))
-        visiting = queries.withColumn("cells", F.array_distinct(F.transform("terms", pool)))
-        return visiting, self._candidates.join(shown, "id")
+        shown = heaviest.groupBy("id").agg(F.collect_set(self._pool).alias("cells"))
+        return queries.join(visits, "id"), self._candidates.join(shown, "id")
 
     def remainder(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each query meets those that might reach its ``floor`` through common terms alone.
@@ -60,21 +82,24 @@ class TermIndex:
         The vectors are cut down to these terms. That understates pairs which also share a rare term,
         and those have their true score from the first look.
         """
-        hopeful = self._reaches(queries, "floor").withColumn("needed", F.col("floor") / F.col("reach"))
-        bands = F.when(F.col("needed") <= 1, F.sequence(F.lit(0), _band(F.col("needed"))))
-        visiting = self._common_parts(hopeful, bands, "floor").where(F.size("cells") > 0)
-        return visiting, self._common_parts(self._reaches(self._candidates), F.array(_band(F.col("reach"))))
+        whole_index = F.array(F.lit(WHOLE_INDEX))
+        needed_reach = F.col("floor") / F.col("reach")
+        bands = F.when(needed_reach <= 1, F.sequence(F.lit(0), self._band(needed_reach)))
+        cost = F.sum(F.col("uses") + VISIT_TILE_SHARE * self._tile_rows * F.array_size(bands))
+        cost_of_whole = self._count + VISIT_TILE_SHARE * max(self._count, self._tile_rows)
+        visits = F.when(cost > cost_of_whole, whole_index).otherwise(_cells(bands))
+        homes = F.concat(_cells(F.array(self._band(F.col("reach")))), whole_index)
+
+        visiting = _as_vectors(self._reaches(queries, "floor"), visits, "floor").where(F.size("cells") > 0)
+        return visiting, _as_vectors(self._reaches(self._candidates), homes)
 
     def _reaches(self, vectors: DataFrame, *carried: str) -> DataFrame:
+        """The postings of common terms, with their ``uses`` and ``reach``."""
         common = spread_join(_postings(vectors, *carried), self._common, ["term"]).where(F.col("weight") > 0)
         so_far = Window.partitionBy("id").orderBy(F.desc("uses"), "term").rowsBetween(Window.unboundedPreceding, 0)
         return common.withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(so_far)))
 
-    @staticmethod
-    def _common_parts(postings: DataFrame, bands: Column, *carried: str) -> DataFrame:
-        cells = F.transform(bands, lambda band: F.xxhash64("term", band))
-        parts = postings.groupBy("id", *carried).agg(
-            F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("part"),
-            F.flatten(F.collect_list(cells)).alias("cells"),
-        )
-        return parts.withColumns({"terms": F.col("part.term"), "features": F.col("part.weight")}).drop("part")
+    def _band(self, reach: Column) -> Column:
+        """Band 0 holds the greatest reaches, and all holders of a term that fit one tile."""
+        band = F.greatest(F.least(F.floor(-BANDS_PER_HALVING * F.log2(reach)), F.lit(LAST_BAND)), F.lit(0))
+        return F.when(F.col("uses") > self._tile_rows, band).otherwise(0).cast("int")

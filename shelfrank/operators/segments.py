@@ -11,7 +11,7 @@ from shelfrank.functions.vectors import distance, divided
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.ratings import SEED
 from shelfrank.operators.vectors import sum_vectors
-from shelfrank.scratch import materialize
+from shelfrank.scratch import materialize, materialize_counted
 
 SEGMENTS = 20
 
@@ -45,8 +45,8 @@ def segment_users(user_vectors: DataFrame, k: int = SEGMENTS, seed: int = SEED)
     several of the starting centres.
     """
     point = array_to_vector("features").alias("point")
-    distinct = materialize(user_vectors.groupBy("features").count())
-    if k > 1 and not distinct.isEmpty():
+    distinct, n_distinct = materialize_counted(user_vectors.groupBy("features").count())
+    if min(k, n_distinct) > 1:
         kmeans = KMeans(k=k, seed=seed, featuresCol="point", predictionCol="segment", weightCol="count")
         assigned = kmeans.fit(distinct.select(point, "count")).transform(user_vectors.select("*", point))
     else:

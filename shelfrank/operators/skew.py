@@ -4,7 +4,6 @@
 other. Neither drops a row, and both fall back to a plain shuffle when no key is large.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,8 +23,9 @@ SAMPLED_ROWS_AT_LIMIT = 200
 # What a row is taken to need on disk, to tell that a small input cannot have a hot key.
 BYTES_PER_ROW = 5
 
-# A task works through about this many full tiles.
+# A task is planned to work through at most this many full tiles and this many rows.
 TILES_PER_TASK = 32
+ROWS_PER_TASK = 2_000_000
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -90,11 +90,12 @@ def spread_lookups(rows: DataFrame, tables: Mapping[str, DataFrame], how: str =
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Rows ``(keys, n_left, n_right)``, the largest count on each side, and how many pairs the groups hold."""
+    """Rows ``(keys, n_left, n_right)``, the largest count on each side, and the rows and pairs of all groups."""
 
     counts: DataFrame
     most_left: int
     most_right: int
+    rows: int
     pairs: float
 
     @classmethod
@@ -104,8 +105,8 @@ class GroupSizes:
         else:
             sides = left.selectExpr(*keys, "1 AS n_left", "0 AS n_right").union(right.selectExpr(*keys, "0", "1"))
             counts = sides.groupBy(*keys).agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right"))
-        totals = counts.selectExpr("max(n_left)", "max(n_right)", "sum(double(n_left) * n_right)").first()
-        return cls(counts, *(total or 0 for total in totals))
+        totals = "max(n_left)", "max(n_right)", "sum(n_left + n_right)", "sum(double(n_left) * n_right)"
+        return cls(counts, *(total or 0 for total in counts.selectExpr(*totals).first()))
 
 
 @dataclass(frozen=True)
@@ -165,8 +166,8 @@ def tile(
     spread over the cluster and none of it is lost.
     """
     sizes = sizes or GroupSizes.of(left, right, keys)
-    waves = math.ceil(sizes.pairs / (TILES_PER_TASK * size**2) / limits.cores(left))
-    tasks = min(max(waves, 1) * limits.cores(left), limits.MAX_TASKS)
+    needed = max(sizes.pairs / (TILES_PER_TASK * size**2), sizes.rows / ROWS_PER_TASK)
+    tasks = min(limits.whole_waves(left, needed), limits.MAX_TASKS)
     if max(sizes.most_left, sizes.most_right) <= size:
         return Tiles(left, right, list(keys), tasks)
 

@@ -34,10 +34,17 @@ def monthly_counts(ratings: DataFrame) -> DataFrame:
     return with_months(ratings).groupBy("product_id", "yearmonth").agg(_n_ratings())
 
 
+def product_figures(ratings: DataFrame) -> DataFrame:
+    """``rating_counts`` and ``average_scores`` side by side, from one scan."""
+    score = finite("score")
+    return ratings.groupBy("product_id").agg(
+        _n_ratings(), F.avg(score).alias("avg_score"), F.count(score).alias("n_scores")
+    )
+
+
 def average_scores(ratings: DataFrame) -> DataFrame:
     """Each product's mean finite score, null if it has none, and how many scores that is."""
-    score = finite("score")
-    return ratings.groupBy("product_id").agg(F.avg(score).alias("avg_score"), F.count(score).alias("n_scores"))
+    return product_figures(ratings).drop("n_ratings")
 
 
 def monthly_totals(ratings: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from shelfrank.operators.ranking import with_empty_lists
 from shelfrank.plans import tables
 from shelfrank.sources.store import Store
 
+# True while the saved tag frequencies are those of the catalog as it stands.
+FREQUENCIES_CURRENT_NOTE = "tag_frequencies_current"
+
 
 def read_catalog(store: Store) -> DataFrame:
     """The loaded catalog with all edits merged since."""
@@ -25,13 +28,13 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
     """
     with store.update() as update:
         update.append(tables.CATALOG_EDITS, catalog.winning_changes(changes))
+        update.note(FREQUENCIES_CURRENT_NOTE, False)
 
 
 def export_documents(store: Store) -> None:
     """Write one JSON line per catalog product with its statistics and stored co-occurrence list."""
-    ratings = store.read(tables.RATINGS)
     names = read_catalog(store).groupBy("product_id").agg(F.max("product_name").alias("product_name"))
-    figures = statistics.rating_counts(ratings).join(statistics.average_scores(ratings), "product_id")
+    figures = statistics.product_figures(store.read(tables.RATINGS))
     lists = with_empty_lists(store.read(tables.ITEM_CF_RECS), names.select("product_id"))
     documents = names.join(figures, "product_id", "left").fillna(0, ["n_ratings"]).join(lists, "product_id")
     store.replace(tables.PRODUCT_DOCUMENTS, documents)

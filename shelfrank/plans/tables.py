@@ -43,6 +43,17 @@ def upserted_by(*keys: str) -> Transform:
     return merge
 
 
+def decided_by(rule: Transform, *keys: str) -> Transform:
+    """``rule`` picks among the rows with one key. It sees only the keys that have been appended to."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        first, later = (rows.where(condition).drop(PART) for condition in (F.col(PART) == 0, F.col(PART) > 0))
+        contested, kept = (first.join(later.select(*keys), list(keys), how) for how in ("left_semi", "left_anti"))
+        return kept.unionByName(rule(contested.unionByName(later)))
+
+    return merge
+
+
 def _merge_close_pairs(rows: DataFrame) -> DataFrame:
     return rows.groupBy("product1", "product2").agg(
         F.sum("co_count").alias("co_count"), F.max("last_rated_at").alias("last_rated_at")
@@ -63,7 +74,9 @@ PRODUCTS = Table("products", schemas.PRODUCTS, layout=sorted_by("product_id"))
 CATALOG_EDITS = Table("catalog_edits", schemas.PRODUCT_CHANGES, catalog.winning_changes)
 RATINGS = Table("ratings", schemas.RATINGS, layout=sorted_by("user_id", "product_id"))
 RATINGS_BY_PRODUCT = Table("ratings_by_product", schemas.RATINGS, layout=sorted_by("product_id", "user_id"))
-CURRENT_RATINGS = Table("current_ratings", f"{schemas.RATINGS}, origin STRING", ratings.current_scores)
+CURRENT_RATINGS = Table(
+    "current_ratings", f"{schemas.RATINGS}, origin STRING", decided_by(ratings.current_scores, "user_id", "product_id")
+)
 RECENT_RATINGS = Table("recent_ratings", f"{schemas.RATINGS}, event_id BIGINT, rank INT", ratings.recent_products)
 QUARANTINE = Table("quarantine", f"export_name STRING, {schemas.EXPORT_LINES}, reason STRING")
 PRODUCT_DOCUMENTS = Table(
@@ -124,7 +137,10 @@ PRODUCT_VECTORS = _vectors("product_vectors", "product_id")
 WARM_START_VECTORS = _vectors("warm_start_vectors", "product_id")
 FORECAST_USERS = _vectors("forecast_users", "user_id")
 FORECAST_PRODUCTS = _vectors("forecast_products", "product_id")
+IMPLICIT_USERS = _vectors("implicit_users", "user_id")
+IMPLICIT_PRODUCTS = _vectors("implicit_products", "product_id")
 USER_RECS = _lists("user_recs", "user_id")
+IMPLICIT_RECS = _lists("implicit_recs", "user_id")
 LIVE_USER_RECS = _lists("live_user_recs", "user_id")
 FACTOR_RECS = Table("factor_recs", f"product_id BIGINT, first_rank INT, recs {RECS}")
 LEARNED_USERS = Table("learned_users", "user_id BIGINT", upserted_by("user_id"))

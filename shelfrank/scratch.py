@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank import files
 
@@ -67,6 +68,12 @@ def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFra
     return table, [measures[name] for name in named]
 
 
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, together with the number of rows."""
+    table, (count,) = materialize_measured(frame, F.count("*"))
+    return table, count
+
+
 @contextmanager
 def tidy() -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` itself wrote within it.

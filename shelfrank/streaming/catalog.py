@@ -7,27 +7,37 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank import schemas
 from shelfrank.operators import catalog, tags
 from shelfrank.plans import content, tables
+from shelfrank.plans.catalog import FREQUENCIES_CURRENT_NOTE, read_catalog
 from shelfrank.sources.store import Store, Update
 from shelfrank.streaming.runner import Inbox, follow
 
 
+def _current_frequencies(store: Store, buckets: int) -> DataFrame:
+    """The saved frequencies, or a new fit if a batch job has changed the catalog since."""
+    if store.note(FREQUENCIES_CURRENT_NOTE):
+        return store.read(tables.TAG_FREQUENCIES)
+    return tags.fit_frequencies(tags.documents(read_catalog(store)), buckets)
+
+
+def _merge_changes(update: Update, changes: DataFrame) -> None:
+    store, ids = update.store, changes.select("product_id")
+    earlier = store.lookup(tables.CATALOG_EDITS, ids)
+    before = catalog.with_changes(store.lookup(tables.PRODUCTS, ids), earlier)
+    winners = update.append(tables.CATALOG_EDITS, catalog.winning_changes(earlier.unionByName(changes)))
+    removed, added = tags.documents(before), tags.documents(winners.where(~F.col("is_deleted")))
+
+    buckets = store.note(content.BUCKETS_NOTE, tags.BUCKETS)
+    adjusted = tags.adjust_frequencies(_current_frequencies(store, buckets), removed, added, buckets)
+    content.save_frequencies(update, adjusted, buckets)
+
+
 def follow_changes(store: Store, inbox: Inbox) -> StreamingQuery:
     """Merge arriving edits into the catalog and keep the saved tag frequencies in step with it.
 
     A batch takes the old documents of its products out of the frequencies and puts their new ones
     in. An edit that is stale or repeated does both with the same document.
     """
-    if not store.has(tables.TAG_FREQUENCIES):
-        content.fit_frequencies(store)
-
-    def merge(update: Update, changes: DataFrame) -> None:
-        ids = changes.select("product_id")
-        earlier = store.lookup(tables.CATALOG_EDITS, ids)
-        before = catalog.with_changes(store.lookup(tables.PRODUCTS, ids), earlier)
-        winners = update.append(tables.CATALOG_EDITS, catalog.winning_changes(earlier.unionByName(changes)))
-        removed, added = tags.documents(before), tags.documents(winners.where(~F.col("is_deleted")))
-        frequencies, buckets = store.read(tables.TAG_FREQUENCIES), store.note(content.BUCKETS_NOTE)
-        update.replace(tables.TAG_FREQUENCIES, tags.adjust_frequencies(frequencies, removed, added, buckets))
-
+    if not store.note(FREQUENCIES_CURRENT_NOTE):
+        content.fit_frequencies(store, store.note(content.BUCKETS_NOTE, tags.BUCKETS))
     store.declare(tables.CATALOG_EDITS)
-    return follow(store, "catalog_changes", inbox, inbox.records(store.spark, schemas.PRODUCT_CHANGES), merge)
+    return follow(store, "catalog_changes", inbox, inbox.records(store.spark, schemas.PRODUCT_CHANGES), _merge_changes)

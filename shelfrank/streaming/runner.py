@@ -82,10 +82,13 @@ def follow(
     last_batch_note = f"last_batch_of_{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
+        last_applied = store.note(last_batch_note, -1)
+        if number < last_applied:
+            raise RuntimeError(f"The checkpoint of {name!r} is behind the store, which has batch {last_applied}.")
         with scratch.tidy():
             # Even a repeated batch must be computed, for Spark to commit the stream's own state.
             rows = scratch.materialize(batch, store.spark)
-            if number > store.note(last_batch_note, -1):
+            if number > last_applied:
                 with store.update() as update:
                     apply(update, rows)
                     update.note(last_batch_note, number)
