@@ -1,3 +1,6 @@
+"""Lets ``python -m shelfrank`` and ``spark-submit`` start the command line."""
+
 from shelfrank.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

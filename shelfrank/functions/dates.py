@@ -29,9 +29,11 @@ def year_month(seconds: str) -> Column:
 
 
 def next_month(yearmonth: str) -> Column:
+    """The yyyyMM that follows a yyyyMM."""
     month = F.col(yearmonth)
-    return month + F.when(month % 100 == 12, 89).otherwise(1)
+    return F.when(month % 100 == 12, month - 11 + 100).otherwise(month + 1)
 
 
 def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))

@@ -15,6 +15,7 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 
 def trimmed(text: Column) -> Column:
+    """The text without ``PADDING`` at either end. ``F.trim`` would leave tabs and line ends."""
     return F.btrim(text, F.lit(PADDING))
 
 

@@ -17,10 +17,12 @@ def is_usable_vector(column: str, width: int) -> Column:
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
 
 def norm(vector: Column | str) -> Column:
+    """The Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
@@ -30,10 +32,12 @@ def cosine(left: Column | str, right: Column | str) -> Column:
 
 
 def add(left: Column | str, right: Column | str) -> Column:
+    """The element-wise sum."""
     return F.zip_with(left, right, lambda a, b: a + b)
 
 
 def distance(left: Column | str, right: Column | str) -> Column:
+    """The Euclidean distance."""
     return norm(F.zip_with(left, right, lambda a, b: a - b))
 
 
@@ -44,4 +48,5 @@ def divided(vector: Column | str, divisor: Column) -> Column:
 
 
 def largest_magnitude(vector: Column | str) -> Column:
+    """The greatest absolute value among the elements."""
     return F.greatest(F.array_max(vector), -F.array_min(vector))

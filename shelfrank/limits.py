@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Limit:
+    """A Spark setting and the value that applies where it is not set."""
+
     setting: str
     default: int
 

@@ -30,6 +30,8 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class AlsSettings:
+    """Numbers per vector, the penalty on their size, passes over both sides, and the seed of the start."""
+
     factors: int = schemas.FACTORS
     reg: float = 0.01
     iterations: int = 5

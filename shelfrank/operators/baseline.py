@@ -22,7 +22,8 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
 
     def solve(side: str, rows: DataFrame) -> DataFrame:
         unexplained = F.sum(F.col("n") * (F.col("mean") - global_mean - F.col("bias")))
-        return rows.groupBy(side).agg(F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias"))
+        bias = unexplained / (F.sum("n") + damping)
+        return rows.groupBy(side).agg(F.sum("n").alias("n_ratings"), bias.alias("bias"))
 
     def given(side: str, biases: DataFrame) -> DataFrame:
         return spread_join(pairs, biases.select(side, "bias").hint("shuffle_hash"), [side], hot=hot[side])

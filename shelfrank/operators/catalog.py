@@ -10,6 +10,7 @@ from shelfrank.schemas import PRODUCT_TEXT_COLUMNS
 
 
 def product_ids(products: DataFrame) -> DataFrame:
+    """The distinct ``product_id`` of a catalog or of any other rows."""
     return products.select("product_id").distinct()
 
 

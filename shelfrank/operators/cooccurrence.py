@@ -21,6 +21,7 @@ def similarity(co_count: Column | str, n1: str, n2: str) -> Column:
 
 
 def user_product_counts(ratings: DataFrame) -> DataFrame:
+    """Rows ``(user_id, product_id, n)``: how often each user has rated each product."""
     return ratings.groupBy("user_id", "product_id").agg(F.count("*").alias("n"))
 
 

@@ -23,22 +23,27 @@ def scored(ratings: DataFrame) -> DataFrame:
 
 
 def triples(ratings: DataFrame) -> DataFrame:
+    """The ratings without their times."""
     return ratings.select("user_id", "product_id", "score")
 
 
 def with_months(ratings: DataFrame) -> DataFrame:
+    """Rows ``(product_id, score, yearmonth)``, one per rating."""
     return ratings.select("product_id", "score", year_month("rated_at").alias("yearmonth"))
 
 
 def user_ids(ratings: DataFrame) -> DataFrame:
+    """The distinct ``user_id``."""
     return ratings.select("user_id").distinct()
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """The distinct ``(user_id, product_id)``."""
     return ratings.select("user_id", "product_id").distinct()
 
 
 def liked_pairs(ratings: DataFrame) -> DataFrame:
+    """The pairs with at least one score of ``LIKED_SCORE`` or more."""
     return rated_pairs(scored(ratings).where(F.col("score") >= LIKED_SCORE))
 
 

@@ -24,10 +24,12 @@ class Loss:
     biased: bool = False
 
     def predict(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The prediction for each row's two vectors."""
         biases = int(self.biased)
         return np.einsum("ij,ij->i", left[:, biases:], right[:, biases:]) + biases * (left[:, 0] + right[:, 0])
 
     def strength(self, summed_weight: np.ndarray) -> np.ndarray:
+        """The factor on each vector's squared length."""
         return self.reg * (summed_weight if self.per_rating else np.ones(len(summed_weight)))
 
     def whiten(self, vectors: np.ndarray) -> np.ndarray:
@@ -40,6 +42,7 @@ class Loss:
 
 
 def side_by_side(matrix: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
+    """Views of the columns that belong to each of several models."""
     return np.split(matrix, np.cumsum(widths)[:-1], axis=1)
 
 
@@ -57,14 +60,18 @@ class Regressions:
     target: np.ndarray
 
     def summed_weight(self) -> np.ndarray:
+        """The total weight of each run."""
         return np.add.reduceat(self.weight, np.cumsum(self.counts) - self.counts)
 
     def _stacks(self, members: np.ndarray, loss: Loss, vectors: np.ndarray):
         """The weighted design matrices and targets of ``members``, stacked wherever they are equally long."""
         target = self.target
         if loss.biased:
-            target, vectors = target - vectors[self.partner, 0], np.column_stack([np.ones(len(vectors)), vectors[:, 1:]])
-        vectors, starts, counts = loss.whiten(vectors), np.cumsum(self.counts) - self.counts, self.counts[members]
+            # The partner's bias leaves the target, and a column of ones finds the member's own.
+            target = target - vectors[self.partner, 0]
+            vectors = np.column_stack([np.ones(len(vectors)), vectors[:, 1:]])
+        vectors = loss.whiten(vectors)
+        starts, counts = np.cumsum(self.counts) - self.counts, self.counts[members]
         for count in np.unique(counts):
             alike = np.flatnonzero(counts == count)
             for slab in slabs(len(alike), int(count) * loss.width, budget=1 << 16):

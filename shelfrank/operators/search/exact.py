@@ -41,6 +41,7 @@ class Candidates:
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "Candidates":
+        """Compute the vectors, counting them and their bytes as they are written."""
         n_bytes = BYTES_PER_NUMBER * (F.size("features") + 1)
         if _is_sparse(vectors):
             n_bytes += F.octet_length(F.col("terms").cast("string"))
@@ -49,10 +50,12 @@ class Candidates:
 
     @property
     def fit_broadcast(self) -> bool:
+        """Whether every task may hold all of the vectors."""
         most = limits.BROADCAST_VECTORS.of(self.vectors) * (SPARSE_BROADCAST_SHARE if _is_sparse(self.vectors) else 1)
         return self.count <= most and self.n_bytes <= limits.BROADCAST_BYTES.of(self.vectors)
 
     def index(self) -> Index:
+        """Build the index that suits the vectors."""
         if _is_sparse(self.vectors):
             return TermIndex(self.vectors, self.count, self.numbers)
         return ConeIndex(self.vectors, self.count)

@@ -11,7 +11,14 @@ from shelfrank.operators.catalog import product_categories
 from shelfrank.operators.ranking import number_rows, top_k
 from shelfrank.operators.ratings import with_months
 from shelfrank.operators.skew import spread_join
-from shelfrank.scratch import materialize
+from shelfrank.scratch import materialize, materialize_measured
+
+# Default list lengths: the best products of a category, and the most rated ones of a period.
+CATEGORY_PRODUCTS = 10
+PERIOD_PRODUCTS = 20
+
+# A damped mean counts this many imaginary scores at the shop's overall mean.
+PRIOR_SCORES = 10
 
 # 2^14 registers: at most 8 KiB per sketch and a standard error under 1%.
 SKETCH_PRECISION = 14
@@ -27,10 +34,12 @@ def _n_ratings() -> Column:
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
+    """``n_ratings`` per product."""
     return ratings.groupBy("product_id").agg(_n_ratings())
 
 
 def monthly_counts(ratings: DataFrame) -> DataFrame:
+    """``n_ratings`` per product and ``yearmonth``."""
     return with_months(ratings).groupBy("product_id", "yearmonth").agg(_n_ratings())
 
 
@@ -64,6 +73,7 @@ def averages_of_totals(totals: DataFrame) -> DataFrame:
 
 
 def highest_average_first() -> list[Column]:
+    """The order of products by mean score, with those that have none at the end."""
     return [rounded("avg_score").desc_nulls_last(), F.col("product_id")]
 
 
@@ -73,12 +83,22 @@ def best_rated(ratings: DataFrame) -> DataFrame:
     return ranked.select("product_id", "rank", "avg_score", "n_scores")
 
 
+def reliably_best_rated(ratings: DataFrame, prior: int = PRIOR_SCORES) -> DataFrame:
+    """The scored products, numbered by a mean that is pulled towards the overall mean while scores are few."""
+    n_scores, score_sum = F.col("n_scores"), F.col("n_scores") * F.col("avg_score")
+    scored = average_scores(ratings).where(n_scores > 0)
+    scored, (overall,) = materialize_measured(scored, F.sum(score_sum) / F.sum(n_scores))
+    damped = scored.withColumn("damped_score", (score_sum + prior * (overall or 0.0)) / (n_scores + prior))
+    ranked = number_rows(damped, [rounded("damped_score").desc(), F.col("product_id")])
+    return ranked.select("product_id", "rank", "damped_score", "avg_score", "n_scores")
+
+
 def with_counts(ratings: DataFrame) -> DataFrame:
     """Every rating with its product's ``n_ratings``."""
     return spread_join(ratings, rating_counts(ratings), ["product_id"]).select(*ratings.columns, "n_ratings")
 
 
-def top_by_category(products: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+def top_by_category(products: DataFrame, ratings: DataFrame, k: int = CATEGORY_PRODUCTS) -> DataFrame:
     """The best-rated products of each category; more scores win a tie."""
     averages = average_scores(ratings).where(F.col("n_scores") > 0)
     order = [rounded("avg_score").desc(), F.desc("n_scores"), F.col("product_id")]
@@ -92,7 +112,7 @@ def most_rated(counts: DataFrame, period: str, k: int) -> DataFrame:
     return best.select(period, "rank", "product_id", "n_ratings")
 
 
-def top_by_month(ratings: DataFrame, k: int = 20) -> DataFrame:
+def top_by_month(ratings: DataFrame, k: int = PERIOD_PRODUCTS) -> DataFrame:
     """Each month's most rated products, with their count in the month before."""
     counts = materialize(monthly_counts(ratings)).where(F.col("yearmonth") != NO_MONTH)
     before = counts.select("product_id", next_month("yearmonth"), "n_ratings").toDF(

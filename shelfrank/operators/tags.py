@@ -57,13 +57,14 @@ def adjust_frequencies(frequencies: DataFrame, removed: DataFrame, added: DataFr
     used = F.array_distinct(F.transform("words", lambda word: hash_bucket(word, buckets))).alias("buckets")
     signed = materialize(removed.select(used, F.lit(-1).alias("sign")).union(added.select(used, F.lit(1))))
     more_docs = signed.agg(F.sum("sign")).first()[0] or 0
-    more = signed.select(F.explode("buckets").alias("bucket"), "sign").groupBy("bucket").agg(F.sum("sign").alias("more"))
+    more = signed.withColumn("bucket", F.explode("buckets")).groupBy("bucket").agg(F.sum("sign").alias("more"))
     counts = {"df": F.col("df") + F.coalesce("more", F.lit(0)), "n_docs": F.col("n_docs") + more_docs}
     adjusted = frequencies.join(more, "bucket", "left").withColumns(counts).drop("more")
     return adjusted.withColumn("idf", idf(F.col("df"), F.col("n_docs")))
 
 
 def words_per_bucket(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """``n_terms``, the number of distinct words, for each bucket in use."""
     vocabulary = _occurrences(docs).select("word").distinct()
     return vocabulary.groupBy(hash_bucket("word", buckets).alias("bucket")).agg(F.count("*").alias("n_terms"))
 

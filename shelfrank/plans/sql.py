@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from shelfrank.functions.dates import year_month_sql
+from shelfrank.plans import tables
+from shelfrank.sources.store import Store
 
 
 def register_views(ratings: DataFrame) -> None:
@@ -12,8 +14,13 @@ def register_views(ratings: DataFrame) -> None:
     """
     spark = ratings.sparkSession
     ratings.createOrReplaceTempView("ratings")
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION year_month(seconds BIGINT) RETURNS INT RETURN {year_month_sql('seconds')}"
-    )
+    signature = "year_month(seconds BIGINT) RETURNS INT"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {year_month_sql('seconds')}")
     months = spark.sql("SELECT product_id, score, year_month(rated_at) AS yearmonth FROM ratings")
     months.createOrReplaceTempView("rating_months")
+
+
+def ask(store: Store, statement: str) -> DataFrame:
+    """Answer a SQL statement over the views ratings and rating_months of the stored log."""
+    register_views(store.read(tables.RATINGS))
+    return store.spark.sql(statement)

@@ -153,3 +153,5 @@ DAILY_ERRORS = Table(
     "error_sum DOUBLE, squared_error_sum DOUBLE",
     summed_by("received_day"),
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

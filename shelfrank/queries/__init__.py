@@ -3,4 +3,12 @@
 A query that writes tables does so in a fresh store under ``spark.checkpoint.dir`` and returns what
 it reads back. Beside most queries stands DuckDB SQL that states the same result the slow, obvious
 way; the tests compare the two.
+
+Unless a query says otherwise:
+
+- Repeated rows of the rating log all count, while a redelivered event of the feed counts once.
+- A score is usable if it is finite, a time if it lies in the years 1970 to 9999, and a vector if it
+  is exactly 50 finite numbers. Months are UTC, written yyyyMM, and 0 for an unusable time.
+- Lists come as entries ``(owner, rank, rid, r)``, where ``rid`` is the recommended id and ``r`` its
+  score. They are ranked from 1 by ``r`` at nine decimals, and the lower id wins a tie.
 """

@@ -8,7 +8,7 @@ from shelfrank.operators.ratings import user_ids
 from shelfrank.operators.skew import spread_join
 from shelfrank.queries.co_rating import CO_RATED_NEIGHBOURS_SQL, CO_RATED_USER_LISTS_SQL
 from shelfrank.queries.popularity import RATING_COUNTS_SQL
-from shelfrank.queries.scoring import SIMILAR_PRODUCTS_SQL, UNSEEN_LISTS_SQL
+from shelfrank.queries.scoring import SIMILAR_PRODUCTS_SQL, UNSEEN_LISTS_SQL, unseen_user_recs
 from shelfrank.queries.sql_parts import CATALOG_IDS, ranked
 from shelfrank.queries.tagging import TAG_NEIGHBOURS_SQL
 from shelfrank.queries.workspace import input_model
@@ -24,7 +24,11 @@ UNION ALL SELECT 'factors', * FROM ({SIMILAR_PRODUCTS_SQL}) WHERE rank <= 5
 
 
 def hybrid_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's co-occurrence, tag and factor neighbours blended into one list of five."""
+    """One list of five for each catalog product, blended from its neighbours by shared users, tags and factors.
+
+    Their scores are not comparable, so each list gives a neighbour 1 / (60 + rank). ``n_sources`` counts
+    the lists that agree.
+    """
     ratings, products = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "products")
     kinds = neighbours.of_every_kind(ratings, products, input_model(spark, data_dir).products)
     return neighbours.blend(kinds.values(), products)
@@ -39,7 +43,11 @@ BLENDED_NEIGHBOURS_SQL = ranked(_FUSED_RANKS, "product_id", 5, extra=", n_source
 
 
 def neighbour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three kinds of neighbours compared by catalog coverage, lean towards popular products and agreement."""
+    """What each kind of neighbour list would put on the shelves, as one row per ``method``.
+
+    It shows how much of the catalog is ever recommended, how popular the neighbours are, how many are not
+    for sale, and how many entries another method shares.
+    """
     ratings, products = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "products")
     kinds = neighbours.of_every_kind(ratings, products, input_model(spark, data_dir).products)
     return evaluation.neighbour_coverage(kinds, ratings, products)
@@ -59,8 +67,29 @@ FROM (SELECT unnest(['item_cf', 'content', 'factors']) AS method) LEFT JOIN entr
 """
 
 
+def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the lists of ``unseen_user_recs`` show each catalog product, to spot the overexposed and the buried.
+
+    ``n_lists`` counts the lists that hold it and ``n_first`` those that it heads, beside its ``n_ratings``.
+    """
+    ratings, products = read_input(spark, data_dir, "ratings"), read_input(spark, data_dir, "products")
+    return evaluation.exposure(unseen_user_recs(spark, data_dir), products, ratings)
+
+
+EXPOSURE_SQL = f"""
+SELECT product_id, count(rid) AS n_lists, count(*) FILTER (rank = 1) AS n_first,
+       coalesce(any_value(n_ratings), 0) AS n_ratings
+FROM {CATALOG_IDS} LEFT JOIN ({RATING_COUNTS_SQL}) USING (product_id) LEFT JOIN ({UNSEEN_LISTS_SQL}) ON rid = product_id
+GROUP BY product_id
+"""
+
+
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well personal lists from factors and from co-occurrence foresee what users liked next."""
+    """Which personal lists foresee better what users liked next: those from factors or from co-occurrence.
+
+    A hit is a product that a known user had not rated and then scored 4 or more in the feed. Precision,
+    recall, hit rate and NDCG are averaged over such users for the first 5, 10 and 20 places.
+    """
     ratings, feed, products = (read_input(spark, data_dir, name) for name in ("ratings", "rating_feed", "products"))
     relevant = materialize(evaluation.later_likes(ratings, feed))
     users = user_ids(relevant)

@@ -13,7 +13,7 @@ from shelfrank.sources.inputs import read_input
 
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings per product."""
+    """All-time popularity: the rating rows of each product, whatever their score."""
     return statistics.rating_counts(read_input(spark, data_dir, "ratings"))
 
 
@@ -29,7 +29,7 @@ RATING_MONTHS_SQL = f"SELECT product_id, score, {YEAR_MONTH} AS yearmonth FROM r
 
 
 def monthly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings per product and month."""
+    """Popularity over time: the rating rows of each product in each month that has any."""
     return statistics.monthly_counts(read_input(spark, data_dir, "ratings"))
 
 
@@ -37,7 +37,7 @@ MONTHLY_COUNTS_SQL = f"SELECT product_id, yearmonth, count(*) AS n_ratings FROM
 
 
 def average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated product's mean finite score."""
+    """Each rated product's mean usable score, null if it has none, and how many scores that is."""
     return statistics.average_scores(read_input(spark, data_dir, "ratings"))
 
 
@@ -47,13 +47,18 @@ SELECT product_id, avg({FINITE_SCORE}) AS avg_score, count({FINITE_SCORE}) AS n_
 
 
 def refresh_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three popularity tables and return them joined."""
+    """Rewrite the three popularity tables that the shop's overview pages read, and return them joined.
+
+    One row per product and month has ``month_count``, the product's ``total_count`` and its ``avg_score``.
+    A row without a usable score is still counted.
+    """
     store = store_over(spark, data_dir, tables.RATINGS)
     statistics_jobs.refresh(store)
     return statistics_jobs.read_popularity(store)
 
 
 def popularity_sql(rows: str) -> str:
+    """The joined popularity tables of the ratings in the relation ``rows``."""
     return f"""
 SELECT * FROM (SELECT product_id, {YEAR_MONTH} AS yearmonth, count(*) AS month_count FROM {rows} GROUP BY ALL)
 JOIN (SELECT product_id, count(*) AS total_count, avg({FINITE_SCORE}) AS avg_score FROM {rows} GROUP BY ALL)
@@ -65,7 +70,11 @@ LOG_POPULARITY_SQL = popularity_sql("ratings")
 
 
 def incremental_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity tables after the feed has been merged into them in several deliveries."""
+    """The popularity tables after the feed has been merged into them in several deliveries.
+
+    The log is read once, at the start. The result is what ``refresh_statistics`` would give for the log and
+    the feed together.
+    """
     store = store_over(spark, data_dir, tables.RATINGS)
     statistics_jobs.refresh(store)
     for delivery in replay.each_delivery(read_input(spark, data_dir, "rating_feed")):
@@ -77,7 +86,10 @@ UPDATED_POPULARITY_SQL = popularity_sql(LOG_AND_EVENTS)
 
 
 def best_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rated products ranked by mean score."""
+    """All rated products, numbered without gaps from the highest mean score down.
+
+    There is no minimum number of scores, and products without a usable one come last.
+    """
     return statistics.best_rated(read_input(spark, data_dir, "ratings"))
 
 
@@ -88,8 +100,28 @@ FROM ({AVERAGE_SCORES_SQL})
 """
 
 
+def reliably_best_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ranking by mean score that a single five-star vote cannot top.
+
+    ``damped_score`` is the mean after adding ten imaginary scores at the shop's overall mean. Products
+    without a usable score are left out.
+    """
+    return statistics.reliably_best_rated(read_input(spark, data_dir, "ratings"))
+
+
+DAMPED_RANKING_SQL = f"""
+WITH damped AS (
+    SELECT *, (n_scores * avg_score + 10 * (SELECT avg({FINITE_SCORE}) FROM ratings)) / (n_scores + 10) AS damped_score
+    FROM ({AVERAGE_SCORES_SQL}) WHERE n_scores > 0
+)
+SELECT product_id, row_number() OVER (ORDER BY round(damped_score, 9) DESC, product_id) AS rank,
+       damped_score, avg_score, n_scores
+FROM damped
+"""
+
+
 def ratings_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with the number of ratings of its product."""
+    """Every rating beside its product's ``n_ratings``, for weighting or filtering ratings by popularity."""
     return statistics.with_counts(ratings.triples(read_input(spark, data_dir, "ratings")))
 
 
@@ -106,7 +138,7 @@ FROM rating_months GROUP BY yearmonth
 
 
 def sql_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly summary, asked in SQL of the views that the library registers."""
+    """Ratings, distinct products and mean score per month, asked in SQL of the views that analysts use."""
     register_views(read_input(spark, data_dir, "ratings"))
     return spark.sql(_MONTHLY_SUMMARY)
 
@@ -115,7 +147,11 @@ MONTHLY_SUMMARY_SQL = f"WITH rating_months AS ({RATING_MONTHS_SQL}) {_MONTHLY_SU
 
 
 def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated products of every category."""
+    """Store the ten best-rated products of every category, for the category pages.
+
+    A product belongs to every category that any of its catalog rows names. Among equal means, more scores
+    win.
+    """
     store = store_over(spark, data_dir, tables.RATINGS, tables.PRODUCTS)
     statistics_jobs.refresh_category_tops(store)
     return store.read(tables.CATEGORY_TOP_PRODUCTS)
@@ -133,7 +169,10 @@ QUALIFY rank <= 10
 
 
 def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's twenty most rated products, with their count in the month before."""
+    """Each month's twenty most rated products, with ``prev_ratings`` of the month before to show the risers.
+
+    Ratings without a usable time belong to no month.
+    """
     return statistics.top_by_month(read_input(spark, data_dir, "ratings"))
 
 
@@ -151,12 +190,20 @@ QUALIFY rank <= 20
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per product, by year and overall, from stored monthly sketches."""
+    """Popularity that one eager user cannot inflate: estimated distinct users per product.
+
+    A HyperLogLog sketch is stored per product and month. Each ``period``, a year or 'all', is answered by
+    merging sketches, without going back to the log. ``n_ratings`` is exact.
+    """
     store = store_over(spark, data_dir, tables.RATINGS)
     statistics_jobs.refresh_rater_sketches(store)
     return statistics.distinct_raters(store.read(tables.RATER_SKETCHES))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the ratings per user and per product, which foretell the cost of pair counting."""
+    """Quantiles of the ratings per user and per product, which foretell the cost of pair counting.
+
+    Five rows for each ``side`` run from the lower quartile to the 999th permille. The number of ids and the
+    maximum are exact.
+    """
     return statistics.activity_quantiles(read_input(spark, data_dir, "ratings"))

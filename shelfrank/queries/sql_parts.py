@@ -26,6 +26,7 @@ PRODUCT_VECTORS = _USABLE_VECTORS.format("product_vectors")
 
 
 def trim(text: str) -> str:
+    """The text without characters up to U+0020 at either end."""
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 

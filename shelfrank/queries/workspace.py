@@ -10,6 +10,7 @@ from shelfrank.sources.store import Store, Table
 
 
 def fresh_store(spark: SparkSession) -> Store:
+    """An empty store in the shared folder."""
     return Store(spark, scratch.new_folder(spark, "store"))
 
 
@@ -23,4 +24,5 @@ def store_over(spark: SparkSession, data_dir: str, *inputs: Table) -> Store:
 
 
 def input_model(spark: SparkSession, data_dir: str) -> FactorModel:
+    """The usable vectors of the input tables ``user_vectors`` and ``product_vectors``."""
     return FactorModel(*(usable(read_input(spark, data_dir, name)) for name in ("user_vectors", "product_vectors")))

@@ -31,6 +31,8 @@ class Field:
 
 @dataclass(frozen=True)
 class ExportFormat:
+    """How lines are split, how many fields they need at least, and which of them are kept."""
+
     name: str
     separator_pattern: str
     width: int
@@ -75,6 +77,7 @@ def as_lines(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path`` as ``(file_name, raw_line)``."""
     return as_lines(spark.read.text(path, lineSep=LINE_END))
 
 

@@ -57,6 +57,10 @@ class Table:
         """The same table read as written, for a caller that narrows the rows down before merging them."""
         return replace(self, merge=None)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Only the declared columns, in their declared order and types."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+
 
 class Store:
     """The tables under the folder ``root``, as of the newest commit."""
@@ -199,7 +203,7 @@ class Update:
     def _write(self, table: Table, rows: DataFrame, after: list[dict], writes: int = 1) -> DataFrame:
         folder = f"{table.name}/write-{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)))
+        rows = table.conform(rows)
         (table.layout(rows) if table.layout else rows).write.save(path, format=table.file_format)
         self.tables[table.name] = [*after, {"folder": folder, "writes": writes}]
         return _scan(self.store.spark, table, [path])

@@ -24,7 +24,9 @@ def follow_close_pairs(store: Store, inbox: Inbox) -> StreamingQuery:
     def count(update: Update, events: DataFrame) -> None:
         arrived = moments(events, GAP_SECONDS)
         nearby = store.lookup(tables.MOMENTS, in_adjoining_slots(arrived).select("user_id", "slot"))
-        new, old = concurrently(store.spark, lambda: update.append(tables.MOMENTS, arrived), lambda: materialize(nearby))
+        new, old = concurrently(
+            store.spark, lambda: update.append(tables.MOMENTS, arrived), lambda: materialize(nearby)
+        )
         update.append(tables.CLOSE_PAIRS, added_close_pairs(new, old, GAP_SECONDS))
 
     store.declare(tables.MOMENTS, tables.CLOSE_PAIRS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank import schemas
-from shelfrank.operators.statistics import most_rated
+from shelfrank.operators.statistics import PERIOD_PRODUCTS, most_rated
 from shelfrank.plans import tables
 from shelfrank.plans.statistics import add_events
 from shelfrank.sources.store import Store, Update
@@ -22,7 +22,7 @@ def follow_statistics(store: Store, inbox: Inbox) -> StreamingQuery:
 
 
 def follow_trending(
-    store: Store, inbox: Inbox, k: int = 20, length: str = "24 hours", every: str = "6 hours"
+    store: Store, inbox: Inbox, k: int = PERIOD_PRODUCTS, length: str = "24 hours", every: str = "6 hours"
 ) -> StreamingQuery:
     """Keep the most rated products of each sliding window, by time of receipt.
 

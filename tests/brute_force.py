@@ -42,7 +42,8 @@ def least_squares(triples: list[tuple], known: Vectors, reg: float) -> Vectors:
     solved = {}
     for owner, rows in grouped.items():
         design, scores = map(np.array, zip(*rows))
-        solved[owner] = np.linalg.solve(design.T @ design + reg * len(rows) * np.eye(design.shape[1]), design.T @ scores)
+        penalty = reg * len(rows) * np.eye(design.shape[1])
+        solved[owner] = np.linalg.solve(design.T @ design + penalty, design.T @ scores)
     return solved
 
 

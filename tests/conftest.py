@@ -7,6 +7,14 @@ from shelfrank.session import start_session
 from shelfrank.sources.store import Store
 from tests import made_up_shop
 
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.stage.maxConsecutiveAttempts": "16",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # So low that a few hundred rows take the paths meant for hot keys and huge catalogs.
 TINY_LIMITS = {
     limits.HOT_KEY_ROWS: 12,
@@ -22,8 +30,7 @@ TINY_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = start_session("shelfrank-tests", settings | {"spark.ui.showConsoleProgress": "false"})
+    session = start_session("shelfrank-tests", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -140,9 +140,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     products = [_product(rng, product) for product in PRODUCTS[:30] + PRODUCTS[33:] + PRODUCTS[20:28]]
     products += [products[25]] * 20
     kinds = [[rng.gauss(0, 0.3) for _ in range(50)] for _ in range(4)]
+    newer_products = products[4:66] + [_product(rng, product) for product in PRODUCTS[40:50]]
     exported = [
         "^".join([str(product), (name or "").replace("\n", ""), "1", "X", url or "", categories or "", tags or ""])
-        for product, name, categories, url, tags in products[4:66] + [_product(rng, product) for product in PRODUCTS[40:50]]
+        for product, name, categories, url, tags in newer_products
     ]
     return {
         "ratings": ratings,

@@ -8,7 +8,8 @@ from shelfrank.session import small_frame
 
 
 def evaluate(spark, expression, kind, values):
-    return [row[0] for row in small_frame(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    frame = small_frame(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in frame.select(expression).collect()]
 
 
 def assert_maps(spark, expression, kind, cases):

@@ -61,6 +61,11 @@ def test_there_are_fewer_segments_only_for_fewer_distinct_vectors(spark):
     assert {row.distance for row in members} == {0.0}
 
 
+def test_users_who_are_all_alike_make_one_segment(spark):
+    users = small_frame(spark, [(user, [0.0, 1.0]) for user in range(3)], schemas.USER_VECTORS)
+    assert sorted(segments.segment_users(users).members.collect()) == [(user, 0, 0.0) for user in range(3)]
+
+
 def test_empty_segments_are_given_whole_groups_of_equal_vectors(spark):
     rows = [(user, 0, [float(user // 2)]) for user in range(8)]
     assigned = small_frame(spark, rows, "user_id BIGINT, segment INT, features ARRAY<DOUBLE>")

@@ -40,7 +40,8 @@ def test_the_published_lists_follow_from_a_well_fitted_saved_model(spark, sample
 def test_every_scored_id_gets_a_vector_under_its_own_64_bit_id(spark, odd_dir):
     triples = scored_triples(rows_of(odd_dir, "ratings"))
     expected = Counter(key for user, product, _ in triples for key in [("user", user), ("product", product)])
-    assert {(row.side, row.id): row.n_ratings for row in training.als_train_factors(spark, odd_dir).collect()} == expected
+    fitted = training.als_train_factors(spark, odd_dir).collect()
+    assert {(row.side, row.id): row.n_ratings for row in fitted} == expected
 
 
 def test_a_fit_does_not_depend_on_how_hot_ids_are_split(spark, strained, odd_dir):
@@ -120,6 +121,15 @@ def test_implicit_lists_foresee_later_ratings(spark, sample_dir):
     assert len(listed & later) >= 0.75 * len(by_popularity & later)
 
 
+def test_the_implicit_model_leaves_the_rating_model_alone(spark, odd_dir):
+    store = store_over(spark, odd_dir, tables.RATINGS, tables.PRODUCTS, tables.USER_VECTORS)
+    before = store.folders(tables.USER_VECTORS), factors.read_settings(store)
+    factors.refresh_implicit(store, AlsSettings(factors=2, iterations=1))
+    assert (store.folders(tables.USER_VECTORS), factors.read_settings(store)) == before
+    users = {row["user_id"] for row in rows_of(odd_dir, "ratings")}
+    assert set(collected(store.read(tables.IMPLICIT_USERS))) == users
+
+
 def test_biases_equal_a_plain_loop(either, odd_dir):
     triples = scored_triples(rows_of(odd_dir, "ratings"))
     mean, bias = np.mean([score for *_, score in triples]), defaultdict(float)

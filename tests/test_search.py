@@ -9,6 +9,7 @@ from shelfrank.operators import neighbours
 from shelfrank.operators.ranking import flatten
 from shelfrank.operators.search.exact import Candidates, best_matches
 from shelfrank.operators.search.kernel import ANY_SCORE, POSITIVE, Wanted, match_table
+from shelfrank.operators.search.terms import WHOLE_INDEX
 from shelfrank.session import small_frame
 from tests.brute_force import assert_entries, best_entries, directions
 
@@ -45,7 +46,8 @@ def test_one_task_finds_what_scoring_every_pair_finds(seed, sizes, k, least, as_
     excluded = [rng.integers(-5, 500, rng.integers(0, 200)).tolist() for _ in queries]
     barred = {(owner, rid) for owner, rids in zip(queries, excluded) for rid in [owner, *rids]}
 
-    asking = as_table(queries).append_column("excluded", pa.array([rids or None for rids in excluded], pa.list_(pa.int64())))
+    exclusions = pa.array([rids or None for rids in excluded], pa.list_(pa.int64()))
+    asking = as_table(queries).append_column("excluded", exclusions)
     lists = match_table(asking, as_table(candidates), Wanted(k, least, skip_self=True)).to_pylist()
     found = [(row["id"], rank, *entry.values()) for row in lists for rank, entry in enumerate(row["recs"], 1)]
     assert sorted(found) == best_entries(queries, candidates, k, least, barred)
@@ -76,6 +78,19 @@ def test_the_term_index_does_not_pair_up_everyone_with_a_common_term(strained):
     assert queries.isEmpty()
 
 
+def test_the_term_index_misses_nothing_whichever_way_a_query_goes(strained):
+    rng = np.random.default_rng(0)
+    few_terms = rng.random((900, 40)) * (rng.random((900, 40)) < 0.6 / np.arange(1, 41))
+    candidates = directions(dict(enumerate(few_terms)))
+    queries = directions(dict(enumerate([*few_terms[:80] ** 2, *rng.random((10, 40))])))
+    asking = strained.createDataFrame(sparse_table(queries))
+    indexed = Candidates.of(strained.createDataFrame(sparse_table(candidates)))
+
+    visiting, _ = indexed.index().remainder(asking.withColumn("floor", F.lit(0.3)))
+    assert {row.cells == [WHOLE_INDEX] for row in visiting.collect()} == {True, False}
+    assert_entries(flatten(best_matches(asking, indexed, Wanted(3)), "id"), best_entries(queries, candidates, 3, 1e-9))
+
+
 @pytest.mark.parametrize("scale", [1.0, 1e200, 1e-200])
 def test_similar_products_include_the_threshold_at_any_scale(spark, scale):
     vectors = {1: [1.0, 0.0], 2: [3 * scale, 4 * scale], 3: [0.0, 1.0], 4: [-1.0, 0.0], 5: [0.0, 0.0]}

@@ -9,7 +9,7 @@ from shelfrank import files, scratch
 from shelfrank.plans.tables import summed_by, upserted_by
 from shelfrank.session import concurrently, small_frame
 from shelfrank.sources import store as store_module
-from shelfrank.sources.store import Store, Table
+from shelfrank.sources.store import ConflictError, Store, Table
 
 SCHEMA = "key BIGINT, n BIGINT"
 PLAIN = Table("plain", SCHEMA)
@@ -40,6 +40,21 @@ def test_an_update_that_stops_changes_no_table(spark, store):
     assert not store.has(SUMS) and store.note("done") is None
 
 
+def test_overlapping_updates_of_different_tables_both_stand(spark, store):
+    rows = small_frame(spark, [(1, 1)], SCHEMA)
+    with store.update() as update:
+        update.append(SUMS, rows)
+        Store(spark, store.root).replace(PLAIN, rows)
+    assert content(store.read(SUMS)) == content(store.read(PLAIN)) == [(1, 1)]
+
+
+def test_an_update_cannot_undo_one_that_overtook_it(spark, store):
+    with pytest.raises(ConflictError, match="sums"), store.update() as update:
+        update.append(SUMS, small_frame(spark, [(1, 1)], SCHEMA))
+        Store(spark, store.root).replace(SUMS, small_frame(spark, [(2, 2)], SCHEMA))
+    assert content(store.read(SUMS)) == [(2, 2)]
+
+
 def test_a_missing_table_is_an_error_until_it_is_declared(store):
     with pytest.raises(LookupError, match="sums"):
         store.read(SUMS)

@@ -1,6 +1,7 @@
 """Deliveries and streams survive repeats, any order, and stops."""
 
-from datetime import UTC, datetime
+import os
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,15 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from shelfrank import files, schemas
 from shelfrank.operators.ranking import flatten
-from shelfrank.plans import catalog, current_ratings, factors, item_cf, statistics, tables
+from shelfrank.plans import catalog, content, current_ratings, factors, item_cf, statistics, tables
 from shelfrank.queries import co_rating, live, loading, popularity
 from shelfrank.queries.workspace import store_over
 from shelfrank.session import small_frame
 from shelfrank.sources import replay
 from shelfrank.sources.inputs import read_input
+from shelfrank.streaming.catalog import follow_changes
 from shelfrank.streaming.ingest import follow_rating_files
 from shelfrank.streaming.model import follow_and_learn
-from shelfrank.streaming.popularity import follow_statistics
+from shelfrank.streaming.popularity import follow_statistics, follow_trending, read_trending
 from shelfrank.streaming.runner import Inbox
 from shelfrank.streaming.users import follow_user_recs
 from tests import brute_force, made_up_shop
@@ -113,15 +115,60 @@ def test_a_stopped_load_stores_or_quarantines_each_line_once(spark, store, odd_d
     assert store.read(tables.RATINGS).count() + store.read(tables.QUARANTINE).count() == lines.count()
 
 
-def test_a_live_list_empties_once_its_user_has_rated_all_of_it(spark, tmp_path):
+def test_a_stream_skips_the_events_that_a_batch_job_has_counted(spark, store, odd_dir):
+    feed = read_input(spark, odd_dir, "rating_feed")
+    statistics.merge_delivery(store, feed.where("score > 3"))
+    follow_statistics(store, Inbox.replaying(feed, batches=1)).awaitTermination()
+    assert_same_rows(statistics.read_popularity(store), run_sql(live.FEED_POPULARITY_SQL, odd_dir))
+
+
+def test_frequencies_catch_up_with_edits_that_a_batch_job_has_merged(spark, odd_dir):
+    store, changes = store_over(spark, odd_dir, tables.PRODUCTS), read_input(spark, odd_dir, "product_changes")
+    content.fit_frequencies(store)
+    catalog.merge_changes(store, changes.where("change_id < 40"))
+    follow_changes(store, Inbox.replaying(changes.where("change_id >= 40"), batches=1)).awaitTermination()
+    assert_same_rows(store.read(tables.TAG_FREQUENCIES), run_sql(live.EDITED_FREQUENCIES_SQL, odd_dir))
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
+
+
+def test_a_file_written_years_ago_is_still_loaded(store, inbox):
+    for name, written_at in (("new", NOON), ("old", NOON - timedelta(days=1_000))):
+        (inbox / name).write_text("1,2,3,4")
+        os.utime(inbox / name, (written_at.timestamp(),) * 2)
+        follow_rating_files(store, Inbox(str(inbox))).awaitTermination()
+    assert store.read(tables.RATINGS).count() == 2
+
+
+def test_a_stream_refuses_a_store_that_is_ahead_of_its_checkpoint(store, inbox):
+    (inbox / "ratings").write_text("1,2,3,4")
+    with store.update() as update:
+        update.note("last_batch_of_rating_files", 5)
+    with pytest.raises(StreamingQueryException, match="behind the store"):
+        follow_rating_files(store, Inbox(str(inbox))).awaitTermination()
+
+
+def test_a_horizon_frees_the_state_of_old_events_and_still_drops_copies(store, inbox):
+    early, late = (1, 7, 1, 4.0, 0, NOON), (2, 7, 2, 4.0, 0, NOON + timedelta(days=30))
+    for number, events in enumerate(([early], [early, late])):
+        pq.write_table(made_up_shop.as_arrow(events, schemas.RATING_FEED), inbox / f"{number}.parquet")
+        stream = follow_trending(store, Inbox(str(inbox), horizon="2 days"))
+        stream.awaitTermination()
+    assert sorted(read_trending(store).select("product_id", "n_ratings").collect()) == [(1, 1)] * 4 + [(2, 1)] * 4
+    assert sorted(state.numRowsTotal for state in stream.lastProgress.stateOperators) == [1, 4]
+
+
+def test_a_live_list_empties_once_its_user_has_rated_all_of_it(spark, tmp_path, inbox):
     shop = {
         "products": [(key, None, None, None, None) for key in (1, 2)],
         "product_vectors": [(key, [1.0] * 50) for key in (1, 2)],
     }
     store = store_over(spark, made_up_shop.write_tables(tmp_path, shop), tables.PRODUCTS, tables.PRODUCT_VECTORS)
     factors.refresh_similar_lists(store)
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
     for product, expected in ((1, [(7, 1, 2, 4.0)]), (2, [])):
         event = (product, 7, product, 4.0, 100, NOON)
         pq.write_table(made_up_shop.as_arrow([event], schemas.RATING_FEED), inbox / f"{product}.parquet")
