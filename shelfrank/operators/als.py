@@ -53,6 +53,11 @@ class FactorModel:
     users: DataFrame
     products: DataFrame
 
+    def in_double_precision(self) -> "FactorModel":
+        """The same vectors as ``ARRAY<DOUBLE>``, the type in which they are stored and scored."""
+        features = F.col("features").cast("array<double>")
+        return FactorModel(self.users.withColumn("features", features), self.products.withColumn("features", features))
+
     def attach(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_features`` and ``product_features`` to rows that have both ids."""
         users = self.users.select("user_id", F.col("features").alias("user_features"))
@@ -73,13 +78,17 @@ def _random_features(width: int, seed: int) -> Column:
 def as_vectors(solved: DataFrame, side: str) -> DataFrame:
     """The solver's rows as ``(side, n_ratings, features)``."""
     n_ratings = F.col("weight").cast("bigint").alias("n_ratings")
-    return solved.select(F.col("id").alias(side), n_ratings, F.col("features").cast("array<double>"))
+    return solved.select(F.col("id").alias(side), n_ratings, "features")
 
 
 def fit_side_by_side(pairs: DataFrame, losses: Sequence[Loss], iterations: int, seed: int) -> FactorModel:
-    """Fit one model per loss from random product vectors, sharing every pass over the pairs."""
+    """Fit one model per loss from random product vectors, sharing every pass over the pairs.
+
+    Equations are solved in double precision, but vectors travel and are returned in single precision.
+    """
     blocks = BlockedPairs(pairs, sum(loss.width for loss in losses), single_precision=True)
-    start = F.concat(*(_random_features(loss.width, seed) for loss in losses))
+    starts = {width: _random_features(width, seed) for width in {loss.width for loss in losses}}
+    start = F.concat(*(starts[loss.width] for loss in losses))
     for_users = blocks.send(blocks.members("product_id").withColumn("features", start))
     for iteration in range(1, iterations):
         for_products = blocks.solve_and_send("user_id", for_users, losses)
@@ -95,7 +104,7 @@ def fit_side_by_side(pairs: DataFrame, losses: Sequence[Loss], iterations: int,
 def fit_explicit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit the finite scores, repeats counting as separate rows."""
     pairs = pair_scores(ratings).drop("variance")
-    return fit_side_by_side(pairs, [settings.loss()], settings.iterations, settings.seed)
+    return fit_side_by_side(pairs, [settings.loss()], settings.iterations, settings.seed).in_double_precision()
 
 
 def starting_from(blocks: BlockedPairs, side: str, vectors: DataFrame, width: int) -> DataFrame:
@@ -152,4 +161,4 @@ def fit_implicit(ratings: DataFrame, settings: AlsSettings, confidence: float) -
         products = solve("product_id", users)
     rows = F.rint(F.col("weight") / confidence)
     users, products = users.withColumn("weight", rows), products.withColumn("weight", rows)
-    return FactorModel(as_vectors(users, "user_id"), as_vectors(products, "product_id"))
+    return FactorModel(as_vectors(users, "user_id"), as_vectors(products, "product_id")).in_double_precision()

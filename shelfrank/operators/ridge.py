@@ -46,8 +46,22 @@ def side_by_side(matrix: np.ndarray, widths: Sequence[int]) -> list[np.ndarray]:
     return np.split(matrix, np.cumsum(widths)[:-1], axis=1)
 
 
-def _solve_damped(gram: np.ndarray, strength: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(gram + strength[:, None, None] * np.eye(gram.shape[1]), right)
+def _solve_damped(grams: np.ndarray, strength: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a stack of systems after adding ``strength`` to their diagonals, which changes ``grams``."""
+    np.einsum("nii->ni", grams)[:] += strength[:, None]
+    return np.linalg.solve(grams, right)
+
+
+def _fit_few(design: np.ndarray, target: np.ndarray, strength: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solutions and residuals by the dual system, which has one unknown per pair."""
+    shares = _solve_damped(design @ design.mT, strength, target)
+    return design.mT @ shares, strength[:, None, None] * shares
+
+
+def _fit_many(design: np.ndarray, target: np.ndarray, strength: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solutions and residuals by the normal equations, which have one unknown per factor."""
+    best = _solve_damped(design.mT @ design, strength, design.mT @ target)
+    return best, target - design @ best
 
 
 @dataclass(frozen=True)
@@ -77,7 +91,9 @@ class Regressions:
             for slab in slabs(len(alike), int(count) * loss.width, budget=1 << 16):
                 rows = starts[members[alike[slab]], None] + np.arange(count)
                 root_weight = np.sqrt(self.weight[rows, None])
-                yield alike[slab], vectors[self.partner[rows]] * root_weight, target[rows, None] * root_weight
+                design = vectors[self.partner[rows]].astype(np.float64, copy=False)
+                design *= root_weight
+                yield alike[slab], design, target[rows, None] * root_weight
 
     def solve(self, members: np.ndarray, loss: Loss, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The minimizing vectors and their weighted squared errors.
@@ -87,11 +103,9 @@ class Regressions:
         solved, errors = np.empty((len(members), loss.width)), np.empty(len(members))
         strength = loss.strength(self.summed_weight()[members])
         for places, design, target in self._stacks(members, loss, vectors):
-            if design.shape[1] < loss.width:
-                best = design.mT @ _solve_damped(design @ design.mT, strength[places], target)
-            else:
-                best = _solve_damped(design.mT @ design, strength[places], design.mT @ target)
-            solved[places], errors[places] = best[..., 0], np.square(target - design @ best).sum(axis=(1, 2))
+            fit = _fit_few if design.shape[1] < loss.width else _fit_many
+            best, residuals = fit(design, target, strength[places])
+            solved[places], errors[places] = best[..., 0], np.square(residuals).sum(axis=(1, 2))
         return loss.restore(solved), errors
 
     def normal_equations(self, members: np.ndarray, loss: Loss, vectors: np.ndarray) -> np.ndarray:
@@ -106,6 +120,6 @@ class Regressions:
 def solve_equations(sums: np.ndarray, summed_weight: np.ndarray, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
     """What ``Regressions.solve`` returns, from added-up normal equations."""
     sums = sums.reshape(len(sums), loss.width + 1, loss.width + 1)
-    best = _solve_damped(sums[:, :-1, :-1], loss.strength(summed_weight), sums[:, :-1, -1:])[..., 0]
+    best = _solve_damped(sums[:, :-1, :-1].copy(), loss.strength(summed_weight), sums[:, :-1, -1:])[..., 0]
     less_target = np.c_[best, -np.ones(len(best))]
     return loss.restore(best), np.einsum("ni,nij,nj->n", less_target, sums, less_target)

@@ -28,6 +28,9 @@ MAX_DIRECTIONS = 256
 # Random pairs on which the chance of equal codes is measured.
 TRIAL_PAIRS = 8_192
 
+# Copies meet in every table. A vector carries its buckets in this many first tables, so that later ones skip them.
+CARRIED_TABLES = 8
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -66,18 +69,19 @@ class HashTables:
 
 
 def _new_pairs(left: pa.Table, right: pa.Table, hashes: HashTables, floor: float) -> pa.Table:
-    """A tile's pairs that reach ``floor``, except those that an earlier table has already brought together."""
+    """A tile's pairs that reach ``floor``, except those known to have met in an earlier table."""
     found = [pa.schema({"id": pa.int64(), "rid": pa.int64(), "r": pa.float64()}).empty_table()]
     if not len(left) or not len(right):
         return found[0]
     ids, rids = as_numpy(left["id"]), as_numpy(right["id"])
     ours, theirs = as_matrix(left["features"]), as_matrix(right["features"])
     our_buckets, their_buckets = (list_values(side["cells"]).reshape(len(side), -1) for side in (left, right))
+    earlier_tables = range(min(hashes.table_of(left["cell"][0].as_py()), CARRIED_TABLES))
     for slab in slabs(len(left), len(right), budget=1 << 17):
         cosines = ours[slab] @ theirs.T
         row, column = np.nonzero(cosines >= floor)
         keep = ids[slab][row] < rids[column]
-        for table in range(hashes.table_of(left["cell"][0].as_py())):
+        for table in earlier_tables:
             row, column = row[keep], column[keep]
             keep = our_buckets[slab][row, table] != their_buckets[column, table]
         row, column = row[keep], column[keep]
@@ -101,5 +105,6 @@ def likely_pairs_above(vectors: DataFrame, least: float, recall: float, seed: in
         return _new_pairs(left, right, hashes, least - RESOLUTION)
 
     hashed = by_cell(vectors.withColumn("cells", buckets("features")))
+    hashed = hashed.withColumn("cells", F.slice("cells", 1, CARRIED_TABLES))
     pairs = tile_cells(hashed, hashed).apply(compare, "id BIGINT, rid BIGINT, r DOUBLE")
-    return pairs.withColumn("r", rounded("r")).where(F.col("r") >= least)
+    return pairs.groupBy("id", "rid").agg(F.max(rounded("r")).alias("r")).where(F.col("r") >= least)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank import schemas
 from shelfrank.functions.vectors import divided, is_usable_vector, largest_magnitude, norm
-from shelfrank.operators.arrays import as_list_array, as_matrix
+from shelfrank.operators.arrays import as_matrix, as_numpy
 from shelfrank.operators.ranking import top_k
 
 
@@ -55,10 +55,10 @@ def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             block = as_matrix(batch["features"], width)
             total += block.T @ block
-        yield pa.record_batch({"row": np.arange(width), "features": as_list_array(total)})
+        yield pa.record_batch({"position": np.arange(total.size), "value": total.ravel()})
 
-    partials = vectors.select("features").mapInArrow(partial_sum, "row BIGINT, features ARRAY<DOUBLE>")
-    gram = np.zeros((width, width))
-    for row, values in sum_vectors(partials, ["row"]).collect():
-        gram[row] = values
-    return gram
+    partials = vectors.select("features").mapInArrow(partial_sum, "position BIGINT, value DOUBLE")
+    positions, sums = partials.groupBy("position").sum("value").toArrow().columns
+    gram = np.zeros(width * width)
+    gram[as_numpy(positions)] = as_numpy(sums)
+    return gram.reshape(width, width)

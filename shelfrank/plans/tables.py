@@ -129,6 +129,7 @@ CLOSE_PAIRS = Table(
 CONTENT_RECS = _lists("content_recs", "product_id")
 TAG_FREQUENCIES = Table("tag_frequencies", "bucket INT, df BIGINT, n_docs BIGINT, idf DOUBLE")
 TAG_FACTORS = Table("tag_factors", "bucket INT, features ARRAY<DOUBLE>")
+PREDICTED_FACTORS = Table("predicted_factors", "product_id BIGINT, dim INT, factor DOUBLE")
 
 # Factor models
 

@@ -3,12 +3,14 @@
 Lineage is cut only by writing there, so a result outlives the executors that computed it.
 """
 
+import posixpath
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +27,15 @@ _written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
 
 
 def _run_folder(spark: SparkSession) -> str:
-    """This application's own subfolder of the shared folder."""
+    """This application's own subfolder of the shared folder. Only local mode may do without the setting."""
     context = spark.sparkContext
     with _setup:
-        if context.getCheckpointDir() is None:
-            named = spark.conf.get(FOLDER_SETTING, None)
-            if not named and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfrank-"))
+        named, current = spark.conf.get(FOLDER_SETTING, None), context.getCheckpointDir()
+        if current and (not named or posixpath.normpath(urlparse(named).path) + "/" in current):
+            return current
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="shelfrank-"))
         return context.getCheckpointDir()
 
 

@@ -12,11 +12,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank import files
@@ -57,9 +56,13 @@ class Table:
         """The same table read as written, for a caller that narrows the rows down before merging them."""
         return replace(self, merge=None)
 
+    @cached_property
+    def column_types(self) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Only the declared columns, in their declared order and types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.column_types.items()))
 
 
 class Store:
@@ -217,14 +220,14 @@ def _scan(spark: SparkSession, table: Table, folders: list[str], keys: DataFrame
     """The merged rows in ``folders``, optionally only those that agree with a row of ``keys``."""
     if not folders:
         return small_frame(spark, [], table.schema)
-    load = partial(spark.read.load, format=table.file_format, schema=table.schema)
-    merging = table.merge is not None and len(folders) > 1
-    if merging:
-        parts = (load([folder]).withColumn(PART, F.lit(number)) for number, folder in enumerate(folders))
-        rows = reduce(DataFrame.unionByName, parts)
-    else:
-        rows = load(folders)
-    columns = [column for column in rows.columns if column != PART]
-    if keys is not None:
-        rows = spread_join(rows, keys.distinct(), keys.columns, "left_semi")
-    return (table.merge(rows) if merging else rows).select(*columns)
+    reader = spark.read.format(table.file_format).schema(table.schema)
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        if keys is None:
+            return rows
+        return spread_join(rows, keys.distinct(), keys.columns, "left_semi").selectExpr(*rows.columns)
+
+    if table.merge is None or len(folders) == 1:
+        return narrowed(reader.load(folders))
+    parts = (reader.load(folder).selectExpr("*", f"{number} AS {PART}") for number, folder in enumerate(folders))
+    return table.merge(narrowed(reduce(DataFrame.union, parts))).selectExpr(*table.column_types)

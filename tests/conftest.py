@@ -10,6 +10,7 @@ from tests import made_up_shop
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.stage.maxConsecutiveAttempts": "16",
     "spark.ui.showConsoleProgress": "false",

@@ -160,6 +160,7 @@ def test_a_horizon_frees_the_state_of_old_events_and_still_drops_copies(store, i
         stream.awaitTermination()
     assert sorted(read_trending(store).select("product_id", "n_ratings").collect()) == [(1, 1)] * 4 + [(2, 1)] * 4
     assert sorted(state.numRowsTotal for state in stream.lastProgress.stateOperators) == [1, 4]
+    assert any("rocksdb" in metric for metric in stream.lastProgress.stateOperators[0].customMetrics)
 
 
 def test_a_live_list_empties_once_its_user_has_rated_all_of_it(spark, tmp_path, inbox):
