@@ -88,12 +88,11 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert written and all(Path(path).is_relative_to(shared) for path in written)
 
 
-def test_a_folder_named_in_a_running_session_takes_over(spark, tmp_path_factory):
-    scratch.new_folder(spark, "step")
-    session, shared = spark.newSession(), tmp_path_factory.mktemp("shared")
-    session.conf.set(scratch.FOLDER_SETTING, f"{shared.as_uri()}/")
-    first, second = (Path(urlparse(scratch.new_folder(session, "step")).path) for _ in range(2))
-    assert first.parent == second.parent and first.is_relative_to(shared)
+def test_a_cluster_uses_the_shared_folder_that_it_names():
+    folders = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    cluster = SimpleNamespace(sparkContext=context, conf={scratch.FOLDER_SETTING: "hdfs:///shared"})
+    assert scratch.new_folder(cluster, "step").startswith("hdfs:///shared/step-")
 
 
 def test_a_cluster_must_name_its_shared_folder():
