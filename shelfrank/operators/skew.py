@@ -74,6 +74,12 @@ def spread_join(
     return joined.drop("_salt")
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of the distinct ``keys``. Few keys cost one scan and no shuffle."""
+    hot = [] if _will_be_broadcast(keys) else None
+    return spread_join(rows, keys, keys.columns, "left_semi", hot).selectExpr(*rows.columns)
+
+
 def spread_lookups(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """``spread_join`` with several tables, each by its own unique key, evaluating ``rows`` only once.
 

@@ -144,7 +144,7 @@ USER_RECS = _lists("user_recs", "user_id")
 IMPLICIT_RECS = _lists("implicit_recs", "user_id")
 LIVE_USER_RECS = _lists("live_user_recs", "user_id")
 FACTOR_RECS = Table("factor_recs", f"product_id BIGINT, first_rank INT, recs {RECS}")
-LEARNED_USERS = Table("learned_users", "user_id BIGINT", upserted_by("user_id"))
+LEARNED_USERS = Table("learned_users", "user_id BIGINT")
 TUNING_GRID = Table("tuning_grid", tuning.GRID_SCHEMA)
 SEGMENT_MEANS = Table("segment_means", "segment INT, n_users BIGINT, features ARRAY<DOUBLE>")
 USER_SEGMENTS = Table("user_segments", "user_id BIGINT, segment INT, distance DOUBLE")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators import evaluation, item_cf, neighbours, personal
 from shelfrank.operators.ranking import flatten
 from shelfrank.operators.ratings import user_ids
-from shelfrank.operators.skew import spread_join
+from shelfrank.operators.skew import only_keys
 from shelfrank.queries.co_rating import CO_RATED_NEIGHBOURS_SQL, CO_RATED_USER_LISTS_SQL
 from shelfrank.queries.popularity import RATING_COUNTS_SQL
 from shelfrank.queries.scoring import SIMILAR_PRODUCTS_SQL, UNSEEN_LISTS_SQL, unseen_user_recs
@@ -93,7 +93,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, feed, products = (read_input(spark, data_dir, name) for name in ("ratings", "rating_feed", "products"))
     relevant = materialize(evaluation.later_likes(ratings, feed))
     users = user_ids(relevant)
-    theirs = spread_join(ratings, users, ["user_id"], "left_semi")
+    theirs = only_keys(ratings, users)
     by_factors, by_neighbours = concurrently(
         spark,
         lambda: flatten(personal.model_lists(input_model(spark, data_dir), products, users, theirs), "user_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfrank import files
-from shelfrank.operators.skew import spread_join
+from shelfrank.operators.skew import only_keys
 from shelfrank.session import concurrently, small_frame
 
 # The column that tells a table's merge function which write a row came from, counting from 0.
@@ -223,9 +223,7 @@ def _scan(spark: SparkSession, table: Table, folders: list[str], keys: DataFrame
     reader = spark.read.format(table.file_format).schema(table.schema)
 
     def narrowed(rows: DataFrame) -> DataFrame:
-        if keys is None:
-            return rows
-        return spread_join(rows, keys.distinct(), keys.columns, "left_semi").selectExpr(*rows.columns)
+        return rows if keys is None else only_keys(rows, keys.distinct())
 
     if table.merge is None or len(folders) == 1:
         return narrowed(reader.load(folders))

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from shelfrank.operators import item_cf
+from shelfrank.plans import tables
 from shelfrank.queries import co_rating, loading, popularity, scoring
+from shelfrank.queries.workspace import store_over
 from shelfrank.sources.inputs import read_input
 
 
@@ -41,6 +43,12 @@ def test_neighbours_are_cut_to_length_before_they_are_shuffled(spark, odd_dir, p
     assert re.search(r"row_number\(\), 5, Partial", plan) and "Python" not in plan
 
 
+def test_a_small_delivery_is_looked_up_without_shuffling_the_table(spark, odd_dir, plan_of):
+    users = read_input(spark, odd_dir, "rating_feed").select("user_id")
+    plan = plan_of(store_over(spark, odd_dir, tables.RATINGS).lookup(tables.RATINGS, users))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("query", [co_rating.cooccurrence_matrix, scoring.unseen_user_recs, popularity.best_rated])
 def test_no_cross_join_and_no_single_task(spark, odd_dir, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan_of(query(spark, odd_dir)))

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shelfrank import limits
 from shelfrank.operators import neighbours
 from shelfrank.operators.ranking import flatten
 from shelfrank.operators.search.exact import Candidates, best_matches
@@ -61,6 +62,14 @@ def test_an_indexed_search_can_list_negative_and_zero_scores(strained):
     assert_entries(flatten(lists, "id"), best_entries(queries, candidates, 4, ANY_SCORE))
 
 
+def test_long_words_count_towards_the_broadcast_limit(spark):
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES.setting, 1_000)
+    for length, fits in ((10, True), (2_000, False)):
+        vectors = pa.table({"id": [1], "terms": [["x" * length]], "features": [[1.0]]})
+        assert Candidates.of(session.createDataFrame(vectors)).fit_broadcast == fits
+
+
 def test_the_cone_index_skips_most_cells_of_clustered_vectors(strained):
     rng = np.random.default_rng(0)
     clustered = directions(dict(enumerate(np.repeat(np.eye(20), 100, axis=0) + rng.normal(0, 0.02, (2000, 20)))))
