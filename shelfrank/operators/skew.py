@@ -23,8 +23,9 @@ SAMPLED_ROWS_AT_LIMIT = 200
 # What a row is taken to need on disk, to tell that a small input cannot have a hot key.
 BYTES_PER_ROW = 5
 
-# A task is planned to work through at most this many full tiles and this many rows.
-TILES_PER_TASK = 32
+# A task is planned to work through at most this many full tiles and this many rows, so that
+# the sums over its pairs stay in memory.
+TILES_PER_TASK = 4
 ROWS_PER_TASK = 2_000_000
 
 
