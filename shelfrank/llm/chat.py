@@ -26,7 +26,9 @@ from shelfrank.llm.columns import text_function, with_fields
 
 TURNS_PER_PART = 256
 
-_DIGESTS = "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT"
+_DIGESTS = (
+    "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT"
+)
 
 
 @dataclass(frozen=True)

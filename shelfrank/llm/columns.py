@@ -34,7 +34,8 @@ def text_function(kernel: Callable[..., Mapping], fields: str, slab_bytes: int =
     def apply(*columns: pa.Array) -> pa.Array:
         slabs = (kernel(*slab) for slab in text_slabs(*columns, size=slab_bytes))
         records = [pa.record_batch({field.name: made[field.name] for field in arrow_type}) for made in slabs]
-        return pa.chunked_array([batch.to_struct_array().cast(arrow_type) for batch in records], arrow_type).combine_chunks()
+        structs = [batch.to_struct_array().cast(arrow_type) for batch in records]
+        return pa.chunked_array(structs, arrow_type).combine_chunks()
 
     # The function is deterministic; the mark only keeps Catalyst from running it again for a filter.
     return F.arrow_udf(apply, declared).asNondeterministic()

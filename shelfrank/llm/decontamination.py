@@ -111,7 +111,8 @@ def _with_block(docs: DataFrame, block: DataFrame, width: int) -> DataFrame:
     scan = text_function(lambda texts, spans: _scan(texts, spans, index.value), _FOUND)
     earlier = unused_name(docs, "earlier")
     scanned = with_fields(docs.withColumnRenamed("item_ids", earlier), scan("text", "hit_spans"))
-    return scanned.withColumn("item_ids", F.array_sort(F.array_compact(F.array_union(earlier, "item_ids")))).drop(earlier)
+    all_items = F.array_sort(F.array_compact(F.array_union(earlier, "item_ids")))
+    return scanned.withColumn("item_ids", all_items).drop(earlier)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:

@@ -16,8 +16,9 @@ def partition_count(frame: DataFrame) -> int:
 
 
 def hash_segment(frame: DataFrame, *columns: Column | str) -> Column:
-    """One of ``partition_count`` numbers, decided by the values of ``columns`` alone."""
-    return F.pmod(F.xxhash64(*columns), F.lit(partition_count(frame))).cast("int")
+    """Which of ``partition_count`` equal ranges holds the hash of ``columns``. It rises with that hash."""
+    upper_half = F.shiftright(F.xxhash64(*columns), 32) + 2**31
+    return F.shiftright(upper_half * partition_count(frame), 32).cast("int")
 
 
 @dataclass(frozen=True)
@@ -68,4 +69,5 @@ def with_total_before(
     rows = rows.withColumn(part, segment)
     within = Window.partitionBy(*group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     joined = rows.join(earlier_segments(rows, group, part, F.sum, value, carried), [*group, part])
-    return joined.withColumn(name, F.coalesce(carried, F.lit(0)) + F.sum(value).over(within) - value).drop(part, carried)
+    total = F.coalesce(carried, F.lit(0)) + F.sum(value).over(within) - value
+    return joined.withColumn(name, total).drop(part, carried)

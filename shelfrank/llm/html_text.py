@@ -15,6 +15,7 @@ from shelfrank.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS,
 _UNSEEN = set("audio canvas datalist iframe noembed noframes noscript rp script style template title video".split())
 _SVG_UNSEEN = {"defs", "desc", "metadata"}
 _PREFORMATTED = {"listing", "pre", "textarea", "xmp"}
+_OWN_LINE = BLOCKS | CELLS | {"caption", "option"}
 _PARAGRAPHS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 
 # Padding and indentation stop growing here, so the text stays in proportion to the page. No text is lost.
@@ -102,7 +103,9 @@ class _Context:
 
     def within(self, element: Element) -> "_Context":
         visibility = _style(element).get("visibility")
-        return self.changed(is_visible=visibility == "visible") if visibility in ("collapse", "hidden", "visible") else self
+        if visibility not in ("collapse", "hidden", "visible"):
+            return self
+        return self.changed(is_visible=visibility == "visible")
 
 
 _Steps = Iterator[tuple[Element, _Context]]
@@ -164,8 +167,8 @@ def _element(element: Element, context: _Context) -> _Steps:
     """Lay out an element. It yields each child element, which the caller lays out before going on."""
     tag, lines, children = element.tag, context.lines, element.children
     is_nested_list = tag in LISTS and context.indent
-    gap = 2 if tag in _PARAGRAPHS and not is_nested_list else tag in BLOCKS or tag in CELLS or tag in ("caption", "option")
-    lines.breaks = max(lines.breaks, gap)
+    gap = 2 if tag in _PARAGRAPHS and not is_nested_list else int(tag in _OWN_LINE)
+    lines.breaks = max(lines.breaks, gap) + (tag == "br")
     context = context.within(element)
     if tag in _PREFORMATTED:
         context = context.changed(is_preformatted=True)

@@ -54,7 +54,7 @@ class Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 class _Builder:
@@ -135,7 +135,7 @@ class _Builder:
 
 def parse(html: str) -> Element:
     """The tree of a page. Any text is accepted; comments, declarations and stray end tags are dropped."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, place = _Builder(), 0
     while markup := _MARKUP.search(html, place):
         if markup.start() > place:

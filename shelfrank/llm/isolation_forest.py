@@ -34,7 +34,7 @@ class IsolationForest:
         random = np.random.default_rng(seed)
         tree_rows = min(tree_rows, len(sample))
         shape = trees, 2 ** (math.ceil(math.log2(max(tree_rows, 1))) + 1)
-        forest = cls(np.zeros(shape, int), *(np.zeros(shape) for _ in range(2)), np.ones(shape), np.zeros(shape), tree_rows)
+        forest = cls(np.zeros(shape, int), np.zeros(shape), np.zeros(shape), np.ones(shape), np.zeros(shape), tree_rows)
         for tree in range(trees):
             forest._grow(tree, 1, sample[random.choice(len(sample), tree_rows, replace=False)], random)
         return forest

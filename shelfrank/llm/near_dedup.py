@@ -130,7 +130,8 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     spokes = members.where(F.col("doc_id") != F.col("other_id"))
     links = _confirmed(spokes.select("doc_id", "other_id").distinct(), suspects, similarity)
     links = materialize(connected_components(links))
-    unsettled, n_unsettled = materialize_counted(suspects.select("doc_id", "text").join(_unsettled(spokes, links), "doc_id"))
+    unsettled = suspects.select("doc_id", "text").join(_unsettled(spokes, links), "doc_id")
+    unsettled, n_unsettled = materialize_counted(unsettled)
     if n_unsettled:
         candidates = cross_component_candidates(unsettled, similarity.shingle_words, similarity.fraction)
         links = links.union(_confirmed(candidates, suspects, similarity))

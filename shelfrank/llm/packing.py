@@ -73,8 +73,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     turn, seat_name = unused_name(pieces, "turn"), unused_name(pieces, "seat")
     seats = small_frame(pieces.sparkSession, _seats(patterns), _SEATS).select(F.struct("*").alias(seat_name))
-    segment = hash_segment(pieces, "doc_id", "piece")
-    queued = with_total_before(pieces, turn, F.lit(1), ["length"], segment, ["doc_id", "piece"])
+    key = "doc_id", "piece"
+    queued = with_total_before(pieces, turn, F.lit(1), ["length"], hash_segment(pieces, *key), [F.xxhash64(*key), *key])
 
     seat = F.col(seat_name)
     is_seat = (F.col("length") == seat["length"]) & F.col(turn).between(seat["first_turn"], seat["last_turn"])

@@ -93,6 +93,26 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
 
 
+WORDS_LEFT_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
+),
+later AS (SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM placed ANTI JOIN (SELECT doc_id, place + range AS place FROM later, range(13)) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and from which items."""
     found = find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
@@ -106,6 +126,33 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_HITS_SQL = r"""
+WITH split AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, * FROM benchmark)
+),
+placed AS (SELECT *, unnest(range(1, len(words) + 1)) AS place, least(len(words), 10) AS width FROM split),
+grams AS (
+    SELECT CAST(id AS VARCHAR) AS item, width, words[place : place + width - 1] AS gram
+    FROM placed WHERE is_item AND place + width - 1 <= len(words)
+),
+hits AS (
+    SELECT id, count(DISTINCT place + range) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    FROM (
+        SELECT id, place, words[place : place + sizes.width - 1] AS gram
+        FROM placed, (SELECT DISTINCT width FROM grams) sizes WHERE NOT is_item
+    ) JOIN grams USING (gram), range(10)
+    WHERE range < width GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM split LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's family of near copies, linked at a similarity of 0.85 on three-word shingles."""
     return group_near_copies(read_corpus(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.85))

@@ -106,8 +106,8 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     for level in levels[1:]:
         finished = finished.unionByName(level.where(~F.col("is_tied")))
     ordered = finished.drop("rank", "tail", "is_tied").orderBy("ranks", *PLACE)
-    ordered = materialize(ordered.withColumns({"slot": F.monotonically_increasing_id(), "block": F.spark_partition_id()}))
-    return materialize(_with_common_prefixes(_with_predecessors(ordered), levels))
+    ordered = ordered.withColumns({"slot": F.monotonically_increasing_id(), "block": F.spark_partition_id()})
+    return materialize(_with_common_prefixes(_with_predecessors(materialize(ordered)), levels))
 
 
 def with_intervals(suffixes: DataFrame) -> DataFrame:

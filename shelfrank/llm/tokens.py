@@ -27,7 +27,7 @@ _ENTRY = np.dtype([("check", "u8"), ("first", "u4"), ("count", "u4")])
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 # A vocabulary is applied word by word only if that encodes this text as it does in one piece.
-_TRIAL = "One of the  two,\nit's in the 12 345\n\n  ΣΑΣ ́e  x   中文 <|endoftext|> ? \t end \n"
+_TRIAL = "One of the  two,\nit's in the 12 345\n\n  ΣΑΣ \N{COMBINING TILDE}e\N{EM SPACE}  中文 <|endoftext|> ? \t end \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,7 +71,7 @@ class Encoder:
         entries = self._entries.take(places)
 
         new = order[((self._keys[places] != keys) | (entries["check"] != checks))[order]]
-        words = [data[start:end].decode(errors="replace") for start, end in zip(starts[new].tolist(), ends[new].tolist())]
+        words = [data[span].decode(errors="replace") for span in map(slice, starts[new].tolist(), ends[new].tolist())]
         encoded = [word.ids for word in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), np.int64)
         entries["check"][new], entries["count"][new] = checks[new], counts
@@ -91,7 +91,8 @@ class Encoder:
         if self._by_word:
             is_edge[_word_starts(np.frombuffer(data, np.uint8))] = True
         edges = np.flatnonzero(is_edge)
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         uses = as_numpy(words.dictionary_encode().indices).astype(np.int64)
         examples = np.empty(uses.max(initial=-1) + 1, np.int64)
         examples[uses] = np.arange(len(uses))
