@@ -28,7 +28,23 @@ _CHARACTER_CLASSES = {
     "n_capitals": string.ascii_uppercase.encode(),
     "n_punctuation": string.punctuation.encode(),
 }
-STATISTICS = ["n_words", *_CHARACTER_CLASSES, "n_short_words", "n_stutters", "n_lines", "n_dup_lines", "n_repeat_words"]
+_WORD_COUNTS = ["n_words", "n_short_words", "n_marked_words", "n_stutters", "n_repeat_words"]
+STATISTICS = [*_WORD_COUNTS, *_CHARACTER_CLASSES, "n_lines", "n_dup_lines"]
+
+# What the forest sees: ratios only, so that length alone does not make a text unusual. Repetition is left
+# to the base rule, because within that limit it is a reason to deduplicate a text, not to reject it.
+RATIOS = [
+    ("word_chars", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_capitals", "word_chars"),
+    ("n_punctuation", "word_chars"),
+    ("n_short_words", "n_words"),
+    ("n_marked_words", "n_words"),
+    ("n_stutters", "n_words"),
+]
+
+# Ratios are taken as if a text went on with this many ordinary words, or chance would make short texts look odd.
+PRIOR_WORDS = 30
 
 
 def _line_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -47,6 +63,7 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     windows = window_hashes(hashes, REPEAT_WINDOW)[starts]
     ordered = np.sort(windows)
     repeats = starts[as_numpy(pc.is_in(windows, pa.array(ordered[~run_heads(ordered)])))]
+    is_punctuation = byte_mask(words.data, _CHARACTER_CLASSES["n_punctuation"])
     return {
         **_line_statistics(texts),
         **{
@@ -55,6 +72,7 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         },
         "n_words": words.counts,
         "n_short_words": words.per_text(np.flatnonzero(words.ends - words.starts <= 3)),
+        "n_marked_words": words.per_text(np.flatnonzero(is_punctuation[words.starts])),
         "n_stutters": words.per_text(np.flatnonzero(~run_heads(hashes))),
         "n_repeat_words": words.per_text(np.flatnonzero(covered(len(words), repeats, repeats + REPEAT_WINDOW))),
     }
@@ -63,9 +81,11 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the ``STATISTICS`` of each text, whose words are separated by ASCII white space, and ``base_failed``.
 
-    ``word_chars`` counts the code points in words, ``n_short_words`` those of up to three bytes, and
-    ``n_stutters`` those that equal the word before. ``n_dup_lines`` of the ``n_lines`` with a word equal
-    an earlier one. ``n_repeat_words`` lie in five-word windows that the text has more than once.
+    ``word_chars`` counts the code points in words, ``n_short_words`` the words of up to three bytes,
+    ``n_marked_words`` those that begin with punctuation, and ``n_stutters`` those that equal the one
+    before. ``n_dup_lines`` of the ``n_lines`` with a word equal an earlier one. ``n_repeat_words`` lie
+    in five-word windows that the text has more than once.
+
     A text fails the base rules with fewer than ten words or over a fifth of them repeated. For a null
     or empty text all counts are 0. Each row is measured alone, so ids do not matter.
     """
@@ -75,26 +95,17 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
-def _features() -> Column:
-    """Ratios only, so that length alone does not make a text unusual."""
-    ratios = [
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
-        ("n_capitals", "word_chars"),
-        ("n_punctuation", "word_chars"),
-        ("n_short_words", "n_words"),
-        ("n_stutters", "n_words"),
-        ("n_dup_lines", "n_lines"),
-        ("n_repeat_words", "n_words"),
-    ]
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in ratios))
+def _ratios(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """The ``RATIOS`` of rows of ``STATISTICS``, with the counts ``prior`` added to each."""
+    parts, wholes = ([STATISTICS.index(name) for name in side] for side in zip(*RATIOS))
+    return (counts + prior)[:, parts] / np.maximum((counts + prior)[:, wholes], 1)
 
 
-def _anomaly(forest: IsolationForest) -> Column:
-    def score(features: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(as_matrix(features)).round(SCORE_DECIMALS))
+def _anomaly(forest: IsolationForest, prior: np.ndarray) -> Column:
+    def score(counts: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(_ratios(as_matrix(counts), prior)).round(SCORE_DECIMALS))
 
-    return F.arrow_udf(score, "double").asNondeterministic()(_features())
+    return F.arrow_udf(score, "double").asNondeterministic()(F.array(*STATISTICS))
 
 
 def _best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
@@ -106,9 +117,10 @@ def _best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> fl
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A forest, and the anomaly score above which it rejects a document."""
+    """A forest, the statistics of a few ordinary words, and the anomaly score above which a text is rejected."""
 
     forest: IsolationForest
+    prior: np.ndarray
     threshold: float
 
     @classmethod
@@ -121,17 +133,18 @@ class QualityModel:
         """
         verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
         labelled = measured.where(~F.col("base_failed")).select("doc_id", *STATISTICS).join(verdicts, "doc_id")
-        good = labelled.where(F.col("quality") == 1).select(F.xxhash64("doc_id", F.lit(seed)), _features())
-        sample = good.toDF("draw", "features").orderBy("draw", "features").take(sample_rows)
-        forest = IsolationForest.fit(np.array([row.features for row in sample], ndmin=2), seed=seed)
+        good = labelled.where(F.col("quality") == 1).orderBy(F.xxhash64("doc_id", F.lit(seed)), *STATISTICS)
+        sample = np.column_stack([*map(as_numpy, good.limit(sample_rows).select(*STATISTICS).toArrow().columns)])
+        prior = PRIOR_WORDS * sample.sum(axis=0) / max(sample[:, STATISTICS.index("n_words")].sum(), 1)
+        forest = IsolationForest.fit(_ratios(sample, prior), seed=seed)
         if len(sample) < 2:
-            return cls(forest, math.inf)
+            return cls(forest, prior, math.inf)
 
-        scored = labelled.select("quality", _anomaly(forest).alias("score"))
+        scored = labelled.select("quality", _anomaly(forest, prior).alias("score"))
         histogram = scored.groupBy("score").agg(F.sum("quality"), F.sum(1 - F.col("quality"))).collect()
-        return cls(forest, _best_threshold(*np.array(sorted(histogram)).T))
+        return cls(forest, prior, _best_threshold(*np.array(sorted(histogram)).T))
 
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add the ``anomaly`` score to rows of ``with_statistics``, and whether they are ``kept``."""
-        scored = measured.withColumn("anomaly", _anomaly(self.forest))
+        scored = measured.withColumn("anomaly", _anomaly(self.forest, self.prior))
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
