@@ -17,7 +17,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,16 +86,37 @@ class Grammar:
         raise ValueError(f"{template} is ambiguous: its control strings overlap with the ends of a turn's content.")
 
 
-def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """Add each turn as ``rendered`` text, with the ``text_start`` and ``text_length`` of its content there."""
+def _rendered_turns(turns: DataFrame, template: Template) -> DataFrame:
+    """Each turn as ``rendered`` text, with the ``text_start`` and ``text_length`` of its content there."""
     grammar = Grammar(template)
 
     def render(texts: pa.Array, roles: pa.Array) -> dict:
-        made = map(grammar.render, roles.fill_null("").to_pylist(), texts.fill_null("").to_pylist())
+        made = map(grammar.render, roles.to_pylist(), texts.to_pylist())
         return dict(zip(("rendered", "text_start", "text_length"), zip(*made)))
 
+    filled = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *filled)
     fields = "rendered STRING, text_start BIGINT, text_length BIGINT"
-    return with_fields(turns, text_function(render, fields)("text", "role"))
+    return with_fields(rows, text_function(render, fields)("text", "role")).drop("text")
+
+
+def _loss_spans(turns: str) -> Column:
+    def advance(state: Column, turn: Column) -> Column:
+        span = F.struct((state["offset"] + turn["text_start"]).alias("start"), turn["text_length"].alias("length"))
+        spans = F.when(turn["is_trained"], F.array_append(state["spans"], span)).otherwise(state["spans"])
+        return F.struct((state["offset"] + F.length(turn["rendered"])).alias("offset"), spans.alias("spans"))
+
+    no_spans = F.array().cast("array<struct<start: bigint, length: bigint>>")
+    start = F.struct(F.lit(0).cast("bigint").alias("offset"), no_spans.alias("spans"))
+    return F.aggregate(turns, start, advance)["spans"].alias("loss_spans")
+
+
+def _parts(rendered: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    is_trained = (F.col("role") == template.trained_role).alias("is_trained")
+    turn = F.struct("turn", "role", "rendered", "text_start", "text_length", is_trained)
+    by_part = rendered.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+    parts = by_part.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return parts.select("conv_id", "part", F.array_join("turns.rendered", "").alias("text"), _loss_spans("turns"))
 
 
 def format_conversations(
@@ -108,29 +129,10 @@ def format_conversations(
     and its parts in order are its text.
 
     A null role or text is empty. Every row is a turn, also a repeated one. Rows with the same number
-    are ordered by role and text, and those without one come last, in a null part. Rows without a
-    ``conv_id`` form one conversation.
+    are ordered by role and rendered text, and those without one come last, in a null part. Rows
+    without a ``conv_id`` form one conversation.
     """
-    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    rows = turns.select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), "turn", *filled)
-    earlier = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
-    # Turns are shuffled and numbered as they are, which spares shuffling their rendered form as well.
-    rows = render_turns(rows.withColumn("place", F.row_number().over(earlier)), template)
-    is_trained = (F.col("role") == template.trained_role).alias("is_trained")
-    ordered = F.array_sort(F.collect_list(F.struct("place", "rendered", "text_start", "text_length", is_trained)))
-    parts = rows.groupBy("conv_id", "part").agg(ordered.alias("turns"))
-    return parts.select("conv_id", "part", F.array_join("turns.rendered", "").alias("text"), _loss_spans("turns"))
-
-
-def _loss_spans(turns: str) -> Column:
-    def advance(state: Column, turn: Column) -> Column:
-        span = F.struct((state["offset"] + turn["text_start"]).alias("start"), turn["text_length"].alias("length"))
-        spans = F.when(turn["is_trained"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((state["offset"] + F.length(turn["rendered"])).alias("offset"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: bigint, length: bigint>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("offset"), no_spans.alias("spans"))
-    return F.aggregate(turns, start, advance)["spans"].alias("loss_spans")
+    return _parts(_rendered_turns(turns, template), template, turns_per_part)
 
 
 def read_back(turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -164,6 +166,5 @@ def read_back(turns: DataFrame, template: Template = Template(), turns_per_part:
         while some := list(islice(digests, 1_000)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    together = turns.withColumn("conv_id", F.col("conv_id").cast("bigint")).repartition("conv_id")
-    parts = format_conversations(together, template, turns_per_part)
+    parts = _parts(_rendered_turns(turns, template).repartition("conv_id"), template, turns_per_part)
     return parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).mapInArrow(digest_all, schema)
