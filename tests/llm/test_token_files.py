@@ -16,7 +16,7 @@ from shelfrank.llm.token_files import OrcLayout, read_token_files, with_starts,
 from tests.llm.made_up_texts import documents, in_any_order, odd_rows, prose
 
 PIECES = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x00"]
-PIECES += ["'s", "'", "the", "Σ", "à", "\N{COMBINING ACUTE ACCENT}", "12", ".", "中", "\N{GRINNING FACE}", "<|endoftext|>"]
+PIECES += ["'s", "'", "the", "Σ", "à", "\N{COMBINING TILDE}", "12", ".", "中", "\N{GRINNING FACE}", "<|endoftext|>"]
 
 
 def vocabulary(name=queries.BYTE_VOCABULARY):
