@@ -15,7 +15,7 @@ from shelfrank.scratch import materialize
 STEPS_PER_CHECKPOINT = 5
 
 
-def _stars(edges: np.ndarray) -> np.ndarray:
+def stars(edges: np.ndarray) -> np.ndarray:
     """Edges with the same components, each leading from a node straight to its component's lowest."""
     nodes, ends = np.unique(edges, return_inverse=True)
     root = np.arange(len(nodes))
@@ -38,9 +38,9 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
             held.append(np.stack([as_numpy(column) for column in batch.columns]))
             size += len(batch)
             if size > most:
-                yield pa.record_batch(list(_stars(np.hstack(held))), ["node", "root"])
+                yield pa.record_batch(list(stars(np.hstack(held))), ["node", "root"])
                 held, size = held[:1], 0
-        yield pa.record_batch(list(_stars(np.hstack(held))), ["node", "root"])
+        yield pa.record_batch(list(stars(np.hstack(held))), ["node", "root"])
 
     return edges.mapInArrow(contract, "node BIGINT, root BIGINT")
 
@@ -104,7 +104,7 @@ def walk_weights(nodes: DataFrame, entries: DataFrame, steps: int = 20, persiste
         )
         if step % STEPS_PER_CHECKPOINT == 0:
             arriving = materialize(arriving)
-        leaving = links.join(arriving.hint("shuffle_hash"), "product_id", "left")
+        leaving = links.join(arriving, "product_id", "left")
         even_share = (1 - persistence + persistence * n_dead_ends * even_share) / n_nodes
 
     final = nodes.join(arriving, "product_id", "left").fillna(0)

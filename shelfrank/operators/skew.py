@@ -4,6 +4,7 @@
 other. Neither drops a row, and both fall back to a plain shuffle when no key is large.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -28,14 +29,20 @@ BYTES_PER_ROW = 5
 TILES_PER_TASK = 4
 ROWS_PER_TASK = 2_000_000
 
+# Steps of a plan that can turn one row into many.
+_MULTIPLIES_ROWS = re.compile(r"Generate|Expand|Union|InArrow|Join (?!LeftSemi|LeftAnti)")
+
 
 def _is_small(rows: DataFrame) -> bool:
-    return files.reads_at_most(rows, limits.HOT_KEY_ROWS.of(rows) * BYTES_PER_ROW)
+    """Whether the frame has too few rows for a hot key, going by its files and by what is done to them."""
+    reads_little = files.reads_at_most(rows, limits.HOT_KEY_ROWS.of(rows) * BYTES_PER_ROW)
+    return reads_little and not _MULTIPLIES_ROWS.search(rows._jdf.queryExecution().analyzed().toString())
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
-    switched_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and _is_small(table)
+    """Whether the optimizer's own estimate of the table is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -64,7 +71,8 @@ def spread_join(
     ``rows``; pass ``hot`` to reuse them, or to take them from a cheaper frame with the same keys.
     """
     keys = list(keys)
-    hot = hot_keys(rows, keys) if hot is None else hot
+    if hot is None and not _will_be_broadcast(other):
+        hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(other, keys, how)
     ways = limits.task_count(rows)
@@ -77,8 +85,7 @@ def spread_join(
 
 def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of the distinct ``keys``. Few keys cost one scan and no shuffle."""
-    hot = [] if _will_be_broadcast(keys) else None
-    return spread_join(rows, keys, keys.columns, "left_semi", hot).selectExpr(*rows.columns)
+    return spread_join(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
 
 
 def spread_lookups(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:

@@ -44,7 +44,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep its rows as they are, which suits arrays and the state of a loop."""
     _run_folder(frame.sparkSession)
-    return frame.checkpoint()
+    kept = frame.checkpoint()
+    folder = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _written.get([]).append((frame.sparkSession, folder))
+    return kept
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -76,7 +79,7 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def tidy() -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` itself wrote within it.
+    """On leaving the block, remove what ``materialize`` and ``checkpoint`` themselves wrote within it.
 
     For jobs and micro-batches, whose results are in the store by then.
     """
