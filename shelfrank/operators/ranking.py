@@ -78,6 +78,19 @@ def nest_in_pages(entries: DataFrame, owner: str) -> DataFrame:
     return entries.groupBy(owner, first_rank.alias("first_rank")).agg(_recs_in_rank_order())
 
 
+def with_reversed(pairs: DataFrame) -> DataFrame:
+    """Rows of two ids and a score, each also the other way round."""
+    first, second, score = pairs.columns
+    ways = F.struct(first, second), F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    return pairs.select(F.inline(F.array(*ways)), score)
+
+
+def paged_lists(scored: DataFrame) -> DataFrame:
+    """All rows ``(owner, rid, r)`` as the lists of ``nest_in_pages``."""
+    owner = scored.columns[0]
+    return nest_in_pages(rank_all(materialize(scored), owner), owner)
+
+
 def with_empty_lists(lists: DataFrame, owners: DataFrame) -> DataFrame:
     """One list for each of the distinct ``owners``, empty where ``lists`` has none."""
     recs = F.coalesce("recs", F.array().cast(schemas.RECS))

@@ -4,8 +4,8 @@ Vectors are rows ``(id, features)``. Sparse vectors add ``terms``, which names t
 number; they must have length 1 and no negative numbers. Scores are computed as matrix products
 inside tasks, and only the matches that are wanted ever become rows.
 
-- ``exact`` is the way in: it broadcasts few candidates and indexes many.
+- ``exact`` is the way in: it broadcasts few candidates, and tiles or indexes many.
 - ``shortlists`` and ``hashing`` are the approximate searches.
-- ``cones`` and ``terms`` are the indexes, which send each vector to some *cells*.
-- ``cells`` shuffles the members of a cell together, and ``kernel`` is what a task does with them.
+- ``terms`` is the index of sparse vectors, which sends each of them to some *cells*.
+- ``cells`` shuffles vectors together in *tiles* of bounded size, and ``kernel`` is what a task does with one.
 """

@@ -1,9 +1,9 @@
-"""Comparing only the queries and candidates that an index has sent to the same cell."""
+"""Bringing queries and candidates together in tiles: all of them, or those that an index sends to one cell."""
 
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
@@ -18,6 +18,9 @@ from shelfrank.session import concurrently
 SMALLEST_TILE_SHARE = 0.125
 TILES_PER_CORE = 8
 
+# A tile yields a list for each of its queries, so it takes this many times more candidates than queries.
+CANDIDATES_PER_QUERY = 4
+
 
 def by_cell(vectors: DataFrame) -> DataFrame:
     """One row for each of a vector's ``cells``, which are computed only once."""
@@ -25,11 +28,53 @@ def by_cell(vectors: DataFrame) -> DataFrame:
     return spread.withColumn("cell", F.explode("cells"))
 
 
+def _tile_rows(vectors: DataFrame, pairs: float) -> int:
+    """Vectors per side: as many as keeps all cores busy, since smaller tiles copy more rows."""
+    limit, busy = limits.SEARCH_TILE_ROWS.of(vectors), math.sqrt(pairs / (TILES_PER_CORE * limits.cores(vectors)))
+    return math.ceil(min(max(busy, SMALLEST_TILE_SHARE * limit), limit))
+
+
 def tile_cells(left: DataFrame, right: DataFrame) -> Tiles:
-    """Tiles of the rows of ``by_cell``: as large as keeps all cores busy, since smaller ones copy more rows."""
-    sizes, limit = GroupSizes.of(left, right, ["cell"]), limits.SEARCH_TILE_ROWS.of(left)
-    busy = math.sqrt(sizes.pairs / (TILES_PER_CORE * limits.cores(left)))
-    return tile(left, right, ["cell"], ["id"], math.ceil(min(max(busy, SMALLEST_TILE_SHARE * limit), limit)), sizes)
+    """Tiles of the rows of ``by_cell``."""
+    sizes = GroupSizes.of(left, right, ["cell"])
+    return tile(left, right, ["cell"], ["id"], _tile_rows(left, sizes.pairs), sizes)
+
+
+def _strip(strips: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(strips)).cast("int")
+
+
+def _strips(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def _strip_tiles(left: DataFrame, right: DataFrame, count: int) -> Tiles:
+    return Tiles(left, right, ["_left_strip", "_right_strip"], min(limits.whole_waves(left, count), limits.MAX_TASKS))
+
+
+def even_tiles(
+    queries: DataFrame, n_queries: int, candidates: DataFrame, n_candidates: int, excluded: DataFrame | None = None
+) -> Tiles:
+    """Tiles of equal size in which every query meets every candidate exactly once."""
+    size = _tile_rows(queries, n_queries * n_candidates / CANDIDATES_PER_QUERY)
+    rows, columns = n_queries // size + 1, n_candidates // (CANDIDATES_PER_QUERY * size) + 1
+    left = queries.withColumn("_left_strip", _strip(rows)).withColumn("_right_strip", _strips(0, columns - 1))
+    right = candidates.withColumn("_right_strip", _strip(columns))
+    if excluded is not None:
+        # Only candidates are kept, so a query's exclusions are bounded like the tile itself.
+        known = spread_join(excluded, right.select(F.col("id").alias("rid"), "_right_strip"), ["rid"])
+        barred = known.groupBy("id", "_right_strip").agg(F.collect_set("rid").alias("excluded"))
+        left = left.join(barred, ["id", "_right_strip"], "left")
+    return _strip_tiles(left, right.withColumn("_left_strip", _strips(0, rows - 1)), rows * columns)
+
+
+def triangle_tiles(vectors: DataFrame, count: int) -> Tiles:
+    """Tiles in which any two strips of the vectors meet once, and each strip meets itself."""
+    strips = count // _tile_rows(vectors, count**2 / 2) + 1
+    own = _strip(strips)
+    left = vectors.withColumn("_left_strip", own).withColumn("_right_strip", _strips(own, strips - 1))
+    right = vectors.withColumn("_right_strip", own).withColumn("_left_strip", _strips(0, own))
+    return _strip_tiles(left, right, strips * (strips + 1) // 2)
 
 
 def _with_exclusions(tiles: Tiles, excluded: DataFrame) -> Tiles:

@@ -1,24 +1,32 @@
 """Searches with a guarantee: they miss nothing, or nothing beyond a stated share of a list's scores.
 
-A candidate set that passes a size check is broadcast, and the queries stream past it. A larger one
-is indexed: a first look gives each query a list, whose last score rules out most other cells, and
-a second pass visits the cells that are left.
+A candidate set that passes a size check is broadcast, and the queries stream past it. Beyond that,
+dense vectors meet in even tiles, each pair once: in fifty dimensions no bound rules out enough pairs
+to pay for an index. Sparse vectors are indexed by term: a first look gives each query a list, whose
+last score rules out most other cells, and a second pass visits the cells that are left.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import limits
-from shelfrank.operators.ranking import nest_in_pages, rank_all
-from shelfrank.operators.search.cells import merge_lists, search_cells
-from shelfrank.operators.search.cones import ConeIndex
+from shelfrank.operators.arrays import as_numpy, list_rows
+from shelfrank.operators.graph import stars
+from shelfrank.operators.ranking import nest, paged_lists, top_k, with_reversed
+from shelfrank.operators.search.cells import even_tiles, merge_lists, search_cells, search_tiles, triangle_tiles
 from shelfrank.operators.search.kernel import LISTS_SCHEMA, RESOLUTION, Wanted, match
 from shelfrank.operators.search.terms import TermIndex
 from shelfrank.scratch import materialize, materialize_measured
 
-Index = ConeIndex | TermIndex
+PAIRS_SCHEMA = "id BIGINT, rid BIGINT, r DOUBLE"
+
+# In the approximate search, all holders of a term with at most this many are compared with each other.
+APPROXIMATE_RARE_USES = 32
 
 BYTES_PER_NUMBER = 8
 
@@ -54,11 +62,9 @@ class Candidates:
         most = limits.BROADCAST_VECTORS.of(self.vectors) * (SPARSE_BROADCAST_SHARE if _is_sparse(self.vectors) else 1)
         return self.count <= most and self.n_bytes <= limits.BROADCAST_BYTES.of(self.vectors)
 
-    def index(self) -> Index:
-        """Build the index that suits the vectors."""
-        if _is_sparse(self.vectors):
-            return TermIndex(self.vectors, self.count, self.numbers)
-        return ConeIndex(self.vectors, self.count)
+    def index(self, rare_uses: int | None = None) -> TermIndex:
+        """Index sparse vectors."""
+        return TermIndex(self.vectors, self.count, self.numbers, rare_uses)
 
 
 def _search_broadcast(
@@ -73,13 +79,26 @@ def _search_broadcast(
     return queries.mapInArrow(lambda batches: match(batches, shared.value, wanted), LISTS_SCHEMA)
 
 
-def _first_look(index: Index, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:
+def _search_tiled(
+    queries: Candidates, candidates: Candidates, wanted: Wanted, excluded: DataFrame | None = None
+) -> DataFrame:
+    """Rows ``(id, rid, r)`` that hold each wanted match of dense vectors once, among the best of each tile."""
+    tiles = even_tiles(queries.vectors, queries.count, candidates.vectors, candidates.count, excluded)
+    return search_tiles(tiles, wanted).select("id", F.inline("recs"))
+
+
+def _first_look(index: TermIndex, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:
     """Good lists at a cost that is linear in the queries."""
     return materialize(merge_lists(search_cells(*index.first_look(queries), wanted, excluded), wanted.k))
 
 
 def _second_pass(
-    index: Index, queries: DataFrame, lists: DataFrame, floor: Column, wanted: Wanted, excluded: DataFrame | None = None
+    index: TermIndex,
+    queries: DataFrame,
+    lists: DataFrame,
+    floor: Column,
+    wanted: Wanted,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """Improve first ``lists`` by all matches that reach ``floor``, an expression of their ``recs``."""
     floors = lists.select("id", (floor - RESOLUTION).alias("floor"))
@@ -96,8 +115,10 @@ def best_matches(
     """
     if candidates.fit_broadcast:
         return _search_broadcast(queries, candidates, wanted, excluded)
-    queries = queries if queries is candidates.vectors else materialize(queries)
-    index = candidates.index()
+    asking = candidates if queries is candidates.vectors else Candidates.of(queries)
+    if not _is_sparse(queries):
+        return nest(top_k(_search_tiled(asking, candidates, wanted, excluded), ["id"], wanted.k), "id")
+    index, queries = candidates.index(), asking.vectors
     lists = _first_look(index, queries, wanted, excluded)
     return _second_pass(index, queries, lists, F.get("recs.r", wanted.k - 1), wanted, excluded)
 
@@ -113,40 +134,62 @@ def neighbours_within(vectors: DataFrame, k: int, share: float) -> DataFrame:
 
     The second pass runs with a higher floor, and so visits fewer cells: the highest floor at which a
     list would keep its share even if all of its weaker entries could be replaced by scores just below it.
-    Vectors few enough to broadcast need no index, and get the best lists at no extra cost.
+    No limit or setting has a say in which neighbours are chosen.
     """
     candidates, wanted = Candidates.of(vectors), Wanted(k, skip_self=True)
-    if candidates.fit_broadcast:
-        return _search_broadcast(candidates.vectors, candidates, wanted)
-    index, queries = candidates.index(), candidates.vectors
+    index, queries = candidates.index(APPROXIMATE_RARE_USES), candidates.vectors
     scores = [F.coalesce(F.get("recs.r", place), F.lit(0.0)) for place in range(k)]
     best_tolerated = sum(scores) / share
     floors = [(best_tolerated - sum(scores[:kept])) / (k - kept) for kept in range(k)]
     return _second_pass(index, queries, _first_look(index, queries, wanted), F.array_min(F.array(*floors)), wanted)
 
 
-def _pairs_by_index(candidates: Candidates, wanted: Wanted) -> DataFrame:
-    index = ConeIndex(candidates.vectors, candidates.count)
-    lists = search_cells(*index.remainder(candidates.vectors.withColumn("floor", F.lit(wanted.floor))), wanted)
-    return lists.select("id", F.inline("recs"))
-
-
 def _all_above(least: float) -> Wanted:
     return Wanted(k=None, least=least, round_scores=True, skip_self=True)
 
 
+def _tile_pairs(left: pa.Table, right: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
+    """The pairs of one of the ``triangle_tiles`` that reach ``least``, each once and with the lower id first."""
+    for lists in match([left], right, _all_above(least)):
+        ids = as_numpy(lists["id"])[list_rows(lists["recs"])]
+        rids, scores = map(as_numpy, lists["recs"].flatten().flatten())
+        pairs = pa.record_batch({"id": np.minimum(ids, rids), "rid": np.maximum(ids, rids), "r": scores})
+        yield pairs.filter(ids < rids) if left["_left_strip"][0] == left["_right_strip"][0] else pairs
+
+
+def _pairs_in_tiles(candidates: Candidates, least: float) -> DataFrame:
+    schema = pa.schema({"id": pa.int64(), "rid": pa.int64(), "r": pa.float64()})
+    tiles = triangle_tiles(candidates.vectors, candidates.count)
+    return tiles.apply(lambda left, right: pa.Table.from_batches(_tile_pairs(left, right, least), schema), PAIRS_SCHEMA)
+
+
 def pairs_above(vectors: DataFrame, least: float) -> DataFrame:
-    """Rows ``(id, rid, r)``, in both directions, for all dense vectors whose rounded score reaches ``least``."""
+    """Rows ``(id, rid, r)``, ``id < rid``, for all dense vectors whose rounded score reaches ``least``."""
+    return _pairs_in_tiles(Candidates.of(vectors), least)
+
+
+def matches_above(queries: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+    """Rows ``(id, rid, r)`` for each dense query and all other ``vectors`` whose rounded score reaches ``least``."""
+    return _search_tiled(Candidates.of(queries), Candidates.of(vectors), _all_above(least))
+
+
+def links_above(vectors: DataFrame, least: float) -> DataFrame:
+    """Edges with the same connected components as ``pairs_above``. A tile emits at most one for each of its vectors."""
+
+    def contract(left: pa.Table, right: pa.Table) -> pa.Table:
+        edges = np.empty((2, 0), np.int64)
+        for pairs in _tile_pairs(left, right, least):
+            edges = stars(np.hstack([edges, [as_numpy(pairs["id"]), as_numpy(pairs["rid"])]]))
+        return pa.table(list(edges), ["id", "rid"])
+
     candidates = Candidates.of(vectors)
-    if candidates.fit_broadcast:
-        return _search_broadcast(candidates.vectors, candidates, _all_above(least)).select("id", F.inline("recs"))
-    return _pairs_by_index(candidates, _all_above(least))
+    return triangle_tiles(candidates.vectors, candidates.count).apply(contract, "id BIGINT, rid BIGINT")
 
 
 def lists_above(vectors: DataFrame, least: float) -> DataFrame:
-    """The pairs of ``pairs_above`` as paged lists ``(id, first_rank, recs)``."""
+    """The pairs of ``pairs_above``, in both directions, as paged lists ``(id, first_rank, recs)``."""
     candidates = Candidates.of(vectors)
     if candidates.fit_broadcast and candidates.count <= limits.LIST_PAGE_ENTRIES.of(vectors):
         lists = _search_broadcast(candidates.vectors, candidates, _all_above(least))
         return lists.select("id", F.lit(1).alias("first_rank"), "recs")
-    return nest_in_pages(rank_all(materialize(_pairs_by_index(candidates, _all_above(least))), "id"), "id")
+    return paged_lists(with_reversed(_pairs_in_tiles(candidates, least)))

@@ -4,6 +4,9 @@ A vector's code is whichever of some random directions it lies closest to (after
 "Practical and optimal LSH for angular distance", 2015). Only vectors with the same codes in at least
 one of several hash tables are compared. How likely a pair is to be found depends on its cosine
 alone, not on the rest of the data.
+
+What goes to each table is a signature of one byte per number. The vectors themselves are fetched
+only for the pairs whose signatures say that they may be close enough.
 """
 
 import math
@@ -15,21 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import rounded
-from shelfrank.operators.arrays import as_list_array, as_matrix, as_numpy, list_values, slabs
+from shelfrank.functions.vectors import dot
+from shelfrank.operators.arrays import as_byte_strings, as_list_array, as_matrix, as_numpy, list_values, slabs
 from shelfrank.operators.search.cells import by_cell, tile_cells
 from shelfrank.operators.search.kernel import RESOLUTION
+from shelfrank.operators.skew import spread_lookups
+from shelfrank.scratch import materialize_counted
 
 # Hashing aims at buckets of this many vectors, where comparing costs about as much as shuffling.
 BUCKET_VECTORS = 512
 
-# One code chooses among at most this many directions. More buckets take several codes per table.
+# Among how many directions one code chooses. More buckets take several codes per table.
+MIN_DIRECTIONS = 16
 MAX_DIRECTIONS = 256
 
 # Random pairs on which the chance of equal codes is measured.
 TRIAL_PAIRS = 8_192
 
 # Copies meet in every table. A vector carries its buckets in this many first tables, so that later ones skip them.
-CARRIED_TABLES = 8
+CARRIED_TABLES = 4
+
+# A signature holds each number of a unit vector as the nearest multiple of one over this.
+SIGNATURE_STEPS = 127
 
 
 @dataclass(frozen=True)
@@ -44,7 +54,7 @@ class HashTables:
     @classmethod
     def plan(cls, count: int, least: float, recall: float, seed: int) -> "HashTables":
         """Enough tables for a pair with cosine ``least`` to share a bucket with probability ``recall``."""
-        buckets = max(count / BUCKET_VECTORS, 1)
+        buckets = max(count / BUCKET_VECTORS, MIN_DIRECTIONS)
         codes = max(math.ceil(math.log(buckets, MAX_DIRECTIONS)), 1)
         directions = round(buckets ** (1 / codes))
 
@@ -68,24 +78,29 @@ class HashTables:
         return bucket // self.directions**self.codes
 
 
+def _coarse_vectors(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that the signatures stand for, and each one's share in the error of a dot product."""
+    steps = np.frombuffer(b"".join(side["signature"].to_pylist()), np.int8).reshape(len(side), -1).astype(np.float32)
+    return steps / SIGNATURE_STEPS, (np.abs(steps) + 0.5).sum(axis=1) / (2 * SIGNATURE_STEPS**2)
+
+
 def _new_pairs(left: pa.Table, right: pa.Table, hashes: HashTables, floor: float) -> pa.Table:
-    """A tile's pairs that reach ``floor``, except those known to have met in an earlier table."""
-    found = [pa.schema({"id": pa.int64(), "rid": pa.int64(), "r": pa.float64()}).empty_table()]
+    """A tile's pairs that may reach ``floor``, except those known to have met in an earlier table."""
+    found = [pa.schema({"id": pa.int64(), "rid": pa.int64()}).empty_table()]
     if not len(left) or not len(right):
         return found[0]
     ids, rids = as_numpy(left["id"]), as_numpy(right["id"])
-    ours, theirs = as_matrix(left["features"]), as_matrix(right["features"])
+    (ours, our_error), (theirs, their_error) = _coarse_vectors(left), _coarse_vectors(right)
     our_buckets, their_buckets = (list_values(side["cells"]).reshape(len(side), -1) for side in (left, right))
     earlier_tables = range(min(hashes.table_of(left["cell"][0].as_py()), CARRIED_TABLES))
     for slab in slabs(len(left), len(right), budget=1 << 17):
-        cosines = ours[slab] @ theirs.T
-        row, column = np.nonzero(cosines >= floor)
+        row, column = np.nonzero(ours[slab] @ theirs.T + their_error >= floor - our_error[slab, None])
         keep = ids[slab][row] < rids[column]
         for table in earlier_tables:
             row, column = row[keep], column[keep]
             keep = our_buckets[slab][row, table] != their_buckets[column, table]
         row, column = row[keep], column[keep]
-        found.append(pa.table({"id": ids[slab][row], "rid": rids[column], "r": cosines[row, column]}))
+        found.append(pa.table({"id": ids[slab][row], "rid": rids[column]}))
     return pa.concat_tables(found).combine_chunks()
 
 
@@ -95,16 +110,20 @@ def likely_pairs_above(vectors: DataFrame, least: float, recall: float, seed: in
     A pair right at ``least`` is found with probability ``recall``. Closer pairs are likelier, equal
     vectors are certain, and the same input and seed give the same rows.
     """
-    hashes = HashTables.plan(vectors.count(), least, recall, seed)
+    vectors, count = materialize_counted(vectors)
+    hashes = HashTables.plan(count, least, recall, seed)
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(features: pa.Array) -> pa.Array:
-        return as_list_array(hashes.buckets(as_matrix(features)))
+    @F.arrow_udf("cells ARRAY<BIGINT>, signature BINARY")
+    def summary(features: pa.Array) -> pa.Array:
+        matrix = as_matrix(features)
+        signatures = as_byte_strings(np.rint(matrix * SIGNATURE_STEPS).astype(np.int8), np.ones(len(matrix), int))
+        return pa.StructArray.from_arrays([as_list_array(hashes.buckets(matrix)), signatures], ["cells", "signature"])
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         return _new_pairs(left, right, hashes, least - RESOLUTION)
 
-    hashed = by_cell(vectors.withColumn("cells", buckets("features")))
+    hashed = by_cell(vectors.select("id", summary("features").alias("summary")).select("id", "summary.*"))
     hashed = hashed.withColumn("cells", F.slice("cells", 1, CARRIED_TABLES))
-    pairs = tile_cells(hashed, hashed).apply(compare, "id BIGINT, rid BIGINT, r DOUBLE")
-    return pairs.groupBy("id", "rid").agg(F.max(rounded("r")).alias("r")).where(F.col("r") >= least)
+    pairs = tile_cells(hashed, hashed).apply(compare, "id BIGINT, rid BIGINT").distinct()
+    pairs = spread_lookups(pairs, {"id": vectors.toDF("id", "ours"), "rid": vectors.toDF("rid", "theirs")})
+    return pairs.select("id", "rid", rounded(dot("ours", "theirs")).alias("r")).where(F.col("r") >= least)

@@ -129,6 +129,8 @@ class Matcher:
             r = compared
         order = np.lexsort((-compared, query))
         order = order[r[order] >= wanted.least]
+        if "floor" in queries.column_names:
+            order = order[r[order] >= as_numpy(queries["floor"])[query[order]]]
         if wanted.k:
             place_in_list = np.arange(len(order)) - np.searchsorted(query[order], query[order])
             order = order[place_in_list < wanted.k]

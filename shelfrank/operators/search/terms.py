@@ -54,15 +54,18 @@ def _as_vectors(postings: DataFrame, cells: Column, *carried: str) -> DataFrame:
 class TermIndex:
     """Both lookups return the queries and the candidates, each with the ``cells`` that it goes to."""
 
-    def __init__(self, candidates: DataFrame, count: int, numbers: int):
-        """Index ``count`` candidates that hold ``numbers`` weights in all."""
+    def __init__(self, candidates: DataFrame, count: int, numbers: int, rare_uses: int | None = None):
+        """Index ``count`` candidates that hold ``numbers`` weights in all.
+
+        With ``rare_uses`` given, what the first look finds does not depend on the size of a tile.
+        """
         self._candidates, self._count = candidates, count
         self._tile_rows = limits.SEARCH_TILE_ROWS.of(candidates)
-        self._rare_uses = min(math.ceil(RARE_TILE_SHARE * self._tile_rows), RARE_USES)
+        self._rare_uses = rare_uses or min(math.ceil(RARE_TILE_SHARE * self._tile_rows), RARE_USES)
         uses = _postings(candidates).groupBy("term").agg(F.count("*").alias("uses"))
         self._common = materialize(uses.where(F.col("uses") > self._rare_uses))
         # Terms are pooled for the first look, so that a cell is worth a task's attention.
-        self._pool = F.pmod(F.xxhash64("term"), F.lit(numbers // self._rare_uses + 1))
+        self._pool = F.pmod(F.xxhash64("term"), F.lit(numbers // (RARE_USES if rare_uses else self._rare_uses) + 1))
 
     def first_look(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each query meets all holders of its rare terms, and the heaviest holders of its main common ones."""

@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import combinations, product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.operators import neighbours
 from shelfrank.operators.ranking import flatten
-from shelfrank.operators.search.exact import Candidates, best_matches
+from shelfrank.operators.search.cells import even_tiles, triangle_tiles
+from shelfrank.operators.search.exact import Candidates, best_matches, links_above, pairs_above
 from shelfrank.operators.search.kernel import ANY_SCORE, POSITIVE, Wanted, match_table
 from shelfrank.operators.search.terms import WHOLE_INDEX
 from shelfrank.session import small_frame
@@ -54,7 +58,7 @@ def test_one_task_finds_what_scoring_every_pair_finds(seed, sizes, k, least, as_
     assert sorted(found) == best_entries(queries, candidates, k, least, barred)
 
 
-def test_an_indexed_search_can_list_negative_and_zero_scores(strained):
+def test_a_tiled_search_can_list_negative_and_zero_scores(strained):
     rng = np.random.default_rng(0)
     queries, candidates = tied_vectors(rng, 30, 3, lowest=-2), tied_vectors(rng, 150, 3, lowest=0)
     indexed = Candidates.of(strained.createDataFrame(dense_table(candidates)))
@@ -70,13 +74,29 @@ def test_long_words_count_towards_the_broadcast_limit(spark):
         assert Candidates.of(session.createDataFrame(vectors)).fit_broadcast == fits
 
 
-def test_the_cone_index_skips_most_cells_of_clustered_vectors(strained):
-    rng = np.random.default_rng(0)
-    clustered = directions(dict(enumerate(np.repeat(np.eye(20), 100, axis=0) + rng.normal(0, 0.02, (2000, 20)))))
-    candidates = Candidates.of(strained.createDataFrame(dense_table(clustered)))
-    queries, placed = candidates.index().remainder(candidates.vectors.withColumn("floor", F.lit(0.9)))
-    visits, members = (side.select(F.explode("cells").alias("cell")) for side in (queries, placed))
-    assert visits.join(members, "cell").count() < 0.25 * 2000**2
+def test_even_tiles_are_bounded_and_hold_each_pair_once(strained):
+    pairs = even_tiles(strained.range(60), 60, strained.range(300), 300).join(F.lit(True))
+    met = pairs.select("a.id", "b.id", "_left_strip", "_right_strip").collect()
+    assert sorted(row[:2] for row in met) == list(product(range(60), range(300)))
+    assert max(Counter(row[2:] for row in met).values()) < len(met) / 5
+
+
+def test_a_search_within_one_set_scores_half_the_pairs_and_reports_each_once(strained):
+    vectors = tied_vectors(np.random.default_rng(1), 200, 4, lowest=-2)
+    frame = strained.createDataFrame(dense_table(vectors))
+    assert triangle_tiles(frame, 200).join(F.lit(True)).count() < 0.6 * 200**2
+    close = [(a, b, r) for a, b in combinations(range(200), 2) if (r := vectors[a] @ vectors[b]) >= 4]
+    assert sorted(pairs_above(frame, 4.0).collect()) == close
+
+
+def test_a_third_of_nearly_equal_products_is_contracted_within_the_tiles(spark):
+    rng, session = np.random.default_rng(2), spark.newSession()
+    session.conf.set(limits.SEARCH_TILE_ROWS.setting, 2_400)
+    matrix = np.vstack([1 + rng.normal(0, 0.01, (300, 200)), rng.normal(size=(600, 200))])
+    frame = session.createDataFrame(dense_table(directions(dict(enumerate(matrix)))))
+    assert links_above(frame, 0.6).count() < 5 * 300
+    families = neighbours.families(frame.toDF("product_id", "features")).collect()
+    assert sorted(families) == [(key, 0, 300) if key < 300 else (key, key, 1) for key in range(900)]
 
 
 def test_the_term_index_does_not_pair_up_everyone_with_a_common_term(strained):
