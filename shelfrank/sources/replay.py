@@ -13,10 +13,19 @@ from shelfrank.sources.exports import LINE_END
 DELIVERIES = 3
 
 
+def _write_lines(lines: DataFrame, folder: str) -> None:
+    """Readers take U+FEFF at the start of a file for a byte-order mark, so a first line that has one gets a second."""
+    mark = "\N{BYTE ORDER MARK}"
+    placed = lines.select("raw_line", (F.monotonically_increasing_id() % 2**33).alias("place"))
+    needs_mark = (F.col("place") == 0) & F.col("raw_line").startswith(mark)
+    marked = placed.select(F.when(needs_mark, F.concat(F.lit(mark), "raw_line")).otherwise(F.col("raw_line")))
+    marked.write.option("maxRecordsPerFile", 0).text(folder, lineSep=LINE_END)
+
+
 def as_text_files(lines: DataFrame) -> str:
     """Write the ``raw_line`` column as text files and return their folder."""
     folder = scratch.new_folder(lines.sparkSession, "export")
-    lines.select("raw_line").write.text(folder, lineSep=LINE_END)
+    _write_lines(lines, folder)
     return folder
 
 
@@ -28,7 +37,12 @@ def as_deliveries(rows: DataFrame, deliveries: int = DELIVERIES, file_format: st
     """
     folder = scratch.new_folder(rows.sparkSession, "deliveries")
     delivery = F.floor(uniform_hash(0, F.monotonically_increasing_id()) * deliveries)
-    rows.withColumn("delivery", delivery).write.save(folder, format=file_format, partitionBy="delivery")
+    dealt = rows.withColumn("delivery", delivery)
+    if file_format == "text":
+        for number in range(deliveries):
+            _write_lines(dealt.where(F.col("delivery") == number), f"{folder}/delivery={number}")
+    else:
+        dealt.write.save(folder, format=file_format, partitionBy="delivery")
     return folder
 
 
