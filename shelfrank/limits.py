@@ -33,13 +33,16 @@ GIANT_USER_PRODUCTS = Limit("spark.shelfrank.giantUserProducts", 2_048)
 # The most vectors from either side that one search tile holds.
 SEARCH_TILE_ROWS = Limit("spark.shelfrank.searchTileRows", 32_768)
 
-# Search candidates are broadcast only within both of these; beyond them they are indexed.
+# Search candidates are broadcast only within both of these; beyond them they are tiled or indexed.
 BROADCAST_VECTORS = Limit("spark.shelfrank.broadcastVectors", 400_000)
 BROADCAST_BYTES = Limit("spark.shelfrank.broadcastBytes", 150_000_000)
 
 # The most bytes of vectors that one least-squares task is planned to receive.
 SOLVER_BLOCK_BYTES = Limit("spark.shelfrank.solverBlockBytes", 160_000_000)
 
+# The most bytes of vectors that models fitted side by side are planned to shuffle in one half-step.
+GRID_SHUFFLE_BYTES = Limit("spark.shelfrank.gridShuffleBytes", 4_000_000_000)
+
 # A stored list with more entries than this continues in further rows.
 LIST_PAGE_ENTRIES = Limit("spark.shelfrank.listPageEntries", 65_536)
 
