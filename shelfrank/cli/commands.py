@@ -17,12 +17,14 @@ from shelfrank.operators.tags import BUCKETS
 from shelfrank.operators.tuning import GRID_FACTORS, GRID_REGS
 from shelfrank.plans import (
     catalog,
+    catalog_lists,
     content,
     current_ratings,
     exchange,
     factors,
     ingest,
     item_cf,
+    purge,
     rebuild,
     sql,
     statistics,
@@ -78,6 +80,8 @@ OTHER_SYSTEM = (
     Option("options", "--options", "options of the data source", {}),
 )
 DELIVERY = Option("delivery", "--delivery", "Parquet files of the rating feed", opener=_parquet(schemas.RATING_FEED))
+CHANGES = Option("changes", "--delivery", "Parquet files of catalog edits", opener=_parquet(schemas.PRODUCT_CHANGES))
+RECALL = Option("recall", "--recall", "the share of the exact entries to find; less than 1 is cheaper", 1.0)
 TAG_BUCKETS = Option("buckets", "--buckets", "hash buckets for tag words", BUCKETS)
 LEAST_COSINE = Option("least", "--least-cosine", "the cosine from which products are similar", SIMILAR_COSINE)
 FACTORS = Option("factors", "--factors", "numbers per vector", AlsSettings.factors)
@@ -105,10 +109,19 @@ COMMANDS = {
         Option("rating_lines", "--ratings", "the rating export", opener=exports.read_lines),
     ),
     "audit": (ingest.audit, STORE),
-    "merge-catalog": (
-        catalog.merge_changes,
+    "merge-catalog": (catalog.merge_changes, STORE, CHANGES),
+    "merge-catalog-and-lists": (
+        catalog_lists.merge_changes,
         STORE,
-        Option("changes", "--delivery", "Parquet files of catalog edits", opener=_parquet(schemas.PRODUCT_CHANGES)),
+        CHANGES,
+        _length(PERSONAL),
+        Option("neighbours", "--neighbours", "entries per list of tag neighbours", NEIGHBOURS),
+        TAG_BUCKETS,
+    ),
+    "purge-users": (
+        purge.purge_users,
+        STORE,
+        Option("users", "--users", "Parquet files with a column user_id", opener=_parquet("user_id BIGINT")),
     ),
     "import-table": (
         exchange.import_table,
@@ -176,8 +189,8 @@ COMMANDS = {
         FACTORS,
     ),
     "fold-in": (factors.fold_in, STORE, DELIVERY),
-    "user-lists": (factors.refresh_user_lists, STORE, _length(PERSONAL)),
-    "similar-lists": (factors.refresh_similar_lists, STORE, LEAST_COSINE),
+    "user-lists": (factors.refresh_user_lists, STORE, _length(PERSONAL), RECALL),
+    "similar-lists": (factors.refresh_similar_lists, STORE, LEAST_COSINE, RECALL),
     "segments": (factors.refresh_segments, STORE, Option("k", "--segments", "how many", SEGMENTS), RANDOM_SEED),
     # Streams
     "follow-rating-files": (follow_rating_files, STORE, INBOX),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import catalog, statistics
 from shelfrank.operators.ranking import with_empty_lists
 from shelfrank.plans import tables
-from shelfrank.sources.store import Store
+from shelfrank.sources.store import Store, Update
 
 # True while the saved tag frequencies are those of the catalog as it stands.
 FREQUENCIES_CURRENT_NOTE = "tag_frequencies_current"
@@ -20,6 +20,13 @@ def read_catalog(store: Store) -> DataFrame:
     return catalog.with_changes(products, store.read(tables.CATALOG_EDITS))
 
 
+def add_changes(update: Update, changes: DataFrame) -> DataFrame:
+    """Add a delivery of edits to the catalog, and return the catalog as it will be published."""
+    update.append(tables.CATALOG_EDITS, catalog.winning_changes(changes))
+    update.note(FREQUENCIES_CURRENT_NOTE, False)
+    return catalog.with_changes(update.read(tables.PRODUCTS), update.read(tables.CATALOG_EDITS))
+
+
 def merge_changes(store: Store, changes: DataFrame) -> None:
     """Merge a delivery of edits and deletions, at a cost that depends on the delivery alone.
 
@@ -27,8 +34,7 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
     and more than once.
     """
     with store.update() as update:
-        update.append(tables.CATALOG_EDITS, catalog.winning_changes(changes))
-        update.note(FREQUENCIES_CURRENT_NOTE, False)
+        add_changes(update, changes)
 
 
 def export_documents(store: Store) -> None:

@@ -23,11 +23,17 @@ def sorted_by(*keys: str) -> Transform:
     return layout
 
 
-def summed_by(*keys: str) -> Transform:
-    """Appends are increments to all other columns."""
+def sorted_within_files(*keys: str) -> Transform:
+    """Let a lookup read one page of each file. For rows that are too costly to compute twice for ``sorted_by``."""
+    return lambda rows: rows.sortWithinPartitions(*keys)
+
+
+def summed_by(*keys: str, unless_zero: str | None = None) -> Transform:
+    """Appends are increments to all other columns. A row is gone once its column ``unless_zero`` adds up to 0."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.drop(PART, *keys).columns))
+        sums = rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.drop(PART, *keys).columns))
+        return sums.where(F.col(unless_zero) != 0) if unless_zero else sums
 
     return merge
 
@@ -65,20 +71,26 @@ def _lists(name: str, owner: str) -> Table:
 
 
 def _vectors(name: str, owner: str) -> Table:
-    return Table(name, f"{owner} BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>", upserted_by(owner))
+    schema = f"{owner} BIGINT, n_ratings BIGINT, features ARRAY<DOUBLE>"
+    return Table(name, schema, upserted_by(owner), sorted_within_files(owner))
 
 
 # Catalog and rating log
 
 PRODUCTS = Table("products", schemas.PRODUCTS, layout=sorted_by("product_id"))
-CATALOG_EDITS = Table("catalog_edits", schemas.PRODUCT_CHANGES, catalog.winning_changes)
+CATALOG_EDITS = Table(
+    "catalog_edits", schemas.PRODUCT_CHANGES, catalog.winning_changes, sorted_within_files("product_id")
+)
 RATINGS = Table("ratings", schemas.RATINGS, layout=sorted_by("user_id", "product_id"))
 RATINGS_BY_PRODUCT = Table("ratings_by_product", schemas.RATINGS, layout=sorted_by("product_id", "user_id"))
 CURRENT_RATINGS = Table(
     "current_ratings", f"{schemas.RATINGS}, origin STRING", decided_by(ratings.current_scores, "user_id", "product_id")
 )
-RECENT_RATINGS = Table("recent_ratings", f"{schemas.RATINGS}, event_id BIGINT, rank INT", ratings.recent_products)
+RECENT_RATINGS = Table(
+    "recent_ratings", f"{schemas.RATINGS}, event_id BIGINT, rank INT", ratings.recent_products, sorted_by("user_id")
+)
 QUARANTINE = Table("quarantine", f"export_name STRING, {schemas.EXPORT_LINES}, reason STRING")
+LATE_EVENTS = Table("late_events", f"stream STRING, {schemas.RATING_FEED}")
 PRODUCT_DOCUMENTS = Table(
     "product_documents",
     f"product_id BIGINT, product_name STRING, n_ratings BIGINT, avg_score DOUBLE, recs {RECS}",
@@ -111,14 +123,26 @@ TRENDING = Table(
 # Co-occurrence
 
 ITEM_CF_RECS = _lists("item_cf_recs", "product_id")
-CF_HISTORIES = Table("cf_histories", "user_id BIGINT, product_id BIGINT, n BIGINT", summed_by("user_id", "product_id"))
-CF_PAIRS = Table("cf_pairs", "product1 BIGINT, product2 BIGINT, co_count BIGINT", summed_by("product1", "product2"))
-CF_TOTALS = Table("cf_totals", "product_id BIGINT, n BIGINT", summed_by("product_id"))
+CF_HISTORIES = Table(
+    "cf_histories",
+    "user_id BIGINT, product_id BIGINT, n BIGINT",
+    summed_by("user_id", "product_id"),
+    sorted_by("user_id", "product_id"),
+)
+# Each pair is stored under both of its products, so that a product's pairs lie together.
+CF_PAIRS = Table(
+    "cf_pairs",
+    "product_id BIGINT, rid BIGINT, co_count BIGINT",
+    summed_by("product_id", "rid", unless_zero="co_count"),
+    sorted_by("product_id", "rid"),
+)
+CF_TOTALS = Table("cf_totals", "product_id BIGINT, n BIGINT", summed_by("product_id", unless_zero="n"))
 CF_EVENTS = Table("cf_events", "event_id BIGINT")
 MOMENTS = Table(
     "moments",
     "user_id BIGINT, slot BIGINT, product_id BIGINT, rated_at BIGINT, n BIGINT",
     summed_by("user_id", "slot", "product_id", "rated_at"),
+    sorted_by("slot", "user_id"),
 )
 CLOSE_PAIRS = Table(
     "close_pairs", "product1 BIGINT, product2 BIGINT, co_count BIGINT, last_rated_at BIGINT", _merge_close_pairs
@@ -143,8 +167,14 @@ IMPLICIT_PRODUCTS = _vectors("implicit_products", "product_id")
 USER_RECS = _lists("user_recs", "user_id")
 IMPLICIT_RECS = _lists("implicit_recs", "user_id")
 LIVE_USER_RECS = _lists("live_user_recs", "user_id")
-FACTOR_RECS = Table("factor_recs", f"product_id BIGINT, first_rank INT, recs {RECS}")
-LEARNED_USERS = Table("learned_users", "user_id BIGINT")
+FACTOR_RECS = Table(
+    "factor_recs",
+    f"product_id BIGINT, first_rank INT, recs {RECS}",
+    upserted_by("product_id", "first_rank"),
+    sorted_within_files("product_id"),
+)
+LISTABLE_PRODUCTS = Table("listable_products", "product_id BIGINT")
+LEARNED_USERS = Table("learned_users", "user_id BIGINT", layout=sorted_within_files("user_id"))
 TUNING_GRID = Table("tuning_grid", tuning.GRID_SCHEMA)
 SEGMENT_MEANS = Table("segment_means", "segment INT, n_users BIGINT, features ARRAY<DOUBLE>")
 USER_SEGMENTS = Table("user_segments", "user_id BIGINT, segment INT, distance DOUBLE")

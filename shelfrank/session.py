@@ -19,22 +19,18 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# These give way to whatever the cluster or the caller has set. Stream state can outgrow the heap.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the settings that neither the cluster nor the caller has set."""
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def start_session(name: str = "shelfrank", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and resources come from ``spark-submit``."""
     spark = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for setting, value in SQL_DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    set_defaults(spark, {"spark.sql.session.timeZone": "UTC"})
     return spark
 
 

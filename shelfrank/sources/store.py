@@ -28,6 +28,12 @@ PART = "_part"
 # A table that has reached this many parts is compacted at its next append.
 MAX_PARTS = 16
 
+# After this many appends, compaction takes in the first part too, which is usually by far the largest.
+APPENDS_PER_FULL_COMPACTION = 64
+
+# A lookup hands up to this many values to the file reader. More would touch nearly every page anyway.
+PUSHED_KEYS = 500
+
 _commit_lock = threading.RLock()
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -99,7 +105,10 @@ class Store:
         return _scan(self.spark, table, self.folders(table))
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``. Only these are merged, not the whole table."""
+        """The rows that agree with a row of ``keys``. Only these are merged, not the whole table.
+
+        If the table is sorted by the first column of ``keys``, a few keys read only a small part of it.
+        """
         return _scan(self.spark, table, self.folders(table), keys)
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -188,6 +197,10 @@ class Update:
         """The table as it will be published."""
         return _scan(self.store.spark, table, _paths(self.store.root, self._parts(table)))
 
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """``Store.lookup`` in the table as it will be published."""
+        return _scan(self.store.spark, table, _paths(self.store.root, self._parts(table)), keys)
+
     def note(self, name: str, value: Any) -> None:
         """Publish a small JSON value together with the tables."""
         self.notes[name] = value
@@ -196,10 +209,12 @@ class Update:
         return self.tables.get(table.name, self._before.get(table.name, []))
 
     def _compact(self, table: Table) -> None:
-        """Rewrite the newest parts as one, sparing the first part and any that outweighs all after it."""
+        """Rewrite the newest parts as one, sparing any that outweighs all after it, and mostly the first."""
         parts = self._parts(table)
         writes = [part.get("writes", 1) for part in parts]
         start = next((at for at in range(1, len(parts)) if writes[at] <= sum(writes[at + 1 :])), len(parts) - 2)
+        if sum(writes[1:]) >= APPENDS_PER_FULL_COMPACTION:
+            start = 0
         merged = _scan(self.store.spark, table, _paths(self.store.root, parts[start:]))
         self._write(table, merged, after=parts[:start], writes=sum(writes[start:]))
 
@@ -216,14 +231,24 @@ def _paths(root: str, parts: list[dict]) -> list[str]:
     return [part.get("attached") or f"{root}/{part['folder']}" for part in parts]
 
 
+def _pushed_filter(keys: DataFrame) -> str:
+    """A condition on the first, integer key column that the file reader can test against its statistics."""
+    leading = keys.columns[0]
+    values = [int(row[0]) for row in keys.select(leading).dropna().distinct().orderBy(leading).take(PUSHED_KEYS + 1)]
+    if len(values) > PUSHED_KEYS:
+        return f"{leading} >= {values[0]}"
+    return f"{leading} IN ({', '.join(map(str, values))})" if values else "false"
+
+
 def _scan(spark: SparkSession, table: Table, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
     """The merged rows in ``folders``, optionally only those that agree with a row of ``keys``."""
     if not folders:
         return small_frame(spark, [], table.schema)
     reader = spark.read.format(table.file_format).schema(table.schema)
+    pushed = None if keys is None else _pushed_filter(keys)
 
     def narrowed(rows: DataFrame) -> DataFrame:
-        return rows if keys is None else only_keys(rows, keys.distinct())
+        return rows if keys is None else only_keys(rows.where(pushed), keys.distinct())
 
     if table.merge is None or len(folders) == 1:
         return narrowed(reader.load(folders))

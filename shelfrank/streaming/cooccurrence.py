@@ -8,7 +8,7 @@ from shelfrank.plans import tables
 from shelfrank.scratch import materialize
 from shelfrank.session import concurrently
 from shelfrank.sources.store import Store, Update
-from shelfrank.streaming.runner import Inbox, follow
+from shelfrank.streaming.runner import Inbox, follow_events
 
 # Two ratings of a user match if they are at most this many seconds apart.
 GAP_SECONDS = 3_600
@@ -23,11 +23,11 @@ def follow_close_pairs(store: Store, inbox: Inbox) -> StreamingQuery:
 
     def count(update: Update, events: DataFrame) -> None:
         arrived = moments(events, GAP_SECONDS)
-        nearby = store.lookup(tables.MOMENTS, in_adjoining_slots(arrived).select("user_id", "slot"))
+        nearby = store.lookup(tables.MOMENTS, in_adjoining_slots(arrived).select("slot", "user_id"))
         new, old = concurrently(
             store.spark, lambda: update.append(tables.MOMENTS, arrived), lambda: materialize(nearby)
         )
         update.append(tables.CLOSE_PAIRS, added_close_pairs(new, old, GAP_SECONDS))
 
     store.declare(tables.MOMENTS, tables.CLOSE_PAIRS)
-    return follow(store, "close_pairs", inbox, inbox.rating_events(store.spark), count)
+    return follow_events(store, "close_pairs", inbox, count)

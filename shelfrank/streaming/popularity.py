@@ -9,7 +9,7 @@ from shelfrank.operators.statistics import PERIOD_PRODUCTS, most_rated
 from shelfrank.plans import tables
 from shelfrank.plans.statistics import add_events
 from shelfrank.sources.store import Store, Update
-from shelfrank.streaming.runner import Inbox, follow
+from shelfrank.streaming.runner import Inbox, follow, follow_events
 
 
 def follow_statistics(store: Store, inbox: Inbox) -> StreamingQuery:
@@ -29,8 +29,11 @@ def follow_trending(
     Counts only grow, so a window's new list comes from its old list and the counts that the batch
     changed.
     """
-    windowed = inbox.rating_events(store.spark).groupBy(F.window("received_at", length, every), "product_id").count()
-    counts = windowed.select(F.unix_seconds("window.start"), "product_id", "count")
+
+    def count(events: DataFrame) -> DataFrame:
+        windows = events.groupBy(F.window("received_at", length, every), "product_id")
+        counts = windows.agg(F.count("*").alias("n_ratings"))
+        return counts.select(F.unix_seconds("window.start").alias("window_start"), "product_id", "n_ratings")
 
     def rerank(update: Update, changed: DataFrame) -> None:
         listed = _entries(store.lookup(tables.TRENDING, changed.select("window_start"))).drop("rank")
@@ -39,7 +42,7 @@ def follow_trending(
         update.append(tables.TRENDING, most_rated(newest, "window_start", k).groupBy("window_start").agg(top))
 
     store.declare(tables.TRENDING)
-    return follow(store, "trending", inbox, counts.toDF("window_start", "product_id", "n_ratings"), rerank)
+    return follow_events(store, "trending", inbox, rerank, count)
 
 
 def _entries(lists: DataFrame) -> DataFrame:

@@ -7,15 +7,28 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfrank import files, schemas, scratch
+from shelfrank.plans import tables
+from shelfrank.session import set_defaults
 from shelfrank.sources import exports, replay
-from shelfrank.sources.store import Store, Update
+from shelfrank.sources.store import Store, Transform, Update
 
 # By default Spark ignores a file that is a week older than the newest, which would drop late ones.
 MAX_FILE_AGE = "36500d"
 
+# Stream state can outgrow the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+Apply = Callable[[Update, DataFrame], None]
+
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out a flood of one event before the shuffle, which streaming deduplication does not do itself."""
@@ -32,6 +45,7 @@ class Inbox:
     that are there, and the next start goes on with those that have come since.
 
     A ``horizon`` such as '30 days' promises that no event comes later than that after its receipt.
+    An event that breaks the promise may go uncounted, and is kept in the table ``late_events``.
     """
 
     path: str
@@ -54,26 +68,13 @@ class Inbox:
         """The rows of arriving Parquet files."""
         return self._reader(spark).schema(schema).parquet(self.path)
 
-    def rating_events(self, spark: SparkSession) -> DataFrame:
-        """The rating feed with each event once.
-
-        Spark's state store remembers the ids, partitioned by id. Without a ``horizon`` an event may be
-        redelivered after any delay, so none of them can be forgotten.
-        """
-        feed = self.records(spark, schemas.RATING_FEED).mapInArrow(_without_nearby_copies, schemas.RATING_FEED)
-        if self.horizon is None:
-            return feed.dropDuplicates(["event_id"])
-        return feed.withWatermark("received_at", self.horizon).dropDuplicates(["event_id", "received_at"])
-
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(
             maxFilesPerTrigger=self.files_per_batch, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True
         )
 
 
-def follow(
-    store: Store, name: str, inbox: Inbox, stream: DataFrame, apply: Callable[[Update, DataFrame], None]
-) -> StreamingQuery:
+def follow(store: Store, name: str, inbox: Inbox, stream: DataFrame, apply: Apply) -> StreamingQuery:
     """Start applying the batches of ``stream``, which reads ``inbox``, to the store.
 
     A batch's number is committed together with its writes. If Spark repeats the batch after a stop,
@@ -93,6 +94,41 @@ def follow(
                     apply(update, rows)
                     update.note(last_batch_note, number)
 
+    set_defaults(store.spark, STATE_DEFAULTS)
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.root}/_streams/{name}")
+
+
+def _record_late_events(update: Update, name: str, arrivals: DataFrame, horizon: str) -> None:
+    """Keep the arrivals that lie a whole horizon behind the newest event of the earlier batches."""
+    note = f"watermark_of_{name}"
+    watermark = F.lit(update.store.note(note)).cast("bigint")
+    is_late = F.unix_micros("received_at") <= watermark
+    reached = F.unix_micros(F.max("received_at") - F.expr(f"INTERVAL '{horizon}'"))
+    any_late, advanced = arrivals.agg(F.bool_or(is_late), F.greatest(reached, watermark)).first()
+    if any_late:
+        update.append(tables.LATE_EVENTS, arrivals.where(is_late).distinct().withColumn("stream", F.lit(name)))
+    update.note(note, advanced)
+
+
+def follow_events(
+    store: Store, name: str, inbox: Inbox, apply: Apply, prepare: Transform = lambda events: events
+) -> StreamingQuery:
+    """``follow`` the rating feed with each event once, and with the streaming steps of ``prepare`` after that.
+
+    Spark's state store remembers the ids, partitioned by id. Without a ``horizon`` an event may be
+    redelivered after any delay, so none of them can be forgotten.
+    """
+    feed = inbox.records(store.spark, schemas.RATING_FEED).mapInArrow(_without_nearby_copies, schemas.RATING_FEED)
+    if inbox.horizon is None:
+        return follow(store, name, inbox, prepare(feed.dropDuplicates(["event_id"])), apply)
+
+    def apply_and_record(update: Update, rows: DataFrame) -> None:
+        apply(update, rows.where(F.isnull("arrival")).drop("arrival"))
+        _record_late_events(update, name, rows.where(F.isnotnull("arrival")).select("arrival.*"), inbox.horizon)
+
+    # Spark drops late rows without showing them, so every arrival also goes past the stateful steps.
+    timely = prepare(feed.withWatermark("received_at", inbox.horizon).dropDuplicates(["event_id", "received_at"]))
+    both = timely.unionByName(feed.select(F.struct("*").alias("arrival")), allowMissingColumns=True)
+    return follow(store, name, inbox, both, apply_and_record)

@@ -16,6 +16,8 @@ from shelfrank.plans.factors import read_vectors
 from shelfrank.sources.store import Store, Update
 from shelfrank.streaming.runner import Inbox, follow
 
+LISTABLE_NOTE = "listable_products_of"
+
 
 def _upsert_histories(update: Update, events: DataFrame) -> DataFrame:
     """Store and return the histories of the batch's users. Seeing an event again changes nothing."""
@@ -29,14 +31,19 @@ def follow_recent_ratings(store: Store, inbox: Inbox) -> StreamingQuery:
     return follow(store, "recent_ratings", inbox, inbox.records(store.spark, schemas.RATING_FEED), _upsert_histories)
 
 
-def _eligible_products(store: Store, k: int) -> DataFrame:
-    """The catalog products that can reach a list.
+def _eligible_products(update: Update, k: int) -> DataFrame:
+    """The catalog products that can reach a list, worked out once for each version of catalog and model.
 
     Products with equal vectors tie for every user, so their lowest ids fill any list, even for a
     user whose own sources are among them.
     """
-    listed = only_listed(read_vectors(store, tables.PRODUCT_VECTORS), read_catalog(store))
-    return first_copies(listed, "product_id", k + RECENT_PRODUCTS)
+    store, sources = update.store, (tables.PRODUCTS, tables.CATALOG_EDITS, tables.PRODUCT_VECTORS)
+    version = [k, *(store.folders(table) for table in sources if store.has(table))]
+    if store.note(LISTABLE_NOTE) != version:
+        listed = only_listed(read_vectors(store, tables.PRODUCT_VECTORS), read_catalog(store))
+        update.replace(tables.LISTABLE_PRODUCTS, first_copies(listed, "product_id", k + RECENT_PRODUCTS))
+        update.note(LISTABLE_NOTE, version)
+    return update.read(tables.LISTABLE_PRODUCTS)
 
 
 def follow_user_recs(store: Store, inbox: Inbox, k: int = PERSONAL) -> StreamingQuery:
@@ -47,7 +54,7 @@ def follow_user_recs(store: Store, inbox: Inbox, k: int = PERSONAL) -> Streaming
         sources = histories.select("user_id", "product_id", F.col("score").alias("weight"))
         sources = sources.repartition(limits.task_count(sources), "user_id")
         similar = flatten(store.lookup(tables.FACTOR_RECS, histories.select("product_id")), "product_id")
-        entries = from_neighbours(sources, only_listed(similar, _eligible_products(store, k), "rid"), k)
+        entries = from_neighbours(sources, only_listed(similar, _eligible_products(update, k), "rid"), k)
         update.append(tables.LIVE_USER_RECS, with_empty_lists(nest(entries, "user_id"), user_ids(histories)))
 
     store.declare(tables.RECENT_RATINGS, tables.LIVE_USER_RECS)

@@ -74,6 +74,17 @@ def test_appends_merge_alike_before_and_after_compaction(spark, store, monkeypat
     assert content(store.lookup(SUMS, small_frame(spark, [(1,), (1,), (5,)], "key BIGINT"))) == [(1, 12)]
 
 
+def test_the_first_part_is_compacted_too_after_many_appends(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    monkeypatch.setattr(store_module, "APPENDS_PER_FULL_COMPACTION", 3)
+    store.replace(LATEST, small_frame(spark, [(0, 0), (1, 0)], SCHEMA))
+    (first,) = store.folders(LATEST)
+    for step in range(4):
+        with store.update() as update:
+            update.append(LATEST, small_frame(spark, [(1, step)], SCHEMA))
+    assert first not in store.folders(LATEST) and content(store.read(LATEST)) == [(0, 0), (1, 3)]
+
+
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "commit.json")
     files.publish_text(spark, path, "first")
@@ -109,3 +120,11 @@ def test_tidying_removes_only_what_was_written_within_the_block(spark):
     with scratch.tidy():
         within = [first_file(), *concurrently(spark, first_file)]
     assert earlier.exists() and not any(path.exists() for path in within)
+
+
+def test_tidying_removes_checkpoints_too(spark):
+    with scratch.tidy():
+        scratch.checkpoint(spark.range(1))
+        shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+        newest = max(shared.glob("rdd-*"), key=lambda path: int(path.name.removeprefix("rdd-")))
+    assert not newest.exists()

@@ -7,9 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfrank import files, schemas
+from shelfrank import limits, schemas
 from shelfrank.operators.ranking import flatten
-from shelfrank.plans import catalog, content, current_ratings, factors, item_cf, statistics, tables
+from shelfrank.plans import (
+    catalog,
+    catalog_lists,
+    content,
+    current_ratings,
+    factors,
+    item_cf,
+    purge,
+    statistics,
+    tables,
+    tuning,
+)
 from shelfrank.queries import co_rating, live, loading, popularity
 from shelfrank.queries.workspace import store_over
 from shelfrank.session import small_frame
@@ -23,24 +34,11 @@ from shelfrank.streaming.runner import Inbox
 from shelfrank.streaming.users import follow_user_recs
 from tests import brute_force, made_up_shop
 from tests.comparison import assert_same_rows, run_sql
+from tests.stops import run_with_a_stop, stop_at_commit
 
 NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 
 
-def stop_at_commit(monkeypatch, number, published):
-    """Make the given commit from now fail, just before or just after it is published."""
-    publish, calls = files.publish_text, []
-
-    def failing_publish(*arguments):
-        calls.append(arguments)
-        if len(calls) != number or published:
-            publish(*arguments)
-        if len(calls) == number:
-            raise InterruptedError
-
-    monkeypatch.setattr(files, "publish_text", failing_publish)
-
-
 def deliver_badly(merge, store, rows, monkeypatch):
     """Two deliveries: the second one first and again at the end, and the first with a stop before its commit."""
     first, second = replay.each_delivery(rows, 2)
@@ -82,6 +80,49 @@ def test_co_occurrence_deliveries(spark, odd_dir, monkeypatch):
     assert_same_rows(flatten(store.read(tables.ITEM_CF_RECS), "product_id"), expected)
 
 
+def test_purge_requests(spark, store, monkeypatch):
+    rows = [(1, 10, 4.0), (1, 20, 2.0), (1, 30, 3.0), (8, 30, 1e300), (8, 40, 1.0), (9, 30, 5.0), (9, 50, 5.0)]
+    rows += [(2, 50, None)]
+    store.replace(tables.RATINGS, small_frame(spark, [(*row, 0) for row in rows], schemas.RATINGS))
+    statistics.refresh(store)
+    item_cf.refresh_with_counts(store, k=2)
+    deliver_badly(purge.purge_users, store, spark.range(8, 30).toDF("user_id"), monkeypatch)
+
+    lists = {row.product_id: list(map(tuple, row.recs)) for row in store.read(tables.ITEM_CF_RECS).collect()}
+    assert lists == {10: [(20, 1.0), (30, 1.0)], 20: [(10, 1.0), (30, 1.0)], 30: [(10, 1.0), (20, 1.0)], 50: []}
+    figures = statistics.read_popularity(store).select("product_id", "total_count", "avg_score")
+    assert sorted(figures.collect()) == [(10, 1, 4.0), (20, 1, 2.0), (30, 1, 3.0), (50, 1, None)]
+    assert {row.user_id for row in store.read(tables.CF_HISTORIES).collect()} == {1, 2}
+
+
+def test_a_stopped_or_repeated_catalog_delivery_leaves_catalog_and_lists_in_step(spark, odd_dir, monkeypatch):
+    store = store_over(spark, odd_dir, tables.RATINGS, tables.PRODUCTS, tables.USER_VECTORS, tables.PRODUCT_VECTORS)
+    factors.refresh_user_lists(store)
+    changes = read_input(spark, odd_dir, "product_changes")
+    stop_at_commit(monkeypatch, 1, published=True)
+    with pytest.raises(InterruptedError):
+        catalog_lists.merge_changes(store, changes)
+    offered = flatten(store.read(tables.USER_RECS).union(store.read(tables.CONTENT_RECS)), "user_id")
+    assert offered.select("rid").subtract(catalog.read_catalog(store).select("product_id")).isEmpty()
+    catalog_lists.merge_changes(store, changes)
+    assert pq.read_table(store.folders(tables.USER_RECS)[-1]).num_rows == 0
+
+
+def test_a_grid_fitted_in_groups_resumes_and_gives_the_rows_of_a_single_group(spark, odd_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(limits.GRID_SHUFFLE_BYTES.setting, 1)
+    together, grouped = (store_over(each, odd_dir, tables.RATINGS) for each in (spark, session))
+    grid = {"factor_counts": [2, 3], "regs": [0.1], "iterations": 1}
+    tuning.tune(together, **grid)
+    stop_at_commit(monkeypatch, 1, published=True)
+    with pytest.raises(InterruptedError):
+        tuning.tune(grouped, **grid)
+    assert len(grouped.note(tuning.PROGRESS_NOTE)["errors"]["rmses"]) == 1
+    tuning.tune(grouped, **grid)
+    found, expected = (sorted(store.read(tables.TUNING_GRID).collect()) for store in (grouped, together))
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), rel=1e-5) for row in expected]
+
+
 def test_a_list_changes_when_only_its_neighbour_is_rated_and_others_are_not_rewritten(spark, store):
     pairs = [(1, 10), (1, 20), (1, 30), (2, 40), (2, 50)]
     store.replace(tables.RATINGS, small_frame(spark, [(*pair, 5.0, 0) for pair in pairs], schemas.RATINGS))
@@ -93,13 +134,6 @@ def test_a_list_changes_when_only_its_neighbour_is_rated_and_others_are_not_rewr
     assert sorted(rewritten["product_id"].to_pylist()) == [10, 20]
 
 
-def run_with_a_stop(job, store, inbox, monkeypatch, published):
-    stop_at_commit(monkeypatch, 3, published)
-    with pytest.raises(StreamingQueryException):
-        job(store, inbox).awaitTermination()
-    job(store, inbox).awaitTermination()
-
-
 @pytest.mark.parametrize("published", [False, True])
 def test_a_stopped_stream_counts_each_event_once(spark, store, odd_dir, monkeypatch, published):
     inbox = Inbox.replaying(read_input(spark, odd_dir, "rating_feed"))
@@ -163,6 +197,14 @@ def test_a_horizon_frees_the_state_of_old_events_and_still_drops_copies(store, i
     assert any("rocksdb" in metric for metric in stream.lastProgress.stateOperators[0].customMetrics)
 
 
+def test_an_event_beyond_the_horizon_is_kept_aside(store, inbox):
+    timely, overdue = (2, 7, 2, 4.0, 0, NOON + timedelta(days=30)), (1, 7, 1, 4.0, 0, NOON)
+    for number, event in enumerate((timely, overdue)):
+        pq.write_table(made_up_shop.as_arrow([event], schemas.RATING_FEED), inbox / f"{number}.parquet")
+        follow_trending(store, Inbox(str(inbox), horizon="2 days")).awaitTermination()
+    assert store.read(tables.LATE_EVENTS).select("stream", "event_id").collect() == [("trending", 1)]
+
+
 def test_a_live_list_empties_once_its_user_has_rated_all_of_it(spark, tmp_path, inbox):
     shop = {
         "products": [(key, None, None, None, None) for key in (1, 2)],
