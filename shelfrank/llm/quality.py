@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import uniform_hash
 from shelfrank.llm.columns import text_function, with_fields
 from shelfrank.llm.isolation_forest import IsolationForest
 from shelfrank.llm.words import WHITESPACE, Words, byte_mask, covered, mix, run_heads, window_hashes
 from shelfrank.operators.arrays import as_matrix, as_numpy, list_rows
+from shelfrank.scratch import materialize_measured
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -108,6 +110,13 @@ def _anomaly(forest: IsolationForest, prior: np.ndarray) -> Column:
     return F.arrow_udf(score, "double").asNondeterministic()(F.array(*STATISTICS))
 
 
+def _sample(rows: DataFrame, total: int, size: int, seed: int) -> np.ndarray:
+    """The ``STATISTICS`` of at most ``size`` of the ``total`` rows. Only about twice as many are sorted."""
+    draw = uniform_hash(seed, "doc_id")
+    drawn = rows.where(draw * total < 2 * size).orderBy(draw, *STATISTICS).limit(size)
+    return np.column_stack([as_numpy(column) for column in drawn.select(*STATISTICS).toArrow().columns])
+
+
 def _best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
     """The cut with the fewest wrong verdicts, halfway between two ascending ``scores``. A tie keeps more."""
     gains = np.append(np.cumsum((bad - good)[::-1])[::-1], 0)
@@ -133,8 +142,8 @@ class QualityModel:
         """
         verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
         labelled = measured.where(~F.col("base_failed")).select("doc_id", *STATISTICS).join(verdicts, "doc_id")
-        good = labelled.where(F.col("quality") == 1).orderBy(F.xxhash64("doc_id", F.lit(seed)), *STATISTICS)
-        sample = np.column_stack([*map(as_numpy, good.limit(sample_rows).select(*STATISTICS).toArrow().columns)])
+        labelled, (n_good,) = materialize_measured(labelled, F.sum("quality"))
+        sample = _sample(labelled.where(F.col("quality") == 1), n_good or 0, sample_rows, seed)
         prior = PRIOR_WORDS * sample.sum(axis=0) / max(sample[:, STATISTICS.index("n_words")].sum(), 1)
         forest = IsolationForest.fit(_ratios(sample, prior), seed=seed)
         if len(sample) < 2:
