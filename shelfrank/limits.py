@@ -1,6 +1,6 @@
 """Sizes at which the operators change strategy. Each can be set like any Spark setting.
 
-A limit decides how work is spread over tasks. It never changes the result of an exact operator.
+A limit decides how work is spread over tasks. It never changes a result.
 """
 
 import math
