@@ -16,9 +16,9 @@ from shelfrank.llm.words import NOT_ALPHANUMERIC, SPANS, Words, covered, ranges,
 from shelfrank.operators.arrays import as_lists, as_numpy, list_rows
 from shelfrank.scratch import materialize
 
-# The most benchmark text in one broadcast, whose index is about six times as large. A larger
+# The most benchmark text in one broadcast, whose index is about ten times as large. A larger
 # benchmark is split into blocks of this size, and the documents are scanned once for each.
-BLOCK_BYTES = limits.Limit("spark.shelfrank.benchmarkBlockBytes", 24_000_000)
+BLOCK_BYTES = limits.Limit("spark.shelfrank.benchmarkBlockBytes", 8_000_000)
 
 _FOUND = f"n_words BIGINT, n_hit BIGINT, hit_spans {SPANS}, item_ids ARRAY<STRING>"
 _ITEM_OVERHEAD_BYTES = 32

@@ -31,15 +31,15 @@ def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
-def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in an order that the keys' hashes shuffle.
+def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id", row_id: str = "doc_id") -> DataFrame:
+    """Add each row's ``shard``, by its ``key``, and its ``slot`` there, gapless from 0 in the hash order of ``row_id``.
 
-    Rows that share a key, or have none, get neighbouring slots of one shard, in no particular order.
-    A shard is numbered in many segments at once, so it may be of any size.
+    A shard is numbered in many segments at once, so it may be of any size, and so may a key such as the
+    source. Rows of a shard that share an id, or have none, get neighbouring slots in no particular order.
     """
-    order = [F.xxhash64(key), key]
+    order = [F.xxhash64(row_id), row_id]
     placed = rows.withColumn("shard", shard_of(key, weights))
-    return with_total_before(placed, "slot", F.lit(1), ["shard"], hash_segment(rows, key), order)
+    return with_total_before(placed, "slot", F.lit(1), ["shard"], hash_segment(rows, row_id), order)
 
 
 def moved_rows(rows: DataFrame, new_weights: Sequence[float], key: str = "doc_id") -> DataFrame:

@@ -139,8 +139,10 @@ class Words:
 
     def phrases(self, starts: np.ndarray, widths: np.ndarray) -> pa.Array:
         """The windows themselves, as bytes with one space between words."""
-        buffers = [None, pa.py_buffer(np.append(self.edges, len(self.data))), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self.edges), buffers)
+        if not len(starts):
+            return pa.array([], pa.large_binary())
+        buffers = [None, pa.py_buffer(self.edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self.edges) - 1, buffers)
         windows = as_lists(words_and_gaps.take(2 * ranges(starts, widths)), widths)
         return pc.binary_join(windows, pa.scalar(b" ", pa.large_binary()))
 

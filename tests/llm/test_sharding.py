@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
 from shelfrank.llm.inputs import read_corpus
@@ -44,6 +45,13 @@ def test_every_row_is_written_once_with_a_gapless_slot(strained, tmp_path, rows)
     assert all(map(has_extras, found))
 
 
+def test_a_hot_key_stays_in_one_shard_and_is_numbered_by_several_tasks(strained):
+    rows = strained.range(900).toDF("doc_id").withColumn("source", F.lit("hot"))
+    found = assign_shards(rows, [1, 1], key="source").withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.shard for row in found}) == 1 < len({row.task for row in found})
+    assert_gapless(found)
+
+
 def test_places_do_not_depend_on_the_number_of_partitions(spark):
     def places(partitions):
         session = spark.newSession()
