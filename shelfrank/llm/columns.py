@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shelfrank.llm.words import SLAB_BYTES, text_slabs
+from shelfrank.llm.words import text_slabs
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -26,13 +26,13 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return frame.withColumns({field: F.col(name)[field] for field in frame.schema[name].dataType.names}).drop(name)
 
 
-def text_function(kernel: Callable[..., Mapping], fields: str, slab_bytes: int = SLAB_BYTES) -> Callable[..., Column]:
+def text_function(kernel: Callable[..., Mapping], fields: str) -> Callable[..., Column]:
     """An Arrow UDF from a text and further columns to a struct of ``fields``. ``kernel`` gets them slab by slab."""
     declared = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(declared)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        slabs = (kernel(*slab) for slab in text_slabs(*columns, size=slab_bytes))
+        slabs = (kernel(*slab) for slab in text_slabs(*columns))
         records = [pa.record_batch({field.name: made[field.name] for field in arrow_type}) for made in slabs]
         structs = [batch.to_struct_array().cast(arrow_type) for batch in records]
         return pa.chunked_array(structs, arrow_type).combine_chunks()

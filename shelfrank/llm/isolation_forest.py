@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from shelfrank.operators.arrays import slabs
+
 
 def _expected_depth(rows: int) -> float:
     """The mean number of random splits that isolate one of so many rows."""
@@ -54,13 +56,18 @@ class IsolationForest:
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1: about a half for an ordinary row, and the higher the shorter its mean path."""
-        lengths = np.zeros(len(rows))
-        flat, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        for feature, cut, low, high, steps in zip(self.feature, self.cut, self.low, self.high, self.steps):
-            node, still_on_path = np.ones(len(rows), int), np.ones(len(rows))
-            for _ in range(len(steps).bit_length() - 1):
-                lengths += still_on_path * steps[node]
-                values, least, most = flat[row_starts + feature[node]], low[node], high[node]
-                still_on_path *= (most - least) / (np.maximum(most, values) - np.minimum(least, values))
-                node = 2 * node + (values > cut[node])
-        return 2 ** -(lengths / len(self.steps) / max(_expected_depth(self.tree_rows), 1))
+        lengths = [self._mean_path_lengths(rows[some]) for some in slabs(len(rows), len(self.steps), 1 << 14)]
+        return 2 ** -(np.concatenate(lengths) / max(_expected_depth(self.tree_rows), 1))
+
+    def _mean_path_lengths(self, rows: np.ndarray) -> np.ndarray:
+        """Walk some rows down all trees at once."""
+        trees, nodes = self.steps.shape
+        node, still_on_path, lengths = np.ones((len(rows), trees), int), 1.0, 0.0
+        for _ in range(nodes.bit_length() - 1):
+            at = node + np.arange(trees) * nodes
+            values = np.take_along_axis(rows, self.feature.take(at), axis=1)
+            low, high = self.low.take(at), self.high.take(at)
+            lengths += still_on_path * self.steps.take(at)
+            still_on_path *= (high - low) / (np.maximum(high, values) - np.minimum(low, values))
+            node = 2 * node + (values > self.cut.take(at))
+        return lengths.mean(axis=1)

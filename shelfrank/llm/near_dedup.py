@@ -106,7 +106,7 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         joined = spread_join(joined, sides.toDF(key, side), [key], hot=hot_keys(pairs, [key]))
     columns = [f"{side}.{field}" for field in ("text", "registers", "n_shingles") for side in "ab"]
     judged = joined.select("doc_id", "other_id", text_function(is_linked, "holds BOOLEAN")(*columns).alias("link"))
-    return judged.where("link.holds").drop("link")
+    return materialize(judged.where("link.holds").drop("link"))
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import tokens
-from shelfrank.llm.columns import text_function, unused_name, with_fields
+from shelfrank.llm.columns import unused_name
 from shelfrank.llm.groups import hash_segment, with_total_before
 from shelfrank.llm.packing_plan import Pattern, plan_sequences
 from shelfrank.llm.words import ranges
@@ -30,17 +30,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     as little-endian 32-bit integers; no other columns. A null or empty text is one piece, the end id.
     Every row gives its own pieces, also if its id is repeated or null.
     """
-    encoder = tokens.shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def cut(texts: pa.Array) -> dict:
-        ids, counts = encoder().encode(texts, end_id)
+    def cut(ids: np.ndarray, counts: np.ndarray) -> dict:
         n_pieces = -(-counts // capacity)
         numbers = ranges(np.zeros_like(counts), n_pieces)
         lengths = np.minimum(np.repeat(counts, n_pieces) - numbers * capacity, capacity)
         fields = [numbers, numbers * capacity, lengths, as_byte_strings(ids.astype("<u4"), lengths)]
         return {"pieces": as_lists(pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids"]), n_pieces)}
 
-    encoded = with_fields(docs.select("doc_id", "text"), text_function(cut, _PIECES, tokens.SLAB_BYTES)("text"))
+    encoded = tokens.encode_texts(docs.select("doc_id", "text"), tokenizer_path, end_id, cut, _PIECES)
     return encoded.select("doc_id", F.inline("pieces"))
 
 

@@ -2,12 +2,12 @@
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import uniform_hash
@@ -32,6 +32,7 @@ _CHARACTER_CLASSES = {
 }
 _WORD_COUNTS = ["n_words", "n_short_words", "n_marked_words", "n_stutters", "n_repeat_words"]
 STATISTICS = [*_WORD_COUNTS, *_CHARACTER_CLASSES, "n_lines", "n_dup_lines"]
+_FIELDS = ", ".join(f"{name} BIGINT" for name in STATISTICS)
 
 # What the forest sees: ratios only, so that length alone does not make a text unusual. Repetition is left
 # to the base rule, because within that limit it is a reason to deduplicate a text, not to reject it.
@@ -80,6 +81,11 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _with_base_rules(counted: DataFrame) -> DataFrame:
+    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+
+
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the ``STATISTICS`` of each text, whose words are separated by ASCII white space, and ``base_failed``.
 
@@ -91,10 +97,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     A text fails the base rules with fewer than ten words or over a fifth of them repeated. For a null
     or empty text all counts are 0. Each row is measured alone, so ids do not matter.
     """
-    fields = ", ".join(f"{name} BIGINT" for name in STATISTICS)
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = with_fields(docs, text_function(_statistics, fields)("text"))
-    return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+    return _with_base_rules(with_fields(docs, text_function(_statistics, _FIELDS)("text")))
 
 
 def _ratios(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -103,13 +106,6 @@ def _ratios(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
     return (counts + prior)[:, parts] / np.maximum((counts + prior)[:, wholes], 1)
 
 
-def _anomaly(forest: IsolationForest, prior: np.ndarray) -> Column:
-    def score(counts: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(_ratios(as_matrix(counts), prior)).round(SCORE_DECIMALS))
-
-    return F.arrow_udf(score, "double").asNondeterministic()(F.array(*STATISTICS))
-
-
 def _sample(rows: DataFrame, total: int, size: int, seed: int) -> np.ndarray:
     """The ``STATISTICS`` of at most ``size`` of the ``total`` rows. Only about twice as many are sorted."""
     draw = uniform_hash(seed, "doc_id")
@@ -132,28 +128,48 @@ class QualityModel:
     prior: np.ndarray
     threshold: float
 
-    @classmethod
-    def fit(cls, measured: DataFrame, labels: DataFrame, sample_rows: int = 25_600, seed: int = 42) -> "QualityModel":
-        """Learn from the rows of ``with_statistics`` that pass the base rules and have a ``quality`` of 0 or 1.
-
-        The forest is grown on at most ``sample_rows`` good rows, chosen by hash. The threshold is then
-        set on all labelled rows. Labels with a null id or quality are ignored, and a document labelled
-        both ways counts as bad. Without good or without bad rows the forest rejects nothing.
-        """
-        verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-        labelled = measured.where(~F.col("base_failed")).select("doc_id", *STATISTICS).join(verdicts, "doc_id")
-        labelled, (n_good,) = materialize_measured(labelled, F.sum("quality"))
-        sample = _sample(labelled.where(F.col("quality") == 1), n_good or 0, sample_rows, seed)
-        prior = PRIOR_WORDS * sample.sum(axis=0) / max(sample[:, STATISTICS.index("n_words")].sum(), 1)
-        forest = IsolationForest.fit(_ratios(sample, prior), seed=seed)
-        if len(sample) < 2:
-            return cls(forest, prior, math.inf)
-
-        scored = labelled.select("quality", _anomaly(forest, prior).alias("score"))
-        histogram = scored.groupBy("score").agg(F.sum("quality"), F.sum(1 - F.col("quality"))).collect()
-        return cls(forest, prior, _best_threshold(*np.array(sorted(histogram)).T))
-
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add the ``anomaly`` score to rows of ``with_statistics``, and whether they are ``kept``."""
-        scored = measured.withColumn("anomaly", _anomaly(self.forest, self.prior))
+
+        @F.arrow_udf("double")
+        def score(counts: pa.Array) -> pa.Array:
+            return pa.array(self._scores(as_matrix(counts)))
+
+        return self._with_verdict(measured.withColumn("anomaly", score.asNondeterministic()(F.array(*STATISTICS))))
+
+    def judge_texts(self, docs: DataFrame) -> DataFrame:
+        """``judge`` after ``with_statistics``, with one Python worker per task instead of two."""
+
+        def measure_and_score(texts: pa.Array) -> dict[str, np.ndarray]:
+            counts = _statistics(texts)
+            return {**counts, "anomaly": self._scores(np.column_stack([counts[name] for name in STATISTICS]))}
+
+        scored = with_fields(docs, text_function(measure_and_score, f"{_FIELDS}, anomaly DOUBLE")("text"))
+        return self._with_verdict(_with_base_rules(scored))
+
+    def _scores(self, counts: np.ndarray) -> np.ndarray:
+        return self.forest.scores(_ratios(counts, self.prior)).round(SCORE_DECIMALS)
+
+    def _with_verdict(self, scored: DataFrame) -> DataFrame:
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
+
+
+def fit_model(measured: DataFrame, labels: DataFrame, sample_rows: int = 25_600, seed: int = 42) -> QualityModel:
+    """Learn from the rows of ``with_statistics`` that pass the base rules and have a ``quality`` of 0 or 1.
+
+    The forest is grown on at most ``sample_rows`` good rows, chosen by hash. The threshold is then
+    set on all labelled rows. Labels with a null id or quality are ignored, and a document labelled
+    both ways counts as bad. Without good or without bad rows the forest rejects nothing.
+    """
+    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    passing = measured.select("doc_id", *STATISTICS, "base_failed").where(~F.col("base_failed"))
+    labelled, (n_good,) = materialize_measured(passing.join(verdicts, "doc_id"), F.sum("quality"))
+    sample = _sample(labelled.where(F.col("quality") == 1), n_good or 0, sample_rows, seed)
+    prior = PRIOR_WORDS * sample.sum(axis=0) / max(sample[:, STATISTICS.index("n_words")].sum(), 1)
+    lenient = QualityModel(IsolationForest.fit(_ratios(sample, prior), seed=seed), prior, math.inf)
+    if len(sample) < 2:
+        return lenient
+
+    by_score = lenient.judge(labelled).groupBy("anomaly")
+    histogram = by_score.agg(F.sum("quality"), F.sum(1 - F.col("quality"))).collect()
+    return replace(lenient, threshold=_best_threshold(*np.array(sorted(histogram)).T))

@@ -14,7 +14,7 @@ from shelfrank.llm.html_text import extract_text
 from shelfrank.llm.inputs import read_corpus
 from shelfrank.llm.line_dedup import remove_repeated_lines
 from shelfrank.llm.near_dedup import Similarity, group_near_copies
-from shelfrank.llm.quality import QualityModel, with_statistics
+from shelfrank.llm.quality import fit_model, with_statistics
 from shelfrank.llm.substring_dedup import remove_repeated_passages
 from shelfrank.llm.tokens import tokenizer_file
 from shelfrank.operators.arrays import as_numpy, list_values
@@ -56,7 +56,7 @@ def orc_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, its anomaly score, and whether it is good enough to keep."""
     measured = scratch.materialize(with_statistics(read_corpus(spark, data_dir, "documents")).drop("text"))
-    judged = QualityModel.fit(measured, read_corpus(spark, data_dir, "labels")).judge(measured)
+    judged = fit_model(measured, read_corpus(spark, data_dir, "labels")).judge(measured)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 

@@ -8,12 +8,11 @@ encoding, in stripes that tasks read independently. Each stripe has a row index
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import tokens
-from shelfrank.llm.columns import text_function, with_fields
 from shelfrank.llm.groups import partition_count, with_total_before
 from shelfrank.operators.arrays import as_lists
 
@@ -51,18 +50,17 @@ def write_token_files(
     an id follow each other in the order of their texts' hashes, and rows without one come first.
     Other columns are not stored.
     """
-    encoder = tokens.shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def encode(texts: pa.Array) -> dict:
-        ids, counts = encoder().encode(texts, end_id)
+    def per_document(ids: np.ndarray, counts: np.ndarray) -> dict:
         return {"n_tokens": counts, "ids": as_lists(ids, counts)}
 
     # Texts are sorted before they are encoded, because they are smaller than their ids.
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
     texts = texts.repartitionByRange(partition_count(docs), "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     places = {"file_number": F.spark_partition_id(), "row_number": F.monotonically_increasing_id() % (1 << 33)}
-    encoded = text_function(encode, "n_tokens BIGINT, ids ARRAY<INT>", tokens.SLAB_BYTES)("text")
-    with_fields(texts.withColumns(places), encoded).drop("text", "tie").write.options(**layout.options()).orc(folder)
+    fields = "n_tokens BIGINT, ids ARRAY<INT>"
+    encoded = tokens.encode_texts(texts.withColumns(places).drop("tie"), tokenizer_path, end_id, per_document, fields)
+    encoded.write.options(**layout.options()).orc(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:

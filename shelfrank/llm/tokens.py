@@ -1,24 +1,30 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from shelfrank.llm.words import range_hashes, ranges
+from shelfrank.llm.words import range_hashes, ranges, text_slabs
 from shelfrank.operators.arrays import as_numpy
 
 # Larger slabs repeat more of their words, each of which is looked up once per slab.
-SLAB_BYTES = 1 << 21
+SLAB_BYTES = 1 << 20
+
+# The tokenizer's answer takes about a kilobyte per word, so it is asked about only so many at a time.
+WORDS_PER_CALL = 1_000
 
 # A worker forgets what it has encoded when it holds more words or ids than this.
-MEMO_WORDS = 1_600_000
-MEMO_IDS = 10_000_000
+MEMO_WORDS = 1_400_000
+MEMO_IDS = 8_000_000
 
 # The memo is sorted by one 64-bit hash of a word. An entry has a second one, and the range of the word's ids.
 _ENTRY = np.dtype([("check", "u8"), ("first", "u4"), ("count", "u4")])
@@ -58,7 +64,16 @@ class Encoder:
     def _forget(self) -> None:
         self._keys = np.array([np.iinfo(np.uint64).max], np.uint64)
         self._entries = np.zeros(1, _ENTRY)
-        self._ids = np.zeros(0, np.int32)
+        self._ids = array("i")
+
+    def _learn(self, words: Iterator[str]) -> np.ndarray:
+        """Append the ids of new words to the memo's, and return how many each has."""
+        counts = []
+        while some := list(islice(words, WORDS_PER_CALL)):
+            encoded = [word.ids for word in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            counts += map(len, encoded)
+            self._ids.fromlist(list(chain.from_iterable(encoded)))
+        return np.array(counts, np.int64)
 
     def _look_up(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The memo's entries for the distinct words at these ranges. It learns those that it lacks."""
@@ -71,14 +86,12 @@ class Encoder:
         entries = self._entries.take(places)
 
         new = order[((self._keys[places] != keys) | (entries["check"] != checks))[order]]
-        words = [data[span].decode(errors="replace") for span in map(slice, starts[new].tolist(), ends[new].tolist())]
-        encoded = [word.ids for word in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64)
+        spans = map(slice, starts[new].tolist(), ends[new].tolist())
+        known_ids, counts = len(self._ids), self._learn(data[span].decode(errors="replace") for span in spans)
         entries["check"][new], entries["count"][new] = checks[new], counts
-        entries["first"][new] = len(self._ids) + np.cumsum(counts) - counts
+        entries["first"][new] = known_ids + np.cumsum(counts) - counts
         self._keys = np.insert(self._keys, places[new], keys[new])
         self._entries = np.insert(self._entries.view("V16"), places[new], entries.view("V16")[new]).view(_ENTRY)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.int32))
         return entries
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,18 +113,29 @@ class Encoder:
         entries = self._look_up(data, edges[examples], edges[examples + 1])
         firsts, counts = (entries[field].astype(np.int64)[uses] for field in ("first", "count"))
         ends = np.append(0, np.cumsum(counts))[np.searchsorted(edges, offsets)]
-        return np.insert(self._ids[ranges(firsts, counts)], ends[1:], end_id), np.diff(ends) + 1
+        ids = np.frombuffer(self._ids, np.int32)[ranges(firsts, counts)]
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
-def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
-    """A function that gives tasks their worker's ``Encoder``. Only the calling process needs the file."""
-    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+def encode_texts(
+    rows: DataFrame, path: str, end_id: int, arrange: Callable[[np.ndarray, np.ndarray], Mapping], fields: str
+) -> DataFrame:
+    """Replace ``text`` by the ``fields`` that ``arrange`` makes of ``Encoder.encode``, keeping the rows' order.
 
-    def encoder() -> Encoder:
+    Ids leave the worker slab by slab. Only the calling process needs the vocabulary file at ``path``.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(fields)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast between tasks, and so the memo too.
         held = shared.value
-        if "encoder" not in held:
-            held["encoder"] = Encoder(held["definition"])
-        return held["encoder"]
-
-    return encoder
+        for batch in batches:
+            if "encoder" not in held:
+                held["encoder"] = Encoder(held["definition"])
+            for texts, others in text_slabs(batch["text"], batch.drop_columns("text"), size=SLAB_BYTES):
+                made = arrange(*held["encoder"].encode(texts, end_id))
+                yield pa.record_batch({**dict(zip(others.column_names, others.columns)), **made}).cast(arrow_schema)
+
+    return rows.mapInArrow(encode, schema)

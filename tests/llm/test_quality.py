@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.inputs import read_corpus
 from shelfrank.llm.isolation_forest import IsolationForest
-from shelfrank.llm.quality import QualityModel, with_statistics
+from shelfrank.llm.quality import fit_model, with_statistics
 from shelfrank.scratch import materialize
 from shelfrank.session import small_frame
 from tests.llm.made_up_texts import documents, has_extras, in_any_order, odd_rows, prose, words_of
@@ -35,7 +35,7 @@ def test_statistics_equal_brute_force_and_without_labels_only_the_base_rules_rej
     rows = [(doc_id, "".join(rng.choices(pieces, k=doc_id % 12)) + prose(rng, doc_id)) for doc_id in range(80)]
     rows += odd_rows()
     measured = materialize(with_statistics(documents(spark, rows).withColumn("kept", F.lit("replaced"))))
-    found = QualityModel.fit(measured, labels(spark, [(None, 1), (70, None)])).judge(measured).collect()
+    found = fit_model(measured, labels(spark, [(None, 1), (70, None)])).judge(measured).collect()
     expected = (brute_force(*row) for row in rows)
     assert in_any_order([row[name] for name in COUNTS] for row in found) == in_any_order(expected)
     assert all(has_extras(row) and row.kept != row.base_failed for row in found)
@@ -44,7 +44,7 @@ def test_statistics_equal_brute_force_and_without_labels_only_the_base_rules_rej
 def test_held_out_junk_is_rejected_and_clean_text_kept(spark, large_sample_dir):
     measured = materialize(with_statistics(read_corpus(spark, large_sample_dir, "documents")).drop("text"))
     known, is_held_out = read_corpus(spark, large_sample_dir, "labels"), F.xxhash64("doc_id") > 0
-    judged = QualityModel.fit(measured, known.where(~is_held_out)).judge(measured).where(~F.col("base_failed"))
+    judged = fit_model(measured, known.where(~is_held_out)).judge(measured).where(~F.col("base_failed"))
     kept = judged.join(known.where(is_held_out), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     shares = dict(kept.collect())
     assert shares[1] > 0.99 and shares[0] < 0.1, shares
@@ -53,12 +53,12 @@ def test_held_out_junk_is_rejected_and_clean_text_kept(spark, large_sample_dir):
 def test_without_bad_labels_nothing_is_rejected(spark):
     rng = random.Random(7)
     measured = with_statistics(documents(spark, [(doc_id, prose(rng, 40)) for doc_id in range(20)]))
-    assert QualityModel.fit(measured, labels(spark, [(doc_id, 1) for doc_id in range(20)] * 2)).threshold == math.inf
+    assert fit_model(measured, labels(spark, [(doc_id, 1) for doc_id in range(20)] * 2)).threshold == math.inf
 
 
 def test_an_empty_table_stays_empty(spark):
     measured = with_statistics(documents(spark, []))
-    assert QualityModel.fit(measured, labels(spark, [])).judge(measured).collect() == []
+    assert fit_model(measured, labels(spark, [])).judge(measured).collect() == []
 
 
 def test_the_further_out_a_row_lies_the_higher_it_scores():
