@@ -13,7 +13,7 @@ from shelfrank.llm.decontamination import find_contamination, remove_contaminate
 from shelfrank.llm.inputs import read_corpus
 from shelfrank.llm.line_dedup import remove_repeated_lines
 from shelfrank.llm.near_dedup import remove_near_copies
-from shelfrank.llm.quality import QualityModel, with_statistics
+from shelfrank.llm.quality import fit_model, with_statistics
 from shelfrank.llm.queries import WORD_END_ID, WORD_VOCABULARY
 from shelfrank.llm.tokens import tokenizer_file
 from shelfrank.scratch import materialize, new_folder, tidy
@@ -32,8 +32,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that the base rules or the isolation forest reject, null and empty texts among them."""
     # Measuring the texts a second time is cheaper than shuffling them to their verdicts.
     measured = materialize(with_statistics(docs.select("doc_id", "text")).drop("text"))
-    model = QualityModel.fit(measured, read_corpus(spark, sf_dir, "labels"))
-    return _unwrapped(model.judge(with_statistics(_wrapped(docs))).where("kept"))
+    model = fit_model(measured, read_corpus(spark, sf_dir, "labels"))
+    return _unwrapped(model.judge_texts(_wrapped(docs)).where("kept"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
