@@ -1,20 +1,23 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Callable, Iterator, Mapping
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from shelfrank.llm.words import range_hashes, ranges, text_slabs
-from shelfrank.operators.arrays import as_numpy
+from shelfrank.llm.words import byte_mask, range_hashes, ranges, text_slabs
+from shelfrank.operators.arrays import as_numpy, slabs
 
 # Larger slabs repeat more of their words, each of which is looked up once per slab.
 SLAB_BYTES = 1 << 20
@@ -22,6 +25,16 @@ SLAB_BYTES = 1 << 20
 # The tokenizer's answer takes about a kilobyte per word, so it is asked about only so many at a time.
 WORDS_PER_CALL = 1_000
 
+# Beginning a text costs the tokenizer as much as encoding a word, so plain words go to it in lines of so many.
+WORDS_PER_LINE = 64
+_PLAIN_WORD = r"^[ \n]\pL+$"
+
+# How byte-level vocabularies spell a space and a line feed.
+_SPACE_SYMBOLS = "Ġ", "Ċ"
+
+# Punctuation that is cut from the end of a word, so that the word is not learnt again with each mark.
+_STOPS = ".,;:!?"
+
 # A worker forgets what it has encoded when it holds more words or ids than this.
 MEMO_WORDS = 1_400_000
 MEMO_IDS = 8_000_000
@@ -41,10 +54,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow something other than white space. No token reaches across them."""
-    cuts = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))) + 1
-    return cuts[(data[cuts - 1] < 0x80) | ~np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)]
+def _word_starts(data: bytes) -> np.ndarray:
+    """Spaces and line feeds after something other than white space, and stops after a letter. No token spans them."""
+    codes = np.frombuffer(data, np.uint8)
+    spaces = np.flatnonzero(byte_mask(data, b" \n")[1:] & (codes[:-1] > ord(" "))) + 1
+    spaces = spaces[(codes[spaces - 1] < 0x80) | ~np.isin(codes[spaces - 2], _WIDE_SPACE_BYTES)]
+    is_stop = byte_mask(data, _STOPS.encode())[1:] & byte_mask(data, string.ascii_letters.encode())[:-1]
+    return np.append(spaces, np.flatnonzero(is_stop) + 1)
+
+
+def _id_mask(vocabulary: Mapping[str, int], holds: Callable[[str], bool]) -> np.ndarray:
+    """For each id, whether something ``holds`` of its token."""
+    mask = np.zeros(max(vocabulary.values()) + 1, bool)
+    mask[[number for token, number in vocabulary.items() if holds(token)]] = True
+    return mask
 
 
 class Encoder:
@@ -57,26 +80,47 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        self._by_word = True
+
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._opens_word = _id_mask(vocabulary, lambda token: token.startswith(_SPACE_SYMBOLS))
+        self._ends_word = _id_mask(vocabulary, lambda token: bool(suffix) and token.endswith(suffix))
+        self._by_word = not re.search(f"[A-Za-z][{_STOPS}]", " ".join(vocabulary))
         whole = self._tokenizer.encode(_TRIAL, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_TRIAL]), 0)[0].tolist() == [*whole, 0]
+        self._by_word &= self.encode(pa.array([_TRIAL]), 0)[0].tolist() == [*whole, 0]
 
     def _forget(self) -> None:
         self._keys = np.array([np.iinfo(np.uint64).max], np.uint64)
         self._entries = np.zeros(1, _ENTRY)
         self._ids = array("i")
 
-    def _learn(self, words: Iterator[str]) -> np.ndarray:
-        """Append the ids of new words to the memo's, and return how many each has."""
-        counts = []
-        while some := list(islice(words, WORDS_PER_CALL)):
-            encoded = [word.ids for word in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            counts += map(len, encoded)
-            self._ids.fromlist(list(chain.from_iterable(encoded)))
-        return np.array(counts, np.int64)
-
-    def _look_up(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The memo's entries for the distinct words at these ranges. It learns those that it lacks."""
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        encoded = [text.ids for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
+
+    def _encode_in_lines(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_each`` for plain words. Unless the tokens mark just one edge between two words, it is that."""
+        ids, _ = self._encode_each(["".join(words[line]) for line in slabs(len(words), 1, WORDS_PER_LINE)])
+        edges = np.flatnonzero(self._ends_word[ids[:-1]] | self._opens_word[ids[1:]]) + 1
+        if len(edges) != len(words) - 1:
+            return self._encode_each(words)
+        return ids, np.diff(edges, prepend=0, append=len(ids))
+
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Append the ids of new words to the memo's, and return where those of each begin and how many they are."""
+        firsts, counts = np.empty((2, len(words)), np.int64)
+        is_plain = as_numpy(pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)) & self._by_word
+        for chosen, encode in ((is_plain, self._encode_in_lines), (~is_plain, self._encode_each)):
+            places = np.flatnonzero(chosen)
+            for call in slabs(len(places), 1, WORDS_PER_CALL):
+                some = places[call]
+                ids, counts[some] = encode([word.decode("utf-8", "replace") for word in as_numpy(words.take(some))])
+                firsts[some] = len(self._ids) + np.cumsum(counts[some]) - counts[some]
+                self._ids.frombytes(ids.tobytes())
+        return firsts, counts
+
+    def _look_up(self, words: pa.Array, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The memo's entries for the distinct ``words`` at these ranges of ``data``. It learns those that it lacks."""
         if len(self._keys) > MEMO_WORDS or len(self._ids) > MEMO_IDS:
             self._forget()
         keys, checks = (range_hashes(data, starts, ends, seed) for seed in (0, 1))
@@ -86,10 +130,8 @@ class Encoder:
         entries = self._entries.take(places)
 
         new = order[((self._keys[places] != keys) | (entries["check"] != checks))[order]]
-        spans = map(slice, starts[new].tolist(), ends[new].tolist())
-        known_ids, counts = len(self._ids), self._learn(data[span].decode(errors="replace") for span in spans)
-        entries["check"][new], entries["count"][new] = checks[new], counts
-        entries["first"][new] = known_ids + np.cumsum(counts) - counts
+        entries["check"][new] = checks[new]
+        entries["first"][new], entries["count"][new] = self._learn(words.take(new))
         self._keys = np.insert(self._keys, places[new], keys[new])
         self._entries = np.insert(self._entries.view("V16"), places[new], entries.view("V16")[new]).view(_ENTRY)
         return entries
@@ -102,7 +144,7 @@ class Encoder:
         is_edge = np.zeros(len(data), bool)
         is_edge[offsets] = True
         if self._by_word:
-            is_edge[_word_starts(np.frombuffer(data, np.uint8))] = True
+            is_edge[_word_starts(data)] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
@@ -110,7 +152,7 @@ class Encoder:
         examples = np.empty(uses.max(initial=-1) + 1, np.int64)
         examples[uses] = np.arange(len(uses))
 
-        entries = self._look_up(data, edges[examples], edges[examples + 1])
+        entries = self._look_up(words.take(examples), data, edges[examples], edges[examples + 1])
         firsts, counts = (entries[field].astype(np.int64)[uses] for field in ("first", "count"))
         ends = np.append(0, np.cumsum(counts))[np.searchsorted(edges, offsets)]
         ids = np.frombuffer(self._ids, np.int32)[ranges(firsts, counts)]

@@ -17,6 +17,7 @@ from tests.llm.made_up_texts import documents, in_any_order, odd_rows, prose
 
 PIECES = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x00"]
 PIECES += ["'s", "'", "the", "Σ", "à", "\N{COMBINING TILDE}", "12", ".", "中", "\N{GRINNING FACE}", "<|endoftext|>"]
+PIECES += [",", "?!", " word", "\nLine", " İki"]
 
 
 def vocabulary(name=queries.BYTE_VOCABULARY):
@@ -55,6 +56,22 @@ def test_a_vocabulary_that_looks_across_words_gets_whole_texts():
     assert ids.tolist() == plain_ids(tokenizer, "one two three")
 
 
+def test_a_vocabulary_with_stops_inside_a_token_gets_whole_texts():
+    tokenizer = vocabulary()
+    tokenizer.add_tokens(["e.g."])
+    ids, _ = tokens.Encoder(tokenizer.to_str()).encode(pa.array(["fruit, e.g. pears"]), 2)
+    assert ids.tolist() == plain_ids(tokenizer, "fruit, e.g. pears")
+
+
+@pytest.mark.parametrize("name", [queries.BYTE_VOCABULARY, queries.WORD_VOCABULARY])
+def test_many_new_words_keep_their_ids_even_if_lower_case_splits_one(name):
+    rng, tokenizer = random.Random(3), vocabulary(name)
+    words = ["".join(rng.choices("abcdeÉßж中", k=rng.randint(1, 12))) for _ in range(3 * tokens.WORDS_PER_CALL)]
+    text = "".join(rng.choice(" \n") + word + rng.choice(["", "", ",", "."]) for word in [*words, "aİb"])
+    ids, _ = tokens.Encoder(tokenizer.to_str()).encode(pa.array([text]), 2)
+    assert ids.tolist() == plain_ids(tokenizer, text)
+
+
 def test_odd_rows_round_trip_in_id_order(spark, tmp_path):
     rows, tokenizer = odd_rows(), vocabulary()
     folder = written(spark, rows, tmp_path / "ids")
