@@ -11,13 +11,13 @@ before anything else is ordinary text, so most turns, code included, need no esc
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +25,12 @@ from pyspark.sql.types import StructType
 from shelfrank.llm.columns import text_function, with_fields
 
 TURNS_PER_PART = 256
+ROWS_PER_BATCH = 64
 
+_PAGES = (
+    "conv_id BIGINT, part BIGINT, page BIGINT, is_whole BOOLEAN, text STRING, "
+    "loss_spans ARRAY<STRUCT<start: BIGINT, length: BIGINT>>"
+)
 _DIGESTS = (
     "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT"
 )
@@ -85,86 +90,105 @@ class Grammar:
                 return rendered, len(header), len(body)
         raise ValueError(f"{template} is ambiguous: its control strings overlap with the ends of a turn's content.")
 
-
-def _rendered_turns(turns: DataFrame, template: Template) -> DataFrame:
-    """Each turn as ``rendered`` text, with the ``text_start`` and ``text_length`` of its content there."""
-    grammar = Grammar(template)
-
-    def render(texts: pa.Array, roles: pa.Array) -> dict:
-        made = map(grammar.render, roles.to_pylist(), texts.to_pylist())
-        return dict(zip(("rendered", "text_start", "text_length"), zip(*made)))
-
-    filled = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", *filled)
-    fields = "rendered STRING, text_start BIGINT, text_length BIGINT"
-    return with_fields(rows, text_function(render, fields)("text", "role")).drop("text")
+    def render_all(self, turns: Sequence[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+        """Turns one after another, and the start and length of each text of the trained role."""
+        pieces, spans, offset = [], [], 0
+        for role, text in turns:
+            rendered, start, length = self.render(role, text)
+            if role == self._template.trained_role:
+                spans.append((offset + start, length))
+            pieces.append(rendered)
+            offset += len(rendered)
+        return "".join(pieces), spans
 
 
-def _loss_spans(turns: str) -> Column:
-    def advance(state: Column, turn: Column) -> Column:
-        span = F.struct((state["offset"] + turn["text_start"]).alias("start"), turn["text_length"].alias("length"))
-        spans = F.when(turn["is_trained"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((state["offset"] + F.length(turn["rendered"])).alias("offset"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: bigint, length: bigint>>")
-    start = F.struct(F.lit(0).cast("bigint").alias("offset"), no_spans.alias("spans"))
-    return F.aggregate(turns, start, advance)["spans"].alias("loss_spans")
+def _per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: Callable[..., Iterator[tuple]], fields: str
+) -> DataFrame:
+    """Stream each group's rows, in ``order`` with nulls last, through ``function``. No group is held in memory."""
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+        results = (result for key, members in groups for result in function(key, members))
+        while some := list(islice(results, ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-def _parts(rendered: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
-    is_trained = (F.col("role") == template.trained_role).alias("is_trained")
-    turn = F.struct("turn", "role", "rendered", "text_start", "text_length", is_trained)
-    by_part = rendered.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-    parts = by_part.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return parts.select("conv_id", "part", F.array_join("turns.rendered", "").alias("text"), _loss_spans("turns"))
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *map(F.asc_nulls_last, order))
+    return ordered.mapInArrow(apply, schema)
 
 
 def format_conversations(
     turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Rows ``(conv_id, part, text, loss_spans)`` from rows ``(conv_id, turn, role, text)``; no other columns.
+    """Rows ``(conv_id, part, page, is_whole, text, loss_spans)`` from ``(conv_id, turn, role, text)``; no others.
 
     ``loss_spans`` are the ``start`` and ``length``, in code points, of the trained role's texts. Turns
-    0 to ``turns_per_part - 1`` are part 0, and so on: a very long conversation is built by many tasks,
-    and its parts in order are its text.
+    0 to ``turns_per_part - 1`` are part 0, and so on, so a very long conversation is built by many
+    tasks. Where repeated numbers crowd more turns than that into a part, it goes on in further pages.
+    A conversation's text is its pages in order; ``is_whole`` marks a page 0 of part 0 that is all of it.
 
     A null role or text is empty. Every row is a turn, also a repeated one. Rows with the same number
-    are ordered by role and rendered text, and those without one come last, in a null part. Rows
-    without a ``conv_id`` form one conversation.
+    are ordered by role and text, and those without one come last, in a null part. Rows without a
+    ``conv_id`` form one conversation.
     """
-    return _parts(_rendered_turns(turns, template), template, turns_per_part)
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive.")
+    grammar = Grammar(template)
 
+    def pages(key: tuple[int, int], rows: Iterator[dict]) -> Iterator[tuple]:
+        (conv_id, part), number = key, 0
+        following = list(islice(rows, turns_per_part))
+        while page := following:
+            following = list(islice(rows, turns_per_part))
+            if spoken := [(row["role"], row["text"]) for row in page if row["role"] is not None]:
+                is_whole = part == number == 0 and len(spoken) == len(page) and not following
+                yield conv_id, part, number, is_whole, *grammar.render_all(spoken)
+            number += 1
+
+    filled = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    rows = turns.select(F.col("conv_id").cast("bigint"), part, "turn", *filled)
+    # A row without a role tells part 0 that its conversation has other parts.
+    notices = rows.where(~F.col("part").eqNullSafe(0)).select("conv_id", F.lit(0).alias("part")).distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True)
+    return _per_group(rows, ["conv_id", "part"], ["turn", "role", "text"], pages, _PAGES)
 
-def read_back(turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Format the conversations, parse the output again, and sum up per conversation what it holds.
+
+def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+    """Parse the output of ``format_conversations``, fresh or stored, and sum up per conversation what it holds.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in pieces,
-    so each conversation streams through one task, which holds one part of it at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. A page that does not parse fails the job.
+
+    Pages are parsed where they are, and of a whole conversation only the digests travel on. SHA-256
+    cannot be computed in pieces, so the parsed pages of a longer one stream through one task.
     """
     grammar = Grammar(template)
-    schema = StructType.fromDDL(_DIGESTS)
-    arrow_schema = to_arrow_schema(schema)
 
-    def digest(conv_id: int, parts: Iterator[dict]) -> dict:
-        all_turns, under_mask, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-        for part in parts:
-            parsed = grammar.parse(part["text"])
-            masked = (part["text"][span["start"] : span["start"] + span["length"]] for span in part["loss_spans"])
-            trained = "".join(map(grammar.unescape, masked))
-            all_turns.update("".join(f"{role}\n{text}\n" for role, text in parsed).encode())
-            under_mask.update(trained.encode())
-            n_turns += len(parsed)
-            loss_chars += len(trained)
-            formatted_chars += len(part["text"])
-        values = conv_id, n_turns, all_turns.hexdigest(), loss_chars, under_mask.hexdigest(), formatted_chars
-        return dict(zip(arrow_schema.names, values))
-
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        digests = (digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
-        while some := list(islice(digests, 1_000)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    parts = _parts(_rendered_turns(turns, template).repartition("conv_id"), template, turns_per_part)
-    return parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).mapInArrow(digest_all, schema)
+    def parse_page(text: str, spans: list[dict]) -> tuple[int, str, str]:
+        if (parsed := grammar.parse(text)) is None:
+            raise ValueError(f"A page is not in the format of {template}.")
+        trained = (grammar.unescape(text[span["start"] : span["start"] + span["length"]]) for span in spans)
+        return len(parsed), "".join(f"{role}\n{said}\n" for role, said in parsed), "".join(trained)
+
+    def parse(texts: pa.Array, spans: pa.Array) -> dict:
+        return dict(zip(("n_turns", "turns", "trained"), zip(*map(parse_page, texts.to_pylist(), spans.to_pylist()))))
+
+    def digest(conv_id: int, pages: Iterator[dict]) -> Iterator[tuple]:
+        hashes = {"turns": hashlib.sha256(), "trained": hashlib.sha256()}
+        sums = dict.fromkeys(("n_turns", "loss_chars", "chars"), 0)
+        for page in pages:
+            for name, running in hashes.items():
+                running.update(page[name].encode())
+            for name in sums:
+                sums[name] += page[name]
+        turns, trained = (page[name] if page["is_whole"] else running.hexdigest() for name, running in hashes.items())
+        yield conv_id, sums["n_turns"], turns, sums["loss_chars"], trained, sums["chars"]
+
+    contents = text_function(parse, "n_turns BIGINT, turns STRING, trained STRING")("text", "loss_spans")
+    lengths = F.length("trained").alias("loss_chars"), F.length("text").alias("chars")
+    carried = (F.expr(f"if(is_whole, sha2({name}, 256), {name})").alias(name) for name in ("turns", "trained"))
+    rows = with_fields(formatted, contents).select("conv_id", "part", "page", "is_whole", "n_turns", *lengths, *carried)
+    return _per_group(rows, ["conv_id"], ["part", "page"], digest, _DIGESTS)

@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from shelfrank.llm.chat import Grammar, Template, format_conversations, read_back
 from shelfrank.llm.inputs import SCHEMAS
@@ -68,7 +69,7 @@ def test_odd_and_long_conversations_read_back_in_order(strained):
     long = [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn} \\") for turn in range(-3, 300)]
     odd = [(2, 0, None, None), (2, 1, "assistant", "a"), (2, 1, "assistant", "a"), (2, 1, "user", "# " * 200_000)]
     odd += [(2, None, "assistant", "last"), (None, 0, "assistant", ""), (None, 5, "a: b", "\r\n")]
-    found = read_back(conversations(strained, (long + odd)[::-1]), turns_per_part=16).collect()
+    found = read_back(format_conversations(conversations(strained, (long + odd)[::-1]), turns_per_part=16)).collect()
     assert len(found) == 3
     for row in found:
         turns = [(role or "", text or "") for conv_id, _, role, text in long + odd if conv_id == row.conv_id]
@@ -78,5 +79,25 @@ def test_odd_and_long_conversations_read_back_in_order(strained):
         assert row.formatted_chars == sum(len(Grammar(Template()).render(*turn)[0]) for turn in turns)
 
 
+def test_crowded_turn_numbers_give_bounded_pages_that_read_back_from_files(strained, tmp_path):
+    numbers = {1: [0] * 30, 2: [None] * 9, 3: [0, 1, 2, 3], 4: [0, 1, 2, 3, 4], 5: [-1, 0], 6: [0, None], 7: [9]}
+    rows = [(key, turn, "assistant", "a " * at) for key, turns in numbers.items() for at, turn in enumerate(turns)]
+    format_conversations(conversations(strained, rows[::-1]), turns_per_part=4).write.parquet(str(tmp_path / "chats"))
+    stored = strained.read.parquet(str(tmp_path / "chats"))
+    pages = stored.collect()
+    assert max(len(page.loss_spans) for page in pages) == 4
+    assert [page.conv_id for page in pages if page.is_whole] == [3]
+
+    said = {key: [f"assistant\n{'a ' * at}\n" for at in range(len(turns))] for key, turns in numbers.items()}
+    expected = [(key, len(turns), sha256("".join(turns))) for key, turns in said.items()]
+    assert sorted(row[:3] for row in read_back(stored).collect()) == expected
+
+
+def test_output_of_another_template_is_refused(spark):
+    formatted = format_conversations(conversations(spark, [(1, 0, "user", "hello")]), TEMPLATES[1])
+    with pytest.raises(PythonException, match="not in the format"):
+        read_back(formatted).collect()
+
+
 def test_an_empty_table_stays_empty(spark):
-    assert read_back(conversations(spark, [])).collect() == []
+    assert read_back(format_conversations(conversations(spark, []))).collect() == []
