@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from shelfrank import files, limits
 from shelfrank.scratch import materialize
 
-# Every key beyond the hottest thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# So many keys can be salted for each task of a shuffle. Any further one is smaller than a fifth of an average task.
+HOT_KEYS_PER_TASK = 5
+
+# A narrower shuffle may still salt as many keys as one with this many tasks.
+LEAST_TASKS = 200
 
 # Hot keys are looked for in a sample in which a key right at the limit has this many rows.
 SAMPLED_ROWS_AT_LIMIT = 200
@@ -46,19 +49,21 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that have too many rows for one task; at most ``MAX_HOT_KEYS``."""
+    """Hashes of the keys that have too many rows for one task, hottest first, within ``HOT_KEYS_PER_TASK``."""
     if _is_small(rows):
         return []
     limit = limits.HOT_KEY_ROWS.of(rows)
     share = min(SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
     sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
     hottest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(MAX_HOT_KEYS)]
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), LEAST_TASKS)
+    return [row.key for row in hottest.take(HOT_KEYS_PER_TASK * min(tasks, limits.MAX_TASKS))]
 
 
 def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
     """Whether a row's key is among the ``hot_keys``."""
-    return F.xxhash64(*keys).isin(hot)
+    # As text, because ``isin`` would make a call to the JVM for each value.
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
 
 
 def spread_join(
