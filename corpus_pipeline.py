@@ -5,9 +5,14 @@ tables. All but the last return the columns that they were given, whatever those
 empty and repeated rows are treated as the operators in ``shelfrank.llm`` state.
 """
 
+import argparse
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank import files
 from shelfrank.llm import packing
 from shelfrank.llm.decontamination import find_contamination, remove_contaminated_documents
 from shelfrank.llm.inputs import read_corpus
@@ -17,6 +22,7 @@ from shelfrank.llm.quality import fit_model, with_statistics
 from shelfrank.llm.queries import WORD_END_ID, WORD_VOCABULARY
 from shelfrank.llm.tokens import tokenizer_file
 from shelfrank.scratch import materialize, new_folder, tidy
+from shelfrank.session import start_session
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -74,13 +80,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written under ``folder`` and read again.
+
+    ``<stage>.json`` appears there when a stage is complete, and names its Parquet table. A run that has
+    stopped goes on after the last such stage. The input tables must not change meanwhile, and a folder
+    that was begun from other tables is refused.
+    """
+    docs, source = read_corpus(spark, sf_dir, "documents"), str(sf_dir).rstrip("/")
     for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with tidy():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+        receipt = f"{folder}/{name}.json"
+        if not files.exists(spark, receipt):
+            table = f"{name}-{uuid.uuid4().hex}"
+            with tidy():
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{table}")
+            files.publish_text(spark, receipt, json.dumps({"source": source, "table": table}))
+        done = json.loads(files.read_text(spark, receipt))
+        if done["source"] != source:
+            raise ValueError(f"{receipt} was made from {done['source']}, not from {source}. Choose a new folder.")
+        source = done["table"]
+        docs = spark.read.parquet(f"{folder}/{source}")
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``run_into`` a new subfolder of ``spark.checkpoint.dir``."""
+    return run_into(spark, sf_dir, new_folder(spark, "pipeline"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack documents. Run it again to resume.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run_into(start_session("corpus-pipeline"), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
