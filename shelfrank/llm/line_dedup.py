@@ -32,7 +32,7 @@ def _line_ids(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """The later copies of repeated runs: ``n_lines`` lines from ``pos`` on, and the place of the ``first`` copy.
 
     Suffixes that agree in enough lines form an interval of the suffix array, and its least common
@@ -41,7 +41,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> D
     """
     if min(min_lines, min_chars) < 1:
         raise ValueError("min_lines and min_chars must be positive.")
-    depths = F.array(F.when(F.col("stop") - F.col("pos") >= min_lines, min_lines), F.when(F.col("is_long"), 1))
+    # Two lines are compared even where one is enough, so that a common line is reported with the run that it opens.
+    several, counts_alone = max(min_lines, 2), F.col("is_long") | F.lit(min_lines == 1)
+    depths = F.array(F.when(F.col("stop") - F.col("pos") >= several, several), F.when(counts_alone, 1))
     suffixes = suffix_array(_line_ids(docs, min_chars))
     suffixes = with_intervals(suffixes.withColumn("depth", F.explode(F.array_distinct(F.array_compact(depths)))))
 
@@ -56,13 +58,15 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> D
     return copies.select(*PLACE, "n_lines", "first", new_from.alias("new_from")).where(F.col("new_from") < end)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines, and every line of ``min_chars``, that occurs earlier.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+    """Delete every run of lines that occurs earlier, down to a single line of any length.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, so the first
-    copy of every line stays. A short line such as a closing brace goes only as part of a longer run.
-    Lines are compared without the white space around them. Blank lines do not count or interrupt a
-    run; they stay or go with the line before them.
+    copy of every line stays. Lines are compared without the white space around them. Blank lines do not
+    count or interrupt a run; they stay or go with the line before them.
+
+    To spare short lines, such as the closing braces of source code, raise ``min_lines``: a run of fewer
+    lines then loses only those of ``min_chars`` or more characters.
 
     Every row is returned with its shortened ``text``, the ``n_lines`` that it had, ``n_removed``, and
     ``removed_runs`` with their ``start``, ``n_lines``, ``source_id`` and ``source_start``.

@@ -27,7 +27,7 @@ WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 0
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and the runs of lines that occur earlier, and where those came from."""
+    """Each document without the lines and the runs of lines that occur earlier, and where those came from."""
     return remove_repeated_lines(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -4,6 +4,8 @@ from os.path import commonprefix
 
 import pytest
 
+from shelfrank.llm import queries
+from shelfrank.llm.inputs import read_corpus
 from shelfrank.llm.line_dedup import remove_repeated_lines
 from shelfrank.llm.suffix_array import suffix_array
 from shelfrank.session import small_frame
@@ -72,7 +74,23 @@ def test_reports_maximal_runs_with_their_source(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\n\nc\nd\ny\na")]
     first, second = sorted(remove_repeated_lines(documents(spark, rows)).collect())
     assert (first.text, first.removed_runs) == (rows[0][1], [])
-    assert (second.text, list(map(tuple, second.removed_runs))) == ("x\ny\na", [(1, 3, 1, 1)])
+    assert (second.text, list(map(tuple, second.removed_runs))) == ("x\ny", [(1, 3, 1, 1), (5, 1, 1, 0)])
+
+
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(spark):
+    rows = [(doc_id, f"top {doc_id}\nShare this\nmiddle {doc_id}\n}}\nend {doc_id}") for doc_id in range(40)]
+    quoting = (40, "Share this\nmiddle 7")
+    first, *later, last = sorted(remove_repeated_lines(documents(spark, [*rows, quoting])).collect())
+    assert (first.text, first.removed_runs) == (rows[0][1], [])
+    assert [row.text for row in later] == [f"top {doc_id}\nmiddle {doc_id}\nend {doc_id}" for doc_id in range(1, 40)]
+    assert all(list(map(tuple, row.removed_runs)) == [(1, 1, 0, 1), (3, 1, 0, 3)] for row in later)
+    assert (last.text, list(map(tuple, last.removed_runs))) == ("", [(0, 2, 7, 1)])
+
+
+def test_the_query_keeps_just_the_first_copy_of_every_line(spark, sample_dir):
+    rows = list(map(tuple, read_corpus(spark, sample_dir, "documents").select("doc_id", "text").collect()))
+    found = queries.line_dedup(spark, sample_dir).select("doc_id", "text", "n_removed", "n_lines").collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, 1, 1))
 
 
 def test_an_empty_table_stays_empty(spark):
