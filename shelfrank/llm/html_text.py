@@ -132,25 +132,51 @@ def _aligned(rows: list[list[tuple[int, int, list[str]]]]) -> str:
     return "\n".join(printed)
 
 
+class _Columns:
+    """Which columns of a row group are taken by the cells so far, however many rows those span."""
+
+    def __init__(self):
+        self._row = 0
+        # One byte per column and a free one at the end, so that thousands of taken ones are skipped in one search.
+        self._taken = bytearray(1)
+        self._taken_until: dict[int, int] = {}
+        self._ending: dict[int, list[int]] = {}
+
+    def next_row(self) -> None:
+        self._row += 1
+        for column in self._ending.pop(self._row, ()):
+            self._taken[column] = self._taken_until[column] > self._row
+
+    def take(self, least: int, across: int, down: int) -> int:
+        """Place a cell in the first free column from ``least`` on, and return that column."""
+        first, until = self._taken.index(0, least), self._row + down
+        self._taken += bytes(max(first + across + 1 - len(self._taken), 0))
+        for column in range(first, first + across):
+            self._taken[column], self._taken_until[column] = 1, max(self._taken_until.get(column, 0), until)
+            self._ending.setdefault(until, []).append(column)
+        return first
+
+
 def _table(table: Element, context: _Context) -> _Steps:
     rows = []
     for group in filter(_is_displayed, table.children):
         if group.tag not in ROW_GROUPS:
             yield group, context
             continue
-        taken_until: dict[int, int] = {}
-        for number, row in enumerate(filter(_is_displayed, group.children)):
+        columns = _Columns()
+        for row in filter(_is_displayed, group.children):
             inherited, cells, column = context.within(group).within(row), [], 0
             for cell in filter(_is_displayed, row.children):
-                while taken_until.get(column, 0) > number:
-                    column += 1
-                across, down = (min(max(_number(cell, name, 1), 1), MAX_SPAN) for name in ("colspan", "rowspan"))
+                across = min(max(_number(cell, "colspan", 1), 1), MAX_SPAN)
+                # A rowspan of zero reaches to the end of the group.
+                down = max(_number(cell, "rowspan", 1) or len(group.children), 1)
+                column = columns.take(column, across, down)
                 content = _Lines()
                 yield cell, inherited.changed(lines=content, indent="", table_depth=context.table_depth + 1)
                 cells.append((column, across, str(content).split("\n")))
-                taken_until.update(dict.fromkeys(range(column, column + across), number + down))
                 column += across
             rows.append(cells)
+            columns.next_row()
     context.lines.verbatim(_aligned(rows), context.indent)
 
 
