@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfrank.operators import item_cf
+from shelfrank.operators import als, item_cf
 from shelfrank.plans import tables
 from shelfrank.queries import co_rating, loading, popularity, scoring
 from shelfrank.queries.workspace import store_over
@@ -52,3 +52,8 @@ def test_a_small_delivery_is_looked_up_without_shuffling_the_table(spark, odd_di
 @pytest.mark.parametrize("query", [co_rating.cooccurrence_matrix, scoring.unseen_user_recs, popularity.best_rated])
 def test_no_cross_join_and_no_single_task(spark, odd_dir, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan_of(query(spark, odd_dir)))
+
+
+def test_size_estimates_stay_short_numbers_while_hot_ids_are_fitted(strained, odd_dir):
+    model = als.fit_explicit(read_input(strained, odd_dir, "ratings"), als.AlsSettings(iterations=2))
+    assert model.products._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
