@@ -70,7 +70,8 @@ class Candidates:
 def _search_broadcast(
     queries: DataFrame, candidates: Candidates, wanted: Wanted, excluded: DataFrame | None = None
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(candidates.vectors.toArrow())
+    # In one chunk, so that a task can use the numbers where they lie.
+    shared = queries.sparkSession.sparkContext.broadcast(candidates.vectors.toArrow().combine_chunks())
     queries = queries.repartition(limits.task_count(queries), "id")
     if excluded is not None:
         # Only candidates are kept, so a query's exclusions are bounded like the broadcast itself.

@@ -3,14 +3,15 @@
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from shelfrank import schemas
 from shelfrank.functions.numbers import DECIMALS
-from shelfrank.operators.arrays import as_lists, as_numpy, list_rows, list_values
-from shelfrank.operators.search.scorers import DenseScorer, Rows, SparseScorer
+from shelfrank.operators.arrays import as_lists, as_numpy, list_rows, list_values, slabs
+from shelfrank.operators.search.scorers import BLOCK_CANDIDATES, DenseScorer, Rows, SparseScorer
 
 LISTS_SCHEMA = f"id BIGINT, recs {schemas.RECS}"
 
@@ -32,6 +33,9 @@ SPARE_LANES = 32
 SLAB_QUERIES = 256
 ROUGH_SCORES = 1 << 24
 
+# More contenders than this, which takes many tied scores, are cut down to lists before the next block.
+MOST_CONTENDERS = 1 << 19
+
 
 @dataclass(frozen=True)
 class Wanted:
@@ -53,6 +57,41 @@ class Wanted:
         return (max(self.least, RESOLUTION) if self.least > 0 else self.least) - 0.6 * RESOLUTION
 
 
+def _compared(r: np.ndarray) -> np.ndarray:
+    return np.floor(r * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS
+
+
+class Matches(NamedTuple):
+    """For each match the position of its query, the id of its candidate and its score."""
+
+    query: np.ndarray
+    rid: np.ndarray
+    r: np.ndarray
+
+    @classmethod
+    def none(cls) -> "Matches":
+        return cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+    @classmethod
+    def best_of(cls, parts: Iterable["Matches"], k: int | None) -> "Matches":
+        """Each query's first ``k`` matches, or all of them, by query and in list order."""
+        every = cls(*map(np.concatenate, zip(*parts)))
+        ranked = every.take(np.lexsort((every.rid, -_compared(every.r), every.query)))
+        return ranked.take(ranked.places() < k) if k else ranked
+
+    def take(self, chosen: np.ndarray) -> "Matches":
+        return Matches(*(column[chosen] for column in self))
+
+    def places(self) -> np.ndarray:
+        """Each match's place in its list, from 0."""
+        return np.arange(len(self.query)) - np.searchsorted(self.query, self.query)
+
+    def as_lists(self, query_ids: np.ndarray) -> pa.RecordBatch:
+        listed, lengths = np.unique_counts(self.query)
+        recs = pa.StructArray.from_arrays([self.rid, self.r], ["rid", "r"])
+        return pa.record_batch({"id": query_ids[listed], "recs": as_lists(recs, lengths)})
+
+
 class Matcher:
     """Finds the wanted matches among fixed candidates.
 
@@ -61,83 +100,110 @@ class Matcher:
     """
 
     def __init__(self, candidates: Rows, wanted: Wanted):
-        candidates = candidates.sort_by("id")
         self._wanted = wanted
-        self._ids = as_numpy(candidates["id"])
         self._scorer = (SparseScorer if "terms" in candidates.column_names else DenseScorer)(candidates)
-        self._padded_count = len(candidates) + -len(candidates) % GROUP
-        self._slab_queries = min(max(ROUGH_SCORES // max(self._padded_count, self._scorer.width), 1), SLAB_QUERIES)
-        self._workspace = np.empty(self._padded_count * self._slab_queries, np.float32)
+        self._ids = as_numpy(candidates["id"])[self._scorer.order]
+        self._copies = self._scorer.earlier_copies[self._scorer.order]
+        self._by_id = np.argsort(self._ids)
+        self._blocks = slabs(len(candidates), 1, BLOCK_CANDIDATES)
+        self._lanes = LANES_PER_ENTRY * min(wanted.k or 1, len(candidates)) + SPARE_LANES
+        self._slab_queries = min(max(ROUGH_SCORES // max(self._scorer.width, self._lanes), 1), SLAB_QUERIES)
+        if not wanted.k:
+            self._slab_queries = min(max(ROUGH_SCORES // len(candidates), 1), self._slab_queries)
+        self._workspace = np.empty((BLOCK_CANDIDATES + GROUP) * self._slab_queries, np.float32)
+
+    def matches(self, queries: Rows) -> Iterator[Matches]:
+        """The wanted matches in list order, for one slab of the queries after another."""
+        for start in range(0, len(queries), self._slab_queries):
+            slab, best = queries.slice(start, self._slab_queries), Matches.none()
+            for query, place in self._contenders(slab):
+                best = Matches.best_of([best, self._scored(slab, query, place)], self._wanted.k)
+            yield best._replace(query=best.query + start)
 
     def lists(self, queries: Rows) -> Iterator[pa.RecordBatch]:
         """The non-empty lists of the queries, best first."""
-        for start in range(0, len(queries), self._slab_queries):
-            slab = queries.slice(start, self._slab_queries)
-            yield self._best_of(slab, *self._contenders(slab))
-
-    def _contenders(self, queries: Rows) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the queries and candidates, in that order, whose pairs may be wanted."""
-        rough = self._workspace[: self._padded_count * len(queries)].reshape(self._padded_count, len(queries))
-        unit = self._scorer.rough(queries, out=rough[: len(self._ids)])
-        self._strike_out(queries, rough)
-        floor = as_numpy(queries["floor"]) if "floor" in queries.column_names else self._wanted.floor
+        ids = as_numpy(queries["id"])
+        return (found.as_lists(ids) for found in self.matches(queries))
+
+    def _contenders(self, queries: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of the queries and the places of the candidates whose pairs may be wanted."""
+        scorer, k = self._scorer, self._wanted.k
+        prepared, unit, length = scorer.prepare(queries)
+        least = as_numpy(queries["floor"]) if "floor" in queries.column_names else self._wanted.floor
         with np.errstate(all="ignore"):
-            floor, tie = (np.nan_to_num(score / unit).clip(-1e30, 1e30) for score in (floor, RESOLUTION))
-
-        groups = rough.reshape(-1, GROUP if 2 * len(rough) >= GROUP * self._lanes else 1, len(queries))
-        maxima = groups.max(axis=1)
-        surely_reached = self._scorer.less_error(self._last_place_bound(maxima)) - tie
-        floor = self._scorer.less_error(np.maximum(floor, surely_reached))
-        query, group = np.nonzero((maxima >= floor).T)
-        pair, within = np.nonzero(groups[group, :, query] >= floor[query, None])
-        return query[pair], group[pair] * groups.shape[1] + within
-
-    def _strike_out(self, queries: Rows, rough: np.ndarray) -> None:
-        """Rule out the padding, the pairs that are barred, and copies that no list can need."""
+            least, tie = (np.nan_to_num(score / unit).clip(-1e30, 1e30) for score in (least, RESOLUTION))
+        floor, barred = scorer.less_error(least), self._barred(queries)
+        lanes, found = np.full((len(queries), self._lanes), -np.inf, np.float32), []
+
+        def standing() -> tuple[np.ndarray, np.ndarray]:
+            query, place, score = map(np.concatenate, zip(*found))
+            found.clear()
+            stands = score >= floor[query]
+            return query[stands], place[stands]
+
+        for block, longest in zip(self._blocks, scorer.longest):
+            chosen = np.flatnonzero(length * longest >= floor)
+            if not len(chosen):
+                break
+            rough = self._rough(prepared, chosen, block, barred)
+            groups = rough.reshape(-1, GROUP if 2 * len(rough) >= GROUP * self._lanes else 1, len(chosen))
+            maxima = groups.max(axis=1)
+            if k and k < len(self._ids):
+                # The k-th best of disjoint lanes' maxima is a tight lower bound on the k-th best rough score.
+                best = lanes[chosen]
+                for some in slabs(len(maxima), 1, self._lanes):
+                    filled = best[:, : some.stop - some.start]
+                    np.maximum(filled, maxima[some].T, out=filled)
+                best.partition(-k)
+                lanes[chosen] = best
+                surely_reached = scorer.less_error(best[:, -k].astype(float)) - tie[chosen]
+                floor[chosen] = scorer.less_error(np.maximum(least[chosen], surely_reached))
+            group, column = np.nonzero(maxima >= floor[chosen])
+            scores, query = groups[group, :, column], chosen[column]
+            pair, within = np.nonzero(scores >= floor[query, None])
+            found.append((query[pair], block.start + group[pair] * groups.shape[1] + within, scores[pair, within]))
+            if k and sum(len(part[0]) for part in found) > MOST_CONTENDERS:
+                yield standing()
+        if found:
+            yield standing()
+
+    def _barred(self, queries: Rows) -> tuple[np.ndarray, np.ndarray, int]:
+        """The queries and the ascending places of the barred pairs, and the most that one query has."""
         query, rid = np.empty(0, np.int64), np.empty(0, np.int64)
         if "excluded" in queries.column_names:
             query, rid = list_rows(queries["excluded"]), list_values(queries["excluded"])
         if self._wanted.skip_self:
             query, rid = np.append(query, np.arange(len(queries))), np.append(rid, as_numpy(queries["id"]))
-        candidate = np.searchsorted(self._ids, rid).clip(max=len(self._ids) - 1)
-        is_here = self._ids[candidate] == rid
-        rough[candidate[is_here], query[is_here]] = -np.inf
-        rough[len(self._ids) :] = -np.inf
+        place = self._by_id[np.searchsorted(self._ids, rid, sorter=self._by_id).clip(max=len(self._ids) - 1)]
+        here = np.flatnonzero(self._ids[place] == rid)
+        here = here[np.argsort(place[here])]
+        return query[here], place[here], np.bincount(query[here]).max(initial=0)
+
+    def _rough(self, prepared: object, chosen: np.ndarray, block: slice, barred: tuple) -> np.ndarray:
+        """A block's rough scores, without the padding, the pairs that are barred, and copies that no list can need."""
+        count = block.stop - block.start
+        rough = self._workspace[: (count + -count % GROUP) * len(chosen)].reshape(-1, len(chosen))
+        self._scorer.rough(prepared, chosen, block, out=rough[:count])
+        rough[count:] = -np.inf
+        query, place, most_barred = barred
+        here = slice(*np.searchsorted(place, [block.start, block.stop]))
+        column = np.searchsorted(chosen, query[here]).clip(max=len(chosen) - 1)
+        is_chosen = chosen[column] == query[here]
+        rough[place[here][is_chosen] - block.start, column[is_chosen]] = -np.inf
         if self._wanted.k:
             # Equal vectors tie, so only the lowest ids among them can be listed.
-            needed = self._wanted.k + np.bincount(query[is_here]).max(initial=0)
-            rough[np.flatnonzero(self._scorer.earlier_copies >= needed)] = -np.inf
-
-    @property
-    def _lanes(self) -> int:
-        return LANES_PER_ENTRY * (self._wanted.k or 1) + SPARE_LANES
-
-    def _last_place_bound(self, maxima: np.ndarray) -> np.ndarray:
-        """A tight lower bound on each query's k-th best rough score: the k-th best of disjoint lanes' maxima."""
-        k, (n_groups, n_queries) = self._wanted.k, maxima.shape
-        if not k or k >= n_groups:
-            return np.full(n_queries, -np.inf)
-        lanes = min(self._lanes, n_groups)
-        best = maxima[: n_groups // lanes * lanes].reshape(-1, lanes, n_queries).max(axis=0)
-        return np.partition(best.T, -k)[:, -k].astype(float)
-
-    def _best_of(self, queries: Rows, query: np.ndarray, candidate: np.ndarray) -> pa.RecordBatch:
-        """Lists from the exact scores of the contenders. The sort is stable, so ties keep their order by id."""
-        wanted, r = self._wanted, self._scorer.exact(queries, query, candidate)
-        compared = np.floor(r * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS
-        if wanted.round_scores:
-            r = compared
-        order = np.lexsort((-compared, query))
-        order = order[r[order] >= wanted.least]
+            rough[np.flatnonzero(self._copies[block] >= self._wanted.k + most_barred)] = -np.inf
+        return rough
+
+    def _scored(self, queries: Rows, query: np.ndarray, place: np.ndarray) -> Matches:
+        """Those of the contenders whose exact score is high enough."""
+        r = self._scorer.exact(queries, query, self._scorer.order[place])
+        if self._wanted.round_scores:
+            r = _compared(r)
+        is_enough = r >= self._wanted.least
         if "floor" in queries.column_names:
-            order = order[r[order] >= as_numpy(queries["floor"])[query[order]]]
-        if wanted.k:
-            place_in_list = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            order = order[place_in_list < wanted.k]
-
-        listed, lengths = np.unique_counts(query[order])
-        recs = pa.StructArray.from_arrays([self._ids[candidate[order]], r[order]], ["rid", "r"])
-        return pa.record_batch({"id": as_numpy(queries["id"])[listed], "recs": as_lists(recs, lengths)})
+            is_enough &= r >= as_numpy(queries["floor"])[query]
+        return Matches(query, self._ids[place], r).take(is_enough)
 
 
 def match(batches: Iterable[Rows], candidates: Rows, wanted: Wanted) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,12 @@
 """Dot products within a task: rough ones for all pairs, and exact ones for the few that matter.
 
-A scorer is built once for a set of candidates, and then offers three things for a slab of queries:
+A scorer is built once for a set of candidates. It looks at them in its own ``order``, in *blocks* of
+bounded size, and ``longest`` bounds the vectors from each block on. For a slab of queries it offers:
 
-- ``rough`` fills a single-precision matrix, one row per candidate and one column per query, and
-  returns what one unit in each column is worth. Single precision halves the cost.
+- ``prepare`` gives the queries in the form that ``rough`` takes, what one unit of each query's rough
+  scores is worth, and each query's length in those units.
+- ``rough`` fills a single-precision matrix, one row per candidate of a block and one column per
+  chosen query. Single precision halves the cost.
 - ``less_error`` lowers rough scores by as much as they can be wrong.
 - ``exact`` gives the double-precision scores of chosen pairs.
 """
@@ -21,32 +24,55 @@ SINGLE_EPSILON = float(np.finfo(np.float32).eps)
 # Gathered numbers are processed in pieces of this size, which stay in the processor's cache.
 CACHED_NUMBERS = 1 << 16
 
+BLOCK_CANDIDATES = 8_192
 
-def _earlier_copies(matrix: np.ndarray) -> np.ndarray:
-    """For each row, how many rows before it are the same."""
-    rows = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
-    order = np.argsort(rows, kind="stable")
+
+def _earlier_copies(matrix: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row, how many equal rows have a lower id. Rows whose hashes collide may be given too few."""
+    rows = np.ascontiguousarray(matrix).view(np.uint32)
+    multipliers = np.random.default_rng(0).integers(1 << 63, size=rows.shape[1], dtype=np.uint64)
+    pieces = slabs(len(rows), rows.shape[1], CACHED_NUMBERS)
+    hashes = np.concatenate([rows[some] @ multipliers for some in pieces])
+    order = np.lexsort((ids, hashes))
+    alike, first = np.flatnonzero(np.diff(hashes[order]) == 0) + 1, np.arange(len(rows))
+    for later in (alike[some] for some in slabs(len(alike), rows.shape[1], CACHED_NUMBERS)):
+        first[later[(rows[order[later]] == rows[order[later - 1]]).all(axis=1)]] = 0
     copies = np.empty(len(rows), int)
-    copies[order] = np.arange(len(rows))
-    return copies - np.searchsorted(rows, rows, sorter=order)
+    copies[order] = np.arange(len(rows)) - np.maximum.accumulate(first)
+    return copies
 
 
 class DenseScorer:
-    """Scores by matrix multiplication, scaled so that the terms of a dot product add up to 1 at most."""
+    """Scores by matrix multiplication, scaled so that the terms of a dot product add up to 1 at most.
+
+    The longest vectors come first, so a query can stop where the rest are too short to matter.
+    """
 
     def __init__(self, candidates: Rows):
         self._matrix = as_matrix(candidates["features"])
         self._largest = max(self._matrix.max(), -self._matrix.min()) or 1.0
-        self._rough_matrix = (self._matrix / self._largest).astype(np.float32)
         self.width = self._matrix.shape[1]
-        self.earlier_copies = _earlier_copies(self._matrix)
-
-    def rough(self, queries: Rows, out: np.ndarray) -> np.ndarray:
+        self.earlier_copies = _earlier_copies(self._matrix, as_numpy(candidates["id"]))
+
+        pieces = slabs(len(candidates), self.width, CACHED_NUMBERS)
+        lengths = np.concatenate([np.linalg.norm(self._matrix[some] / self._largest, axis=1) for some in pieces])
+        self.order = np.argsort(-lengths)
+        self.longest = lengths[self.order[::BLOCK_CANDIDATES]]
+        # Within a block the likely winners must not sit side by side, or the bound on a list's last score is loose.
+        for block in slabs(len(candidates), 1, BLOCK_CANDIDATES):
+            self.order[block].sort()
+        self._rough_matrix = np.empty(self._matrix.shape, np.float32)
+        for some in pieces:
+            self._rough_matrix[some] = self._matrix[self.order[some]] / self._largest
+
+    def prepare(self, queries: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         asking = as_matrix(queries["features"])
         mass = np.abs(asking).sum(axis=1)
         scaled = asking / np.where(mass > 0, mass, 1)[:, None]
-        np.matmul(self._rough_matrix, scaled.astype(np.float32).T, out=out)
-        return mass * self._largest
+        return scaled.astype(np.float32), mass * self._largest, np.linalg.norm(scaled, axis=1)
+
+    def rough(self, prepared: np.ndarray, chosen: np.ndarray, block: slice, out: np.ndarray) -> None:
+        np.matmul(self._rough_matrix[block], prepared[chosen].T, out=out)
 
     def less_error(self, rough: np.ndarray) -> np.ndarray:
         return rough - (self.width + 2) * SINGLE_EPSILON
@@ -66,7 +92,9 @@ class SparseScorer:
         self._vocabulary = pc.unique(all_terms)
         self._lengths = as_numpy(pc.list_value_length(candidates["terms"]))
         self.width = int(self._lengths.max())
-        self.earlier_copies = np.empty(len(candidates), int)
+        self.earlier_copies, ids = np.empty(len(candidates), int), as_numpy(candidates["id"])
+        self.order = np.argsort(self._lengths, kind="stable")
+        self.longest = np.full(len(self.order[::BLOCK_CANDIDATES]), np.inf)
 
         # Candidates with equally many terms are stacked into matrices of their terms and weights.
         terms, weights = as_numpy(pc.index_in(all_terms, self._vocabulary)), list_values(candidates["features"])
@@ -77,15 +105,20 @@ class SparseScorer:
             places = starts[members, None] + np.arange(length)
             self._stacks[length] = members, terms[places], weights[places]
             whole_vectors = np.column_stack([self._lengths[members], terms[places], weights[places]])
-            self.earlier_copies[members] = _earlier_copies(whole_vectors)
+            self.earlier_copies[members] = _earlier_copies(whole_vectors, ids[members])
+
+    def prepare(self, queries: Rows) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+        return self._table(queries, np.float32), np.ones(len(queries)), np.ones(len(queries))
 
-    def rough(self, queries: Rows, out: np.ndarray) -> np.ndarray:
-        table, row_of_term = self._table(queries, np.float32)
+    def rough(self, prepared: tuple[np.ndarray, np.ndarray], chosen: np.ndarray, block: slice, out: np.ndarray) -> None:
+        table, row_of_term, first = prepared[0].take(chosen, axis=1), prepared[1], 0
         for members, terms, weights in self._stacks.values():
-            rows, weights = row_of_term[terms], weights.astype(np.float32)
-            for some in slabs(len(members), terms.shape[1] * len(queries), 2 * CACHED_NUMBERS):
-                out[members[some]] = np.einsum("ct,ctq->cq", weights[some], table.take(rows[some], axis=0))
-        return np.ones(len(queries))
+            if first < block.stop and first + len(members) > block.start:
+                here, into = slice(max(block.start - first, 0), block.stop - first), out[max(first - block.start, 0) :]
+                rows, weights = row_of_term[terms[here]], weights[here].astype(np.float32)
+                for some in slabs(len(rows), terms.shape[1] * len(chosen), 2 * CACHED_NUMBERS):
+                    np.einsum("ct,ctq->cq", weights[some], table.take(rows[some], axis=0), out=into[some])
+            first += len(members)
 
     def less_error(self, rough: np.ndarray) -> np.ndarray:
         """Nothing cancels out in these sums, so the error is relative and a zero is exact."""

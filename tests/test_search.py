@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.operators import neighbours
+from shelfrank.operators.arrays import as_list_array
 from shelfrank.operators.ranking import flatten
+from shelfrank.operators.search import kernel
 from shelfrank.operators.search.cells import even_tiles, triangle_tiles
 from shelfrank.operators.search.exact import Candidates, best_matches, links_above, pairs_above
 from shelfrank.operators.search.kernel import ANY_SCORE, POSITIVE, Wanted, match_table
@@ -125,3 +128,35 @@ def test_similar_products_include_the_threshold_at_any_scale(spark, scale):
     vectors = {1: [1.0, 0.0], 2: [3 * scale, 4 * scale], 3: [0.0, 1.0], 4: [-1.0, 0.0], 5: [0.0, 0.0]}
     lists = neighbours.similar_lists(small_frame(spark, list(vectors.items()), DENSE).toDF("product_id", "features"))
     assert_entries(flatten(lists, "product_id"), [(1, 1, 2, 0.6), (2, 1, 3, 0.8), (2, 2, 1, 0.6), (3, 1, 2, 0.8)])
+
+
+def matrix_table(matrix):
+    return pa.table({"id": np.arange(len(matrix)), "features": as_list_array(matrix)})
+
+
+def entries_of(lists):
+    return sorted((row["id"], rank, *entry.values()) for row in lists for rank, entry in enumerate(row["recs"], 1))
+
+
+def test_a_search_needs_less_memory_than_its_candidates_hold():
+    matrix = np.random.default_rng(0).normal(size=(200_000, 50))
+    queries, candidates = matrix_table(matrix[:300]), matrix_table(matrix)
+    tracemalloc.start()
+    try:
+        assert len(match_table(queries, candidates, Wanted(20))) == 300
+        assert tracemalloc.get_traced_memory()[1] < matrix.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("as_table", [dense_table, sparse_table])
+@pytest.mark.parametrize(("k", "least"), [(5, POSITIVE), (20, ANY_SCORE), (2_000, POSITIVE), (None, 6.0)])
+def test_candidates_in_several_blocks_give_the_same_lists(as_table, k, least, monkeypatch):
+    monkeypatch.setattr(kernel, "MOST_CONTENDERS", 5_000)
+    rng, lowest = np.random.default_rng(0), -2 if as_table is dense_table else 0
+    queries, candidates = (tied_vectors(rng, size, 30, lowest) for size in (12, 17_001))
+    excluded = [rng.integers(-5, 17_001, 3_000).tolist() for _ in queries]
+    barred = {(owner, rid) for owner, rids in zip(queries, excluded) for rid in [owner, *rids]}
+    asking = as_table(queries).append_column("excluded", pa.array(excluded))
+    lists = match_table(asking, as_table(candidates), Wanted(k, least, skip_self=True))
+    assert entries_of(lists.to_pylist()) == best_entries(queries, candidates, k, least, barred)
