@@ -1,8 +1,8 @@
 """Searches with a guarantee: they miss nothing, or nothing beyond a stated share of a list's scores.
 
 A candidate set that passes a size check is broadcast, and the queries stream past it. Beyond that,
-dense vectors meet in even tiles, each pair once: in fifty dimensions no bound rules out enough pairs
-to pay for an index. Sparse vectors are indexed by term: a first look gives each query a list, whose
+dense vectors meet in strips or even tiles, each pair once: in fifty dimensions no bound rules out enough
+pairs to pay for an index. Sparse vectors are indexed by term: a first look gives each query a list, whose
 last score rules out most other cells, and a second pass visits the cells that are left.
 """
 
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.operators.arrays import as_numpy, list_rows
 from shelfrank.operators.graph import stars
-from shelfrank.operators.ranking import nest, paged_lists, top_k, with_reversed
+from shelfrank.operators.ranking import paged_lists, with_reversed
 from shelfrank.operators.search.cells import even_tiles, merge_lists, search_cells, search_tiles, triangle_tiles
 from shelfrank.operators.search.kernel import LISTS_SCHEMA, RESOLUTION, Wanted, match
+from shelfrank.operators.search.strips import search_strips
 from shelfrank.operators.search.terms import TermIndex
 from shelfrank.scratch import materialize, materialize_measured
 
@@ -80,14 +81,6 @@ def _search_broadcast(
     return queries.mapInArrow(lambda batches: match(batches, shared.value, wanted), LISTS_SCHEMA)
 
 
-def _search_tiled(
-    queries: Candidates, candidates: Candidates, wanted: Wanted, excluded: DataFrame | None = None
-) -> DataFrame:
-    """Rows ``(id, rid, r)`` that hold each wanted match of dense vectors once, among the best of each tile."""
-    tiles = even_tiles(queries.vectors, queries.count, candidates.vectors, candidates.count, excluded)
-    return search_tiles(tiles, wanted).select("id", F.inline("recs"))
-
-
 def _first_look(index: TermIndex, queries: DataFrame, wanted: Wanted, excluded: DataFrame | None = None) -> DataFrame:
     """Good lists at a cost that is linear in the queries."""
     return materialize(merge_lists(search_cells(*index.first_look(queries), wanted, excluded), wanted.k))
@@ -107,6 +100,16 @@ def _second_pass(
     return merge_lists(lists.union(search_cells(*index.remainder(demanding), wanted, excluded)), wanted.k)
 
 
+def scanned_matches(
+    queries: DataFrame, candidates: Candidates, wanted: Wanted, excluded: DataFrame | None = None
+) -> DataFrame:
+    """``best_matches`` without an index, which also suits sparse queries that hold many common terms."""
+    if candidates.fit_broadcast:
+        return _search_broadcast(queries, candidates, wanted, excluded)
+    asking = candidates if queries is candidates.vectors else Candidates.of(queries)
+    return search_strips(asking.vectors, asking.count, candidates.vectors, candidates.count, wanted, excluded)
+
+
 def best_matches(
     queries: DataFrame, candidates: Candidates, wanted: Wanted, excluded: DataFrame | None = None
 ) -> DataFrame:
@@ -114,11 +117,9 @@ def best_matches(
 
     ``excluded`` holds pairs ``(id, rid)`` that may not be listed, any number of them per query.
     """
-    if candidates.fit_broadcast:
-        return _search_broadcast(queries, candidates, wanted, excluded)
+    if candidates.fit_broadcast or not _is_sparse(queries):
+        return scanned_matches(queries, candidates, wanted, excluded)
     asking = candidates if queries is candidates.vectors else Candidates.of(queries)
-    if not _is_sparse(queries):
-        return nest(top_k(_search_tiled(asking, candidates, wanted, excluded), ["id"], wanted.k), "id")
     index, queries = candidates.index(), asking.vectors
     lists = _first_look(index, queries, wanted, excluded)
     return _second_pass(index, queries, lists, F.get("recs.r", wanted.k - 1), wanted, excluded)
@@ -171,7 +172,9 @@ def pairs_above(vectors: DataFrame, least: float) -> DataFrame:
 
 def matches_above(queries: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
     """Rows ``(id, rid, r)`` for each dense query and all other ``vectors`` whose rounded score reaches ``least``."""
-    return _search_tiled(Candidates.of(queries), Candidates.of(vectors), _all_above(least))
+    asking, offered = Candidates.of(queries), Candidates.of(vectors)
+    tiles = even_tiles(asking.vectors, asking.count, offered.vectors, offered.count)
+    return search_tiles(tiles, _all_above(least)).select("id", F.inline("recs"))
 
 
 def links_above(vectors: DataFrame, least: float) -> DataFrame:

@@ -20,9 +20,12 @@ from shelfrank.operators.search.kernel import ANY_SCORE, POSITIVE, Wanted, match
 from shelfrank.operators.search.terms import WHOLE_INDEX
 from shelfrank.session import small_frame
 from tests.brute_force import assert_entries, best_entries, directions
+from tests.shuffles import bytes_shuffled
 
 DENSE = "id BIGINT, features ARRAY<DOUBLE>"
 
+NO_BROADCAST = {limits.BROADCAST_VECTORS: 0, limits.SEARCH_TILE_ROWS: 200}
+
 
 def dense_table(vectors):
     return pa.table({"id": list(vectors), "features": [vector.tolist() for vector in vectors.values()]})
@@ -160,3 +163,24 @@ def test_candidates_in_several_blocks_give_the_same_lists(as_table, k, least, mo
     asking = as_table(queries).append_column("excluded", pa.array(excluded))
     lists = match_table(asking, as_table(candidates), Wanted(k, least, skip_self=True))
     assert entries_of(lists.to_pylist()) == best_entries(queries, candidates, k, least, barred)
+
+
+def test_a_large_search_shuffles_each_vector_once(spark):
+    matrix = np.random.default_rng(0).normal(size=(3_000, 50))
+
+    def search(session):
+        vectors = Candidates.of(session.createDataFrame(matrix_table(matrix)))
+        return best_matches(vectors.vectors, vectors, Wanted(20))
+
+    assert bytes_shuffled(spark, search, NO_BROADCAST) < 3 * matrix.nbytes
+
+
+@pytest.mark.parametrize("n_barred", [0, 20_000])
+def test_the_lists_of_several_bands_are_merged(strained, n_barred):
+    rng = np.random.default_rng(0)
+    queries, candidates = tied_vectors(rng, 30, 8, lowest=-2), tied_vectors(rng, 1_600, 8, lowest=-2)
+    pairs = {"id": rng.integers(30, size=n_barred).tolist(), "rid": rng.integers(1_700, size=n_barred).tolist()}
+    excluded = strained.createDataFrame(pa.table(pairs)) if n_barred else None
+    offered = Candidates.of(strained.createDataFrame(dense_table(candidates)))
+    lists = best_matches(strained.createDataFrame(dense_table(queries)), offered, Wanted(4, ANY_SCORE), excluded)
+    assert_entries(flatten(lists, "id"), best_entries(queries, candidates, 4, ANY_SCORE, set(zip(*pairs.values()))))
