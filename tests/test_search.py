@@ -18,6 +18,7 @@ from shelfrank.operators.search.cells import even_tiles, triangle_tiles
 from shelfrank.operators.search.exact import Candidates, best_matches, links_above, pairs_above
 from shelfrank.operators.search.kernel import ANY_SCORE, POSITIVE, Wanted, match_table
 from shelfrank.operators.search.terms import WHOLE_INDEX
+from shelfrank.queries import tagging
 from shelfrank.session import small_frame
 from tests.brute_force import assert_entries, best_entries, directions
 from tests.shuffles import bytes_shuffled
@@ -184,3 +185,10 @@ def test_the_lists_of_several_bands_are_merged(strained, n_barred):
     offered = Candidates.of(strained.createDataFrame(dense_table(candidates)))
     lists = best_matches(strained.createDataFrame(dense_table(queries)), offered, Wanted(4, ANY_SCORE), excluded)
     assert_entries(flatten(lists, "id"), best_entries(queries, candidates, 4, ANY_SCORE, set(zip(*pairs.values()))))
+
+
+def test_profiles_are_not_copied_per_term_when_the_catalog_is_too_large_to_broadcast(spark, sample_dir):
+    def lists(session):
+        return tagging.content_user_recs(session, sample_dir)
+
+    assert bytes_shuffled(spark, lists, NO_BROADCAST | {limits.SEARCH_TILE_ROWS: 400}) < 10_000_000
