@@ -18,7 +18,7 @@ from shelfrank.operators.search.cells import even_tiles, triangle_tiles
 from shelfrank.operators.search.exact import Candidates, best_matches, links_above, pairs_above
 from shelfrank.operators.search.kernel import ANY_SCORE, POSITIVE, Wanted, match_table
 from shelfrank.operators.search.terms import WHOLE_INDEX
-from shelfrank.queries import tagging
+from shelfrank.queries import scoring, tagging
 from shelfrank.session import small_frame
 from tests.brute_force import assert_entries, best_entries, directions
 from tests.shuffles import bytes_shuffled
@@ -192,3 +192,10 @@ def test_profiles_are_not_copied_per_term_when_the_catalog_is_too_large_to_broad
         return tagging.content_user_recs(session, sample_dir)
 
     assert bytes_shuffled(spark, lists, NO_BROADCAST | {limits.SEARCH_TILE_ROWS: 400}) < 10_000_000
+
+
+def test_shortlists_are_planned_without_broadcasting_the_catalog(spark, odd_dir, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    assert scoring.approx_user_recs(spark, odd_dir).count() > 0
+    assert not any(isinstance(value, pa.Table) for value in sent)
