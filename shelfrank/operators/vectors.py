@@ -11,6 +11,7 @@ from shelfrank import schemas
 from shelfrank.functions.vectors import divided, is_usable_vector, largest_magnitude, norm
 from shelfrank.operators.arrays import as_matrix, as_numpy
 from shelfrank.operators.ranking import top_k
+from shelfrank.scratch import dropping_shuffles
 
 
 def usable(vectors: DataFrame, width: int = schemas.FACTORS) -> DataFrame:
@@ -58,7 +59,8 @@ def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
         yield pa.record_batch({"position": np.arange(total.size), "value": total.ravel()})
 
     partials = vectors.select("features").mapInArrow(partial_sum, "position BIGINT, value DOUBLE")
-    positions, sums = partials.groupBy("position").sum("value").toArrow().columns
+    with dropping_shuffles(vectors.sparkSession):
+        positions, sums = partials.groupBy("position").sum("value").toArrow().columns
     gram = np.zeros(width * width)
     gram[as_numpy(positions)] = as_numpy(sums)
     return gram.reshape(width, width)

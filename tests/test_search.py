@@ -199,3 +199,18 @@ def test_shortlists_are_planned_without_broadcasting_the_catalog(spark, odd_dir,
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
     assert scoring.approx_user_recs(spark, odd_dir).count() > 0
     assert not any(isinstance(value, pa.Table) for value in sent)
+
+
+def test_candidates_too_short_to_be_listed_are_not_scored(monkeypatch):
+    rng = np.random.default_rng(0)
+    queries, candidates = rng.normal(size=(20, 10)), rng.normal(size=(50_000, 10)) * rng.pareto(1, (50_000, 1))
+    rough, scored = kernel.DenseScorer.rough, []
+
+    def counted(*arguments, out):
+        scored.append(out.size)
+        return rough(*arguments, out=out)
+
+    monkeypatch.setattr(kernel.DenseScorer, "rough", counted)
+    lists = match_table(matrix_table(queries), matrix_table(candidates), Wanted(20, ANY_SCORE)).to_pylist()
+    assert [entry[2] for entry in entries_of(lists)] == np.argsort(-queries @ candidates.T)[:, :20].ravel().tolist()
+    assert sum(scored) < len(queries) * len(candidates) / 4
