@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfrank import limits
-from shelfrank.queries import co_rating
+from shelfrank.queries import co_rating, comparing
 from tests import made_up_shop
 from tests.comparison import assert_same_rows, run_sql
 from tests.shuffles import bytes_shuffled
@@ -34,6 +34,7 @@ def small_blocks(spark):
     "query",
     [
         co_rating.item_cf_recs,
+        comparing.hybrid_neighbours,
     ],
 )
 def test_pairs_are_not_shuffled(spark, wide_dir, query):
