@@ -35,6 +35,7 @@ def small_blocks(spark):
     [
         co_rating.item_cf_recs,
         comparing.hybrid_neighbours,
+        comparing.neighbour_coverage,
     ],
 )
 def test_pairs_are_not_shuffled(spark, wide_dir, query):
