@@ -36,6 +36,7 @@ def small_blocks(spark):
         co_rating.item_cf_recs,
         comparing.hybrid_neighbours,
         comparing.neighbour_coverage,
+        co_rating.also_rated_walk,
     ],
 )
 def test_pairs_are_not_shuffled(spark, wide_dir, query):
