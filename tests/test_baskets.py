@@ -37,6 +37,7 @@ def small_blocks(spark):
         comparing.hybrid_neighbours,
         comparing.neighbour_coverage,
         co_rating.also_rated_walk,
+        co_rating.export_product_documents,
     ],
 )
 def test_pairs_are_not_shuffled(spark, wide_dir, query):
