@@ -1,7 +1,7 @@
 """Counting which products the same users rate.
 
-Ratings are first condensed to one row per user and product. Each unordered pair is then formed
-once, in tiles, so that a very active user is shared among many tasks.
+Ratings are first condensed to one row per user and product. A whole log is then counted by ``baskets``.
+The pairs of a few users are formed in tiles, so that a very active user is shared among many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.functions.dates import is_usable_time
+from shelfrank.operators.baskets import Needed, shared_sums
 from shelfrank.operators.skew import GroupSizes, spread_join, tile
 from shelfrank.scratch import materialize
 
@@ -41,11 +42,11 @@ def normalized(entries: DataFrame, value: str, total: Column) -> DataFrame:
     return with_product_total(entries, total).select("user_id", "product_id", weight.alias("weight"))
 
 
-def co_rated(entries: DataFrame, sizes: GroupSizes | None = None, diagonal: bool = False) -> DataFrame:
-    """Two entries ``a`` and ``b`` of one user, with ``product1 < product2`` or, optionally, equal."""
+def co_rated(entries: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
+    """Two entries ``a`` and ``b`` of one user, with ``product1 < product2``."""
     first, second = F.col("a.product_id"), F.col("b.product_id")
     tiles = tile(entries, entries, ["user_id"], ["product_id"], limits.PAIR_TILE_ROWS.of(entries), sizes)
-    pairs = tiles.join(first <= second if diagonal else first < second)
+    pairs = tiles.join(first < second)
     return pairs.withColumns({"product1": first, "product2": second})
 
 
@@ -65,22 +66,10 @@ def pair_counts(counts: DataFrame, sizes: GroupSizes | None = None) -> DataFrame
 
 
 def matrix(ratings: DataFrame) -> DataFrame:
-    """The whole symmetric co-rating matrix, diagonal included, with totals and similarity.
-
-    The totals ride along with the entries, which spares the much larger matrix two joins.
-    """
-    counts = materialize(user_product_counts(ratings))
-    half = (
-        co_rated(with_product_total(counts, F.sum("n")), basket_sizes(counts), diagonal=True)
-        .groupBy("product1", "product2", F.col("a.total").alias("n1"), F.col("b.total").alias("n2"))
-        .agg(_co_count())
-    )
-    turned = F.col("turned")
-    whole = half.withColumn("turned", F.explode(F.lit([False, True])))
-    whole = whole.where(~turned | (F.col("product1") != F.col("product2")))
-    swaps = dict((*_BOTH_WAYS, ("n1", "n2"), ("n2", "n1")))
-    whole = whole.withColumns({a: F.when(turned, F.col(b)).otherwise(F.col(a)) for a, b in swaps.items()})
-    return whole.select("product1", "product2", "co_count", "n1", "n2", similarity("co_count", "n1", "n2").alias("r"))
+    """The whole symmetric co-rating matrix, diagonal included, with totals and similarity."""
+    sums = shared_sums(materialize(user_product_counts(ratings)), "n", F.sum("n"), Needed(diagonal=True))
+    whole = sums.toDF("product1", "product2", "co_count", "n1", "n2")
+    return whole.withColumn("r", similarity("co_count", "n1", "n2"))
 
 
 def _new_and_old(new: DataFrame, old: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def small_blocks(spark):
         comparing.neighbour_coverage,
         co_rating.also_rated_walk,
         co_rating.export_product_documents,
+        co_rating.cooccurrence_matrix,
     ],
 )
 def test_pairs_are_not_shuffled(spark, wide_dir, query):
@@ -46,3 +47,8 @@ def test_pairs_are_not_shuffled(spark, wide_dir, query):
 
 def test_neighbours_of_split_products_are_exact(small_blocks, odd_dir):
     assert_same_rows(co_rating.item_cf_recs(small_blocks, odd_dir), run_sql(co_rating.CO_RATED_LISTS_SQL, odd_dir))
+
+
+def test_the_matrix_of_split_products_is_exact(small_blocks, odd_dir):
+    expected = run_sql(co_rating.CO_RATING_MATRIX_SQL, odd_dir)
+    assert_same_rows(co_rating.cooccurrence_matrix(small_blocks, odd_dir), expected)
