@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank import limits
+from shelfrank.functions.numbers import rounded, uniform_hash
+from shelfrank.operators import cooccurrence, item_cf
 from shelfrank.queries import co_rating, comparing
 from tests import made_up_shop
 from tests.comparison import assert_same_rows, run_sql
@@ -39,6 +42,7 @@ def small_blocks(spark):
         co_rating.also_rated_walk,
         co_rating.export_product_documents,
         co_rating.cooccurrence_matrix,
+        co_rating.approx_item_cf,
     ],
 )
 def test_pairs_are_not_shuffled(spark, wide_dir, query):
@@ -52,3 +56,11 @@ def test_neighbours_of_split_products_are_exact(small_blocks, odd_dir):
 def test_the_matrix_of_split_products_is_exact(small_blocks, odd_dir):
     expected = run_sql(co_rating.CO_RATING_MATRIX_SQL, odd_dir)
     assert_same_rows(co_rating.cooccurrence_matrix(small_blocks, odd_dir), expected)
+
+
+def test_rare_and_popular_products_are_sampled_by_the_same_rule(small_blocks):
+    product_id = F.floor(300 ** uniform_hash(0, "id")).alias("product_id")
+    ratings = small_blocks.range(90_000).select(F.floor(F.col("id") / 6).alias("user_id"), product_id)
+    weights = cooccurrence.normalized(cooccurrence.user_product_counts(ratings), "n", F.sum("n"))
+    expected = item_cf._sampled_pair_sums(weights, item_cf.SAMPLING_GRAIN * 0.1, 1).withColumn("r", rounded("r"))
+    assert_same_rows(item_cf.strong_pairs(ratings, 0.1, seed=1), expected.where("r >= 0.1"))
