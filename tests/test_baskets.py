@@ -1,5 +1,7 @@
 """Co-occurrence is counted where a product's baskets meet, so that pairs need not be shuffled."""
 
+from datetime import UTC, datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +24,9 @@ def wide_dir(tmp_path_factory):
     rng = np.random.default_rng(0)
     baskets = [rng.choice(PRODUCTS, BASKET, replace=False).tolist() for _ in range(USERS)]
     ratings = [(user, product, 5.0, 0) for user, basket in enumerate(baskets) for product in basket]
-    return made_up_shop.write_tables(tmp_path_factory.mktemp("wide"), {"ratings": ratings})
+    feed = [(event, 0, event, 5.0, 0, datetime(2025, 1, 1, tzinfo=UTC)) for event in range(6)]
+    tables = {"ratings": [*ratings, (1, 1, 9.0, 0)], "rating_feed": feed}
+    return made_up_shop.write_tables(tmp_path_factory.mktemp("wide"), tables)
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +68,7 @@ def test_rare_and_popular_products_are_sampled_by_the_same_rule(small_blocks):
     weights = cooccurrence.normalized(cooccurrence.user_product_counts(ratings), "n", F.sum("n"))
     expected = item_cf._sampled_pair_sums(weights, item_cf.SAMPLING_GRAIN * 0.1, 1).withColumn("r", rounded("r"))
     assert_same_rows(item_cf.strong_pairs(ratings, 0.1, seed=1), expected.where("r >= 0.1"))
+
+
+def test_stored_pairs_travel_packed_when_deliveries_are_merged(spark, wide_dir):
+    assert bytes_shuffled(spark, lambda session: co_rating.incremental_item_cf(session, wide_dir)) < 5 * PAIRS
