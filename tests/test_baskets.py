@@ -72,3 +72,10 @@ def test_rare_and_popular_products_are_sampled_by_the_same_rule(small_blocks):
 
 def test_stored_pairs_travel_packed_when_deliveries_are_merged(spark, wide_dir):
     assert bytes_shuffled(spark, lambda session: co_rating.incremental_item_cf(session, wide_dir)) < 5 * PAIRS
+
+
+def test_a_purge_that_touches_many_products_is_exact_and_sends_stored_pairs_packed(spark, wide_dir):
+    def purge(session):
+        assert_same_rows(co_rating.purge_users(session, wide_dir), run_sql(co_rating.PURGED_LISTS_SQL, wide_dir))
+
+    assert bytes_shuffled(spark, purge, {limits.BROADCAST_VECTORS: 4}) < 5 * PAIRS
