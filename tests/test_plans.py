@@ -57,3 +57,8 @@ def test_no_cross_join_and_no_single_task(spark, odd_dir, plan_of, query):
 def test_size_estimates_stay_short_numbers_while_hot_ids_are_fitted(strained, odd_dir):
     model = als.fit_explicit(read_input(strained, odd_dir, "ratings"), als.AlsSettings(iterations=2))
     assert model.products._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
+
+
+def test_votes_for_neighbours_are_counted_in_the_task_that_forms_them(spark, odd_dir, plan_of):
+    after_the_votes, generate, _ = plan_of(co_rating.item_cf_user_recs(spark, odd_dir)).partition("Generate")
+    assert generate and "Exchange" not in after_the_votes
