@@ -79,3 +79,32 @@ def test_a_purge_that_touches_many_products_is_exact_and_sends_stored_pairs_pack
         assert_same_rows(co_rating.purge_users(session, wide_dir), run_sql(co_rating.PURGED_LISTS_SQL, wide_dir))
 
     assert bytes_shuffled(spark, purge, {limits.BROADCAST_VECTORS: 4}) < 5 * PAIRS
+
+
+@pytest.fixture(scope="module")
+def sparse_ids_dir(tmp_path_factory):
+    """Made-up large baskets of products whose ids use all 64 bits."""
+    rng = np.random.default_rng(0)
+    ids = rng.integers(-(2**63), 2**63, PRODUCTS)
+    baskets = [rng.choice(ids, BASKET, replace=False).tolist() for _ in range(USERS)]
+    ratings = [(user, product, 5.0, 0) for user, basket in enumerate(baskets) for product in basket]
+    return made_up_shop.write_tables(tmp_path_factory.mktemp("sparse"), {"ratings": ratings})
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        comparing.hybrid_neighbours,
+    ],
+)
+def test_copies_of_a_basket_carry_neither_ids_nor_totals(spark, sparse_ids_dir, query):
+    blocks = limits.whole_waves(spark.range(0), 64)
+    settings = {limits.BASKET_BLOCK_PAIRS: PAIRS // blocks + 1}
+    assert bytes_shuffled(spark, lambda session: query(session, sparse_ids_dir), settings) < 8 * blocks * USERS * BASKET
+
+
+def test_neighbours_are_exact_when_the_totals_are_too_many_to_broadcast(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES.setting, 1)
+    session.conf.set(limits.BASKET_BLOCK_PAIRS.setting, 1_000)
+    assert_same_rows(co_rating.item_cf_recs(session, odd_dir), run_sql(co_rating.CO_RATED_LISTS_SQL, odd_dir))
