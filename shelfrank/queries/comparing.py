@@ -88,15 +88,20 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which personal lists foresee better what users liked next: those from factors or from co-occurrence.
 
     A hit is a product that a known user had not rated and then scored 4 or more in the feed. Precision,
-    recall, hit rate and NDCG are averaged over such users for the first 5, 10 and 20 places.
+    recall, hit rate and NDCG are averaged over such users for the first 5, 10 and 20 places. The search for
+    a user's factor list ends as soon as it is certain to hold no hit.
     """
     ratings, feed, products = (read_input(spark, data_dir, name) for name in ("ratings", "rating_feed", "products"))
     relevant = materialize(evaluation.later_likes(ratings, feed))
-    users = user_ids(relevant)
-    theirs = only_keys(ratings, users)
+    model, theirs = input_model(spark, data_dir), only_keys(ratings, user_ids(relevant))
+
+    def factor_entries() -> DataFrame:
+        users = personal.users_within_reach(model, products, relevant, ratings)
+        return flatten(personal.model_lists(model, products, users, only_keys(ratings, users)), "user_id")
+
     by_factors, by_neighbours = concurrently(
         spark,
-        lambda: flatten(personal.model_lists(input_model(spark, data_dir), products, users, theirs), "user_id"),
+        factor_entries,
         lambda: personal.from_rated_neighbours(theirs, item_cf.neighbours(ratings), products).drop("because_of"),
     )
     return evaluation.ranking_quality({"factors": by_factors, "item_cf": by_neighbours}, relevant)
