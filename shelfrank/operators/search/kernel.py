@@ -11,7 +11,7 @@ import pyarrow as pa
 from shelfrank import schemas
 from shelfrank.functions.numbers import DECIMALS
 from shelfrank.operators.arrays import as_lists, as_numpy, list_rows, list_values, slabs
-from shelfrank.operators.search.scorers import BLOCK_CANDIDATES, DenseScorer, Rows, SparseScorer
+from shelfrank.operators.search.scorers import BLOCK_CANDIDATES, GROUP, DenseScorer, Rows, Sifted, SparseScorer
 
 LISTS_SCHEMA = f"id BIGINT, recs {schemas.RECS}"
 PAGES_SCHEMA = f"id BIGINT, first_rank INT, recs {schemas.RECS}"
@@ -23,9 +23,6 @@ RESOLUTION = 10.0**-DECIMALS
 POSITIVE = sys.float_info.min
 ANY_SCORE = -sys.float_info.max
 
-# Rough scores are first looked at in groups of up to this many candidates, by the group's best.
-GROUP = 16
-
 # Groups are pooled into this many lanes per list entry, and a few more, to bound the k-th best score.
 LANES_PER_ENTRY = 8
 SPARE_LANES = 32
@@ -137,6 +134,7 @@ class Matcher:
     def _contenders(self, queries: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of the queries and the places of the candidates whose pairs may be wanted."""
         scorer, k = self._scorer, self._wanted.k
+        is_capped = bool(k) and k < len(self._ids)
         prepared, unit, length = scorer.prepare(queries)
         least = as_numpy(queries["floor"]) if "floor" in queries.column_names else self._wanted.floor
         with np.errstate(all="ignore"):
@@ -150,27 +148,43 @@ class Matcher:
             stands = score >= floor[query]
             return query[stands], place[stands]
 
-        for block, longest in zip(self._blocks, scorer.longest):
-            chosen = np.flatnonzero(length * longest >= floor)
-            if not len(chosen):
-                break
+        def raise_floor(chosen: np.ndarray, best: np.ndarray) -> None:
+            # The k-th best of disjoint lanes' maxima is a tight lower bound on the k-th best rough score.
+            best.partition(-k)
+            lanes[chosen] = best
+            surely_reached = scorer.less_error(best[:, -k].astype(float)) - tie[chosen]
+            floor[chosen] = scorer.less_error(np.maximum(least[chosen], surely_reached))
+
+        def by_sifting(chosen: np.ndarray, block: slice) -> Sifted | None:
+            if (sifted := scorer.few_above(prepared, chosen, block, floor)) is None:
+                return None
+            query, place, score = self._allowed(sifted, len(queries), block, barred)
+            if is_capped and len(query):
+                np.maximum.at(lanes.ravel(), query * self._lanes + place % (self._lanes - k), score)
+                risen = np.flatnonzero(np.bincount(query))
+                raise_floor(risen, lanes[risen])
+            return query, place, score
+
+        def by_groups(chosen: np.ndarray, block: slice) -> Sifted:
             rough = self._rough(prepared, chosen, block, barred)
             groups = rough.reshape(-1, GROUP if 2 * len(rough) >= GROUP * self._lanes else 1, len(chosen))
             maxima = groups.max(axis=1)
-            if k and k < len(self._ids):
-                # The k-th best of disjoint lanes' maxima is a tight lower bound on the k-th best rough score.
+            if is_capped:
                 best = lanes[chosen]
                 for some in slabs(len(maxima), 1, self._lanes):
                     filled = best[:, : some.stop - some.start]
                     np.maximum(filled, maxima[some].T, out=filled)
-                best.partition(-k)
-                lanes[chosen] = best
-                surely_reached = scorer.less_error(best[:, -k].astype(float)) - tie[chosen]
-                floor[chosen] = scorer.less_error(np.maximum(least[chosen], surely_reached))
+                raise_floor(chosen, best)
             group, column = np.nonzero(maxima >= floor[chosen])
             scores, query = groups[group, :, column], chosen[column]
             pair, within = np.nonzero(scores >= floor[query, None])
-            found.append((query[pair], block.start + group[pair] * groups.shape[1] + within, scores[pair, within]))
+            return query[pair], block.start + group[pair] * groups.shape[1] + within, scores[pair, within]
+
+        for block, longest in zip(self._blocks, scorer.longest):
+            chosen = np.flatnonzero(length * longest >= floor)
+            if not len(chosen):
+                break
+            found.append(by_sifting(chosen, block) or by_groups(chosen, block))
             if k and sum(len(part[0]) for part in found) > MOST_CONTENDERS:
                 yield standing()
         if found:
@@ -188,6 +202,16 @@ class Matcher:
         here = here[np.argsort(place[here])]
         return query[here], place[here], np.bincount(query[here]).max(initial=0)
 
+    def _allowed(self, sifted: Sifted, n_queries: int, block: slice, barred: tuple) -> Sifted:
+        """A block's sifted pairs, without those that are barred and copies that no list can need."""
+        (query, place, score), (barred_query, barred_place, most_barred) = sifted, barred
+        here = slice(*np.searchsorted(barred_place, [block.start, block.stop]))
+        keys, barred_keys = place * n_queries + query, np.sort(barred_place[here] * n_queries + barred_query[here])
+        stays = np.searchsorted(barred_keys, keys) == np.searchsorted(barred_keys, keys, side="right")
+        if self._wanted.k:
+            stays &= self._copies[place] < self._wanted.k + most_barred
+        return query[stays], place[stays], score[stays]
+
     def _rough(self, prepared: object, chosen: np.ndarray, block: slice, barred: tuple) -> np.ndarray:
         """A block's rough scores, without the padding, the pairs that are barred, and copies that no list can need."""
         count = block.stop - block.start

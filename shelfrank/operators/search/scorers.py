@@ -7,6 +7,8 @@ bounded size, and ``longest`` bounds the vectors from each block on. For a slab
   scores is worth, and each query's length in those units.
 - ``rough`` fills a single-precision matrix, one row per candidate of a block and one column per
   chosen query. Single precision halves the cost.
+- ``few_above`` picks out a block's rough scores that reach their query's floor, without keeping the
+  others. It gives None where that would not pay.
 - ``less_error`` lowers rough scores by as much as they can be wrong.
 - ``exact`` gives the double-precision scores of chosen pairs.
 """
@@ -19,6 +21,9 @@ from shelfrank.operators.arrays import as_matrix, as_numpy, list_rows, list_valu
 
 Rows = pa.Table | pa.RecordBatch
 
+# For some pairs, the position of the query, the candidate's place in the scorer's order, and the rough score.
+Sifted = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 SINGLE_EPSILON = float(np.finfo(np.float32).eps)
 
 # Gathered numbers are processed in pieces of this size, which stay in the processor's cache.
@@ -26,6 +31,26 @@ CACHED_NUMBERS = 1 << 16
 
 BLOCK_CANDIDATES = 8_192
 
+# Rough scores are first looked at in groups of up to this many candidates, by the group's best.
+GROUP = 16
+
+# The rough scores of this many candidates are sifted while they are still in the processor's cache.
+SIFTED_CANDIDATES = 512
+
+# Sifting pays while no more than this share of the groups passes.
+MOST_PASSING = 0.125
+
+# Matrices of this many candidates are small enough to be multiplied without being rearranged first.
+STACKED_CANDIDATES = 64
+
+CACHE_LINE_BYTES = 64
+
+
+def _aligned(rows: int, columns: int) -> np.ndarray:
+    """An empty single-precision matrix that begins at a cache line."""
+    room = np.empty(rows * columns + CACHE_LINE_BYTES, np.float32)
+    return room[-room.ctypes.data % CACHE_LINE_BYTES // room.itemsize :][: rows * columns].reshape(rows, columns)
+
 
 def _earlier_copies(matrix: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each row, how many equal rows have a lower id. Rows whose hashes collide may be given too few."""
@@ -71,8 +96,29 @@ class DenseScorer:
         scaled = asking / np.where(mass > 0, mass, 1)[:, None]
         return scaled.astype(np.float32), mass * self._largest, np.linalg.norm(scaled, axis=1)
 
-    def rough(self, prepared: np.ndarray, chosen: np.ndarray, block: slice, out: np.ndarray) -> None:
-        np.matmul(self._rough_matrix[block], prepared[chosen].T, out=out)
+    def rough(self, prepared: np.ndarray, chosen: np.ndarray | slice, block: slice, out: np.ndarray) -> None:
+        offered, asking = self._rough_matrix[block], prepared[chosen].T
+        if asking.flags.c_contiguous and len(offered) % STACKED_CANDIDATES == 0:
+            offered, out = (side.reshape(-1, STACKED_CANDIDATES, side.shape[1]) for side in (offered, out))
+        np.matmul(offered, asking, out=out)
+
+    def few_above(self, prepared: np.ndarray, chosen: np.ndarray, block: slice, floor: np.ndarray) -> Sifted | None:
+        asking, scores = _aligned(self.width, len(chosen)).T, _aligned(SIFTED_CANDIDATES, len(chosen))
+        asking[:] = prepared[chosen]
+        groups, floors = scores.reshape(GROUP, -1), np.tile(floor[chosen].astype(np.float32), len(scores) // GROUP)
+        cells, passed = [], []
+        for start in range(block.start, block.stop, SIFTED_CANDIDATES):
+            count = min(block.stop - start, SIFTED_CANDIDATES)
+            self.rough(asking, slice(None), slice(start, start + count), out=scores[:count])
+            scores[count:] = -np.inf
+            passing = np.flatnonzero(groups.max(axis=0) >= floors)
+            if len(passing) > MOST_PASSING * len(floors):
+                return None
+            cells.append(passing + start * len(chosen))
+            passed.append(groups.take(passing, axis=1))
+        (place, column), passed = np.divmod(np.concatenate(cells), len(chosen)), np.hstack(passed)
+        within, group = np.nonzero(passed >= floors[column])
+        return chosen[column[group]], place[group] + within * (len(scores) // GROUP), passed[within, group]
 
     def less_error(self, rough: np.ndarray) -> np.ndarray:
         return rough - (self.width + 2) * SINGLE_EPSILON
@@ -120,6 +166,9 @@ class SparseScorer:
                     np.einsum("ct,ctq->cq", weights[some], table.take(rows[some], axis=0), out=into[some])
             first += len(members)
 
+    def few_above(self, prepared: tuple, chosen: np.ndarray, block: slice, floor: np.ndarray) -> None:
+        """Gathering the terms costs far more than keeping the scores, so sifting never pays."""
+
     def less_error(self, rough: np.ndarray) -> np.ndarray:
         """Nothing cancels out in these sums, so the error is relative and a zero is exact."""
         return rough * (1 - (self.width + 2) * SINGLE_EPSILON)
