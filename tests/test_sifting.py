@@ -37,3 +37,10 @@ def test_only_the_scores_of_the_first_block_are_held_at_once(whole_blocks):
     queries, candidates = unit_vectors(50), unit_vectors(50_001)
     assert listed(queries, candidates) == np.argsort(-queries @ candidates.T)[:, :20].tolist()
     assert len(whole_blocks) == 1
+
+
+def test_excluded_candidates_are_sifted_out_without_raising_the_floor(whole_blocks):
+    queries, candidates = unit_vectors(50), unit_vectors(50_001)
+    order = np.argsort(-queries @ candidates.T)
+    assert listed(queries, candidates, excluded=as_list_array(order[:, :100])) == order[:, 100:120].tolist()
+    assert len(whole_blocks) == 1
