@@ -44,3 +44,11 @@ def test_excluded_candidates_are_sifted_out_without_raising_the_floor(whole_bloc
     order = np.argsort(-queries @ candidates.T)
     assert listed(queries, candidates, excluded=as_list_array(order[:, :100])) == order[:, 100:120].tolist()
     assert len(whole_blocks) == 1
+
+
+def test_queries_that_bring_a_floor_are_sifted_from_the_start(whole_blocks):
+    queries, candidates = unit_vectors(50), unit_vectors(20_001)
+    scores = queries @ candidates.T
+    floor = np.sort(scores)[:, -7] - 1e-12
+    assert listed(queries, candidates, floor=floor) == np.argsort(-scores)[:, :7].tolist()
+    assert not whole_blocks
