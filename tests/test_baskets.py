@@ -111,3 +111,29 @@ def test_neighbours_are_exact_when_the_totals_are_too_many_to_broadcast(spark, o
     session.conf.set(limits.BROADCAST_BYTES.setting, 1)
     session.conf.set(limits.BASKET_BLOCK_PAIRS.setting, 1_000)
     assert_same_rows(co_rating.item_cf_recs(session, odd_dir), run_sql(co_rating.CO_RATED_LISTS_SQL, odd_dir))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1, limits.BROADCAST_BYTES.default])
+def test_blocks_that_take_turns_in_a_task_give_exact_neighbours(spark, sparse_ids_dir, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES.setting, broadcast_bytes)
+    session.conf.set(limits.BASKET_BLOCK_PAIRS.setting, PAIRS // (5 * limits.cores(spark.range(0))))
+    expected = run_sql(co_rating.CO_RATED_LISTS_SQL, sparse_ids_dir)
+    assert_same_rows(co_rating.item_cf_recs(session, sparse_ids_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        comparing.neighbour_coverage,
+        co_rating.also_rated_walk,
+        co_rating.export_product_documents,
+    ],
+)
+def test_a_basket_travels_once_for_all_blocks_of_a_task(spark, sparse_ids_dir, query):
+    def shuffled(blocks_per_core):
+        settings = {limits.BASKET_BLOCK_PAIRS: PAIRS // (blocks_per_core * limits.cores(spark.range(0))) + 1}
+        return bytes_shuffled(spark, lambda session: query(session, sparse_ids_dir), settings)
+
+    a_byte_per_entry_and_core = USERS * BASKET * limits.cores(spark.range(0))
+    assert shuffled(6) - shuffled(1) < 2 * a_byte_per_entry_and_core
