@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank import limits
 from shelfrank.operators.arrays import as_numpy
 from shelfrank.operators.skew import spread_join
-from shelfrank.scratch import materialize
+from shelfrank.scratch import materialize, materialize_counted
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -92,7 +92,8 @@ def walk_weights(nodes: DataFrame, entries: DataFrame, steps: int = 20, persiste
     totals = entries.groupBy("product_id").agg(F.sum("r").alias("total"))
     links = entries.join(totals, "product_id").select("product_id", "rid", (F.col("r") / F.col("total")).alias("share"))
     links = materialize(links)
-    n_nodes = max(nodes.count(), 1)
+    nodes, n_nodes = materialize_counted(nodes)
+    n_nodes = max(n_nodes, 1)
     n_dead_ends = n_nodes - totals.count()
 
     even_share = 1 / n_nodes
