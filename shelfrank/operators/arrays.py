@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+CACHE_LINE_BYTES = 64
+
 
 def as_numpy(column: ArrowColumn) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
@@ -51,6 +53,12 @@ def true_columns(mask: np.ndarray, names: np.ndarray) -> pa.ListArray:
     return as_lists(names[np.nonzero(mask)[1]], mask.sum(axis=1))
 
 
+def aligned(rows: int, columns: int, dtype: type = np.float32) -> np.ndarray:
+    """An empty matrix that begins at a cache line."""
+    room = np.empty(rows * columns + CACHE_LINE_BYTES, dtype)
+    return room[-room.ctypes.data % CACHE_LINE_BYTES // room.itemsize :][: rows * columns].reshape(rows, columns)
+
+
 def slabs(rows: int, numbers_per_row: int, budget: int = 1 << 20) -> list[slice]:
     """Row ranges whose working arrays hold about ``budget`` numbers each."""
     step = max(budget // max(numbers_per_row, 1), 1)

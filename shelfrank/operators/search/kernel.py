@@ -12,6 +12,7 @@ from shelfrank import schemas
 from shelfrank.functions.numbers import DECIMALS
 from shelfrank.operators.arrays import as_lists, as_numpy, list_rows, list_values, slabs
 from shelfrank.operators.search.scorers import BLOCK_CANDIDATES, GROUP, DenseScorer, Rows, Sifted, SparseScorer
+from shelfrank.operators.search.screen import FIELDS
 
 LISTS_SCHEMA = f"id BIGINT, recs {schemas.RECS}"
 PAGES_SCHEMA = f"id BIGINT, first_rank INT, recs {schemas.RECS}"
@@ -31,6 +32,9 @@ SPARE_LANES = 32
 SLAB_QUERIES = 256
 ROUGH_SCORES = 1 << 24
 
+# Rounding the candidates for a screen pays for a batch of at least this many queries.
+LEAST_SCREENED = 2_048
+
 # More contenders than this, which takes many tied scores, are cut down to lists before the next block.
 MOST_CONTENDERS = 1 << 19
 
@@ -59,6 +63,17 @@ def _compared(r: np.ndarray) -> np.ndarray:
     return np.floor(r * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS
 
 
+def _list_order(query: np.ndarray, weakness: np.ndarray, rid: np.ndarray) -> np.ndarray:
+    """The order by all three. Sorting by several keys is slow, so only the ties get that."""
+    order = np.argsort(weakness)
+    order = order[np.argsort(query[order].astype(np.min_scalar_type(query.max(initial=0))), kind="stable")]
+    query, weakness = query[order], weakness[order]
+    ties = (query[1:] == query[:-1]) & (weakness[1:] == weakness[:-1])
+    tied = np.flatnonzero(np.r_[ties, False] | np.r_[False, ties])
+    order[tied] = order[tied[np.lexsort((rid[order[tied]], weakness[tied], query[tied]))]]
+    return order
+
+
 class Matches(NamedTuple):
     """For each match the position of its query, the id of its candidate and its score."""
 
@@ -74,7 +89,7 @@ class Matches(NamedTuple):
     def best_of(cls, parts: Iterable["Matches"], k: int | None) -> "Matches":
         """Each query's first ``k`` matches, or all of them, by query and in list order."""
         every = cls(*map(np.concatenate, zip(*parts)))
-        ranked = every.take(np.lexsort((every.rid, -_compared(every.r), every.query)))
+        ranked = every.take(_list_order(every.query, -_compared(every.r), every.rid))
         return ranked.take(ranked.places() < k) if k else ranked
 
     def take(self, chosen: np.ndarray) -> "Matches":
@@ -117,11 +132,14 @@ class Matcher:
         if not wanted.k:
             self._slab_queries = min(max(ROUGH_SCORES // len(candidates), 1), self._slab_queries)
         self._workspace = np.empty((BLOCK_CANDIDATES + GROUP) * self._slab_queries, np.float32)
+        self._can_screen = isinstance(self._scorer, DenseScorer) and bool(wanted.k) and len(self._blocks) > 1
 
     def matches(self, queries: Rows) -> Iterator[Matches]:
         """The wanted matches in list order, for one slab of the queries after another."""
-        for start in range(0, len(queries), self._slab_queries):
-            slab, best = queries.slice(start, self._slab_queries), Matches.none()
+        is_screened = self._can_screen and self._slab_queries == SLAB_QUERIES and len(queries) >= LEAST_SCREENED
+        size = self._slab_queries * (FIELDS if is_screened else 1)
+        for start in range(0, len(queries), size):
+            slab, best = queries.slice(start, size), Matches.none()
             for query, place in self._contenders(slab):
                 best = Matches.best_of([best, self._scored(slab, query, place)], self._wanted.k)
             yield best._replace(query=best.query + start)
@@ -141,6 +159,7 @@ class Matcher:
             least, tie = (np.nan_to_num(score / unit).clip(-1e30, 1e30) for score in (least, RESOLUTION))
         floor, barred = scorer.less_error(least), self._barred(queries)
         lanes, found = np.full((len(queries), self._lanes), -np.inf, np.float32), []
+        packed = scorer.pack(prepared) if len(queries) > self._slab_queries else None
 
         def standing() -> tuple[np.ndarray, np.ndarray]:
             query, place, score = map(np.concatenate, zip(*found))
@@ -155,8 +174,8 @@ class Matcher:
             surely_reached = scorer.less_error(best[:, -k].astype(float)) - tie[chosen]
             floor[chosen] = scorer.less_error(np.maximum(least[chosen], surely_reached))
 
-        def by_sifting(chosen: np.ndarray, block: slice) -> Sifted | None:
-            if (sifted := scorer.few_above(prepared, chosen, block, floor)) is None:
+        def admitted(sifted: Sifted | None, block: slice) -> Sifted | None:
+            if sifted is None:
                 return None
             query, place, score = self._allowed(sifted, len(queries), block, barred)
             if is_capped and len(query):
@@ -180,13 +199,23 @@ class Matcher:
             pair, within = np.nonzero(scores >= floor[query, None])
             return query[pair], block.start + group[pair] * groups.shape[1] + within, scores[pair, within]
 
+        def parts(chosen: np.ndarray, block: slice) -> Iterator[Sifted]:
+            # The screen takes all queries, at the cost of sifting half of them.
+            is_screened = packed and 2 * len(chosen) > len(queries)
+            if is_screened and (few := admitted(scorer.screened(prepared, packed, block, floor), block)):
+                yield few
+                return
+            for some in (chosen[piece] for piece in slabs(len(chosen), 1, self._slab_queries)):
+                yield admitted(scorer.few_above(prepared, some, block, floor), block) or by_groups(some, block)
+
         for block, longest in zip(self._blocks, scorer.longest):
             chosen = np.flatnonzero(length * longest >= floor)
             if not len(chosen):
                 break
-            found.append(by_sifting(chosen, block) or by_groups(chosen, block))
-            if k and sum(len(part[0]) for part in found) > MOST_CONTENDERS:
-                yield standing()
+            for sifted in parts(chosen, block):
+                found.append(sifted)
+                if k and sum(len(part[0]) for part in found) > MOST_CONTENDERS:
+                    yield standing()
         if found:
             yield standing()
 

@@ -11,13 +11,16 @@ bounded size, and ``longest`` bounds the vectors from each block on. For a slab
   others. It gives None where that would not pay.
 - ``less_error`` lowers rough scores by as much as they can be wrong.
 - ``exact`` gives the double-precision scores of chosen pairs.
+
+For many dense queries, ``pack`` and ``screened`` do the work of ``few_above`` at less cost.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.operators.arrays import as_matrix, as_numpy, list_rows, list_values, slabs
+from shelfrank.operators.arrays import aligned, as_matrix, as_numpy, list_rows, list_values, slabs
+from shelfrank.operators.search.screen import Packed, Screen
 
 Rows = pa.Table | pa.RecordBatch
 
@@ -43,14 +46,6 @@ MOST_PASSING = 0.125
 # Matrices of this many candidates are small enough to be multiplied without being rearranged first.
 STACKED_CANDIDATES = 64
 
-CACHE_LINE_BYTES = 64
-
-
-def _aligned(rows: int, columns: int) -> np.ndarray:
-    """An empty single-precision matrix that begins at a cache line."""
-    room = np.empty(rows * columns + CACHE_LINE_BYTES, np.float32)
-    return room[-room.ctypes.data % CACHE_LINE_BYTES // room.itemsize :][: rows * columns].reshape(rows, columns)
-
 
 def _earlier_copies(matrix: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each row, how many equal rows have a lower id. Rows whose hashes collide may be given too few."""
@@ -89,6 +84,7 @@ class DenseScorer:
         self._rough_matrix = np.empty(self._matrix.shape, np.float32)
         for some in pieces:
             self._rough_matrix[some] = self._matrix[self.order[some]] / self._largest
+        self._screen: Screen | None = None
 
     def prepare(self, queries: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         asking = as_matrix(queries["features"])
@@ -103,7 +99,7 @@ class DenseScorer:
         np.matmul(offered, asking, out=out)
 
     def few_above(self, prepared: np.ndarray, chosen: np.ndarray, block: slice, floor: np.ndarray) -> Sifted | None:
-        asking, scores = _aligned(self.width, len(chosen)).T, _aligned(SIFTED_CANDIDATES, len(chosen))
+        asking, scores = aligned(self.width, len(chosen)).T, aligned(SIFTED_CANDIDATES, len(chosen))
         asking[:] = prepared[chosen]
         groups, floors = scores.reshape(GROUP, -1), np.tile(floor[chosen].astype(np.float32), len(scores) // GROUP)
         cells, passed = [], []
@@ -120,6 +116,21 @@ class DenseScorer:
         within, group = np.nonzero(passed >= floors[column])
         return chosen[column[group]], place[group] + within * (len(scores) // GROUP), passed[within, group]
 
+    def pack(self, prepared: np.ndarray) -> Packed:
+        asking = np.nan_to_num(prepared)
+        self._screen = self._screen or Screen(self._rough_matrix, asking)
+        return self._screen.pack(asking)
+
+    def screened(self, prepared: np.ndarray, packed: Packed, block: slice, floor: np.ndarray) -> Sifted | None:
+        if (passed := self._screen.passing(packed, block, floor)) is None:
+            return None
+        (query, place), scores = passed, np.empty(len(passed[0]), np.float32)
+        for some in slabs(len(query), self.width, CACHED_NUMBERS):
+            asking, offered = prepared.take(query[some], axis=0), self._rough_matrix.take(place[some], axis=0)
+            np.einsum("ij,ij->i", asking, offered, out=scores[some])
+        reached = np.flatnonzero(scores >= floor[query])
+        return query[reached], place[reached], scores[reached]
+
     def less_error(self, rough: np.ndarray) -> np.ndarray:
         return rough - (self.width + 2) * SINGLE_EPSILON
 

@@ -214,3 +214,10 @@ def test_candidates_too_short_to_be_listed_are_not_scored(monkeypatch):
     lists = match_table(matrix_table(queries), matrix_table(candidates), Wanted(20, ANY_SCORE)).to_pylist()
     assert [entry[2] for entry in entries_of(lists)] == np.argsort(-queries @ candidates.T)[:, :20].ravel().tolist()
     assert sum(scored) < len(queries) * len(candidates) / 4
+
+
+def test_matches_are_listed_by_rounded_score_and_then_by_id():
+    rng = np.random.default_rng(0)
+    query, rid, stars = rng.integers(70, size=5_000) * 1_000, rng.permutation(5_000), rng.integers(-40, 40, 5_000)
+    best = kernel.Matches.best_of([kernel.Matches(query, rid, stars + rng.uniform(-1e-11, 1e-11, 5_000))], None)
+    assert best.rid.tolist() == [rid for *_, rid in sorted(zip(query, -stars, rid))]
