@@ -93,11 +93,12 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings, feed, products = (read_input(spark, data_dir, name) for name in ("ratings", "rating_feed", "products"))
     relevant = materialize(evaluation.later_likes(ratings, feed))
-    model, theirs = input_model(spark, data_dir), only_keys(ratings, user_ids(relevant))
+    model = input_model(spark, data_dir)
+    theirs = materialize(only_keys(ratings.select("user_id", "product_id"), user_ids(relevant)))
 
     def factor_entries() -> DataFrame:
-        users = personal.users_within_reach(model, products, relevant, ratings)
-        return flatten(personal.model_lists(model, products, users, only_keys(ratings, users)), "user_id")
+        users = personal.users_within_reach(model, products, relevant, theirs)
+        return flatten(personal.model_lists(model, products, users, only_keys(theirs, users)), "user_id")
 
     by_factors, by_neighbours = concurrently(
         spark,
