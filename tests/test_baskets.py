@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfrank import limits
 from shelfrank.functions.numbers import rounded, uniform_hash
-from shelfrank.operators import cooccurrence, item_cf
+from shelfrank.operators import baskets, cooccurrence, item_cf
 from shelfrank.queries import co_rating, comparing
 from tests import made_up_shop
 from tests.comparison import assert_same_rows, run_sql
@@ -137,3 +137,14 @@ def test_a_basket_travels_once_for_all_blocks_of_a_task(spark, sparse_ids_dir, q
 
     a_byte_per_entry_and_core = USERS * BASKET * limits.cores(spark.range(0))
     assert shuffled(6) - shuffled(1) < 2 * a_byte_per_entry_and_core
+
+
+def test_blocks_are_planned_from_stored_baskets_without_shuffling_their_entries(spark, sparse_ids_dir, monkeypatch):
+    sizes, measured, stored, planned = cooccurrence.basket_sizes, baskets.materialize_measured, [], []
+    monkeypatch.setattr(cooccurrence, "basket_sizes", lambda rows: stored.append(rows) or sizes(rows))
+    monkeypatch.setattr(baskets, "materialize_measured", lambda rows, *by: planned.append(rows) or measured(rows, *by))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    item_cf.neighbours(session.read.parquet(f"{sparse_ids_dir}/ratings.parquet"))
+    assert stored[0].select("user_id", F.input_file_name()).distinct().count() == USERS
+    assert "hashpartitioning(user_id" not in planned[0]._jdf.queryExecution().executedPlan().toString()
